@@ -12,6 +12,8 @@ _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
 # Doubles lose their precision not far below this, so smaller probabilities are reported as 0.
 SMALLEST_P = 1e-300
+# From here on the incomplete beta function loses more digits than Hill's (1970) normalizing transform of t.
+_LARGE_DOF = 1_000_000
 
 
 class Sample(NamedTuple):
@@ -31,7 +33,8 @@ def _probability(java_class: str, method: str, *arguments: str) -> str:
 def t_p_value(t: str, dof: str) -> str:
     """The two-sided tail probability of Student's t."""
     tail = _probability("Beta", "regularizedBeta", f"{dof} / ({dof} + {t} * {t})", f"{dof} / 2", "0.5")
-    return f"CASE WHEN {t} IS NOT NULL AND {dof} > 0 THEN {tail} END"
+    near_normal = chi_square_p_value(f"(({dof} - 0.5D) * log1p({t} * {t} / {dof}))", "1")
+    return f"CASE WHEN {dof} > {_LARGE_DOF} THEN {near_normal} WHEN {t} IS NOT NULL AND {dof} > 0 THEN {tail} END"
 
 
 def chi_square_p_value(chi2: str, dof: str) -> str:

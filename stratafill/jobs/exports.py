@@ -23,4 +23,6 @@ def run_export(
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {list(LAYOUTS)}.")
     chosen = LAYOUTS[layout]
-    return chosen.export(chosen.to_table_names(files.scan(spark, source, format)), target)
+    if format == chosen.format:
+        return chosen.export(chosen.read(spark, source), target)
+    return chosen.export(chosen.to_table_names(files.scan(spark, source, format, multiline=True)), target)

@@ -13,7 +13,7 @@ from stratafill.operators.gaps import interpolate_linear
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.versions import superseding_versions
 from stratafill.session import materialize
-from stratafill.sources.catalog import READING, SCHEMAS
+from stratafill.sources.catalog import READING, SCHEMAS, read_checked
 from stratafill.sources.keyed_table import KeyedTable
 
 
@@ -68,3 +68,21 @@ class InterpolatedLatitudes:
         series = derive(others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude")
         filled = interpolate_linear(series, "fill_after", "uuid", "eventid")
         self.table.upsert(filled.where("is_revised OR NOT stored <=> fill_after"))
+
+
+def run_merge(spark: SparkSession, readings_path: str, revisions_path: str, table: str) -> DataFrame:
+    """Merge revisions into the stored readings and return them. The first run starts from ``readings_path``."""
+    stored = RevisedReadings(spark, table)
+    if stored.table.version() < 0:
+        stored.load(read_checked(spark, readings_path, "sensor_readings"))
+    stored.merge(read_checked(spark, revisions_path, "sensor_revisions"))
+    return stored.table.read()
+
+
+def run_refill(spark: SparkSession, readings_path: str, revisions_path: str, table: str) -> DataFrame:
+    """Update the stored latitudes for revisions and return them. The first run starts from ``readings_path``."""
+    stored = InterpolatedLatitudes(spark, table)
+    if stored.table.version() < 0:
+        stored.load(read_checked(spark, readings_path, "sensor_readings"))
+    stored.refill(read_checked(spark, revisions_path, "sensor_revisions"))
+    return stored.table.read().select(*READING, "is_new", "fill_before", "fill_after")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from stratafill.functions.expressions import derive
+from stratafill.functions.expressions import derive, literal
+from stratafill.operators.linkage import INTERVIEW_ANSWERS, STRATUM
 from stratafill.operators.validation import validation_report, with_invalid_fields
 from stratafill.sources import files
 
+CODED_FIELDS = {"interview": INTERVIEW_ANSWERS, "phone": STRATUM}
+
 
 def validate_survey(survey: DataFrame, codes: DataFrame, fields: Sequence[str], folder: str) -> DataFrame:
     """Sort a survey into ``verdict=accepted`` and ``verdict=rejected`` under ``folder``, in one pass.
@@ -21,3 +24,12 @@ def validate_survey(survey: DataFrame, codes: DataFrame, fields: Sequence[str],
     judged = derive(checked, verdict="if(size(invalid_fields) = 0, 'accepted', 'rejected')")
     files.write(judged, folder, "parquet", partition_by=["verdict"])
     return validation_report(files.read_back(survey.sparkSession, folder, "parquet", judged.schema), fields)
+
+
+def run_validation(spark: SparkSession, survey: str, source: str, codes_path: str, folder: str) -> DataFrame:
+    """Check the Parquet table of the 'interview' or the 'phone' survey against its code lists."""
+    if survey not in CODED_FIELDS:
+        raise ValueError(f"survey must be one of {list(CODED_FIELDS)}.")
+    codes = spark.read.parquet(codes_path).where(f"survey = {literal(survey)}")
+    # The schema comes from the files: under a declared one an absent column would pass as all NULL.
+    return validate_survey(spark.read.parquet(source), codes, CODED_FIELDS[survey], folder)

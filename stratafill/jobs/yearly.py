@@ -43,3 +43,12 @@ class YearlyPrevalence:
         touched = self._counts.read(matching=arrived.select("survey_year"))
         totals = aggregate(touched, ["survey_year", *STRATUM], **{name: f"sum({name})" for name in _COUNTS})
         self.table.upsert(pair_prevalence(totals, "survey_year"))
+
+
+def run_yearly_refresh(
+    spark: SparkSession, phone_path: str, interview_path: str, delivery: str, folder: str, compat: bool = True
+) -> DataFrame:
+    """Take one delivery of both surveys, as Parquet, into the stored yearly report and return that report."""
+    report = YearlyPrevalence(spark, folder, compat)
+    report.take_in(spark.read.parquet(phone_path), spark.read.parquet(interview_path), delivery)
+    return report.table.read()

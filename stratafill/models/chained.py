@@ -148,7 +148,10 @@ class ChainedImputation:
 
     def _numeric_draw(self, variable: Numeric, terms: Sequence[str]) -> str:
         value = variable.decode(linear(terms, [f"_model[{place}]" for place in range(len(terms))]))
-        in_range = f"least(greatest({value}, {literal(variable.least)}), {literal(variable.greatest)})"
+        # A draw beyond the range is mirrored back into it; cutting it off would pile draws up on the ends.
+        width = variable.greatest - variable.least
+        from_top = f"abs(pmod({value} - {literal(variable.least)}, {literal(2 * width)}) - {literal(width)})"
+        in_range = f"({literal(variable.greatest)} - {from_top if width else 0})"
         return variable.standardize(f"rint({in_range})" if self._is_whole(variable.name) else in_range)
 
     def _level_draw(self, index: int, terms: Sequence[str], n_levels: int) -> str:

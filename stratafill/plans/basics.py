@@ -59,14 +59,14 @@ def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's two screen times."""
-    return load_individuals(spark, data_dir).select("uuid", *SCREEN_TIMES)
+    """Each subject's age and gender."""
+    return load_individuals(spark, data_dir).select("uuid", "age", "gender")
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many hours a day each subject underestimates their screen time."""
-    times = missing.missing_to_null(select_columns(spark, data_dir), SCREEN_TIMES, NOT_KNOWN)
-    return derive(times, underestimate=f"{ACTUAL} - {PERCEIVED}")
+    known = missing.missing_to_null(load_individuals(spark, data_dir), SCREEN_TIMES, NOT_KNOWN)
+    return derive(known.select("uuid", *SCREEN_TIMES), underestimate=f"{ACTUAL} - {PERCEIVED}")
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafill.jobs.validation import validate_survey
+from stratafill.jobs.validation import CODED_FIELDS, run_validation
 from stratafill.operators import linkage
-from stratafill.operators.linkage import INTERVIEW_ANSWERS, STRATUM
+from stratafill.operators.linkage import INTERVIEW_ANSWERS
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.reshape import union_keyed
 from stratafill.operators.rules import apply_rules
 from stratafill.session import scratch_path
-from stratafill.sources import files
 from stratafill.sources.catalog import load_table, table_path
 
-CODED_FIELDS = {"interview": INTERVIEW_ANSWERS, "phone": STRATUM}
-
 
 def harmonize_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interview with the phone survey's race and age codes and a diabetes flag."""
@@ -41,12 +38,11 @@ def recode_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_survey_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort both surveys into accepted and rejected rows, and count each field's unlisted codes."""
-    codes, folder = load_table(spark, data_dir, "survey_codes"), scratch_path(spark, "validation")
-    reports = {}
-    for name, fields in CODED_FIELDS.items():
-        # Under a declared schema an absent column would pass as all NULL.
-        survey = files.scan(spark, table_path(data_dir, f"{name}_survey"), "parquet")
-        reports[name] = validate_survey(survey, codes.where(f"survey = '{name}'"), fields, f"{folder}/{name}")
+    codes, folder = table_path(data_dir, "survey_codes"), scratch_path(spark, "validation")
+    reports = {
+        survey: run_validation(spark, survey, table_path(data_dir, f"{survey}_survey"), codes, f"{folder}/{survey}")
+        for survey in CODED_FIELDS
+    }
     return union_keyed(reports, "survey")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafill.functions.missing import NOT_KNOWN, observed
-from stratafill.jobs.revisions import InterpolatedLatitudes, RevisedReadings
+from stratafill.jobs.revisions import run_merge, run_refill
 from stratafill.jobs.studies import run_gap_fills
 from stratafill.models.movement import smooth_tracks
 from stratafill.operators import gaps
@@ -17,7 +17,7 @@ from stratafill.operators.subjects import busiest_subject, select_subject
 from stratafill.operators.timelines import interpolate_in_time, resample_minutes
 from stratafill.plans._inputs import load_readings
 from stratafill.session import materialize, scratch_path
-from stratafill.sources.catalog import CHANNELS, LOW_BATTERY, READING, load_table, table_path
+from stratafill.sources.catalog import CHANNELS, LOW_BATTERY, READING, table_path
 
 
 def gap_fill_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,15 +96,11 @@ def gap_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sensor_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readings, merge the revisions into them and return each reading's newest version."""
-    stored = RevisedReadings(spark, scratch_path(spark, "readings"))
-    stored.load(load_readings(spark, data_dir))
-    stored.merge(load_table(spark, data_dir, "sensor_revisions"))
-    return stored.table.read()
+    readings, revisions = table_path(data_dir, "sensor_readings"), table_path(data_dir, "sensor_revisions")
+    return run_merge(spark, readings, revisions, scratch_path(spark, "readings"))
 
 
 def refill_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store interpolated latitudes, update them for the revisions and return both states."""
-    stored = InterpolatedLatitudes(spark, scratch_path(spark, "latitudes"))
-    stored.load(load_readings(spark, data_dir))
-    stored.refill(load_table(spark, data_dir, "sensor_revisions"))
-    return stored.table.read().select(*READING, "is_new", "fill_before", "fill_after")
+    readings, revisions = table_path(data_dir, "sensor_readings"), table_path(data_dir, "sensor_revisions")
+    return run_refill(spark, readings, revisions, scratch_path(spark, "latitudes"))

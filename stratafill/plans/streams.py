@@ -4,50 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafill.jobs.streams import STREAM_JOBS, run_stream
 from stratafill.session import scratch_path
 from stratafill.sources.catalog import table_path
-from stratafill.streaming.ingest import SensorIngest
-from stratafill.streaming.job import StreamJob, file_stream
-from stratafill.streaming.monitors import HourlyMissingness, LowBatteryGaps, OutageSessions
-from stratafill.streaming.prevalence import LinkedPrevalence
-from stratafill.streaming.tracks import ForwardFill, LastKnownLocation
 
 
 def stream_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving reading stored exactly once."""
-    return _catch_up(SensorIngest, spark, data_dir)
+    return _catch_up("sensor_ingest", spark, data_dir)
 
 
 def stream_low_battery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running report of location gaps at low battery."""
-    return _catch_up(LowBatteryGaps, spark, data_dir)
+    return _catch_up("low_battery_gaps", spark, data_dir)
 
 
 def stream_hourly_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of missing channels and late uploads per hour."""
-    return _catch_up(HourlyMissingness, spark, data_dir)
+    return _catch_up("hourly_missingness", spark, data_dir)
 
 
 def stream_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latitude filled forward on arrival and corrected when a late reading lands in a gap."""
-    return _catch_up(ForwardFill, spark, data_dir)
+    return _catch_up("forward_fill", spark, data_dir)
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving readings without location, grouped into outages by clock time."""
-    return _catch_up(OutageSessions, spark, data_dir)
+    return _catch_up("outage_sessions", spark, data_dir)
 
 
 def stream_linked_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked prevalence, kept current while rows of both surveys arrive."""
-    return _catch_up(LinkedPrevalence, spark, data_dir)
+    return _catch_up("linked_prevalence", spark, data_dir)
 
 
 def stream_last_known_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's last known location, even when a revision withdraws one."""
-    return _catch_up(LastKnownLocation, spark, data_dir)
+    return _catch_up("last_known_location", spark, data_dir)
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    streams = [file_stream(spark, table_path(data_dir, table), table) for table in job.inputs]
-    return job(spark, scratch_path(spark, "stream")).catch_up(*streams)
+def _catch_up(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = [table_path(data_dir, table) for table in STREAM_JOBS[job].inputs]
+    return run_stream(spark, job, scratch_path(spark, job), sources)

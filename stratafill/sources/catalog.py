@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafill.functions.missing import require_columns
+
 READING = ["uuid", "eventid"]
 CHANNELS = ["raw_latitude", "raw_longitude", "battery_level", "app_is_active"]
 PERCEIVED, ACTUAL = "perceived_average_screen_time", "actual_average_screen_time"
@@ -49,3 +51,9 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from anywhere as one of the tables, and fail plainly if it lacks a column."""
+    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return require_columns(spark.read.parquet(path), columns, path).select(*columns)

@@ -19,7 +19,8 @@ _MICROSECONDS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READ_OPTIONS = {
-    "csv": {"header": True, "escape": '"', "enforceSchema": False, "inferSchema": True},
+    "csv": {"header": True, "escape": '"', "enforceSchema": False, "inferSchema": True, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
 }
 _WRITE_OPTIONS = {
     "csv": {
@@ -37,21 +38,21 @@ _WRITE_OPTIONS = {
 }
 
 
-def scan(spark: SparkSession, path: str, format: str, schema: Schema = None, **options: object) -> DataFrame:
-    """Read a file or a folder.
+def scan(spark: SparkSession, path: str, format: str, schema: Schema = None, multiline: bool = False) -> DataFrame:
+    """Read a file or a folder. Without a schema, text formats are read once more to infer it.
 
-    Without a schema, text formats are read once more to infer it. With one, a value that does not fit
-    stops the job; ``sources.lines`` sets such lines aside instead.
+    A line that does not fit stops the job; ``sources.lines`` sets such lines aside instead. ``multiline``
+    allows line breaks inside quoted CSV values, at the price of one task per file.
     """
-    reader = spark.read.format(format)
-    if schema is not None:
-        reader = reader.schema(schema).option("mode", "FAILFAST")
-    return reader.options(**{**_READ_OPTIONS.get(format, {}), **options}).load(path)
+    reader = spark.read.format(format).options(**_READ_OPTIONS.get(format, {}))
+    if format == "csv" and multiline:
+        reader = reader.option("multiLine", True)
+    return (reader if schema is None else reader.schema(schema)).load(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: Schema = None, multiline: bool = False) -> DataFrame:
-    """Read CSV with a header. ``multiline`` allows line breaks in quoted values, at one task per file."""
-    return scan(spark, path, "csv", schema, multiLine=multiline)
+    """Read CSV with a header, which must agree with ``schema`` if one is given."""
+    return scan(spark, path, "csv", schema, multiline)
 
 
 def scan_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
@@ -81,9 +82,7 @@ def write_json(df: DataFrame, path: str) -> None:
 def read_back(spark: SparkSession, path: str, format: str, schema: StructType) -> DataFrame:
     """Read what ``write`` saved."""
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    # With the line ending stated, the parser leaves a carriage return inside a value alone.
-    options = {"multiLine": True, "lineSep": "\n"} if format == "csv" and has_text else {}
-    return scan(spark, path, format, schema, **options)
+    return scan(spark, path, format, schema, multiline=has_text)
 
 
 def snapshot_sample(df: DataFrame, path: str, format: str, n: int = 5) -> DataFrame:
@@ -94,7 +93,7 @@ def snapshot_sample(df: DataFrame, path: str, format: str, n: int = 5) -> DataFr
 
 def export_table(spark: SparkSession, src: str, format: str, dst: str) -> DataFrame:
     """Convert a table in any format to CSV, and return the saved rows."""
-    table = scan(spark, src, format)
+    table = scan(spark, src, format, multiline=True)
     write_csv(table, dst)
     return read_back(spark, dst, "csv", table.schema)
 

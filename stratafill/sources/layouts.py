@@ -50,9 +50,11 @@ class FileLayout:
         return df.withColumnsRenamed({column.in_file: column.in_table for column in self.columns})
 
     def to_file_names(self, df: DataFrame) -> DataFrame:
-        """Select the layout's columns under their file names."""
+        """Select the layout's columns, with their types and under their file names."""
         require_columns(df, [column.in_table for column in self.columns])
-        return df.selectExpr(*(f"{quote(column.in_table)} AS {quote(column.in_file)}" for column in self.columns))
+        return df.selectExpr(
+            *(f"CAST({quote(name)} AS {kind.simpleString()}) AS {quote(in_file)}" for name, in_file, kind in self.columns)
+        )
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a saved folder with its schema, under the table's names."""

@@ -61,8 +61,3 @@ class StreamJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(absorb)
         paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return paced.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Absorb all that has arrived and return the result."""
-        self.start(*streams).awaitTermination()
-        return self.result()
