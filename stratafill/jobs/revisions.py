@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafill.functions.expressions import derive
 from stratafill.operators.gaps import interpolate_linear
+from stratafill.operators.joins import lookup
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.versions import superseding_versions
 from stratafill.session import materialize
@@ -64,9 +65,10 @@ class InterpolatedLatitudes:
                 *incoming.columns, "coalesce(replaced.is_new, true) AS is_new", "replaced.fill_before", "true AS is_revised"
             )
         )
-        others = self.table.read(matching=revised.select("uuid")).join(revised, READING, "left_anti")
+        touched = self.table.read(matching=revised.select("uuid"))
+        others = lookup(touched, revised.select(*READING, "is_revised"), READING).where("is_revised IS NULL")
         series = derive(others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude")
-        filled = interpolate_linear(series, "fill_after", "uuid", "eventid")
+        filled = interpolate_linear(materialize(series), "fill_after", "uuid", "eventid")
         self.table.upsert(filled.where("is_revised OR NOT stored <=> fill_after"))
 
 

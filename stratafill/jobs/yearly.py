@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafill.functions.expressions import aggregate, derive, literal
 from stratafill.operators.linkage import HAS_KEYS, STRATUM, stratum_counts
 from stratafill.operators.prevalence import LEVEL, pair_prevalence
-from stratafill.session import materialize
 from stratafill.sources.keyed_table import KeyedTable
 
 _COUNTS = ["n_phone", "n_interview", "n_cases"]
@@ -38,9 +37,9 @@ class YearlyPrevalence:
         ``delivery`` names these rows. Taking in the same delivery again, as after a stop, changes nothing.
         """
         strata = stratum_counts(phone, interview, self.compat, "survey_year").where(HAS_KEYS)
-        arrived = materialize(derive(strata, delivery=literal(delivery)))
-        self._counts.upsert(arrived)
-        touched = self._counts.read(matching=arrived.select("survey_year"))
+        self._counts.upsert(derive(strata, delivery=literal(delivery)))
+        is_touched = f"any(delivery = {literal(delivery)}) OVER (PARTITION BY survey_year)"
+        touched = derive(self._counts.read(), is_touched=is_touched).where("is_touched")
         totals = aggregate(touched, ["survey_year", *STRATUM], **{name: f"sum({name})" for name in _COUNTS})
         self.table.upsert(pair_prevalence(totals, "survey_year"))
 

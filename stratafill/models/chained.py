@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from stratafill.functions.draws import normal, random_bits, uniform
 from stratafill.functions.expressions import derive, literal, quote, quoted
-from stratafill.models.design import Numeric, cross_products, describe_variables, linear, missing_mask
+from stratafill.models.design import Numeric, cross_products, describe_variables, missing_mask
 from stratafill.operators.reshape import literal_rows
 from stratafill.session import materialize
 
@@ -130,41 +130,43 @@ class ChainedImputation:
     def _redraw(self, generator: np.random.Generator) -> DataFrame:
         rows = derive(self._drawn, _luck="xxhash64(_luck)")
         for index, (variable, code, own) in enumerate(zip(self._variables, self._codes, self._own_terms)):
-            if not variable.n_observed:
-                continue
-            others = [term for term in range(len(self._terms)) if term not in own]
-            predictors = [self._terms[term] for term in others]
-            totals = [self._total(imputation, observing=index) for imputation in self._imputations]
-            if isinstance(variable, Numeric):
-                models = [_draw_regression(total, others, own[0], generator) for total in totals]
-                value = self._numeric_draw(variable, [*predictors, normal(self._seed, "_luck", str(index))])
-            else:
-                indicators = np.array(list(self._quantities(index).values()))
-                models = [_draw_discriminant(total, others, indicators, generator) for total in totals]
-                value = self._level_draw(index, predictors, len(variable.levels))
-            rows = derive(rows, _model=f"element_at({literal(models)}, imputation)")
-            rows = derive(rows, **{code: f"if(getbit(_mask, {index}) = 1, {value}, {code})"})
-        return rows.drop("_model")
-
-    def _numeric_draw(self, variable: Numeric, terms: Sequence[str]) -> str:
-        value = variable.decode(linear(terms, [f"_model[{place}]" for place in range(len(terms))]))
+            if variable.n_observed:
+                others = [term for term in range(len(self._terms)) if term not in own]
+                totals = [self._total(imputation, observing=index) for imputation in self._imputations]
+                draw = self._numeric_draw if isinstance(variable, Numeric) else self._level_draw
+                value = draw(index, others, totals, generator)
+                rows = derive(rows, **{code: f"if(getbit(_mask, {index}) = 1, {value}, {code})"})
+        return rows
+
+    def _numeric_draw(self, index: int, others: list[int], totals: list[np.ndarray], generator: np.random.Generator) -> str:
+        variable, (own,) = self._variables[index], self._own_terms[index]
+        models = np.array([_draw_regression(total, others, own, generator) for total in totals])
+        terms = [*(self._terms[term] for term in others), normal(self._seed, "_luck", str(index))]
+        value = variable.decode(_by_imputation(terms, models))
         # A draw beyond the range is mirrored back into it; cutting it off would pile draws up on the ends.
         width = variable.greatest - variable.least
         from_top = f"abs(pmod({value} - {literal(variable.least)}, {literal(2 * width)}) - {literal(width)})"
         in_range = f"({literal(variable.greatest)} - {from_top if width else 0})"
         return variable.standardize(f"rint({in_range})" if self._is_whole(variable.name) else in_range)
 
-    def _level_draw(self, index: int, terms: Sequence[str], n_levels: int) -> str:
+    def _level_draw(self, index: int, others: list[int], totals: list[np.ndarray], generator: np.random.Generator) -> str:
         """The level with the highest score after adding Gumbel noise, which is a draw from the softmax."""
-        scores = [
-            linear(terms, [f"_model[{level}][{place}]" for place in range(len(terms))])
-            + f" - ln(-ln({uniform(self._seed, '_luck', str(index), str(level))}))"
-            for level in range(n_levels)
-        ]
-        entries = [f"named_struct('score', {score}, 'level', {level})" for level, score in enumerate(scores)]
+        indicators = np.array(list(self._quantities(index).values()))
+        models = np.array([_draw_discriminant(total, others, indicators, generator) for total in totals])
+        entries = []
+        for level in range(len(indicators)):
+            score = _by_imputation([self._terms[term] for term in others], models[:, level])
+            noise = f"ln(-ln({uniform(self._seed, '_luck', str(index), str(level))}))"
+            entries.append(f"named_struct('score', {score} - {noise}, 'level', {level})")
         return f"array_max(array({', '.join(entries)})).level"
 
 
+def _by_imputation(terms: Sequence[str], models: np.ndarray) -> str:
+    """SQL for a linear predictor whose coefficients are the row of ``models`` for the row's imputation."""
+    products = f"zip_with(array({', '.join(terms)}), element_at({literal(models)}, imputation), (x, beta) -> x * beta)"
+    return f"aggregate({products}, 0D, (total, product) -> total + product)"
+
+
 def _draw_regression(products: np.ndarray, others: list[int], own: int, generator: np.random.Generator) -> np.ndarray:
     """Coefficients, followed by the residual standard deviation, drawn from their posterior."""
     precision = products[np.ix_(others, others)] + _RIDGE * np.eye(len(others))

@@ -104,7 +104,7 @@ def describe_variables(df: DataFrame, numeric: Sequence[str], categorical: Seque
 
 def missing_mask(values: Sequence[str]) -> str:
     """SQL for an integer whose bit i is set when the i-th expression is NULL."""
-    return " + ".join(["0", *(f"if({value} IS NULL, {1 << bit}, 0)" for bit, value in enumerate(values))])
+    return " | ".join(["0", *(f"if({value} IS NULL, {1 << bit}, 0)" for bit, value in enumerate(values))])
 
 
 def with_terms(df: DataFrame, terms: Sequence[str]) -> tuple[DataFrame, list[str]]:

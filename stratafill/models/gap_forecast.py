@@ -9,8 +9,10 @@ from stratafill.functions.expressions import aggregate, derive, literal
 from stratafill.functions.missing import is_missing
 from stratafill.models.design import fetch_summary
 from stratafill.models.logistic import fit_cells, probability
+from stratafill.operators.joins import prefilter
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.series import POSITION, previous_position, scan_series, total_before
+from stratafill.operators.skew import Split, find_split
 from stratafill.sources.catalog import LOW_BATTERY
 
 _RUN = f"({POSITION} - coalesce(_located_at, -1) - 1)"
@@ -31,12 +33,23 @@ _DEFAULT_RIDGE = 3.0
 _ROWS_PER_RIDGE = 1e6
 
 
-def fit_gap_model(readings: DataFrame) -> dict[str, np.ndarray]:
+def forecast_gaps(readings: DataFrame, days: int) -> DataFrame:
+    """Score the readings of the last ``days`` of uploads with a model that saw only the uploads before them."""
+    (cutoff,) = readings.selectExpr(f"string(max(uploaded_at) - INTERVAL {days} DAY)").first()
+    is_recent = f"uploaded_at > CAST({literal(cutoff)} AS TIMESTAMP_NTZ)"
+    split = find_split(readings, "uuid", "eventid")
+    model = fit_gap_model(readings.where(f"NOT {is_recent}"), split)
+    # Scoring needs the whole history of a subject, but only of those who are still sending.
+    active = prefilter(readings, readings.where(is_recent).select("uuid"))
+    return score_gaps(active, model, split).where(is_recent).drop("uploaded_at")
+
+
+def fit_gap_model(readings: DataFrame, split: Split | None = None) -> dict[str, np.ndarray]:
     """The log-odds of a gap for every level of every factor.
 
     The factors take at most 3,000 combinations, so any number of readings reduces to that many counts.
     """
-    counts = aggregate(_with_factors(readings), list(_FACTORS), n="count(*)", gaps="count_if(is_gap)")
+    counts = aggregate(_with_factors(readings, split), list(_FACTORS), n="count(*)", gaps="count_if(is_gap)")
     cells = np.array(sorted(fetch_summary(counts, "factor combinations")), dtype=np.int64).reshape(-1, len(_FACTORS) + 2)
     *levels, n, gaps = cells.T
     sizes = [size for size, _ in _FACTORS.values()]
@@ -45,19 +58,19 @@ def fit_gap_model(readings: DataFrame) -> dict[str, np.ndarray]:
     return dict(zip(_FACTORS, np.split(fit_cells(design, n, gaps, ridge), np.cumsum(sizes)[:-1])))
 
 
-def score_gaps(readings: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
+def score_gaps(readings: DataFrame, model: dict[str, np.ndarray], split: Split | None = None) -> DataFrame:
     """Each reading's ``uuid``, ``eventid``, ``uploaded_at``, ``is_gap`` and predicted ``gap_probability``.
 
     A prediction uses the reading's battery and app state and the subject's earlier readings, never its own
     location or anything later.
     """
     log_odds = " + ".join(f"{literal(effects)}[{name}]" for name, effects in model.items())
-    return _with_factors(readings).selectExpr(
+    return _with_factors(readings, split).selectExpr(
         "uuid", "eventid", "uploaded_at", "is_gap", f"{probability(log_odds)} AS gap_probability"
     )
 
 
-def _with_factors(readings: DataFrame) -> DataFrame:
+def _with_factors(readings: DataFrame, split: Split | None) -> DataFrame:
     states = missing_to_null(readings).selectExpr(
         "uuid",
         "eventid",
@@ -68,5 +81,5 @@ def _with_factors(readings: DataFrame) -> DataFrame:
         "coalesce(int(app_is_active > 0), 2) AS _app",
     )
     looks = {"_located_at": previous_position("NOT is_gap"), "_gaps": total_before("int(is_gap)")}
-    scanned = scan_series(states, "uuid", "eventid", looks, drop_copies=True)
+    scanned = scan_series(states, "uuid", "eventid", looks, drop_copies=True, split=split)
     return derive(scanned, **{name: formula for name, (_, formula) in _FACTORS.items()})

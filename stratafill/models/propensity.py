@@ -26,10 +26,10 @@ def response_weights(df: DataFrame, col: str, numeric: Sequence[str], categorica
     """
     variables = describe_variables(derive(df, _everyone="1"), ["_everyone", col, *numeric], categorical)
     everyone, responders, *predictors = variables
-    terms = ["1"] + [
-        term
-        for variable in predictors
-        for term in (*variable.terms(variable.encoded), f"{quote(variable.name)} IS NULL")
+    terms = [
+        "1",
+        *(term for variable in predictors for term in variable.terms(variable.encoded)),
+        *(f"{quote(variable.name)} IS NULL" for variable in predictors if variable.n_observed < everyone.n_observed),
     ]
     rows, columns = with_terms(derive(df, responded=f"{quote(col)} IS NOT NULL"), terms)
 

@@ -4,28 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stratafill.functions.expressions import Names, aggregate, as_list, derive, quoted
-from stratafill.functions.missing import observed
+from stratafill.functions.expressions import Names, aggregate, derive
 from stratafill.functions.search import bounds_reached
-from stratafill.operators.joins import lookup
+from stratafill.operators.columnwise import ColumnValues
 from stratafill.session import materialize
 
 _BISECT_ABOVE_BINS = 32
 
 
-def histogram(df: DataFrame, col: str, bins: int = 10, by: Names = ()) -> DataFrame:
+def histogram(df: DataFrame, col: Names, bins: int = 10, by: Names = ()) -> DataFrame:
     """Count a column's values in equal bins from its least to its greatest value, skipping NULL and NaN.
 
     Returns ``by``, ``bin`` (from 0), its edges ``lo`` and ``hi``, and ``n``, empty bins included. A bin
     holds ``lo`` but not ``hi``, except that the last holds both. A constant spans its value ± 0.5, and a
-    group without values has no rows.
+    group without values has no rows. A list of columns gives a histogram for each, under ``column_name``.
     """
     if bins < 1:
         raise ValueError("A histogram needs at least one bin.")
-    by = as_list(by)
-    values = df.selectExpr(*quoted(by), f"double({observed(df, col)}) AS _value").where("_value IS NOT NULL")
+    values = ColumnValues(df, col, (), by)
     pad = "if(min(_value) = max(_value), 0.5D, 0D)"
-    spans = aggregate(values, by, _from=f"min(_value) - {pad}", _to=f"max(_value) + {pad}")
+    spans = aggregate(values.rows(), values.keys, _from=f"min(_value) - {pad}", _to=f"max(_value) + {pad}")
     spans = materialize(derive(spans.where("_from IS NOT NULL"), _width=f"(_to - _from) / {bins}"))
 
     def edge(number: str) -> str:
@@ -35,9 +33,11 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: Names = ()) -> DataFr
     if bins > _BISECT_ABOVE_BINS:
         number = bounds_reached("_value", bins - 1, edge)
     else:
-        number = " + ".join(["0", *(f"int(_value >= {edge(str(index))})" for index in range(1, bins))])
-    counted = derive(lookup(values, spans, by), bin=number, n="1").drop("_value")
-    empty = derive(spans, bin=f"explode(sequence(0, {bins - 1}))", n="0")
-    return aggregate(counted.unionByName(empty), [*spans.columns, "bin"], n="sum(n)").selectExpr(
-        *quoted(by), "bin", f"{edge('bin')} AS lo", f"if(bin = {bins - 1}, _to, {edge('(bin + 1)')}) AS hi", "n"
-    )
+        branches = [f"WHEN _value < {edge(str(index + 1))} THEN {index}" for index in range(bins)]
+        number = f"CASE {' '.join(branches)} ELSE {bins - 1} END"
+    counted = derive(values.rows(spans).where("_value IS NOT NULL"), bin=number).drop("_from", "_to", "_width")
+    empty = derive(spans, bin=f"explode(sequence(0, {bins - 1}))")
+    edges = derive(empty, lo=edge("bin"), hi=f"if(bin = {bins - 1}, _to, {edge('(bin + 1)')})")
+    both = counted.unionByName(edges, allowMissingColumns=True)
+    totals = aggregate(both, [*values.keys, "bin"], lo="max(lo)", hi="max(hi)", n="count(_value)")
+    return totals.selectExpr(*values.labels(), "bin", "lo", "hi", "n")

@@ -13,7 +13,6 @@ from stratafill.functions.expressions import Names, aggregate, as_list, derive,
 from stratafill.functions.missing import Sentinels, observed
 from stratafill.operators.joins import lookup
 from stratafill.operators.quantiles import exact_median, sketch_accuracy
-from stratafill.operators.reshape import to_long
 from stratafill.operators.summary import mean_formula
 
 
@@ -26,9 +25,8 @@ def impute_mean(df: DataFrame, col: Names, sentinels: Sentinels = (), compat: bo
 def impute_median(df: DataFrame, col: Names, sentinels: Sentinels = (), by: Names = ()) -> DataFrame:
     """Fill with the exact median. ``df`` is read several times, so materialize it if it is costly."""
     cols, by = as_list(col), as_list(by)
-    values = to_long(df, cols, keep=by, label="_column", value="_cell")
-    medians = exact_median(values, "_cell", sentinels, [*by, "_column"])
-    fills = {_fill_name(name): f"max(median) FILTER (WHERE _column = {literal(name)})" for name in cols}
+    medians = exact_median(df, cols, sentinels, by)
+    fills = {_fill_name(name): f"max(median) FILTER (WHERE column_name = {literal(name)})" for name in cols}
     return _apply_fills(df, cols, sentinels, by, aggregate(medians, by, **fills))
 
 

@@ -31,7 +31,7 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Names, how: str = "inne
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
-    """``join_groups``, 'left' or 'inner', for a large table in which one key may hold much of the rows.
+    """``join_groups`` ('left', 'inner' or 'left_semi') for a large table in which one key may hold most rows.
 
     ``table`` is computed once and measured. Within ``spark.stratafill.broadcastBytes`` it is broadcast and
     ``rows`` is not shuffled at all. Beyond that both sides are shuffled, with the hot keys salted.
@@ -45,6 +45,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") ->
     return _salted_join(rows, table, keys, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose keys are not in ``wanted``, but only if that takes no shuffle; else keep all."""
+    keys = materialize(wanted.distinct())
+    return join_groups(rows, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, text and nested values included, against the broadcast limit."""
     widths = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"] + [

@@ -9,63 +9,84 @@ from pyspark.sql import DataFrame
 
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, quoted
 from stratafill.functions.missing import Sentinels, observed
-from stratafill.operators.joins import lookup
+from stratafill.operators.columnwise import ColumnValues
 from stratafill.session import HOT_GROUP_ROWS, limit, materialize
 
 _SLICES = 4096
-_CLAMPED = "CASE WHEN _value < _lo THEN _lo WHEN _value > _hi THEN _hi ELSE _value END"
 
 
-def exact_median(df: DataFrame, col: str, sentinels: Sentinels = (), by: Names = ()) -> DataFrame:
+def exact_median(df: DataFrame, col: Names, sentinels: Sentinels = (), by: Names = ()) -> DataFrame:
     """``n`` valid values and their exact ``median``, the midpoint of the middle two for an even count.
 
-    Spark's median keeps a group's distinct values in one buffer. For a large group, histograms first close
-    a bracket around the middle, by a factor of about 4,096 per pass and without shuffling the rows.
-    Clamping the values to that bracket leaves the median as it is and the buffer small.
+    For a list of columns the result has a row for each, under ``column_name``.
+
+    No more than ``spark.stratafill.hotGroupRows`` values of a group are ever brought together. For a larger
+    group, histograms first close a bracket around the middle, by a factor of about 4,096 per pass and
+    without shuffling the rows; the values outside it are only counted.
     """
-    by = as_list(by)
-    values = df.selectExpr(*quoted(by), f"double({observed(df, col, sentinels)}) AS _value")
-    brackets = _middle_brackets(values, by)
-    clamped = values if brackets is None else _clamp(values, brackets, by, "left")
-    return aggregate(clamped, by, n="count(_value)", median="median(_value)")
-
-
-def _middle_brackets(values: DataFrame, by: list[str]) -> DataFrame | None:
-    """For each large group, bounds around its middle with few values between; None if no group is large."""
-    is_wide = f"_inside > {limit(values, HOT_GROUP_ROWS)} AND _lo < _hi"
-    ranges = aggregate(values, by, _lo="min(_value)", _hi="max(_value)", _inside="count(_value)")
-    brackets = materialize(ranges.where(is_wide))
+    values = ColumnValues(df, col, sentinels, by)
+    brackets = _middle_brackets(values, limit(df, HOT_GROUP_ROWS))
+    if brackets is None:
+        rows = derive(values.rows(), _lo="NULL", _hi="NULL", _below="0L", _above="0L")
+    else:
+        inside = values.rows(brackets).where("_lo IS NULL OR (_inside > 0 AND _value BETWEEN _lo AND _hi)")
+        rows = inside.unionByName(brackets, allowMissingColumns=True)
+    groups = aggregate(
+        rows,
+        values.keys,
+        _sorted="sort_array(collect_list(_value))",
+        _settled="max(if(_lo = _hi, _lo, _lo / 2 + _hi / 2))",
+        _skipped="coalesce(max(_below), 0)",
+        n="count(_value) + coalesce(max(_below + _above), 0)",
+    )
+    lower, upper = (f"get(_sorted, int({rank} - _skipped))" for rank in ("(n - 1) DIV 2", "n DIV 2"))
+    return groups.selectExpr(*values.labels(), "n", f"coalesce({lower} / 2 + {upper} / 2, _settled) AS median")
+
+
+def _middle_brackets(values: ColumnValues, most: int) -> DataFrame | None:
+    """For each large group, bounds on its middle with the counts below, inside and above; None if none is large."""
+    is_wide = f"_inside > {most}"
+    whole = {"_lo": "min(_value)", "_hi": "max(_value)", "_below": "0L", "_inside": "count(_value)", "_above": "0L"}
+    brackets = materialize(aggregate(values.rows(), values.keys, **whole).where(is_wide))
     if brackets.isEmpty():
         return None
     while True:
-        brackets = materialize(_narrow(_clamp(values, brackets, by, "inner"), by))
+        candidates = values.rows(brackets.where(is_wide), "inner").where("_value BETWEEN _lo AND _hi")
+        brackets = materialize(_narrow(candidates, values.keys).unionByName(brackets.where(f"NOT {is_wide}")))
         if brackets.where(is_wide).isEmpty():
             return brackets
 
 
-def _clamp(values: DataFrame, brackets: DataFrame, by: list[str], how: str) -> DataFrame:
-    return derive(lookup(values, brackets, by, how), _value=_CLAMPED)
-
-
-def _narrow(clamped: DataFrame, by: list[str]) -> DataFrame:
+def _narrow(candidates: DataFrame, by: list[str]) -> DataFrame:
     """Cut each bracket into equal slices and keep the one that holds the middle."""
     # Both ends get a slice of their own, so every pass makes progress whatever the values are.
     sliced = derive(
-        clamped.where("_value IS NOT NULL"),
+        candidates,
         _slice=f"""CASE WHEN _value = _lo THEN -1 WHEN _value = _hi THEN {_SLICES + 1}
                         ELSE floor(nanvl((_value - _lo) / (_hi - _lo), 0D) * {_SLICES}) END""",
     )
-    slices = aggregate(sliced, [*by, "_slice"], _n="count(*)", _least="min(_value)", _greatest="max(_value)")
-    group = f"PARTITION BY {', '.join(quoted(by))}" if by else ""
-    ranked = derive(slices, _through=f"sum(_n) OVER ({group} ORDER BY _slice)", _all=f"sum(_n) OVER ({group})")
+    slices = aggregate(
+        sliced,
+        [*by, "_slice"],
+        _n="count(*)",
+        _least="min(_value)",
+        _greatest="max(_value)",
+        _skipped="first(_below)",
+        _all="first(_below) + first(_inside) + first(_above)",
+    )
+    group = f"PARTITION BY {', '.join(quoted(by))}"
+    ranked = derive(slices, _through=f"_skipped + sum(_n) OVER ({group} ORDER BY _slice)")
     middle = ranked.where("_through >= (_all + 1) DIV 2 AND _through - _n <= _all DIV 2")
-    # If the middle two fall in different slices, they are the facing ends of those slices.
+    # The search is over if the middle slice is one value, or the middle two are the facing ends of two slices.
+    is_open = "count(*) = 1 AND min(_least) < max(_greatest)"
     return aggregate(
         middle,
         by,
-        _lo="if(count(*) = 1, min(_least), min(_greatest))",
-        _hi="if(count(*) = 1, max(_greatest), max(_least))",
-        _inside="if(count(*) = 1, sum(_n), 0)",
+        _lo=f"if({is_open}, min(_least), min(_greatest))",
+        _hi=f"if({is_open}, max(_greatest), max(_least))",
+        _below=f"if({is_open}, min(_through - _n), min(_through))",
+        _inside=f"if({is_open}, sum(_n), 0)",
+        _above="max(_all) - min(_through)",
     )
 
 

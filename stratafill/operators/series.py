@@ -9,22 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, literals, quote, quoted
-from stratafill.functions.search import bounds_reached
+from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote, quoted
 from stratafill.operators.joins import join_groups
-from stratafill.operators.skew import group_hash, hot_group_cuts, sort_point
+from stratafill.operators.skew import Split, find_split
 
 POSITION = "row_position"
 
+# Inside a look's value, ``OVER {TIED_ROWS}`` spans the rows of a block that tie in the first order column.
+TIED_ROWS = "<tied rows>"
+
 _EARLIER_ROWS = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_EXACT_TIMES = (
-    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-)
 
 
 @dataclass(frozen=True)
@@ -85,7 +83,7 @@ def scan_series(
     order: Names,
     *steps: Mapping[str, Look],
     drop_copies: bool = False,
-    shaped_like: DataFrame | None = None,
+    split: Split | None = None,
 ) -> DataFrame:
     """Add ``row_position``, counted from 0 in each series, and one column per look.
 
@@ -94,12 +92,12 @@ def scan_series(
         order: The columns that order a series, ascending. Together they should be unique within it.
         steps: Looks by column name. A later step may use the columns of the steps before it.
         drop_copies: Keep one of the rows that agree in ``keys`` and ``order``.
-        shaped_like: A cheaper table with about the same keys and order values, to search for long series
-            in place of ``df``.
+        split: Where to cut, if already known. It may come from a cheaper table with much the same rows,
+            and from only the leading ``order`` columns, whose ties then stay in one block.
     """
     keys, order, steps = as_list(keys), as_list(order), steps or ({},)
-    split = _find_long_series(df if shaped_like is None else shaped_like, keys, order)
-    if split is None:
+    split = split or find_split(df, keys, order)
+    if split.is_long is None:
         return _scan_short(df, keys, order, steps, drop_copies)
     short = _scan_short(df.where(f"NOT {split.is_long}"), keys, order, steps, drop_copies)
     return short.unionByName(_scan_long(df.where(split.is_long), keys, order, steps, drop_copies, split))
@@ -110,35 +108,9 @@ def row_position(df: DataFrame, keys: Names, order: Names, drop_copies: bool = F
     return scan_series(df, keys, order, drop_copies=drop_copies)
 
 
-class _Split(NamedTuple):
-    """SQL that picks out the long series and numbers their blocks, and whether one row has masses of copies."""
-
-    is_long: str
-    block: str
-    has_hot_copies: bool
-
-
-def _find_long_series(df: DataFrame, keys: list[str], order: list[str]) -> _Split | None:
-    cuts = hot_group_cuts(df, keys, order)
-    hashes, n_cuts, n_distinct, as_json = cuts.selectExpr(
-        "collect_set(cut.group_hash)",
-        "count(*)",
-        "size(collect_set(cut))",
-        f"to_json(collect_set(cut), {_EXACT_TIMES})",
-    ).first()
-    if not hashes:
-        return None
-    point_type = cuts.schema["cut"].dataType.simpleString()
-    # Spark folds this into one constant; spelled out as literals it would be a huge expression tree.
-    bounds = f"sort_array(from_json({literal(as_json)}, 'array<{point_type}>', {_EXACT_TIMES}))"
-    point = f"CAST({sort_point(keys, order)} AS {point_type})"
-    block = bounds_reached(point, n_distinct, lambda number: f"element_at({bounds}, {number})")
-    return _Split(f"{group_hash(keys)} IN ({literals(hashes)})", block, n_distinct < n_cuts)
-
-
-def _window(keys: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(quoted(keys))} " if keys else ""
-    return f"{partition}ORDER BY {', '.join(quoted(order))}"
+def _window(keys: Sequence[str], order: Sequence[str] = ()) -> str:
+    clauses = {"PARTITION BY": keys, "ORDER BY": order}
+    return " ".join(f"{clause} {', '.join(quoted(names))}" for clause, names in clauses.items() if names)
 
 
 def _without_copies(rows: DataFrame, window: str, order: list[str]) -> DataFrame:
@@ -152,10 +124,11 @@ def _slots(looks: Mapping[str, Look]) -> dict[str, Look]:
     return {f"_look_{index}": look for index, look in enumerate(looks.values())}
 
 
-def _with_inputs(rows: DataFrame, window: str, slots: Mapping[str, Look]) -> DataFrame:
+def _with_inputs(rows: DataFrame, keys: list[str], order: list[str], slots: Mapping[str, Look]) -> DataFrame:
     """Number the rows of each window and put what every look reads into its slot."""
-    rows = derive(rows, **{slot: look.value for slot, look in slots.items()})
-    rows = derive(rows, **{POSITION: f"row_number() OVER ({window}) - 1L"})
+    ties = f"({_window([*keys, order[0]])})"
+    rows = derive(rows, **{slot: look.value.replace(TIED_ROWS, ties) for slot, look in slots.items()})
+    rows = derive(rows, **{POSITION: f"row_number() OVER ({_window(keys, order)}) - 1L"})
     marks = {slot: f"if({slot}, {POSITION}, NULL)" for slot, look in slots.items() if look.is_position}
     return derive(rows, **marks)
 
@@ -173,14 +146,14 @@ def _scan_short(rows: DataFrame, keys: list[str], order: list[str], steps: _Step
         rows = _without_copies(rows, window, order)
     for looks in steps:
         slots = _slots(looks)
-        rows = derive(_with_inputs(rows, window, slots), **_over_window(window, looks)).drop(*slots)
+        rows = derive(_with_inputs(rows, keys, order, slots), **_over_window(window, looks)).drop(*slots)
     return rows
 
 
 def _scan_long(
-    rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool, split: _Split
+    rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool, split: Split
 ) -> DataFrame:
-    if drop_copies and split.has_hot_copies:
+    if drop_copies and split.is_crowded:
         # No cut can part the copies of one row, so they are combined on the map side first.
         rows, drop_copies = rows.dropDuplicates([*keys, *order]), False
     rows = derive(rows, _block=split.block)
@@ -194,7 +167,7 @@ def _scan_long(
 def _scan_blocks(rows: DataFrame, keys: list[str], order: list[str], looks: Mapping[str, Look]) -> DataFrame:
     slots, block = _slots(looks), ["_block", *keys]
     within, across = _window(block, order), _window(keys, ["_block"])
-    rows = _with_inputs(rows, within, slots)
+    rows = _with_inputs(rows, block, order, slots)
 
     def in_series(column: str, look: Look) -> str:
         return f"({column} + _start)" if look.is_position else column

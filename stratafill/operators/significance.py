@@ -53,20 +53,15 @@ def t_test_columns(df: DataFrame, a_col: str, b_col: str, by: Names = ()) -> Dat
     return derive(tested, p_value=t_p_value("t", "dof")).drop("_squares_a", "_squares_b")
 
 
-def two_by_two_tests(df: DataFrame, a: str, b: str, by: Names) -> DataFrame:
+def two_by_two_tests(df: DataFrame, a: str, b: str, by: Names, weight: str | None = None) -> DataFrame:
     """Test two boolean columns for independence in each of very many groups, with a single shuffle.
 
     Returns ``by``, ``n``, ``n_a``, ``n_b``, ``n_both``, and Yates' ``chi2`` with its ``p_value``, which are
-    NULL where either column is constant.
+    NULL where either column is constant. ``weight`` names a column of counts, if the rows are counted already.
     """
-    counts = aggregate(
-        df,
-        by,
-        n="count(*)",
-        n_a=f"count_if({quote(a)})",
-        n_b=f"count_if({quote(b)})",
-        n_both=f"count_if({quote(a)} AND {quote(b)})",
-    )
+    events = {"n": "true", "n_a": quote(a), "n_b": quote(b), "n_both": f"{quote(a)} AND {quote(b)}"}
+    rows = quote(weight) if weight else "1"
+    counts = aggregate(df, by, **{name: f"sum(if({event}, {rows}, 0))" for name, event in events.items()})
     tested = derive(counts, chi2=yates_chi_square("n", "n_a", "n_b", "n_both"))
     return derive(tested, p_value=chi_square_p_value("chi2", "1"))
 

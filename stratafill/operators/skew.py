@@ -6,41 +6,98 @@ The sample taken here only steers how rows are spread over tasks. Results never
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType, StringType
 
-from stratafill.functions.expressions import aggregate, derive, quoted
+from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, literals, quote, quoted
+from stratafill.functions.search import bounds_reached
 from stratafill.session import HOT_GROUP_ROWS, limit
 
 _SAMPLE_ROWS = 1 << 18
 _SAMPLES_PER_HOT_GROUP = 64
 _SAMPLES_PER_BLOCK = 16
 
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = f"map('timestampFormat', '{_MICROSECONDS}XXX', 'timestampNTZFormat', '{_MICROSECONDS}')"
+
+
+class Split(NamedTuple):
+    """How the long series of a table are cut into blocks, as SQL over its rows.
+
+    Attributes:
+        is_long: Picks out the rows of long series; None if there are none.
+        block: The block of such a row. It never falls along a series.
+        is_crowded: Picks out rows that tie in such numbers that they overfill a block; None if none do.
+    """
+
+    is_long: str | None = None
+    block: str = "0"
+    is_crowded: str | None = None
+
 
 def group_hash(keys: Sequence[str]) -> str:
     """SQL for a fixed-width stand-in for a group's key."""
     return f"xxhash64({', '.join(['0', *quoted(keys)])})"
 
 
-def sort_point(keys: Sequence[str], order: Sequence[str]) -> str:
-    """SQL for a value that sorts rows by group and, within a group, by ``order``."""
-    fields = [f"'o{index}', {name}" for index, name in enumerate(quoted(order))]
-    return f"named_struct({', '.join([repr('group_hash'), group_hash(keys), *fields])})"
-
-
 def hot_group_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """The sort points, in a column ``cut``, that divide every hot group into blocks of like size.
+    """The points, in a column ``cut`` beside the group's ``key``, that divide hot groups into like blocks.
 
     A group is hot from about ``spark.stratafill.hotGroupRows`` rows or 1/4096 of the table, whichever is
     more. The sample has a fixed number of slots, so there are at most 16,384 cuts for a table of any size.
     """
     rate = min(1.0, _SAMPLES_PER_HOT_GROUP / limit(df, HOT_GROUP_ROWS))
     drawn = df.selectExpr(*quoted([*keys, *order]), "rand(0) AS _draw").where(f"_draw < {rate}D")
-    slotted = derive(drawn, cut=sort_point(keys, order), _slot=f"floor(_draw / {rate}D * {_SAMPLE_ROWS})")
-    sample = aggregate(slotted, "_slot", cut="min_by(cut, _draw)").coalesce(1)
+    slotted = derive(drawn, _slot=f"floor(_draw / {rate}D * {_SAMPLE_ROWS})")
+    parts = {"cut": _sort_point(keys, order), "key": f"struct({', '.join(quoted(keys)) or 0})"}
+    sample = aggregate(slotted, "_slot", **{name: f"min_by({part}, _draw)" for name, part in parts.items()}).coalesce(1)
     ranked = derive(
         sample,
         rank="row_number() OVER (PARTITION BY cut.group_hash ORDER BY cut)",
         size="count(*) OVER (PARTITION BY cut.group_hash)",
     )
-    return ranked.where(f"size >= {_SAMPLES_PER_HOT_GROUP} AND rank % {_SAMPLES_PER_BLOCK} = 0").select("cut")
+    return ranked.where(f"size >= {_SAMPLES_PER_HOT_GROUP} AND rank % {_SAMPLES_PER_BLOCK} = 0").select("cut", "key")
+
+
+def find_split(df: DataFrame, keys: Names, order: Names) -> Split:
+    """Look for long series in one pass over the ``keys`` and ``order`` columns, without shuffling them."""
+    keys, order = as_list(keys), as_list(order)
+    cuts = hot_group_cuts(df, keys, order)
+    # A test of the key itself reaches the scan, where it can skip folders and row groups; a hash cannot.
+    is_plain = len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, (StringType, IntegralType))
+    long, crowded, n_cuts, as_json = (
+        aggregate(cuts, "cut", repeats="count(*)", key="first(key)")
+        .selectExpr(
+            f"collect_set({'key' if is_plain else 'struct(cut.group_hash)'})",
+            "collect_list(if(repeats > 1, xxhash64(cut), NULL))",
+            "count(*)",
+            f"to_json(collect_list(cut), {_EXACT_TIMES})",
+        )
+        .first()
+    )
+    if not long:
+        return Split()
+    point_type = cuts.schema["cut"].dataType.simpleString()
+    point = f"CAST({_sort_point(keys, order)} AS {point_type})"
+    # Spark folds this into one constant; spelled out as literals it would be a huge expression tree.
+    bounds = f"sort_array(from_json({literal(as_json)}, 'array<{point_type}>', {_EXACT_TIMES}))"
+    return Split(
+        is_long=_is_among(quote(keys[0]) if is_plain else group_hash(keys), [value for (value,) in long]),
+        block=bounds_reached(point, n_cuts, lambda number: f"element_at({bounds}, {number})"),
+        is_crowded=f"xxhash64({point}) IN ({literals(crowded)})" if crowded else None,
+    )
+
+
+def _is_among(value: str, choices: Sequence[object]) -> str:
+    """SQL for membership that treats NULL as a value and is never NULL itself."""
+    known = [choice for choice in choices if choice is not None]
+    is_known = f"{value} IN ({literals(known)})" if known else "false"
+    return f"({value} IS NULL OR {is_known})" if None in choices else f"({value} IS NOT NULL AND {is_known})"
+
+
+def _sort_point(keys: Sequence[str], order: Sequence[str]) -> str:
+    """SQL for a value that sorts rows by group and, within a group, by ``order``."""
+    fields = [f"'group_hash', {group_hash(keys)}", *(f"'o{index}', {name}" for index, name in enumerate(quoted(order)))]
+    return f"named_struct({', '.join(fields)})"

@@ -89,7 +89,7 @@ class ImputationStudy:
             "mean_fill": mean_formula(values, "value", self.sentinels, self.compat),
             "random_fill": point_in_range(drawn_from, self._draw),
         }
-        medians = exact_median(values, "value", self.sentinels, "column_name")
+        medians = exact_median(self.complete, self.cols, self.sentinels)
         fills = aggregate(values, "column_name", **measures)
         return materialize(fills.join(medians.selectExpr("column_name", "median AS median_fill"), "column_name"))
 

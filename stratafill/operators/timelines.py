@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from stratafill.functions.clock import MINUTES_PER_DAY, minute_number, minute_start, seconds_between
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote, quoted
 from stratafill.functions.missing import observed
+from stratafill.operators.joins import lookup
 from stratafill.operators.missing import missing_to_null
-from stratafill.operators.series import following, max_before, previous, scan_series
+from stratafill.operators.series import TIED_ROWS, following, max_before, previous, scan_series
+from stratafill.operators.skew import find_split
 from stratafill.session import materialize
 
 _GRID_BLOCK_MINUTES = 7 * MINUTES_PER_DAY
@@ -22,29 +24,24 @@ def interpolate_in_time(df: DataFrame, col: str, keys: Names, time: str, row_id:
     Values observed at one time are averaged. Rows before the first observation, after the last or without
     a time stay 'unfilled'. Rows that agree in ``keys`` and ``row_id`` are copies and count once.
     """
-    keys = as_list(keys)
-    value, at = quote(col), quote(time)
-    clean = missing_to_null(df, col)
-    rows = clean.dropDuplicates([*keys, row_id])
-    anchors = aggregate(rows.where(f"{value} IS NOT NULL AND {at} IS NOT NULL"), [*keys, time], _anchor=f"avg({value})")
-    is_target = f"{value} IS NULL AND {at} IS NOT NULL"
-    anchor_time = f"nvl2(_anchor, {at}, NULL)"
-    # An anchor has no row_id, so it sorts before the rows that share its time.
-    scanned = scan_series(
-        clean.where(is_target).unionByName(anchors, allowMissingColumns=True),
-        keys,
-        [time, row_id],
-        {"_y0": previous("_anchor"), "_t0": previous(anchor_time), "_y1": following("_anchor"), "_t1": following(anchor_time)},
-        drop_copies=True,
-        shaped_like=df,
-    )
+    keys, value, at = as_list(keys), quote(col), quote(time)
+    rows, mean = missing_to_null(df, col), f"avg({value}) OVER {TIED_ROWS}"
+    split = find_split(rows, keys, time)
+    if split.is_crowded:
+        # A clock stood still for more rows than a block holds. Those rows are averaged first, then cut apart.
+        crowded = rows.where(split.is_crowded).dropDuplicates([*keys, row_id])
+        rows = derive(rows, _part=f"if({split.is_crowded}, {quote(row_id)}, NULL)")
+        split = find_split(rows, keys, [time, "_part"])
+        rows = lookup(rows, aggregate(crowded, [*keys, time], _mean=f"avg({value})"), [*keys, time])
+        mean = f"coalesce(_mean, {mean})"
+
+    anchor, anchor_time = (f"if({value} IS NULL OR {at} IS NULL, NULL, {part})" for part in (mean, at))
+    looks = {"_y0": previous(anchor), "_t0": previous(anchor_time), "_y1": following(anchor), "_t1": following(anchor_time)}
+    scanned = scan_series(rows, keys, [time, row_id], looks, drop_copies=True, split=split)
     progress = f"{seconds_between('_t0', at)} / {seconds_between('_t0', '_t1')}"
-    filled = derive(scanned.where("_anchor IS NULL"), **{col: f"if({at} = _t0, _y0, _y0 + (_y1 - _y0) * ({progress}))"})
-
-    def with_status(part: DataFrame, status: str) -> DataFrame:
-        return part.selectExpr(*quoted(df.columns), f"nvl2({value}, '{status}', 'unfilled') AS status")
-
-    return with_status(rows.where(f"NOT ({is_target})"), "observed").unionByName(with_status(filled, "filled"))
+    fill = f"CASE {at} WHEN _t0 THEN _y0 WHEN _t1 THEN _y1 ELSE _y0 + (_y1 - _y0) * ({progress}) END"
+    status = f"nvl2({value}, 'observed', nvl2({fill}, 'filled', 'unfilled'))"
+    return derive(scanned, status=status, **{col: f"coalesce({value}, {fill})"}).select(*quoted(df.columns), "status")
 
 
 def resample_minutes(df: DataFrame, col: str, keys: Names, time: str, reach: int = 30) -> DataFrame:

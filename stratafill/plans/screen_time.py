@@ -66,9 +66,9 @@ def split_sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of both screen times by phone system, with and without the sentinel."""
-    values = to_long(load_individuals(spark, data_dir), SCREEN_TIMES, keep=["phone_system"])
-    by = ["phone_system", "column_name"]
-    both = join_groups(column_summary(values, "value", NOT_KNOWN, by), exact_median(values, "value", NOT_KNOWN, by), by)
+    subjects, by = load_individuals(spark, data_dir), ["phone_system", "column_name"]
+    summaries = column_summary(to_long(subjects, SCREEN_TIMES, keep=["phone_system"]), "value", NOT_KNOWN, by)
+    both = join_groups(summaries, exact_median(subjects, SCREEN_TIMES, NOT_KNOWN, by="phone_system"), by)
     return both.select(
         *by, "n_rows", "n_sentinel", "raw_sum", "raw_min", "raw_max", "n_valid", "mean", "median", "stddev", "biased_mean"
     )

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafill.functions.missing import NOT_KNOWN, observed
+from stratafill.functions.missing import NOT_KNOWN
 from stratafill.jobs.revisions import run_merge, run_refill
 from stratafill.jobs.studies import run_gap_fills
 from stratafill.models.movement import smooth_tracks
 from stratafill.operators import gaps
-from stratafill.operators.completeness import once_per_reading
 from stratafill.operators.impute import impute_median
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.series import row_position
@@ -42,7 +41,7 @@ def fill_forward_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both coordinates carried back over each gap, and the reading that supplied the latitude."""
-    track = load_readings(spark, data_dir).selectExpr(*READING, "raw_latitude AS latitude", "raw_longitude AS longitude")
+    track = _coordinates(spark, data_dir)
     filled = gaps.fill_backward(track, ["latitude", "longitude"], "uuid", "eventid", drop_copies=True, trace=True)
     return filled.select(*track.columns, "latitude_source")
 
@@ -67,11 +66,9 @@ def resample_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_subject_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing coordinates filled with the subject's own exact median position."""
-    readings = load_readings(spark, data_dir)
-    coordinates = {"latitude": observed(readings, "raw_latitude"), "longitude": observed(readings, "raw_longitude")}
-    track = materialize(once_per_reading(readings, **coordinates))
+    track = materialize(_coordinates(spark, data_dir).dropDuplicates(READING))
     flagged = track.selectExpr("*", "latitude IS NULL OR longitude IS NULL AS was_missing")
-    return impute_median(flagged, list(coordinates), by="uuid")
+    return impute_median(flagged, ["latitude", "longitude"], by="uuid")
 
 
 def smooth_location_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +101,8 @@ def refill_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store interpolated latitudes, update them for the revisions and return both states."""
     readings, revisions = table_path(data_dir, "sensor_readings"), table_path(data_dir, "sensor_revisions")
     return run_refill(spark, readings, revisions, scratch_path(spark, "latitudes"))
+
+
+def _coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = missing_to_null(load_readings(spark, data_dir))
+    return readings.selectExpr(*READING, "raw_latitude AS latitude", "raw_longitude AS longitude")

@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafill.functions.expressions import derive, literal
 from stratafill.functions.missing import NOT_KNOWN, is_missing
 from stratafill.jobs.studies import run_gap_report
-from stratafill.models.gap_forecast import fit_gap_model, score_gaps
+from stratafill.models.gap_forecast import forecast_gaps
 from stratafill.models.kmeans import cluster
 from stratafill.operators import completeness, missing
 from stratafill.operators.histograms import histogram
 from stratafill.operators.quantiles import approx_quantiles, exact_median
-from stratafill.operators.reshape import to_long, union_keyed, with_every_label
+from stratafill.operators.reshape import union_keyed, with_every_label
 from stratafill.operators.significance import adjust_p_values, two_by_two_tests
 from stratafill.operators.subjects import approx_subjects_by_day
 from stratafill.plans._inputs import SEED, load_individuals, load_readings
 from stratafill.sources.catalog import CHANNELS, LOW_BATTERY, load_table, table_path
 
-FORECAST_DAYS = 14
-
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in every column of the subject table and the sensor table."""
@@ -47,8 +45,7 @@ def approx_affected_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_exact_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of every channel. Only the battery level has a sentinel."""
     readings = missing.missing_to_null(load_readings(spark, data_dir), "battery_level", NOT_KNOWN)
-    medians = exact_median(to_long(readings, CHANNELS), "value", by="column_name")
-    return with_every_label(medians, "column_name", CHANNELS, n=0)
+    return with_every_label(exact_median(readings, CHANNELS), "column_name", CHANNELS, n=0)
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-bin histogram of every channel."""
-    return histogram(to_long(load_readings(spark, data_dir), CHANNELS), "value", bins=10, by="column_name")
+    return histogram(load_readings(spark, data_dir), CHANNELS, bins=10)
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +82,10 @@ def gap_rate_by_battery_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_battery_gap_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subject, whether lost location goes with low battery, adjusted for testing many subjects."""
     readings = missing.drop_incomplete(load_readings(spark, data_dir), "battery_level")
-    flags = completeness.once_per_reading(
+    counts = completeness.count_readings(
         readings, is_low=f"battery_level < {literal(LOW_BATTERY)}", is_gap=is_missing(readings, "raw_latitude")
     )
-    tests = adjust_p_values(two_by_two_tests(flags, "is_low", "is_gap", by="uuid"), "uuid")
+    tests = adjust_p_values(two_by_two_tests(counts, "is_low", "is_gap", by="uuid", weight="n"), "uuid")
     return tests.withColumnsRenamed({"n_a": "n_low", "n_b": "n_gap", "n_both": "n_low_gap"})
 
 
@@ -100,8 +97,4 @@ def cluster_subjects_by_missingness(spark: SparkSession, data_dir: str) -> DataF
 
 def predict_location_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a gap for each reading of the last two weeks, learned from the uploads before them."""
-    readings = load_readings(spark, data_dir)
-    (cutoff,) = readings.selectExpr(f"string(max(uploaded_at) - INTERVAL {FORECAST_DAYS} DAY)").first()
-    is_recent = f"uploaded_at > CAST({literal(cutoff)} AS TIMESTAMP_NTZ)"
-    model = fit_gap_model(readings.where(f"NOT {is_recent}"))
-    return score_gaps(readings, model).where(is_recent).drop("uploaded_at")
+    return forecast_gaps(load_readings(spark, data_dir), days=14)

@@ -16,7 +16,7 @@ INLINE_ROWS = "spark.stratafill.inlineRows"
 # Each limit chooses between two exact plans. None of them changes a result.
 _DEFAULT_LIMITS = {
     HOT_GROUP_ROWS: 65_536,
-    BROADCAST_BYTES: 32 * 1024 * 1024,
+    BROADCAST_BYTES: 64 * 1024 * 1024,
     INLINE_ROWS: 1_000,
 }
 

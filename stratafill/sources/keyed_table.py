@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from stratafill.functions.expressions import aggregate, derive, quoted
+from stratafill.operators.joins import lookup
+from stratafill.session import materialize
 from stratafill.sources import folders
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -51,14 +53,19 @@ class KeyedTable:
         commits = self._live_commits()
         if not commits:
             return self._scan([]).limit(0).select(*quoted(self.schema.names))
-        rows, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        wanted = None
         if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            wanted = matching.select(*quoted(shared)).distinct()
-            rows, changes = (part.join(wanted, shared, "left_semi") for part in (rows, changes))
+            wanted = materialize(matching.select(*quoted(key for key in self.keys if key in matching.columns)).distinct())
+
+        def scan(some: Sequence[_Commit]) -> DataFrame:
+            stored = self._scan(some)
+            return stored if wanted is None else lookup(stored, wanted, wanted.columns, "left_semi")
+
+        rows = scan(commits[:1])
         if len(commits) > 1:
-            latest = aggregate(changes, self.keys, _row="max_by(struct(*), struct(_version, NOT _removed))").select("_row.*")
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(latest.where("NOT _removed"))
+            changes = scan(commits[1:])
+            latest = aggregate(changes, self.keys, _row="max_by(struct(*), struct(_version, NOT _removed))")
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(latest.select("_row.*").where("NOT _removed"))
         return rows.select(*quoted(self.schema.names))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
