@@ -33,6 +33,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | dict[str, DataFrame]]] = {
     "refresh-years": yearly.run_yearly_refresh,
     "imputation-study": studies.run_imputation_study,
     "missingness-study": studies.run_missingness_study,
+    "split-sentinel": studies.run_sentinel_split,
     "gap-report": studies.run_gap_report,
     "gap-fills": studies.run_gap_fills,
     "merge": revisions.run_merge,

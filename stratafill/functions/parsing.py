@@ -34,6 +34,7 @@ def json_object(line: str, object_type: str) -> str:
     whose unmarked key no line can imitate, turn up in its place.
     """
     marked = f"""regexp_replace({line}, {literal(_JSON_STRING)}, '"{TEXT_MARK}$1"')"""
-    pair = f"""from_json(concat('[', {marked}, ',{{"{END_KEY}":"."}}]'), {literal(f'array<{object_type}>')}, {_STANDARD_JSON})"""
+    wrapped = f"""concat('[', {marked}, ',{{"{END_KEY}":"."}}]')"""
+    pair = f"from_json({wrapped}, {literal(f'array<{object_type}>')}, {_STANDARD_JSON})"
     first = f"if(size(_pair) = 2 AND _pair[1]['{END_KEY}'] IS NOT NULL, _pair[0], NULL)"
     return f"transform(array({pair}), _pair -> {first})[0]"

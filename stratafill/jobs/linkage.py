@@ -79,7 +79,9 @@ def snapshot_inputs(phone: DataFrame, interview: DataFrame, folder: str, n: int
     return {"interview": snapshot(interview, INTERVIEW_CSV, "interview"), "phone": snapshot(phone, PHONE_JSON, "phone")}
 
 
-def run_snapshot(spark: SparkSession, phone_path: str, interview_path: str, folder: str, n: int = 5) -> dict[str, DataFrame]:
+def run_snapshot(
+    spark: SparkSession, phone_path: str, interview_path: str, folder: str, n: int = 5
+) -> dict[str, DataFrame]:
     """Save a few good lines of each survey's files, as small inputs for the linkage job."""
     surveys = scan_phone_files(spark, phone_path), scan_interview_files(spark, interview_path)
     return snapshot_inputs(*(survey.where("bad_line IS NULL") for survey in surveys), folder, n)

@@ -62,12 +62,17 @@ class InterpolatedLatitudes:
         winners = superseding_versions(incoming, self.table.read(matching=incoming), READING)
         revised = materialize(
             winners.selectExpr(
-                *incoming.columns, "coalesce(replaced.is_new, true) AS is_new", "replaced.fill_before", "true AS is_revised"
+                *incoming.columns,
+                "coalesce(replaced.is_new, true) AS is_new",
+                "replaced.fill_before",
+                "true AS is_revised",
             )
         )
         touched = self.table.read(matching=revised.select("uuid"))
         others = lookup(touched, revised.select(*READING, "is_revised"), READING).where("is_revised IS NULL")
-        series = derive(others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude")
+        series = derive(
+            others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude"
+        )
         filled = interpolate_linear(materialize(series), "fill_after", "uuid", "eventid")
         self.table.upsert(filled.where("is_revised OR NOT stored <=> fill_after"))
 

@@ -97,7 +97,9 @@ class ChainedImputation:
                 centred = [total - np.outer(total[0], total[0]) / n for total in totals]
                 variances = np.array([max(weights @ squares @ weights, 0) / max(n - 1, 1) for squares in centred])
                 observed_mean = self._total(1, observing=index)[0] @ weights / variable.n_observed
-                rows.append((variable.name, level, n, n - variable.n_observed, observed_mean, *_rubin(means, variances / n, n)))
+                rows.append(
+                    (variable.name, level, n, n - variable.n_observed, observed_mean, *_rubin(means, variances / n, n))
+                )
         return literal_rows(self._df.sparkSession, rows, _POOLED_SCHEMA)
 
     def _per_imputation(self, rows: DataFrame) -> DataFrame:
@@ -138,7 +140,9 @@ class ChainedImputation:
                 rows = derive(rows, **{code: f"if(getbit(_mask, {index}) = 1, {value}, {code})"})
         return rows
 
-    def _numeric_draw(self, index: int, others: list[int], totals: list[np.ndarray], generator: np.random.Generator) -> str:
+    def _numeric_draw(
+        self, index: int, others: list[int], totals: list[np.ndarray], generator: np.random.Generator
+    ) -> str:
         variable, (own,) = self._variables[index], self._own_terms[index]
         models = np.array([_draw_regression(total, others, own, generator) for total in totals])
         terms = [*(self._terms[term] for term in others), normal(self._seed, "_luck", str(index))]
@@ -149,7 +153,9 @@ class ChainedImputation:
         in_range = f"({literal(variable.greatest)} - {from_top if width else 0})"
         return variable.standardize(f"rint({in_range})" if self._is_whole(variable.name) else in_range)
 
-    def _level_draw(self, index: int, others: list[int], totals: list[np.ndarray], generator: np.random.Generator) -> str:
+    def _level_draw(
+        self, index: int, others: list[int], totals: list[np.ndarray], generator: np.random.Generator
+    ) -> str:
         """The level with the highest score after adding Gumbel noise, which is a draw from the softmax."""
         indicators = np.array(list(self._quantities(index).values()))
         models = np.array([_draw_discriminant(total, others, indicators, generator) for total in totals])

@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, quote, quoted
-from stratafill.functions.statistics import sum_of_squares
 from stratafill.operators.joins import rows_if_few
 from stratafill.operators.reshape import to_long
 
@@ -33,6 +32,7 @@ class Numeric:
 
     name: str
     n_observed: int
+    n_missing: int
     mean: float
     scale: float
     least: float
@@ -58,6 +58,7 @@ class Categorical:
 
     name: str
     n_observed: int
+    n_missing: int
     levels: tuple[str, ...]
 
     @property
@@ -76,32 +77,31 @@ Variable = Numeric | Categorical
 
 
 def describe_variables(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> list[Variable]:
-    """Measure columns in one pass. Missing values must already be NULL. Rare levels are pooled into one."""
-    cells = {name: f"named_struct('level', string(NULL), 'x', double({quote(name)}))" for name in numeric} | {
-        name: f"named_struct('level', string({quote(name)}), 'x', nvl2({quote(name)}, 0D, NULL))" for name in categorical
-    }
-    values = to_long(df, cells, label="name").select("name", "value.*").where("x IS NOT NULL")
-    levels = aggregate(
-        values, ["name", "level"], n="count(*)", mean="avg(x)", squares=sum_of_squares("x"), least="min(x)", greatest="max(x)"
-    )
-    commonest = derive(levels, rank="row_number() OVER (PARTITION BY name ORDER BY n DESC, level)")
-    totals = df.selectExpr("0 AS rank", f"map({', '.join(f'{literal(name)}, count({quote(name)})' for name in cells)}) AS totals")
-    both = commonest.where(f"rank <= {MAX_LEVELS}").unionByName(totals, allowMissingColumns=True)
-    counted, *found = sorted(fetch_summary(both, "levels"), key=lambda row: row.rank)
-
-    variables: list[Variable] = []
-    for name in numeric:
-        row = next((row for row in found if row.name == name), None)
-        measures = (row.mean, (row.squares / row.n) ** 0.5 or 1.0, row.least, row.greatest) if row else (0.0, 1.0, 0.0, 0.0)
-        variables.append(Numeric(name, counted.totals[name], *measures))
-    for name in categorical:
-        total = counted.totals[name]
-        common = [row for row in found if row.name == name and row.n >= MIN_LEVEL_SHARE * total]
-        rest = () if common and sum(row.n for row in common) == total else (OTHER_LEVEL,)
-        variables.append(Categorical(name, total, (*(row.level for row in common), *rest)))
+    """Measure columns whose missing values are NULL already. Rare levels are pooled into one."""
+    counts = [f"array(count({name}), count_if({name} IS NULL))" for name in quoted([*numeric, *categorical])]
+    moments = [
+        f"""array(coalesce(avg({name}), 0D), if(min({name}) < max({name}), stddev_pop({name}), 1D),
+                  coalesce(min({name}), 0D), coalesce(max({name}), 0D))"""
+        for name in quoted(numeric)
+    ]
+    counted, measured = df.selectExpr(f"array({', '.join(counts)})", f"array({', '.join(moments)})").first()
+    variables = [Numeric(name, *count, *measures) for name, count, measures in zip(numeric, counted, measured)]
+
+    found = _commonest_levels(df, categorical) if categorical else []
+    for name, (n_observed, n_missing) in zip(categorical, counted[len(numeric) :]):
+        common = [row for row in found if row.name == name and row.n >= MIN_LEVEL_SHARE * n_observed]
+        rest = () if common and sum(row.n for row in common) == n_observed else (OTHER_LEVEL,)
+        variables.append(Categorical(name, n_observed, n_missing, (*(row.level for row in common), *rest)))
     return variables
 
 
+def _commonest_levels(df: DataFrame, cols: Sequence[str]) -> list[Row]:
+    labels = to_long(df, {name: f"string({quote(name)})" for name in cols}, label="name", value="level")
+    counts = aggregate(labels.where("level IS NOT NULL"), ["name", "level"], n="count(*)")
+    ranked = derive(counts, rank="row_number() OVER (PARTITION BY name ORDER BY n DESC, level)")
+    return sorted(fetch_summary(ranked.where(f"rank <= {MAX_LEVELS}"), "levels"), key=lambda row: row.rank)
+
+
 def missing_mask(values: Sequence[str]) -> str:
     """SQL for an integer whose bit i is set when the i-th expression is NULL."""
     return " | ".join(["0", *(f"if({value} IS NULL, {1 << bit}, 0)" for bit, value in enumerate(values))])

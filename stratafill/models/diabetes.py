@@ -44,7 +44,9 @@ def odds_ratios(interview: DataFrame, compat: bool = True, ridge: float = 1.0) -
         (dimension_of[column], level, n @ has_level, cases @ has_level, ratio)
         for (column, level), has_level, ratio in zip(terms, design.T[1:], ratios)
     ]
-    return literal_rows(interview.sparkSession, rows, "dimension string, level int, n bigint, cases bigint, odds_ratio double")
+    return literal_rows(
+        interview.sparkSession, rows, "dimension string, level int, n bigint, cases bigint, odds_ratio double"
+    )
 
 
 def score_risk(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:
@@ -54,7 +56,9 @@ def score_risk(phone: DataFrame, interview: DataFrame, compat: bool = True) -> D
     irregular codes are not scorable.
     """
     cells, n, cases = _count_cells(interview, compat)
-    terms = [term for column, codes in CODES.items() for term in product([column], codes) if term not in BASE_LEVELS.items()]
+    terms = [
+        term for column, codes in CODES.items() for term in product([column], codes) if term not in BASE_LEVELS.items()
+    ]
     intercept, *effects = fit_cells(_design(cells, terms), n, cases, np.full(len(terms) + 1, _RISK_RIDGE))
     effect_of = dict(zip(terms, effects))
     parts = [

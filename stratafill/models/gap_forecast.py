@@ -50,11 +50,15 @@ def fit_gap_model(readings: DataFrame, split: Split | None = None) -> dict[str,
     The factors take at most 3,000 combinations, so any number of readings reduces to that many counts.
     """
     counts = aggregate(_with_factors(readings, split), list(_FACTORS), n="count(*)", gaps="count_if(is_gap)")
-    cells = np.array(sorted(fetch_summary(counts, "factor combinations")), dtype=np.int64).reshape(-1, len(_FACTORS) + 2)
+    cells = np.array(
+        sorted(fetch_summary(counts, "factor combinations")), dtype=np.int64
+    ).reshape(-1, len(_FACTORS) + 2)
     *levels, n, gaps = cells.T
     sizes = [size for size, _ in _FACTORS.values()]
     design = np.hstack([np.eye(size)[level] for size, level in zip(sizes, levels)])
-    ridge = np.repeat([_RIDGES.get(name, _DEFAULT_RIDGE) for name in _FACTORS], sizes) * max(1.0, n.sum() / _ROWS_PER_RIDGE)
+    ridge = np.repeat([_RIDGES.get(name, _DEFAULT_RIDGE) for name in _FACTORS], sizes) * max(
+        1.0, n.sum() / _ROWS_PER_RIDGE
+    )
     return dict(zip(_FACTORS, np.split(fit_cells(design, n, gaps, ridge), np.cumsum(sizes)[:-1])))
 
 

@@ -49,7 +49,9 @@ def _grid_summary(points: DataFrame, columns: list[str]) -> tuple[np.ndarray, np
         f"floor({steps} * try_divide({column} - _ends[{index}][0], _ends[{index}][1] - _ends[{index}][0]))"
         for index, column in enumerate(columns)
     ]
-    gridded = derive(with_scalars(points, points.selectExpr(f"array({ends}) AS _ends")), _cell=f"array({', '.join(cell)})")
+    gridded = derive(
+        with_scalars(points, points.selectExpr(f"array({ends}) AS _ends")), _cell=f"array({', '.join(cell)})"
+    )
     summary = aggregate(gridded, "_cell", centre=_mean_point(columns), n="count(*)").drop("_cell")
     cells = sorted(fetch_summary(summary, "grid cells"))
     return np.array([cell.centre for cell in cells]), np.array([cell.n for cell in cells], dtype=float)
@@ -60,10 +62,14 @@ def _mean_point(columns: list[str]) -> str:
 
 
 def _assign(points: DataFrame, columns: list[str], centres: np.ndarray) -> DataFrame:
-    distances = [" + ".join(f"pow({column} - {literal(at)}, 2)" for column, at in zip(columns, centre)) for centre in centres]
+    distances = [
+        " + ".join(f"pow({column} - {literal(at)}, 2)" for column, at in zip(columns, centre)) for centre in centres
+    ]
     measured = derive(points, _distances=f"array({', '.join(distances)})")
     nearest = derive(
-        measured, _distance="array_min(_distances)", cluster_id="int(array_position(_distances, array_min(_distances))) - 1"
+        measured,
+        _distance="array_min(_distances)",
+        cluster_id="int(array_position(_distances, array_min(_distances))) - 1",
     )
     return nearest.drop("_distances")
 

@@ -14,7 +14,15 @@ from stratafill.functions.clock import seconds_between
 from stratafill.functions.expressions import aggregate, derive, literal
 from stratafill.operators.joins import lookup
 from stratafill.operators.missing import missing_to_null
-from stratafill.operators.series import POSITION, Look, following, following_position, previous, previous_position, scan_series
+from stratafill.operators.series import (
+    POSITION,
+    Look,
+    following,
+    following_position,
+    previous,
+    previous_position,
+    scan_series,
+)
 from stratafill.session import materialize
 
 METERS_PER_DEGREE = 111_195.0
@@ -26,7 +34,7 @@ _PRIOR_DIFFUSION = 10.0
 def smooth_tracks(
     readings: DataFrame, fix_error_m: float = 5.0, max_speed: float = 80.0, usual_interval: float = 60.0
 ) -> DataFrame:
-    """One row per reading: ``uuid``, ``eventid``, ``latitude``, ``longitude``, ``error_m``, ``status`` and ``false_fix``.
+    """Per ``uuid`` and ``eventid``: ``latitude``, ``longitude``, ``error_m``, ``status`` and ``false_fix``.
 
     ``error_m`` is the standard deviation of the position along each axis, in metres. ``status`` is
     'observed', 'interpolated', 'extrapolated' (before the first fix or after the last) or 'unlocated'.
@@ -54,7 +62,13 @@ def smooth_tracks(
                     WHEN 'interpolated' THEN (typical + span2 / (since + until)) / 3 * since * until / (since + until)
                     WHEN 'extrapolated' THEN overall * coalesce(since, until) END"""
     return placed.selectExpr(
-        "uuid", "eventid", "latitude", "longitude", f"sqrt({literal(fix_error_m**2)} + {wander}) AS error_m", "status", "false_fix"
+        "uuid",
+        "eventid",
+        "latitude",
+        "longitude",
+        f"sqrt({literal(fix_error_m**2)} + {wander}) AS error_m",
+        "status",
+        "false_fix",
     )
 
 
@@ -113,13 +127,14 @@ def _between_true_fixes(readings: DataFrame, max_speed: float, usual_interval: f
     )
     timed = derive(scanned, is_fix=is_fix, since=since("origin"), until=until("goal"))
     progress = "since / (since + until)"
+    latitude = f"origin.lat + (goal.lat - origin.lat) * {progress}"
     longitude = f"pmod(origin.lon + {_eastward('origin', 'goal')} * {progress} + 180, 360) - 180"
     return timed.selectExpr(
         "uuid",
         "eventid",
         "is_fix",
         "NOT is_fix AND here.lat + here.lon IS NOT NULL AS false_fix",
-        f"if(is_fix, here.lat, coalesce(origin.lat + (goal.lat - origin.lat) * {progress}, origin.lat, goal.lat)) AS latitude",
+        f"if(is_fix, here.lat, coalesce({latitude}, origin.lat, goal.lat)) AS latitude",
         f"if(is_fix, here.lon, coalesce({longitude}, origin.lon, goal.lon)) AS longitude",
         "since",
         "until",

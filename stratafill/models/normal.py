@@ -53,7 +53,9 @@ class IncompleteNormal:
             (a, b, self.n, *((None, None) if self.mean is None else (self.mean[i], self.covariance[i, j])))
             for (i, a), (j, b) in product(enumerate(self.cols), repeat=2)
         ]
-        return literal_rows(self._spark, rows, "variable_a string, variable_b string, n bigint, mean_a double, covariance double")
+        return literal_rows(
+            self._spark, rows, "variable_a string, variable_b string, n bigint, mean_a double, covariance double"
+        )
 
     def little_test(self) -> DataFrame:
         """Little's (1988) test of whether the patterns' means differ more than chance allows."""
@@ -65,7 +67,9 @@ class IncompleteNormal:
                 statistic += n * difference @ np.linalg.solve(self.covariance[np.ix_(seen, seen)], difference)
         dof = sum(int(pattern.observed.sum()) for pattern in self._patterns) - len(self.cols)
         result = literal_rows(
-            self._spark, [(self.n, len(self._patterns), statistic, dof)], "n bigint, n_patterns int, statistic double, dof int"
+            self._spark, [
+                (self.n, len(self._patterns), statistic, dof)
+            ], "n bigint, n_patterns int, statistic double, dof int"
         )
         return derive(result, p_value=chi_square_p_value("statistic", "dof"))
 

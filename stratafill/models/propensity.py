@@ -24,12 +24,11 @@ def response_weights(df: DataFrame, col: str, numeric: Sequence[str], categorica
     table's size and every predictor's total, even if response is not truly logistic. Each Newton step is
     one aggregate over the rows, and about four are needed.
     """
-    variables = describe_variables(derive(df, _everyone="1"), ["_everyone", col, *numeric], categorical)
-    everyone, responders, *predictors = variables
+    answer, *predictors = describe_variables(df, [col, *numeric], categorical)
     terms = [
         "1",
         *(term for variable in predictors for term in variable.terms(variable.encoded)),
-        *(f"{quote(variable.name)} IS NULL" for variable in predictors if variable.n_observed < everyone.n_observed),
+        *(f"{quote(variable.name)} IS NULL" for variable in predictors if variable.n_missing),
     ]
     rows, columns = with_terms(derive(df, responded=f"{quote(col)} IS NOT NULL"), terms)
 
@@ -50,7 +49,7 @@ def response_weights(df: DataFrame, col: str, numeric: Sequence[str], categorica
         )
         return loss, np.array(gradient), symmetric(hessian, len(columns))
 
-    n_answered, n_silent = responders.n_observed, everyone.n_observed - responders.n_observed
+    n_answered, n_silent = answer.n_observed, answer.n_missing
     beta = np.zeros(len(terms))
     beta[0] = np.log((n_answered + 0.5) / (n_silent + 0.5))
     if n_answered and n_silent:

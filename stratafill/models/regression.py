@@ -34,13 +34,17 @@ def impute_by_regression(
     cross-products of each fold and pattern, from which all of these models follow.
     """
     if len(numeric) > _MAX_NUMERIC_PREDICTORS:
-        raise ValueError(f"There is one model per pattern, so give at most {_MAX_NUMERIC_PREDICTORS} numeric predictors.")
+        raise ValueError(
+            f"There is one model per pattern, so give at most {_MAX_NUMERIC_PREDICTORS} numeric predictors."
+        )
     terms = ["1D"] + [
         f"greatest(least({term}, {_MAX_DEVIATIONS}), -{_MAX_DEVIATIONS})"
         for variable in describe_variables(df, numeric, categorical)
         for term in variable.terms(variable.encoded)
     ]
-    dealt = derive(df, _fold=f"int(pmod({random_bits(seed, quote(row_id))}, {folds}))", _mask=missing_mask(quoted(numeric)))
+    dealt = derive(
+        df, _fold=f"int(pmod({random_bits(seed, quote(row_id))}, {folds}))", _mask=missing_mask(quoted(numeric))
+    )
     products = cross_products(dealt.where(f"{quote(col)} IS NOT NULL"), [*terms, quote(col)], ["_fold", "_mask"])
 
     def fit(fold: int, mask: int) -> list[float | None]:

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stratafill.functions.bitsets import distinct_in_word, word
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, quoted
 from stratafill.functions.parsing import INTEGER, NUMBER, TEXT_MARK, json_object, matches
 from stratafill.operators.joins import lookup
 from stratafill.operators.series import POSITION, row_position
 from stratafill.session import materialize
 
+# Types by rank: a field has the type of its widest value.
+_TYPES = "array('empty', 'integer', 'double', 'other')"
 _FIELD_PROFILE = {
     "n_values": "count(text)",
-    "inferred_type": f"""element_at(array('empty', 'integer', 'double', 'other'),
-                                    max(CASE WHEN text IS NULL THEN 1 WHEN {matches("text", INTEGER)} THEN 2
-                                             WHEN {matches("text", NUMBER)} THEN 3 ELSE 4 END))""",
+    "_rank": f"""max(CASE WHEN text IS NULL THEN 0 WHEN {matches("text", INTEGER)} THEN 1
+                          WHEN {matches("text", NUMBER)} THEN 2 ELSE 3 END)""",
 }
+_FIELD_REPORT = ["file_name", "field_name", "n_values", f"{_TYPES}[_rank] AS inferred_type"]
 
-# A file's fingerprint is three words of 15 hexadecimal digits: 180 bits of SHA-256.
-_WORDS, _WORD_DIGITS = 3, 15
+# A file's fingerprint is three independent 64-bit hashes.
+_FINGERPRINT = ["_hash_0", "_hash_1", "_hash_2"]
 
 
 def infer_csv_fields(lines: DataFrame) -> DataFrame:
@@ -41,35 +44,58 @@ def infer_csv_fields(lines: DataFrame) -> DataFrame:
         ["file_name", "width", "place"],
         field_name="max(name)",
         n_values="sum(n_values)",
-        inferred_type="max_by(inferred_type, n_values)",
+        _rank="max(_rank)",
     )
-    return named.where("field_name IS NOT NULL").drop("width", "place")
+    return named.where("field_name IS NOT NULL").selectExpr(*_FIELD_REPORT)
 
 
 def infer_json_fields(lines: DataFrame) -> DataFrame:
     """Like ``infer_csv_fields`` for the top-level keys of lines that are one object. Null is no value."""
-    objects = lines.selectExpr("file_name", f"explode(array({json_object('line_text', 'map<string, string>')})) AS object")
-    entries = objects.selectExpr("file_name", "reverse(map_keys(object)) AS keys", "posexplode(object) AS (place, key, text)")
+    objects = lines.selectExpr(
+        "file_name", f"explode(array({json_object('line_text', 'map<string, string>')})) AS object"
+    )
+    entries = objects.selectExpr(
+        "file_name", "reverse(map_keys(object)) AS keys", "posexplode(object) AS (place, key, text)"
+    )
     last_of_key = entries.where("array_position(keys, key) = size(keys) - place")
     named = derive(last_of_key, field_name=f"substr(key, {len(TEXT_MARK) + 1})")
-    return aggregate(named, ["file_name", "field_name"], **_FIELD_PROFILE)
+    return aggregate(named, ["file_name", "field_name"], **_FIELD_PROFILE).selectExpr(*_FIELD_REPORT)
 
 
 def identical_files(lines: DataFrame, by: Names = ()) -> DataFrame:
     """Per file: ``n_lines``, ``first_file`` and ``n_identical`` among files with the same lines, and ``is_copy``.
 
     Each line is hashed with its place in the file and the hashes are combined by XOR. That is sensitive to
-    order yet can be done in any order, so no file is ever assembled in one task.
+    order yet can be done in any order, so no file is ever assembled. Only the lines of a file whose numbering
+    has holes or repeats are shuffled, to find their places.
     """
     by = as_list(by)
-    file = [*by, "file_name"]
-    placed = row_position(lines, file, ["line_no", "line_id"])
-    hashed = derive(placed, _hash=f"sha2(concat({POSITION}, ':', line_text), 256)")
-    words = [f"substr(_hash, {word * _WORD_DIGITS + 1}, {_WORD_DIGITS})" for word in range(_WORDS)]
-    fingerprint = f"array({', '.join(f'bit_xor(bigint(conv({word}, 16, 10)))' for word in words)})"
-    files = materialize(aggregate(hashed, file, n_lines="count(*)", _fingerprint=fingerprint))
-    content = [*by, "n_lines", "_fingerprint"]
+    file, content = [*by, "file_name"], [*by, "n_lines", *_FINGERPRINT]
+    files = materialize(_fingerprints(lines, file, "line_no - 1L"))
+    misnumbered = files.where("NOT _is_consecutive").select(*quoted(file))
+    if not misnumbered.isEmpty():
+        placed = row_position(lookup(lines, misnumbered, file, "left_semi"), file, ["line_no", "line_id"])
+        files = materialize(files.where("_is_consecutive").unionByName(_fingerprints(placed, file, POSITION)))
     sets = aggregate(files, content, first_file="min(file_name)", n_identical="count(*)")
     return lookup(files, sets, content).selectExpr(
         *quoted(file), "n_lines", "first_file", "n_identical", "file_name <> first_file AS is_copy"
     )
+
+
+def _fingerprints(lines: DataFrame, file: list[str], place: str) -> DataFrame:
+    """Each file's length and fingerprint, and whether its places are exactly 0, 1, 2 and so on."""
+    words = aggregate(
+        derive(lines, _word=word(place)),
+        [*file, "_word"],
+        n_lines="count(*)",
+        _places=f"if(_word < 0, 0, {distinct_in_word(place)})",
+        _last=f"max({place})",
+        **{name: f"bit_xor(xxhash64({seed}, {place}, line_text))" for seed, name in enumerate(_FINGERPRINT)},
+    )
+    return aggregate(
+        words,
+        file,
+        n_lines="sum(n_lines)",
+        _is_consecutive="sum(n_lines) = sum(_places) AND sum(n_lines) = max(_last) + 1",
+        **{name: f"bit_xor({name})" for name in _FINGERPRINT},
+    )

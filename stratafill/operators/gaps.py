@@ -160,13 +160,15 @@ def bridge_short_gaps(
     near = neighbours[col]
     is_short = f"{near.span} <= {max_gap + 1}"
     status = f"CASE WHEN {near.value} IS NOT NULL THEN 'observed' WHEN {is_short} THEN 'filled' ELSE 'unfilled' END"
-    return _result(scanned, df, {col: f"coalesce({near.value}, if({is_short}, {near.on_line}, NULL))", "status": status})
+    return _result(
+        scanned, df, {col: f"coalesce({near.value}, if({is_short}, {near.on_line}, NULL))", "status": status}
+    )
 
 
 def compare_gap_fills(
     df: DataFrame, col: str, keys: Names, order: Names, compat: bool = True, drop_copies: bool = False
 ) -> DataFrame:
-    """``keys``, ``order``, ``position`` and the ``raw`` column beside its ``forward``, ``backward`` and ``linear`` fills.
+    """Each row's ``position`` and ``raw`` value beside its ``forward``, ``backward`` and ``linear`` fills.
 
     With ``compat``, as in the original analysis, the backward fill runs on the forward fill's result and
     so differs from it only in a leading gap.

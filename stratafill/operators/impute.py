@@ -13,10 +13,13 @@ from stratafill.functions.expressions import Names, aggregate, as_list, derive,
 from stratafill.functions.missing import Sentinels, observed
 from stratafill.operators.joins import lookup
 from stratafill.operators.quantiles import exact_median, sketch_accuracy
+from stratafill.operators.skew import few_partials
 from stratafill.operators.summary import mean_formula
 
 
-def impute_mean(df: DataFrame, col: Names, sentinels: Sentinels = (), compat: bool = False, by: Names = ()) -> DataFrame:
+def impute_mean(
+    df: DataFrame, col: Names, sentinels: Sentinels = (), compat: bool = False, by: Names = ()
+) -> DataFrame:
     """Fill with the mean, or with ``compat`` the original mean whose sum includes the sentinels."""
     fills = {_fill_name(name): mean_formula(df, name, sentinels, compat) for name in as_list(col)}
     return _apply_fills(df, col, sentinels, by, aggregate(df, by, **fills))
@@ -36,7 +39,7 @@ def impute_approx_median(
     """Fill with a value within ``rank_error`` of the middle, found in one pass, and add ``n_valid``."""
     valid = observed(df, col, sentinels)
     fill = {_fill_name(col): f"percentile_approx({valid}, 0.5, {sketch_accuracy(rank_error)})"}
-    return _apply_fills(df, col, sentinels, by, aggregate(df, by, n_valid=f"count({valid})", **fill))
+    return _apply_fills(df, col, sentinels, by, aggregate(few_partials(df), by, n_valid=f"count({valid})", **fill))
 
 
 def impute_random(

@@ -146,6 +146,10 @@ def key_sensitivity(strata: DataFrame, key_sets: Mapping[str, Sequence[str]], co
     rekeyed = to_long(strata, {name: coarse_key(keys) for name, keys in key_sets.items()}, counts, "key_set", "key")
     merged = aggregate(rekeyed, ["key_set", "key"], **{name: f"sum({name})" for name in counts})
     linked = merged.where("forall(key, code -> code IS NOT NULL) AND n_phone > 0 AND n_interview > 0")
-    report = aggregate(linked, "key_set", n_phone="sum(n_phone)", n_interview="sum(n_interview)", **pair_totals(count_type))
+    report = aggregate(
+        linked, "key_set", n_phone="sum(n_phone)", n_interview="sum(n_interview)", **pair_totals(count_type)
+    )
     complete = with_every_label(report, "key_set", list(key_sets))
-    return derive(complete, **{name: f"nvl2(prevalence, {name}, 0)" for name in ("n_phone", "n_interview", "n", "cases")})
+    return derive(
+        complete, **{name: f"nvl2(prevalence, {name}, 0)" for name in ("n_phone", "n_interview", "n", "cases")}
+    )

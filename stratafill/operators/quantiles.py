@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, quoted
 from stratafill.functions.missing import Sentinels, observed
 from stratafill.operators.columnwise import ColumnValues
+from stratafill.operators.skew import few_partials
 from stratafill.session import HOT_GROUP_ROWS, limit, materialize
 
 _SLICES = 4096
@@ -111,7 +112,7 @@ def approx_quantiles(
         estimates = f"percentile_approx({value}, {fractions}, {sketch_accuracy(rank_error)})"
         return f"named_struct('column_name', {literal(name)}, 'n', count({value}), 'estimates', {estimates})"
 
-    sketches = aggregate(df, (), sketches=f"array({', '.join(sketch(name) for name in as_list(cols))})")
+    sketches = aggregate(few_partials(df), (), sketches=f"array({', '.join(sketch(name) for name in as_list(cols))})")
     return (
         sketches.selectExpr("inline(sketches)")
         .selectExpr("*", f"posexplode({literal(percents)}) AS (place, percent)")

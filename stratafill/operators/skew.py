@@ -18,6 +18,7 @@ from stratafill.session import HOT_GROUP_ROWS, limit
 _SAMPLE_ROWS = 1 << 18
 _SAMPLES_PER_HOT_GROUP = 64
 _SAMPLES_PER_BLOCK = 16
+_MAX_PARTIAL_SKETCHES = 16_384
 
 _MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _EXACT_TIMES = f"map('timestampFormat', '{_MICROSECONDS}XXX', 'timestampNTZFormat', '{_MICROSECONDS}')"
@@ -61,6 +62,11 @@ def hot_group_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     return ranked.where(f"size >= {_SAMPLES_PER_HOT_GROUP} AND rank % {_SAMPLES_PER_BLOCK} = 0").select("cut", "key")
 
 
+def few_partials(df: DataFrame) -> DataFrame:
+    """Bound the number of partitions ahead of a sketch, since one task merges a group's partial sketches."""
+    return df.coalesce(_MAX_PARTIAL_SKETCHES)
+
+
 def find_split(df: DataFrame, keys: Names, order: Names) -> Split:
     """Look for long series in one pass over the ``keys`` and ``order`` columns, without shuffling them."""
     keys, order = as_list(keys), as_list(order)

@@ -106,7 +106,11 @@ class ImputationStudy:
         """Per ``column_name``, each method's fill and its t-test of the baseline against the filled column."""
         value = observed(self.baseline, "val")
         baseline = aggregate(
-            self.baseline, (), base_n=f"count({value})", base_mean=steady_mean(value), base_squares=sum_of_squares(value)
+            self.baseline,
+            (),
+            base_n=f"count({value})",
+            base_mean=steady_mean(value),
+            base_squares=sum_of_squares(value),
         )
         rows = with_scalars(with_every_label(self.fills, "column_name", self.cols, n=0, n_filled=0), baseline)
         statistics = {
@@ -154,7 +158,9 @@ class MissingnessStudy:
             fill_value=mean_formula(complete, col, sentinels, compat),
         )
         stddev = f"sqrt(try_divide({_after_filling('fill_value').squares}, n - 1))"
-        self._moments = materialize(moments.selectExpr("n", "n_filled AS n_missing", "fill_value", f"{stddev} AS stddev"))
+        self._moments = materialize(
+            moments.selectExpr("n", "n_filled AS n_missing", "fill_value", f"{stddev} AS stddev")
+        )
 
         rows = with_scalars(complete, self._moments.selectExpr("fill_value AS _fill", "fill_value + stddev AS _bar"))
         filled = derive(rows, _filled=f"if({is_sentinel(col, sentinels)}, _fill, {quote(col)})")

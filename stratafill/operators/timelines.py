@@ -36,7 +36,12 @@ def interpolate_in_time(df: DataFrame, col: str, keys: Names, time: str, row_id:
         mean = f"coalesce(_mean, {mean})"
 
     anchor, anchor_time = (f"if({value} IS NULL OR {at} IS NULL, NULL, {part})" for part in (mean, at))
-    looks = {"_y0": previous(anchor), "_t0": previous(anchor_time), "_y1": following(anchor), "_t1": following(anchor_time)}
+    looks = {
+        "_y0": previous(anchor),
+        "_t0": previous(anchor_time),
+        "_y1": following(anchor),
+        "_t1": following(anchor_time),
+    }
     scanned = scan_series(rows, keys, [time, row_id], looks, drop_copies=True, split=split)
     progress = f"{seconds_between('_t0', at)} / {seconds_between('_t0', '_t1')}"
     fill = f"CASE {at} WHEN _t0 THEN _y0 WHEN _t1 THEN _y1 ELSE _y0 + (_y1 - _y0) * ({progress}) END"
@@ -85,11 +90,15 @@ def merge_spans(spans: DataFrame, keys: Names, gap_minutes: int, counts: Sequenc
 
     def merge(rows: DataFrame, label: str) -> DataFrame:
         labelled = derive(rows, _label=label)
-        merged = aggregate(labelled, [*keys, "_label"], started_at="min(started_at)", ended_at="max(ended_at)", **totals)
+        merged = aggregate(
+            labelled, [*keys, "_label"], started_at="min(started_at)", ended_at="max(ended_at)", **totals
+        )
         return merged.drop("_label")
 
     # Spans that start in the same stretch of one gap's length always merge, and do so before the shuffle.
     coarse = materialize(merge(spans, f"floor({minute_number('started_at')} / {gap_minutes})"))
     opening = f"if(started_at <= _reached + INTERVAL {gap_minutes} MINUTE, NULL, started_at)"
-    scanned = scan_series(coarse, keys, "started_at", {"_reached": max_before("ended_at")}, {"_opened": previous(opening)})
+    scanned = scan_series(
+        coarse, keys, "started_at", {"_reached": max_before("ended_at")}, {"_opened": previous(opening)}
+    )
     return merge(scanned, f"coalesce({opening}, _opened)")

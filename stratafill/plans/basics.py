@@ -45,7 +45,9 @@ def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor revisions, converted from Parquet to CSV and read back."""
-    return files.export_table(spark, table_path(data_dir, "sensor_revisions"), "parquet", scratch_path(spark, "revisions"))
+    return files.export_table(
+        spark, table_path(data_dir, "sensor_revisions"), "parquet", scratch_path(spark, "revisions")
+    )
 
 
 def snapshot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,9 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harmonized interviews without the raw answers that their codes replace."""
-    return linkage.harmonize_survey(load_table(spark, data_dir, "interview_survey")).drop("mracbpi2", "hispan_i", "age_p")
+    return linkage.harmonize_survey(load_table(spark, data_dir, "interview_survey")).drop(
+        "mracbpi2", "hispan_i", "age_p"
+    )
 
 
 def union_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,9 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects whose measured screen time is not the sentinel."""
-    return missing.filter_sentinel(missing.missing_to_null(load_individuals(spark, data_dir)), ACTUAL, NOT_KNOWN, keep=False)
+    return missing.filter_sentinel(
+        missing.missing_to_null(load_individuals(spark, data_dir)), ACTUAL, NOT_KNOWN, keep=False
+    )
 
 
 def filter_missing_below(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,9 @@ def filter_missing_below(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sensor row's battery level is NULL, NaN or the sentinel."""
-    return missing.flag_missing(load_readings(spark, data_dir), "battery_level", NOT_KNOWN).select(*READING, "is_missing")
+    return missing.flag_missing(
+        load_readings(spark, data_dir), "battery_level", NOT_KNOWN
+    ).select(*READING, "is_missing")
 
 
 def select_subject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +163,9 @@ def indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of the phone survey and the pilot interviews."""
-    return linkage.linked_pairs(load_table(spark, data_dir, "phone_survey"), load_table(spark, data_dir, "interview_pilot"))
+    return linkage.linked_pairs(
+        load_table(spark, data_dir, "phone_survey"), load_table(spark, data_dir, "interview_pilot")
+    )
 
 
 def prevalence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafill.plans import basics, coding, estimates, linkage, screen_time, sensor_gaps, sensor_quality, streams, transfers
+from stratafill.plans import (
+    basics,
+    coding,
+    estimates,
+    linkage,
+    screen_time,
+    sensor_gaps,
+    sensor_quality,
+    streams,
+    transfers,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

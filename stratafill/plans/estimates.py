@@ -22,7 +22,9 @@ from stratafill.sources.catalog import load_table
 def cases_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interview respondents and diabetes cases for each single year of age."""
     interview = load_table(spark, data_dir, "interview_survey").withColumn("is_diabetic", indicator("dibev1"))
-    return prevalence.prevalence(interview, "is_diabetic", ["age_p"]).drop("dimension").withColumnRenamed("level", "age_p")
+    return prevalence.prevalence(
+        interview, "is_diabetic", ["age_p"]
+    ).drop("dimension").withColumnRenamed("level", "age_p")
 
 
 def weighted_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,9 @@ def rake_survey_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_median_weight_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone weights, with an approximate median of the stratum in place of each unusable one."""
     phone = derive(missing_to_null(load_table(spark, data_dir, "phone_survey")), weight=USABLE_WEIGHT)
-    filled = impute_approx_median(flag_missing(phone, "weight", name="was_missing"), "weight", by=STRATUM, rank_error=0.002)
+    filled = impute_approx_median(
+        flag_missing(phone, "weight", name="was_missing"), "weight", by=STRATUM, rank_error=0.002
+    )
     return filled.select("record_id", "was_missing", "n_valid", "weight")
 
 

@@ -50,7 +50,9 @@ def linkage_key_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete link of the full surveys, with equal pairs counted instead of listed."""
-    return linkage.counted_pairs(*load_surveys(spark, data_dir)).select("record_id", *PHONE_ANSWERS, "dibev1", "n_pairs")
+    return linkage.counted_pairs(*load_surveys(spark, data_dir)).select(
+        "record_id", *PHONE_ANSWERS, "dibev1", "n_pairs"
+    )
 
 
 def hot_deck_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

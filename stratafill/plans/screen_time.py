@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafill.functions.expressions import aggregate, derive
 from stratafill.functions.missing import NOT_KNOWN, is_missing
 from stratafill.functions.recodes import platform, tidy_label
+from stratafill.jobs.studies import run_sentinel_split
 from stratafill.models.chained import ChainedImputation
 from stratafill.models.normal import IncompleteNormal
 from stratafill.models.propensity import response_weights
@@ -17,12 +18,12 @@ from stratafill.operators.joins import join_groups, lookup
 from stratafill.operators.missing import classify_missing, flag_missing, missing_to_null
 from stratafill.operators.neighbours import impute_nearest
 from stratafill.operators.quantiles import exact_median
-from stratafill.operators.reshape import to_long, with_every_label
+from stratafill.operators.reshape import to_long, union_keyed, with_every_label
 from stratafill.operators.significance import t_test_columns
 from stratafill.operators.studies import ImputationStudy, missingness_test
 from stratafill.operators.summary import column_summary, count_flagged, flag_high
 from stratafill.plans._inputs import SEED, load_individuals
-from stratafill.sources.catalog import ACTUAL, PERCEIVED, SCREEN_TIMES, load_table
+from stratafill.sources.catalog import ACTUAL, PERCEIVED, SCREEN_TIMES, load_table, table_path
 
 NUMERIC_TRAITS = ["age", "hours_in_study", ACTUAL]
 TEXT_TRAITS = ["gender", "phone_system"]
@@ -38,13 +39,17 @@ def imputation_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_study_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputation study without its sentinel bias, for both screen times."""
     baseline = load_table(spark, data_dir, "baseline_sample")
-    return ImputationStudy(load_individuals(spark, data_dir), SCREEN_TIMES, NOT_KNOWN, baseline, SEED, compat=False).tests()
+    return ImputationStudy(
+        load_individuals(spark, data_dir), SCREEN_TIMES, NOT_KNOWN, baseline, SEED, compat=False
+    ).tests()
 
 
 def imputation_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's five distributions, with the random fill fixed at the middle of its range."""
     baseline = load_table(spark, data_dir, "baseline_sample")
-    return ImputationStudy(load_individuals(spark, data_dir), PERCEIVED, NOT_KNOWN, baseline, draw=0.5).histograms(PERCEIVED)
+    return ImputationStudy(
+        load_individuals(spark, data_dir), PERCEIVED, NOT_KNOWN, baseline, draw=0.5
+    ).histograms(PERCEIVED)
 
 
 def missingness_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +63,11 @@ def missingness_study_corrected(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def split_sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's kind of self-reported value, and the side of ``missing.split_sentinel`` that it falls on."""
-    kinds = classify_missing(load_individuals(spark, data_dir), PERCEIVED, NOT_KNOWN)
-    side = "if(value_kind = 'sentinel', 'sentinel', 'other') AS side"
-    return kinds.selectExpr("uuid", "value_kind", "is_missing", "clean_value", side)
+    """The subjects split into sentinel rows and all others, with the kind of value that each reported."""
+    sides = union_keyed(run_sentinel_split(spark, table_path(data_dir, "individuals"), PERCEIVED), "side")
+    return classify_missing(sides, PERCEIVED, NOT_KNOWN).select(
+        "uuid", "value_kind", "is_missing", "clean_value", "side"
+    )
 
 
 def screen_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +76,17 @@ def screen_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = column_summary(to_long(subjects, SCREEN_TIMES, keep=["phone_system"]), "value", NOT_KNOWN, by)
     both = join_groups(summaries, exact_median(subjects, SCREEN_TIMES, NOT_KNOWN, by="phone_system"), by)
     return both.select(
-        *by, "n_rows", "n_sentinel", "raw_sum", "raw_min", "raw_max", "n_valid", "mean", "median", "stddev", "biased_mean"
+        *by,
+        "n_rows",
+        "n_sentinel",
+        "raw_sum",
+        "raw_min",
+        "raw_max",
+        "n_valid",
+        "mean",
+        "median",
+        "stddev",
+        "biased_mean",
     )
 
 
@@ -102,7 +118,9 @@ def nonresponse_factor_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         "age_decade": "string(floor(age / 10))",
         "heavy_use": f"nvl2({ACTUAL}, string(is_high), NULL)",
     }
-    tables = Contingency(to_long(subjects, factors, ["is_missing"], "factor", "level"), "is_missing", "level", by="factor")
+    tables = Contingency(
+        to_long(subjects, factors, ["is_missing"], "factor", "level"), "is_missing", "level", by="factor"
+    )
     silent = aggregate(tables.counts, "factor", n_missing="sum(if(is_missing, n, 0))")
     tests = tables.test().join(silent, "factor")
     report = tests.selectExpr("factor", "n", "n_missing", "n_column_levels AS n_levels", "chi2", "dof", "p_value")
@@ -136,7 +154,9 @@ def impute_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_impute_screen_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self-reported screen time beside its out-of-sample prediction from the subject's other columns."""
-    filled = impute_by_regression(_tidy_subjects(spark, data_dir), PERCEIVED, "uuid", NUMERIC_TRAITS, TEXT_TRAITS, seed=SEED)
+    filled = impute_by_regression(
+        _tidy_subjects(spark, data_dir), PERCEIVED, "uuid", NUMERIC_TRAITS, TEXT_TRAITS, seed=SEED
+    )
     return filled.selectExpr("uuid", f"{PERCEIVED} AS observed", "predicted", "filled")
 
 

@@ -55,12 +55,16 @@ def interpolate_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolate_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery level with dropouts of up to five readings bridged and longer outages left open."""
     levels = load_readings(spark, data_dir).select(*READING, "battery_level")
-    return gaps.bridge_short_gaps(levels, "battery_level", "uuid", "eventid", max_gap=5, sentinels=NOT_KNOWN, drop_copies=True)
+    return gaps.bridge_short_gaps(
+        levels, "battery_level", "uuid", "eventid", max_gap=5, sentinels=NOT_KNOWN, drop_copies=True
+    )
 
 
 def resample_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latitude on a one-minute grid, so that skipped readings show and get filled."""
-    grid = resample_minutes(load_readings(spark, data_dir).dropDuplicates(READING), "raw_latitude", "uuid", "recorded_at")
+    grid = resample_minutes(
+        load_readings(spark, data_dir).dropDuplicates(READING), "raw_latitude", "uuid", "recorded_at"
+    )
     return grid.withColumnsRenamed({"mean": "mean_latitude", "filled": "filled_latitude"})
 
 

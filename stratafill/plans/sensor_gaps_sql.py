@@ -28,7 +28,8 @@ FILL_BACKWARD = f"""
 INTERPOLATE_BY_TIME = f"""
     WITH timed AS (SELECT uuid, eventid, raw_latitude AS y, epoch_us(recorded_at) AS t FROM {READINGS}),
     anchors AS (SELECT uuid, t, avg(y) AS y FROM timed WHERE t IS NOT NULL AND y IS NOT NULL GROUP BY ALL)
-    SELECT r.uuid, eventid, coalesce(r.y, if(a.t = b.t, a.y, a.y + (b.y - a.y) * (r.t - a.t) / (b.t - a.t))) AS latitude,
+    SELECT r.uuid, eventid,
+           coalesce(r.y, if(a.t = b.t, a.y, a.y + (b.y - a.y) * (r.t - a.t) / (b.t - a.t))) AS latitude,
            CASE WHEN r.y IS NOT NULL THEN 'observed' WHEN latitude IS NULL THEN 'unfilled' ELSE 'filled' END AS status
     FROM timed r ASOF LEFT JOIN anchors a ON r.uuid = a.uuid AND r.t >= a.t
                  ASOF LEFT JOIN anchors b ON r.uuid = b.uuid AND r.t <= b.t"""
@@ -64,7 +65,8 @@ LOCATION_GAP_RUNS = f"""
     SELECT uuid, min(eventid) AS first_eventid, max(eventid) AS last_eventid, count(*) AS n_readings,
            CASE WHEN in_all = 0 THEN 'whole' WHEN so_far = 0 THEN 'leading' WHEN so_far = in_all THEN 'trailing'
                 ELSE 'inner' END AS gap_kind,
-           first(battery_level ORDER BY eventid) AS first_battery, count(*) FILTER (battery_level < 0.2) AS n_low_battery
+           first(battery_level ORDER BY eventid) AS first_battery,
+           count(*) FILTER (battery_level < 0.2) AS n_low_battery
     FROM (SELECT *, count(raw_latitude) OVER (PARTITION BY uuid ORDER BY eventid) AS so_far,
                  count(raw_latitude) OVER (PARTITION BY uuid) AS in_all FROM {READINGS})
     WHERE raw_latitude IS NULL GROUP BY uuid, so_far, in_all"""

@@ -38,7 +38,9 @@ def low_battery_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_affected_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many subjects lose their location at low battery, per day and per trailing week."""
     gaps = missing.filter_missing_below(load_readings(spark, data_dir), "raw_latitude", "battery_level", LOW_BATTERY)
-    days = approx_subjects_by_day(derive(gaps, reading_date="date(recorded_at)"), "uuid", "reading_date", trailing_days=7)
+    days = approx_subjects_by_day(
+        derive(gaps, reading_date="date(recorded_at)"), "uuid", "reading_date", trailing_days=7
+    )
     return days.withColumnRenamed("subjects_trailing", "subjects_week")
 
 
@@ -92,7 +94,9 @@ def subject_battery_gap_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_subjects_by_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of subjects by the channels that they tend to lack."""
     channels = {"location_share": "raw_latitude", "battery_share": "battery_level", "app_share": "app_is_active"}
-    return cluster(completeness.missing_shares(load_readings(spark, data_dir), **channels), list(channels), k=4, seed=SEED)
+    return cluster(
+        completeness.missing_shares(load_readings(spark, data_dir), **channels), list(channels), k=4, seed=SEED
+    )
 
 
 def predict_location_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

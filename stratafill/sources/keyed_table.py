@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, LongType, StringType, StructField, StructType
 
-from stratafill.functions.expressions import aggregate, derive, quoted
-from stratafill.operators.joins import lookup
+from stratafill.functions.expressions import aggregate, derive, literals, quote, quoted
+from stratafill.operators.joins import lookup, rows_if_few
 from stratafill.session import materialize
 from stratafill.sources import folders
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MAX_KEYS_IN_SCAN = 256
 
 
 class _Commit(NamedTuple):
@@ -53,17 +54,10 @@ class KeyedTable:
         commits = self._live_commits()
         if not commits:
             return self._scan([]).limit(0).select(*quoted(self.schema.names))
-        wanted = None
-        if matching is not None:
-            wanted = materialize(matching.select(*quoted(key for key in self.keys if key in matching.columns)).distinct())
-
-        def scan(some: Sequence[_Commit]) -> DataFrame:
-            stored = self._scan(some)
-            return stored if wanted is None else lookup(stored, wanted, wanted.columns, "left_semi")
-
-        rows = scan(commits[:1])
+        narrow = (lambda stored: stored) if matching is None else self._narrowing(matching)
+        rows = narrow(self._scan(commits[:1]))
         if len(commits) > 1:
-            changes = scan(commits[1:])
+            changes = narrow(self._scan(commits[1:]))
             latest = aggregate(changes, self.keys, _row="max_by(struct(*), struct(_version, NOT _removed))")
             rows = rows.join(changes, self.keys, "left_anti").unionByName(latest.select("_row.*").where("NOT _removed"))
         return rows.select(*quoted(self.schema.names))
@@ -94,6 +88,16 @@ class KeyedTable:
         live = {commit.path for commit in self._live_commits()}
         return [path for path in folders.find(self.spark, self.path, "v*") if path not in live]
 
+    def _narrowing(self, matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A filter to the keys in ``matching``. Files are sorted by key, so for few subjects most are skipped."""
+        keys = [key for key in self.keys if key in matching.columns]
+        wanted, leading = materialize(matching.select(*quoted(keys)).distinct()), quote(keys[0])
+        few = None
+        if isinstance(self.schema[keys[0]].dataType, (StringType, IntegralType)):
+            few = rows_if_few(wanted.select(leading).distinct(), _MAX_KEYS_IN_SCAN)
+        in_scan = f"{leading} IN ({literals(value for (value,) in few)})" if few else "true"
+        return lambda stored: lookup(stored.where(in_scan), wanted, keys, "left_semi")
+
     def _live_commits(self) -> list[_Commit]:
         """The latest snapshot and the changes after it."""
         commits = []
@@ -113,7 +117,8 @@ class KeyedTable:
         version = reached + 1 if version is None else version
         if version <= reached:
             return
-        typed = [f"CAST({name} AS {field.dataType.simpleString()})" for name, field in zip(quoted(self.schema.names), self.schema)]
-        writer = rows.selectExpr(*typed, "_removed", f"{version}L AS _version").write
+        typed = [f"CAST({quote(field.name)} AS {field.dataType.simpleString()})" for field in self.schema]
+        stored = rows.selectExpr(*typed, "_removed", f"{version}L AS _version")
+        writer = stored.sortWithinPartitions(*quoted(self.keys)).write
         folder = f"{self.path}/v{version:010d}-{kind}-{uuid.uuid4().hex}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

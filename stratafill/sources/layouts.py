@@ -53,7 +53,10 @@ class FileLayout:
         """Select the layout's columns, with their types and under their file names."""
         require_columns(df, [column.in_table for column in self.columns])
         return df.selectExpr(
-            *(f"CAST({quote(name)} AS {kind.simpleString()}) AS {quote(in_file)}" for name, in_file, kind in self.columns)
+            *(
+                f"CAST({quote(name)} AS {kind.simpleString()}) AS {quote(in_file)}"
+                for name, in_file, kind in self.columns
+            )
         )
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratafill.functions.expressions import derive
+from stratafill.operators.joins import prefilter
 from stratafill.operators.missing import missing_to_null
 from stratafill.session import materialize
 from stratafill.sources import folders
@@ -24,32 +26,28 @@ class ReadingLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = _KEYS_ONLY) -> None:
-        self.spark, self.path = spark, path
-        self._reader = lambda: spark.read.schema(f"{schema}, upload_date date, batch bigint")
-        self._empty = self._reader().parquet().drop("upload_date", "batch")
+        self.spark, self.path, self.schema = spark, path, schema
 
     def read(self) -> DataFrame:
         """Every stored reading."""
-        if not folders.holds(self.spark, self.path, "upload_date=*"):
-            return self._empty
-        return self._reader().parquet(self.path).drop("upload_date", "batch")
+        return self._scan([] if self._is_empty() else [self.path]).drop("upload_date", "batch")
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's readings, once each, that no earlier batch had."""
         once = batch.dropDuplicates(READING)
-        if not folders.holds(self.spark, self.path, "upload_date=*"):
+        if self._is_empty():
             return once
         (days,) = batch.selectExpr("collect_set(string(date(uploaded_at)))").first()
         stored_days = folders.find(self.spark, self.path, f"upload_date={{{','.join(days)}}}")
         if not stored_days:
             return once
-        earlier = self._reader().option("basePath", self.path).parquet(*stored_days).where(f"batch < {batch_id}")
-        # The inner step leaves only the copies, so the stored days are not shuffled for a small batch.
-        return once.join(earlier.join(batch, READING, "left_semi"), READING, "left_anti")
+        earlier = self._scan(stored_days).where(f"batch < {batch_id}")
+        return once.join(prefilter(earlier, batch.select(*READING)), READING, "left_anti")
 
     def record(self, readings: DataFrame, batch_id: int) -> None:
         """Store a batch's unseen readings. A replay writes the same partitions again."""
-        dated = derive(readings.select(*self._empty.columns), upload_date="date(uploaded_at)", batch=f"{batch_id}L")
+        columns = StructType.fromDDL(self.schema).names
+        dated = derive(readings.select(*columns), upload_date="date(uploaded_at)", batch=f"{batch_id}L")
         writer = dated.hint("rebalance", F.col("upload_date")).write.partitionBy("upload_date", "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
@@ -59,6 +57,13 @@ class ReadingLedger:
         self.record(fresh, batch_id)
         return fresh
 
+    def _is_empty(self) -> bool:
+        return not folders.holds(self.spark, self.path, "upload_date=*")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, upload_date date, batch bigint")
+        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+
 
 class SensorIngest(StreamJob):
     """Append each arriving reading once to the table ``readings``, with NULL in place of NaN."""

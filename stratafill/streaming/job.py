@@ -55,7 +55,9 @@ class StreamJob(ABC):
         def absorb(batch: DataFrame, batch_id: int) -> None:
             if self.output_mode == "append":
                 # A stateless stream's batch is an ordinary job and needs adaptive plans as much as any.
-                batch.sparkSession.conf.set("spark.sql.adaptive.enabled", self.spark.conf.get("spark.sql.adaptive.enabled"))
+                batch.sparkSession.conf.set(
+                    "spark.sql.adaptive.enabled", self.spark.conf.get("spark.sql.adaptive.enabled")
+                )
             self.absorb(batch, batch_id)
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(absorb)

@@ -54,10 +54,14 @@ class LowBatteryGaps(_Monitor):
     schema = "uuid string, n_readings bigint, first_eventid bigint, last_eventid bigint"
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return filter_missing_below(readings, "raw_latitude", "battery_level", LOW_BATTERY).select(*READING, "uploaded_at")
+        return filter_missing_below(readings, "raw_latitude", "battery_level", LOW_BATTERY).select(
+            *READING, "uploaded_at"
+        )
 
     def fold_in(self, fresh: DataFrame, batch_id: int) -> None:
-        counts = aggregate(fresh, "uuid", n_readings="count(*)", first_eventid="min(eventid)", last_eventid="max(eventid)")
+        counts = aggregate(
+            fresh, "uuid", n_readings="count(*)", first_eventid="min(eventid)", last_eventid="max(eventid)"
+        )
         self._add(counts, batch_id, first_eventid="min", last_eventid="max")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafill.operators.linkage import stratum_counts
 from stratafill.operators.prevalence import LEVEL, pair_prevalence
-from stratafill.session import materialize
 from stratafill.sources.keyed_table import KeyedTable
 from stratafill.streaming.job import StreamJob
 
@@ -31,8 +30,11 @@ class LinkedPrevalence(StreamJob):
         return stratum_counts(phone, interview, self.compat)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits the new state only if the whole batch is read, even when the report is already stored.
-        self.table.replace(pair_prevalence(materialize(batch)), version=batch_id)
+        if self.table.version() < batch_id:
+            self.table.replace(pair_prevalence(batch).coalesce(1), version=batch_id)
+        else:
+            # The report is stored already, but Spark commits the batch's state only once all of it is read.
+            batch.write.format("noop").mode("overwrite").save()
 
     def result(self) -> DataFrame:
         return self.table.read()

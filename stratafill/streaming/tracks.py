@@ -47,7 +47,9 @@ class ForwardFill(StreamJob):
         spans = aggregate(batch, "uuid", _first="min(eventid)", _last="max(eventid)")
         stored = lookup(self.table.read(matching=spans), spans, "uuid", "inner")
         earlier = stored.where("eventid < _first AND latitude_source = eventid")
-        seeds = aggregate(earlier, "uuid", eventid="max(eventid)", latitude="max_by(latitude, eventid)", stored_source="max(eventid)")
+        seeds = aggregate(
+            earlier, "uuid", eventid="max(eventid)", latitude="max_by(latitude, eventid)", stored_source="max(eventid)"
+        )
         affected = stored.where("eventid >= _first AND coalesce(latitude_source <= _last, true)").selectExpr(
             *READING, "if(latitude_source = eventid, latitude, NULL) AS latitude", "latitude_source AS stored_source"
         )
@@ -76,7 +78,8 @@ class LastKnownLocation(StreamJob):
             spark,
             f"{folder}/locations",
             ["uuid"],
-            "uuid string, last_eventid bigint, located_eventid bigint, latitude double, longitude double, n_since bigint",
+            "uuid string, last_eventid bigint, located_eventid bigint, "
+            "latitude double, longitude double, n_since bigint",
         )
 
     def prepare(self, readings: DataFrame, revisions: DataFrame) -> DataFrame:

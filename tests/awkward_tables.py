@@ -250,7 +250,9 @@ def _readings(rng):
 def _revisions(rng, readings):
     rows = []
     for revision_id, (uuid, eventid, recorded, uploaded, *_) in enumerate(rng.choices(readings, k=150)):
-        uuid, eventid = _mostly(rng, (uuid, eventid), (uuid, eventid + 1), (uuid, eventid - 1), ("NEW", revision_id % 3))
+        uuid, eventid = _mostly(
+            rng, (uuid, eventid), (uuid, eventid + 1), (uuid, eventid - 1), ("NEW", revision_id % 3)
+        )
         uploaded += timedelta(hours=rng.choice([-1, 0, 0, 1, 2]))
         rows.append((revision_id - 20, uuid, eventid, recorded, uploaded, *_channels(rng, rng.random() < 0.6)))
     return rows + rows[:10]

@@ -18,7 +18,11 @@ from tests.support import assert_same_rows, chi_square_tail, frame, rows_of, run
 
 
 def test_draws_have_their_distributions(spark):
-    formulas = [draws.uniform(1, "id"), draws.normal(1, "id"), *(draws.poisson(mean, 1, "id") for mean in ("0", "3", "400"))]
+    formulas = [
+        draws.uniform(1, "id"),
+        draws.normal(1, "id"),
+        *(draws.poisson(mean, 1, "id") for mean in ("0", "3", "400")),
+    ]
     sample = np.array(spark.range(20_000).selectExpr(*formulas).collect())
     assert sample.mean(axis=0) == pytest.approx([0.5, 0, 0, 3, 400], rel=0.015, abs=0.02)
     assert sample.var(axis=0) == pytest.approx([1 / 12, 1, 0, 3, 400], rel=0.04)
@@ -69,7 +73,8 @@ def test_hot_deck_gives_each_respondent_one_of_their_partners(spark, awkward_dir
 
 
 def test_bootstrap_errors_are_close_to_the_linearized_ones(spark, medium_dir):
-    weighted = f"(FROM {coded()} JOIN (SELECT sex, ageg5yr, imprace, count(*) AS w FROM {PHONE} GROUP BY ALL) USING (sex, ageg5yr, imprace))"
+    partners = f"(SELECT sex, ageg5yr, imprace, count(*) AS w FROM {PHONE} GROUP BY ALL)"
+    weighted = f"(FROM {coded()} JOIN {partners} USING (sex, ageg5yr, imprace))"
     levels = frame(by_dimension(weighted), medium_dir).groupby(["dimension", "level"])
     report = estimates.bootstrap_prevalence_error(spark, medium_dir).collect()
     assert len(report) == len(levels)
@@ -77,7 +82,9 @@ def test_bootstrap_errors_are_close_to_the_linearized_ones(spark, medium_dir):
         rows = levels.get_group((dimension, level))
         assert prevalence == pytest.approx(np.average(rows.is_diabetic, weights=rows.w)) and 0 <= error <= 1
         if rows.is_diabetic.sum() >= 10:
-            assert error == pytest.approx(np.linalg.norm(rows.w * (rows.is_diabetic - prevalence)) / rows.w.sum(), rel=0.15)
+            assert error == pytest.approx(
+                np.linalg.norm(rows.w * (rows.is_diabetic - prevalence)) / rows.w.sum(), rel=0.15
+            )
 
 
 def test_random_fill_is_one_draw_from_each_groups_range(spark, awkward_dir):
@@ -94,7 +101,9 @@ def test_random_fill_is_one_draw_from_each_groups_range(spark, awkward_dir):
     assert len(set(fractions)) == len(fractions) > 3
 
 
-@pytest.mark.parametrize(("query", "drawn_from"), [(basics.impute_random, "perceived"), (basics.impute_random_compat, PERCEIVED)])
+@pytest.mark.parametrize(
+    ("query", "drawn_from"), [(basics.impute_random, "perceived"), (basics.impute_random_compat, PERCEIVED)]
+)
 def test_random_fill_of_a_whole_column(spark, small_dir, query, drawn_from):
     subjects = frame(SUBJECTS, small_dir).set_index("uuid")
     filled = query(spark, small_dir).toPandas().set_index("uuid").loc[subjects.index]
@@ -123,7 +132,12 @@ def nearest_by_brute_force(subjects):
         exact = (donors.actual - row.actual).abs() + (donors.age - row.age).abs() / 10
         distances = exact.map(lambda value: float(Decimal(repr(value)).quantize(Decimal("1e-6"), ROUND_HALF_UP)))
         near = donors.perceived[distances <= distances.nsmallest(5).max()]
-        yield (row.uuid, distances[near.index].max(), len(near), near.mean()) if len(near) else (row.uuid, None, 0, None)
+        yield (row.uuid, distances[near.index].max(), len(near), near.mean()) if len(near) else (
+            row.uuid,
+            None,
+            0,
+            None,
+        )
 
 
 @pytest.mark.usefixtures("either_plan")

@@ -100,13 +100,19 @@ def test_job_saves_pairs_quarantines_bad_lines_and_resumes(spark, survey_files,
         "SEX,_AGEG5YR,_IMPRACE,_LLCPWT,DIBEV1",
     ]
     assert_same_rows(report_saved_pairs(spark, str(output)), REPORT)
-    for survey, name, line in [("phone", "phone.json", PHONE_FILE[-1]), ("interview", "interview.csv", INTERVIEW_FILE[-1])]:
+    for survey, name, line in [
+        ("phone", "phone.json", PHONE_FILE[-1]),
+        ("interview", "interview.csv", INTERVIEW_FILE[-1]),
+    ]:
         assert [json.loads(text) for text in lines_in(quarantine / survey)] == [{"file_name": name, "bad_line": line}]
 
 
 @pytest.mark.parametrize(
     ("name", "content", "column"),
-    [("interview.csv", "SEX,MRACBPI2,HISPAN_I,DIBEV1\n1,1,12,2", "AGE_P"), ("phone.json", '{"SEX":1,"_AGEG5YR":2}', "_IMPRACE")],
+    [
+        ("interview.csv", "SEX,MRACBPI2,HISPAN_I,DIBEV1\n1,1,12,2", "AGE_P"),
+        ("phone.json", '{"SEX":1,"_AGEG5YR":2}', "_IMPRACE"),
+    ],
 )
 def test_job_names_the_column_that_a_source_lacks(spark, survey_files, tmp_path, name, content, column):
     (tmp_path / name).write_text(content)
@@ -125,8 +131,9 @@ def test_snapshots_are_inputs_of_the_job(spark, survey_files, awkward_dir, tmp_p
 
 def test_snapshot_rows_equal_their_source_rows(spark, awkward_dir):
     saved = sorted(rows_of(transfers.snapshot_survey_inputs(spark, awkward_dir)))
-    sources = f"""SELECT 'interview', record_id, sex, mracbpi2, hispan_i, age_p, dibev1, NULL, NULL, NULL FROM interview_survey
-                  UNION ALL SELECT 'phone', record_id, sex, NULL, NULL, NULL, NULL, ageg5yr, imprace, llcpwt FROM {PHONE}"""
+    sources = f"""
+        SELECT 'interview', record_id, sex, mracbpi2, hispan_i, age_p, dibev1, NULL, NULL, NULL FROM interview_survey
+        UNION ALL SELECT 'phone', record_id, sex, NULL, NULL, NULL, NULL, ageg5yr, imprace, llcpwt FROM {PHONE}"""
     assert {(row[0], *row[2:]) for row in saved} <= set(rows_of(run_sql(sources, awkward_dir)))
     assert [row[1] for row in sorted(saved, key=lambda row: (row[0], row[2]))] == [1, 2, 3, 4, 5] * 2
 
@@ -138,7 +145,9 @@ def test_short_awkward_rule_and_code_tables_are_inlined_correctly(spark, awkward
 
 def test_rule_table_must_have_bounds_for_every_field(spark, awkward_dir):
     with pytest.raises(ValueError, match="sex_lo"):
-        apply_rules(load_table(spark, awkward_dir, "interview_survey"), load_table(spark, awkward_dir, "recode_rules"), ["sex"])
+        apply_rules(
+            load_table(spark, awkward_dir, "interview_survey"), load_table(spark, awkward_dir, "recode_rules"), ["sex"]
+        )
 
 
 def test_validation_writes_accepted_and_rejected_rows(spark, tmp_path):

@@ -52,11 +52,15 @@ def test_raked_weights_match_the_margins_with_one_factor_per_level(spark, data_d
     phone, interviews = phone.merge(shared), interviews.merge(shared)
     weights = estimates.rake_survey_weights(spark, data_dir).toPandas()
     raked = weights.merge(phone, validate="1:1")
-    assert len(weights) == len(raked) == len(phone) and raked.raked_weight.sum() == pytest.approx(phone.llcpwt.sum(), rel=1e-12)
+    assert len(weights) == len(raked) == len(phone) and raked.raked_weight.sum() == pytest.approx(
+        phone.llcpwt.sum(), rel=1e-12
+    )
     for key in STRATUM:
         shares = raked.groupby(key).raked_weight.sum() / raked.raked_weight.sum()
         assert (shares - interviews[key].value_counts(normalize=True)).abs().max(skipna=False) < 1e-11
-    levels, factors = pd.get_dummies(raked[STRATUM].astype(str)).to_numpy(float), np.log(raked.raked_weight / raked.llcpwt)
+    levels, factors = pd.get_dummies(raked[STRATUM].astype(str)).to_numpy(float), np.log(
+        raked.raked_weight / raked.llcpwt
+    )
     assert np.allclose(levels @ np.linalg.lstsq(levels, factors)[0], factors, atol=1e-10)
 
 
@@ -96,7 +100,9 @@ def test_moments_are_a_stationary_point_of_the_row_likelihood_and_give_littles_s
     rows = frame(SUBJECTS, data_dir)[names].dropna(how="all")
     fitted = screen_time.max_likelihood_moments(spark, data_dir).toPandas()
     mean = fitted.groupby("variable_a").mean_a.first()[names].to_numpy()
-    covariance = fitted.pivot(index="variable_a", columns="variable_b", values="covariance").loc[names, names].to_numpy()
+    covariance = fitted.pivot(
+        index="variable_a", columns="variable_b", values="covariance"
+    ).loc[names, names].to_numpy()
     by_mean, by_covariance, statistic, dof = np.zeros(3), np.zeros((3, 3)), 0.0, -3
     patterns = rows.groupby([rows[name].notna() for name in names])
     for seen, group in patterns:
@@ -156,9 +162,13 @@ def test_a_prediction_does_not_depend_on_the_rows_own_value(spark):
 def test_responders_stand_for_all_subjects(spark, data_dir):
     rows = screen_time.nonresponse_weights(spark, data_dir).toPandas().merge(frame(SUBJECTS, data_dir), validate="1:1")
     assert rows.responded.equals(rows.perceived.notna()) and rows.propensity.between(0, 1, "right").all()
-    assert np.allclose(rows.weight, rows.responded / rows.propensity) and rows.weight.sum() == pytest.approx(len(rows), rel=1e-3)
+    assert np.allclose(
+        rows.weight, rows.responded / rows.propensity
+    ) and rows.weight.sum() == pytest.approx(len(rows), rel=1e-3)
     measured = rows.dropna(subset=["actual"])
-    assert abs(np.average(measured.actual, weights=measured.weight) - measured.actual.mean()) < 0.005 * measured.actual.std()
+    assert abs(
+        np.average(measured.actual, weights=measured.weight) - measured.actual.mean()
+    ) < 0.005 * measured.actual.std()
 
 
 @pytest.mark.parametrize("answer", ["1D", "double(NULL)", "if(id < 90, 1D, NULL)"], ids=["all", "none", "separable"])
@@ -225,7 +235,7 @@ def test_gap_forecast_sees_neither_a_readings_location_nor_later_readings(spark,
     readings = load_table(spark, awkward_dir, "sensor_readings").where("uuid = 'BUSY'")
     model = fit_gap_model(readings)
     original = sorted(rows_of(score_gaps(readings, model).select("eventid", "gap_probability")))
-    flipped = f"if(eventid < {original[100][0]}, raw_latitude, if(isnan(raw_latitude) OR raw_latitude IS NULL, 1D, NULL))"
+    flipped = f"if(eventid < {original[100][0]}, raw_latitude, nvl2(nanvl(raw_latitude, NULL), NULL, 1D))"
     altered = readings.selectExpr("* EXCEPT (raw_latitude)", f"{flipped} AS raw_latitude")
     changed = sorted(rows_of(score_gaps(altered, model).select("eventid", "gap_probability")))
     assert original[:101] == changed[:101] and original[101] != changed[101]
@@ -236,7 +246,9 @@ def scatter(points, labels):
 
 
 def test_clusters_are_settled_and_beat_quartiles(spark, data_dir):
-    rows = sensor_quality.cluster_subjects_by_missingness(spark, data_dir).toPandas().sort_values(["location_share", "uuid"])
+    rows = sensor_quality.cluster_subjects_by_missingness(spark, data_dir).toPandas().sort_values(
+        ["location_share", "uuid"]
+    )
     points = rows.set_index("uuid").drop(columns="cluster_id")
     readings = frame(READINGS, data_dir)
     shares = readings[["raw_latitude", "battery_level", "app_is_active"]].isna().groupby(readings.uuid).mean()
@@ -247,9 +259,13 @@ def test_clusters_are_settled_and_beat_quartiles(spark, data_dir):
     assert scatter(points, labels) <= scatter(points, np.sort(np.arange(len(rows)) % 4))
 
 
-@pytest.mark.parametrize("values", [[0.5] * 3, [0.0, 0.0, 1.0], [0.0, 1e-9, 2e-9, 2e-9, 1.0]], ids=["one", "two", "in one cell"])
+@pytest.mark.parametrize(
+    "values", [[0.5] * 3, [0.0, 0.0, 1.0], [0.0, 1e-9, 2e-9, 2e-9, 1.0]], ids=["one", "two", "in one cell"]
+)
 def test_every_different_point_gets_a_cluster_when_there_are_few(spark, values):
-    rows = rows_of(cluster(spark.createDataFrame([(value, 0.0) for value in values], "x double, y double"), ["x", "y"], 4))
+    rows = rows_of(
+        cluster(spark.createDataFrame([(value, 0.0) for value in values], "x double, y double"), ["x", "y"], 4)
+    )
     assert len(set(rows)) == len({row[2] for row in rows}) == len(set(values))
 
 
@@ -260,7 +276,9 @@ def test_tracks_are_accurate_and_their_errors_are_calibrated_per_subject(spark):
         north, east = np.cumsum(generator.normal(0, step, (2, n)), axis=1) / METERS_PER_DEGREE
         times = pd.date_range("2024-03-09", periods=n, freq="min", unit="us")
         track = pd.DataFrame({"uuid": uuid, "eventid": range(n), "recorded_at": times, "truth": 1 + north})
-        track["raw_latitude"], track["raw_longitude"] = track.truth.where(track.eventid % 20 < 12), (east + 360) % 360 - 180
+        track["raw_latitude"], track["raw_longitude"] = track.truth.where(
+            track.eventid % 20 < 12
+        ), (east + 360) % 360 - 180
         track.loc[105, "raw_latitude"] += 5
         track.loc[205, ["raw_latitude", "raw_longitude"]] = 0.0
         tracks.append(track)

@@ -98,7 +98,13 @@ def run(spark, monkeypatch, tmp_path):
 
 
 def test_cli_links_loaded_surveys(run, small_dir):
-    results = run("link", table_path(small_dir, "phone_survey"), table_path(small_dir, "interview_survey"), "--loaded", "--no-compat")
+    results = run(
+        "link",
+        table_path(small_dir, "phone_survey"),
+        table_path(small_dir, "interview_survey"),
+        "--loaded",
+        "--no-compat",
+    )
     assert_matches_sql(results["result"], linkage_sql.LINKED_PREVALENCE_CORRECTED, small_dir)
 
 
@@ -112,7 +118,10 @@ def test_cli_reports_gaps_from_csv_with_the_phones_channel_names(spark, run, sma
 @pytest.mark.parametrize(
     ("command", "names"),
     [
-        ("imputation-study", {"profile", "tests", "histograms", "filled_by_mean", "filled_by_median", "filled_by_random"}),
+        (
+            "imputation-study",
+            {"profile", "tests", "histograms", "filled_by_mean", "filled_by_median", "filled_by_random"},
+        ),
         ("missingness-study", {"result", "table", "expected"}),
     ],
 )

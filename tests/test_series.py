@@ -118,7 +118,10 @@ def test_spans_merge_at_exactly_the_gap_and_inside_a_longer_span(spark):
     def at(seconds):
         return datetime(2024, 3, 10, 2) + timedelta(seconds=seconds)
 
-    spans = [(at(start), at(end), 1) for start, end in [(0, 2000), (700, 700), (1500, 1500), (2300, 2300), (2600.000001, 2700)]]
+    spans = [
+        (at(start), at(end), 1)
+        for start, end in [(0, 2000), (700, 700), (1500, 1500), (2300, 2300), (2600.000001, 2700)]
+    ]
     table = spark.createDataFrame(spans, "started_at timestamp_ntz, ended_at timestamp_ntz, n long")
     assert_same_rows(merge_spans(table, (), 5, ["n"]), [(at(0), at(2300), 4), (at(2600.000001), at(2700), 1)])
 

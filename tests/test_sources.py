@@ -24,7 +24,13 @@ from tests.support import NAN, assert_same_rows, rows_of, run_sql, settings
 JSON_KEYS = ["SEX", "_AGEG5YR", "_IMPRACE", "_LLCPWT"]
 
 # Further damaged lines, made up for the tests.
-REPEATED_KEYS = ['{"SEX":1,"SEX":2}', '{"SEX":"x","SEX":2}', '{"SEX":1,"SEX":"x"}', '{"SEX":1,"SEX":null}', '{"SEX":NaN}']
+REPEATED_KEYS = [
+    '{"SEX":1,"SEX":2}',
+    '{"SEX":"x","SEX":2}',
+    '{"SEX":1,"SEX":"x"}',
+    '{"SEX":1,"SEX":null}',
+    '{"SEX":NaN}',
+]
 
 
 def parse_csv(line):
@@ -60,7 +66,9 @@ def test_checked_csv_reader_on_files_split_among_tasks(spark, tmp_path):
         (tmp_path / name).write_text("\n".join([HEADER, *lines]), encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         rows = rows_of(scan_interview_files(spark, str(tmp_path)))
-    assert_same_rows(rows, [row for name, lines in contents.items() for row in expected_rows(name, lines, parse_csv, 5)])
+    assert_same_rows(
+        rows, [row for name, lines in contents.items() for row in expected_rows(name, lines, parse_csv, 5)]
+    )
 
 
 def test_checked_csv_reader_finds_columns_by_name(spark, tmp_path):
@@ -129,13 +137,19 @@ def test_text_formats_infer_their_types(spark, tmp_path):
     ("table", "layout", "header"),
     [
         ("individuals", "individuals", "uuid,age,gender,system,hours_in_study,perceived_average_screen_time,actual_"),
-        ("sensor_readings", "sensors", "uuid,eventid,recorded_at,uploaded_at,location:raw_latitude,location:raw_longitude,"),
+        (
+            "sensor_readings",
+            "sensors",
+            "uuid,eventid,recorded_at,uploaded_at,location:raw_latitude,location:raw_longitude,",
+        ),
     ],
 )
 def test_exports_use_the_file_names_and_can_be_exported_again(spark, awkward_dir, tmp_path, table, layout, header):
     first = run_export(spark, table_path(awkward_dir, table), "parquet", str(tmp_path / "first"), layout)
     assert all(part.read_text(encoding="utf-8").startswith(header) for part in (tmp_path / "first").glob("part-*"))
-    assert_same_rows(run_export(spark, str(tmp_path / "first"), "csv", str(tmp_path / "second"), layout), first, tolerance=0)
+    assert_same_rows(
+        run_export(spark, str(tmp_path / "first"), "csv", str(tmp_path / "second"), layout), first, tolerance=0
+    )
 
 
 def test_a_write_never_replaces_foreign_files_or_its_own_input(spark, tmp_path):

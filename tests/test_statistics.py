@@ -17,9 +17,20 @@ from stratafill.plans import basics, estimates, screen_time, sensor_quality
 from stratafill.plans.shared_sql import COMPLETE_INDIVIDUALS, READINGS, STORED_READINGS, SUBJECTS, all_cells
 from stratafill.session import HOT_GROUP_ROWS
 from stratafill.sources.catalog import ACTUAL, PERCEIVED
-from tests.support import NAN, assert_same_rows, chi_square_tail, frame, pearson, rows_of, run_sql, settings, student, t_tail
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    chi_square_tail,
+    frame,
+    pearson,
+    rows_of,
+    run_sql,
+    settings,
+    student,
+    t_tail,
+)
 
-# Sixty self-reported screen times as value: count. The expected figures below were worked out by hand.
+# Sixty self-reported screen times as value: count. The expected figures follow from them by plain arithmetic.
 SCREEN_TIMES = {
     -1.0: 7, 1.1: 1, 2.0: 1, 2.4: 1, 2.5: 1, 2.6: 2, 2.7: 1, 2.8: 3, 3.0: 2, 3.1: 2, 3.2: 2, 3.3: 1, 3.4: 2, 3.5: 2,
     3.6: 2, 3.8: 4, 3.9: 4, 4.0: 2, 4.1: 1, 4.2: 7, 4.3: 5, 4.4: 1, 4.5: 2, 4.6: 1, 5.1: 1, 5.6: 1, 6.0: 1,
@@ -44,13 +55,19 @@ def test_p_values(spark):
     def evaluate(function, cases):
         return spark.range(1).selectExpr(*(function(literal(a), literal(b)) for a, b in cases)).first()
 
-    assert evaluate(t_p_value, [(2.228138852, 10), (0.0, 5), (50.0, 10**6)]) == pytest.approx([0.05, 1, 0], rel=1e-8, abs=0)
+    assert evaluate(t_p_value, [(2.228138852, 10), (0.0, 5), (50.0, 10**6)]) == pytest.approx(
+        [0.05, 1, 0], rel=1e-8, abs=0
+    )
     assert evaluate(t_p_value, [(1.959963985, 10**12)]) == pytest.approx([0.05], rel=1e-6)
     assert evaluate(t_p_value, [(None, 5), (1.0, 0)]) == (None, None)
-    assert evaluate(chi_square_p_value, [(3.841458821, 1), (0.0, 0), (1390.0, 1)]) == pytest.approx([0.05, 1, 0], rel=1e-8, abs=0)
+    assert evaluate(chi_square_p_value, [(3.841458821, 1), (0.0, 0), (1390.0, 1)]) == pytest.approx(
+        [0.05, 1, 0], rel=1e-8, abs=0
+    )
     cases = [(statistic, dof) for statistic in (0.3, 4.0, 25.0) for dof in (1, 2, 7, 60, 3000)]
     assert evaluate(t_p_value, cases) == pytest.approx([t_tail(*case) for case in cases], rel=1e-9, abs=0)
-    assert evaluate(chi_square_p_value, cases) == pytest.approx([chi_square_tail(*case) for case in cases], rel=1e-9, abs=0)
+    assert evaluate(chi_square_p_value, cases) == pytest.approx(
+        [chi_square_tail(*case) for case in cases], rel=1e-9, abs=0
+    )
 
 
 @pytest.mark.parametrize(
@@ -99,7 +116,11 @@ def test_imputation_study_without_any_valid_value(spark):
 
 def check_fills(x, baseline, compat, results):
     valid = x[x != -1]
-    fills = {"mean": (x if compat else valid).sum() / len(valid), "median": valid.median(), "random": results["random"][0]}
+    fills = {
+        "mean": (x if compat else valid).sum() / len(valid),
+        "median": valid.median(),
+        "random": results["random"][0],
+    }
     assert (x if compat else valid).min() <= fills["random"] <= x.max()
     for method, fill in fills.items():
         assert_same_rows([results[method]], [(fill, *student(baseline, x.replace(-1, fill)))], tolerance=1e-8)
@@ -107,16 +128,21 @@ def check_fills(x, baseline, compat, results):
 
 def test_imputation_studies(spark, data_dir):
     subjects, baseline = frame(COMPLETE_INDIVIDUALS, data_dir), frame("baseline_sample", data_dir).val
-    rows = screen_time.imputation_study(spark, data_dir).collect() + screen_time.imputation_study_corrected(spark, data_dir).collect()
+    rows = screen_time.imputation_study(spark, data_dir).collect()
+    rows += screen_time.imputation_study_corrected(spark, data_dir).collect()
     assert len(rows) == 3
     for row in rows:
         x = subjects[row.asDict().get("column_name", PERCEIVED)]
         assert (row.n, row.n_filled) == (len(x), (x == -1).sum())
-        results = {method: (row[f"{method}_fill"], row[f"{method}_t"], row.dof, row[f"{method}_p"]) for method in METHODS}
+        results = {
+            method: (row[f"{method}_fill"], row[f"{method}_t"], row.dof, row[f"{method}_p"]) for method in METHODS
+        }
         check_fills(x, baseline, "column_name" not in row, results)
 
 
-@pytest.mark.parametrize(("query", "compat"), [(basics.compare_imputations, True), (basics.compare_imputations_corrected, False)])
+@pytest.mark.parametrize(
+    ("query", "compat"), [(basics.compare_imputations, True), (basics.compare_imputations_corrected, False)]
+)
 def test_imputations_against_the_default_baseline(spark, small_dir, query, compat):
     baseline = default_baseline(spark, 42).toPandas().val
     assert len(baseline) == 60 and abs(baseline.mean() - 3.75) < 0.5 and abs(baseline.std() - 1.25) < 0.35
@@ -166,7 +192,10 @@ def test_chi_square_queries(spark, data_dir):
     years = interviews.dropna(subset=["sex", "dibev1"]).groupby("survey_year")
     expected = [(year, *pearson(rows.sex, rows.dibev1)) for year, rows in years]
     assert_same_rows(basics.chi_square(spark, data_dir).select("survey_year", "chi2", "dof", "p_value"), expected)
-    expected = [(year, pearson(rows.sex, rows.dibev1, False)[0], rows.sex.nunique() * rows.dibev1.nunique()) for year, rows in years]
+    expected = [
+        (year, pearson(rows.sex, rows.dibev1, False)[0], rows.sex.nunique() * rows.dibev1.nunique())
+        for year, rows in years
+    ]
     assert_same_rows(basics.chi_square_compat(spark, data_dir).select("survey_year", "chi2", "dof"), expected)
 
 
@@ -227,7 +256,9 @@ def test_subject_battery_gap_tests(spark, data_dir):
         counts[uuid] = (len(rows), low.sum(), gap.sum(), (low & gap).sum())
         if low.nunique() == gap.nunique() == 2:
             tests[uuid] = pearson(low, gap)[::2]
-    tests = {uuid: (*test, q) for (uuid, test), q in zip(tests.items(), benjamini_hochberg([p for _, p in tests.values()]))}
+    tests = {
+        uuid: (*test, q) for (uuid, test), q in zip(tests.items(), benjamini_hochberg([p for _, p in tests.values()]))
+    }
     expected = [(uuid, *counted, *tests.get(uuid, [None] * 3)) for uuid, counted in counts.items()]
     assert_same_rows(sensor_quality.subject_battery_gap_tests(spark, data_dir), expected)
 
@@ -236,7 +267,9 @@ def test_histogram_of_known_values(sixty):
     assert [row.n for row in histogram(sixty, "x").orderBy("bin").collect()] == [7, 0, 0, 1, 2, 11, 13, 22, 2, 2]
 
 
-@pytest.mark.parametrize(("values", "bins"), [(np.arange(101) / 100, 10), (np.arange(101) / 100, 50), ([3.0, 3.0], 5), ([1.0, 2.0], 1)])
+@pytest.mark.parametrize(
+    ("values", "bins"), [(np.arange(101) / 100, 10), (np.arange(101) / 100, 50), ([3.0, 3.0], 5), ([1.0, 2.0], 1)]
+)
 def test_histogram_agrees_with_numpy_on_its_edges(spark, values, bins):
     counts, edges = np.histogram(values, bins)
     expected = list(zip(range(bins), edges.tolist(), edges[1:].tolist(), counts.tolist()))
