@@ -130,7 +130,7 @@ class ChainedImputation:
         return dict(zip(variable.levels, [unit[0] - own.sum(axis=0), *own]))
 
     def _redraw(self, generator: np.random.Generator) -> DataFrame:
-        rows = derive(self._drawn, _luck="xxhash64(_luck)")
+        rows = derive(self._drawn, _luck="xxhash64(_luck, imputation)")
         for index, (variable, code, own) in enumerate(zip(self._variables, self._codes, self._own_terms)):
             if variable.n_observed:
                 others = [term for term in range(len(self._terms)) if term not in own]

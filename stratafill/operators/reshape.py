@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stratafill.functions.expressions import Names, as_list, derive, literal, literals, quote, quoted
 
@@ -53,3 +54,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     """A few rows, such as a model's estimates, as a table that needs no Python worker to read."""
     structs = ", ".join(f"struct({literals(row)})" for row in rows)
     return spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

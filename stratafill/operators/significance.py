@@ -73,10 +73,8 @@ def adjust_p_values(tests: DataFrame, key: Names, p: str = "p_value") -> DataFra
     any long series. Of equal p-values the first has the highest rank, and the others inherit its q-value.
     """
     tests, p = materialize(tests), quote(p)
-    counted = with_scalars(tests.where(f"{p} IS NOT NULL"), tests.selectExpr(f"count({p}) AS _tests"))
-    scaled = f"{p} * _tests / (_tests - {POSITION})"
-    ranked = scan_series(
-        derive(counted, _descending=f"-{p}"), (), ["_descending", *as_list(key)], {}, {"_least": min_before(scaled)}
-    )
-    adjusted = ranked.selectExpr(*quoted(tests.columns), f"least({scaled}, _least) AS q_value")
-    return adjusted.unionByName(tests.where(f"{p} IS NULL"), allowMissingColumns=True)
+    counted = with_scalars(tests, tests.selectExpr(f"count({p}) AS _tests"))
+    ordered = derive(counted, _untested=f"{p} IS NULL", _descending=f"-{p}")
+    scaled = f"{p} * _tests / nullif(_tests - {POSITION}, 0)"
+    ranked = scan_series(ordered, "_untested", ["_descending", *as_list(key)], {}, {"_least": min_before(scaled)})
+    return ranked.selectExpr(*quoted(tests.columns), f"least({scaled}, _least) AS q_value")

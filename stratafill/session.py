@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,28 @@ _SESSION_SETTINGS = {
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The library itself works with any session."""
-    builder = SparkSession.builder.appName("stratafill").config(map={**_SESSION_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("stratafill").config(map={**_SESSION_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def limit(df: DataFrame, setting: str) -> int:
     """The value of one of this module's limits in the session of ``df``."""
     return int(df.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

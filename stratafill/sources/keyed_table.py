@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, IntegralType, LongType, StringType, S
 
 from stratafill.functions.expressions import aggregate, derive, literals, quote, quoted
 from stratafill.operators.joins import lookup, rows_if_few
+from stratafill.operators.reshape import empty_table
 from stratafill.session import materialize
 from stratafill.sources import folders
 
@@ -53,7 +54,7 @@ class KeyedTable:
         """
         commits = self._live_commits()
         if not commits:
-            return self._scan([]).limit(0).select(*quoted(self.schema.names))
+            return empty_table(self.spark, self.schema)
         narrow = (lambda stored: stored) if matching is None else self._narrowing(matching)
         rows = narrow(self._scan(commits[:1]))
         if len(commits) > 1:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stratafill.session import settings
 from stratafill.sources import folders
 from stratafill.sources.catalog import SCHEMAS
 
@@ -33,6 +35,7 @@ class StreamJob(ABC):
     # The tables whose streams ``prepare`` takes, in order.
     inputs: tuple[str, ...] = ("sensor_readings",)
     output_mode = "append"
+    query_settings: Mapping[str, int] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -51,15 +54,8 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch at every ``interval``, such as '1 minute', or without one until the input is used up."""
-
-        def absorb(batch: DataFrame, batch_id: int) -> None:
-            if self.output_mode == "append":
-                # A stateless stream's batch is an ordinary job and needs adaptive plans as much as any.
-                batch.sparkSession.conf.set(
-                    "spark.sql.adaptive.enabled", self.spark.conf.get("spark.sql.adaptive.enabled")
-                )
-            self.absorb(batch, batch_id)
-
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(absorb)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
         paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return paced.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        # A query keeps the settings that its session has when it starts.
+        with settings(self.spark, self.query_settings):
+            return paced.option("checkpointLocation", f"{self.folder}/checkpoint").start()

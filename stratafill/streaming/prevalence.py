@@ -19,6 +19,8 @@ class LinkedPrevalence(StreamJob):
 
     inputs = ("phone_survey", "interview_survey")
     output_mode = "complete"
+    # Each shuffle partition gets a state store of its own, and there are only a few hundred strata.
+    query_settings = {"spark.sql.shuffle.partitions": 4}
 
     def __init__(self, spark: SparkSession, folder: str, compat: bool = True) -> None:
         super().__init__(spark, folder)

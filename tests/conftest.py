@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, INLINE_ROWS, build_session
+from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, INLINE_ROWS, build_session, settings
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 import importlib
 import math
-from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -13,21 +12,6 @@ from stratafill.sources.catalog import SCHEMAS, table_path
 NAN = float("nan")
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plain_sql(query):
     """The SQL statement of a ready-made query, or None if it has none."""
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from stratafill.functions.expressions import derive
 from stratafill.models.chained import ChainedImputation
 from stratafill.models.diabetes import odds_ratios, score_risk
 from stratafill.models.gap_forecast import fit_gap_model, score_gaps
@@ -208,6 +209,8 @@ def test_chained_imputation_removes_the_bias_of_selective_gaps(spark):
     assert len(completed) == 5 * n and completed.notna().all(axis=None) and completed.years.dtype == np.int64
     assert completed.y.mean() == pytest.approx(pooled["y", None].estimate)
     assert completed.y.corr(completed.x) == pytest.approx(truth.y.corr(truth.x), abs=0.02)
+    # Each imputation must draw its own noise, or the errors would not reflect the gaps.
+    assert completed.groupby("id").y.var()[holes.y.isna()].mean() == pytest.approx(1, rel=0.15)
     assert completed.groupby("id").y.nunique().tolist() == np.where(holes.y.isna(), 5, 1).tolist()
 
 
@@ -292,6 +295,17 @@ def test_tracks_are_accurate_and_their_errors_are_calibrated_per_subject(spark):
         assert rows[rows.status == "extrapolated"].sort_values("eventid").error_m.is_monotonic_increasing
 
 
+def test_hidden_stretches_of_the_sample_tracks_are_refilled_within_their_errors(spark, medium_dir):
+    is_hidden = "pmod(hash(uuid, eventid DIV 8), 5) = 0"
+    readings = derive(
+        load_table(spark, medium_dir, "sensor_readings"), raw_latitude=f"if({is_hidden}, NULL, raw_latitude)"
+    )
+    filled = smooth_tracks(readings).where(f"{is_hidden} AND status = 'interpolated'").toPandas()
+    rows = filled.merge(frame(f"{READINGS} WHERE raw_latitude <> 0", medium_dir))
+    misses = (rows.latitude - rows.raw_latitude).abs() * METERS_PER_DEGREE
+    assert misses.median() < 10 and rows.error_m.median() < 25 and 0.93 < (misses < 1.96 * rows.error_m).mean() < 0.995
+
+
 def test_tracks_fall_back_on_row_order_without_a_clock(spark):
     rows = [("a", 1, None, 10.0, 20.0), ("a", 5, None, None, 20.0), ("a", 6, datetime(2024, 1, 1), 10.002, 20.0)]
     middle = smooth_tracks(spark.createDataFrame(rows, TRACK_SCHEMA)).where("eventid = 5").first()

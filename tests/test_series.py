@@ -14,9 +14,9 @@ from stratafill.operators.joins import fits_broadcast, lookup
 from stratafill.operators.skew import hot_group_cuts
 from stratafill.operators.timelines import merge_spans, resample_minutes
 from stratafill.plans import sensor_gaps_sql
-from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS
+from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, settings
 from stratafill.sources.catalog import load_table
-from tests.support import NAN, assert_matches_sql, assert_same_rows, settings
+from tests.support import NAN, assert_matches_sql, assert_same_rows
 
 COLUMN = "location:raw.latitude"
 

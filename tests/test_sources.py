@@ -13,13 +13,14 @@ from stratafill.jobs.linkage import scan_interview_files, scan_phone_files
 from stratafill.operators.deliveries import infer_json_fields
 from stratafill.operators.subjects import select_subject
 from stratafill.plans.transfers import infer_file_schemas
+from stratafill.session import settings
 from stratafill.sources import files
 from stratafill.sources.catalog import SCHEMAS, table_path
 from stratafill.sources.keyed_table import KeyedTable
 from stratafill.sources.lines import scan_checked_csv
 from stratafill.sources.subjects import scan_subjects, write_subjects
 from tests.awkward_tables import CSV_LINES, FREE_TEXT, HEADER, JSON_LINES, SUBJECTS
-from tests.support import NAN, assert_same_rows, rows_of, run_sql, settings
+from tests.support import NAN, assert_same_rows, rows_of, run_sql
 
 JSON_KEYS = ["SEX", "_AGEG5YR", "_IMPRACE", "_LLCPWT"]
 

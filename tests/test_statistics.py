@@ -15,7 +15,7 @@ from stratafill.operators.studies import METHODS, ImputationStudy, MissingnessSt
 from stratafill.operators.summary import flag_high
 from stratafill.plans import basics, estimates, screen_time, sensor_quality
 from stratafill.plans.shared_sql import COMPLETE_INDIVIDUALS, READINGS, STORED_READINGS, SUBJECTS, all_cells
-from stratafill.session import HOT_GROUP_ROWS
+from stratafill.session import HOT_GROUP_ROWS, settings
 from stratafill.sources.catalog import ACTUAL, PERCEIVED
 from tests.support import (
     NAN,
@@ -25,7 +25,6 @@ from tests.support import (
     pearson,
     rows_of,
     run_sql,
-    settings,
     student,
     t_tail,
 )
