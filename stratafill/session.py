@@ -25,6 +25,8 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative models and streams run the same generated code again and again; the default keeps 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site costs some twenty calls into the JVM for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

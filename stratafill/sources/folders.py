@@ -36,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    location, file_system = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _resolve(spark: SparkSession, path: str):
     # PySpark has no file-system API of its own, so this goes through Hadoop's.
     context = spark.sparkContext

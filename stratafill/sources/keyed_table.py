@@ -9,37 +9,37 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegralType, LongType, StringType, StructField, StructType
 
-from stratafill.functions.expressions import aggregate, derive, literals, quote, quoted
+from stratafill.functions.expressions import aggregate, literals, quote, quoted
 from stratafill.operators.joins import lookup, rows_if_few
 from stratafill.operators.reshape import empty_table
 from stratafill.session import materialize
-from stratafill.sources import folders
+from stratafill.sources import files, folders
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 _MAX_KEYS_IN_SCAN = 256
 
 
 class _Commit(NamedTuple):
+    """A folder that holds the net effect of the versions from ``since`` to ``version``."""
+
     version: int
-    kind: str
+    since: int
     path: str
 
 
 class KeyedTable:
-    """One row per key, kept as a snapshot followed by the rows that changed since.
+    """One row per key, kept as a full copy followed by the rows that changed since.
 
     Each commit goes to a new folder, and counts once Spark has marked that folder complete. A stop midway
-    therefore leaves the table as it was, and an update costs as much as the change, not the table. Keys
-    must not be NULL, and there must be one writer at a time. Nothing is ever deleted; see ``obsolete``.
+    therefore leaves the table as it was, and an update writes the change, not the table. Keys must not be
+    NULL, and there must be one writer at a time. Nothing is ever deleted; see ``obsolete``.
 
     Args:
-        max_changes: After this many change folders the next commit is a fresh snapshot.
+        max_folders: When the table has this many, the next commit also takes in the recent, small ones.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_changes: int = 50
-    ) -> None:
-        self.spark, self.path, self.keys, self.max_changes = spark, path, list(keys), max_changes
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_folders: int = 24) -> None:
+        self.spark, self.path, self.keys, self.max_folders = spark, path, list(keys), max_folders
         self.schema = StructType.fromDDL(schema)
 
     def version(self) -> int:
@@ -59,35 +59,61 @@ class KeyedTable:
         rows = narrow(self._scan(commits[:1]))
         if len(commits) > 1:
             changes = narrow(self._scan(commits[1:]))
-            latest = aggregate(changes, self.keys, _row="max_by(struct(*), struct(_version, NOT _removed))")
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(latest.select("_row.*").where("NOT _removed"))
-        return rows.select(*quoted(self.schema.names))
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(self._latest(changes))
+        return rows.where("NOT _removed").select(*quoted(self.schema.names))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. ``version`` is as for ``upsert``."""
-        self._commit(derive(rows, _removed="false"), _SNAPSHOT, version)
+        if (version := self._unused(version)) is not None:
+            self._commit(self._stamped(rows, version), version, since=0)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows`` and take out the other keys in ``removed``, all at once.
 
         A ``version`` that the table has already reached is ignored, so a replayed batch changes nothing.
         """
-        changes = derive(rows, _removed="false")
-        if removed is not None:
-            changes = changes.unionByName(removed.selectExpr(*quoted(self.keys), "true AS _removed"), True)
-        n_commits = len(self._live_commits())
-        if n_commits == 0:
-            self.replace(rows, version)
-        elif n_commits > self.max_changes:
-            kept = self.read().join(changes, self.keys, "left_anti")
-            self.replace(kept.unionByName(rows.select(*quoted(self.schema.names))), version)
+        if (version := self._unused(version)) is None:
+            return
+        changes, commits = self._stamped(rows, version), self._live_commits()
+        if commits and removed is not None:
+            marks = removed.selectExpr(*quoted(self.keys), "true AS _removed", f"{version}L AS _version")
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        if len(commits) < self.max_folders:
+            self._commit(changes, version, since=version)
         else:
-            self._commit(changes, _CHANGES, version)
+            small = self._recent_and_small(commits)
+            self._commit(self._latest(changes.unionByName(self._scan(small))), version, since=small[0].since)
 
     def obsolete(self) -> list[str]:
         """Superseded and unfinished folders, which the table's owner may clear while no job is running."""
         live = {commit.path for commit in self._live_commits()}
-        return [path for path in folders.find(self.spark, self.path, "v*") if path not in live]
+        return [path for path in folders.find(self.spark, self.path, "versions-*") if path not in live]
+
+    def _unused(self, version: int | None) -> int | None:
+        """The number for a new commit, or None if the one asked for has been reached."""
+        following = self.version() + 1
+        if version is None:
+            return following
+        return version if version >= following else None
+
+    def _live_commits(self) -> list[_Commit]:
+        """The complete folders that no later one covers, oldest first."""
+        complete = []
+        for marker in folders.find(self.spark, self.path, "versions-*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
+            _, since, version, _ = path.rsplit("-", 3)
+            complete.append(_Commit(int(version), int(since), path))
+        live = []
+        for commit in sorted(complete, reverse=True):
+            if not live or commit.version < live[-1].since:
+                live.append(commit)
+        return live[::-1]
+
+    def _recent_and_small(self, commits: list[_Commit]) -> list[_Commit]:
+        """Leave out the old folders that outweigh all later ones, so that a large one is seldom rewritten."""
+        sizes = [folders.size(self.spark, commit.path) for commit in commits]
+        start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), -2)
+        return commits[start:]
 
     def _narrowing(self, matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """A filter to the keys in ``matching``. Files are sorted by key, so for few subjects most are skipped."""
@@ -99,27 +125,17 @@ class KeyedTable:
         in_scan = f"{leading} IN ({literals(value for (value,) in few)})" if few else "true"
         return lambda stored: lookup(stored.where(in_scan), wanted, keys, "left_semi")
 
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it."""
-        commits = []
-        for marker in folders.find(self.spark, self.path, "v*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = path.rsplit("/v", 1)[1].split("-")
-            commits.append(_Commit(int(version), kind, path))
-        start = max((commit.version for commit in commits if commit.kind == _SNAPSHOT), default=0)
-        return sorted(commit for commit in commits if commit.version >= start)
-
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        stored = StructType([*self.schema, StructField("_removed", BooleanType()), StructField("_version", LongType())])
-        return self.spark.read.schema(stored).parquet(*(commit.path for commit in commits))
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
+        return reader.parquet(*(commit.path for commit in commits))
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        reached = self.version()
-        version = reached + 1 if version is None else version
-        if version <= reached:
-            return
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return aggregate(changes, self.keys, _row="max_by(struct(*), struct(_version, NOT _removed))").select("_row.*")
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         typed = [f"CAST({quote(field.name)} AS {field.dataType.simpleString()})" for field in self.schema]
-        stored = rows.selectExpr(*typed, "_removed", f"{version}L AS _version")
-        writer = stored.sortWithinPartitions(*quoted(self.keys)).write
-        folder = f"{self.path}/v{version:010d}-{kind}-{uuid.uuid4().hex}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return rows.selectExpr(*typed, "false AS _removed", f"{version}L AS _version")
+
+    def _commit(self, rows: DataFrame, version: int, since: int) -> None:
+        folder = f"{self.path}/versions-{since:08d}-{version:08d}-{uuid.uuid4().hex}"
+        files.write(rows.sortWithinPartitions(*quoted(self.keys)), folder, "parquet")

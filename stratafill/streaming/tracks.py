@@ -34,8 +34,8 @@ class ForwardFill(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rows = derive(batch, is_stored="false", stored_source="bigint(NULL)")
         if self.table.version() >= 0:
-            unseen = rows.join(self.table.read(matching=batch), READING, "left_anti")
-            rows = materialize(unseen.unionByName(self._context(batch)))
+            context = materialize(self._context(batch))
+            rows = rows.join(context, READING, "left_anti").unionByName(context)
         filled = fill_forward(rows, "latitude", "uuid", "eventid", drop_copies=True, trace=True)
         self.table.upsert(filled.where("NOT is_stored OR NOT latitude_source <=> stored_source"), version=batch_id)
 

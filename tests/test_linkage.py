@@ -180,5 +180,5 @@ def test_yearly_refresh_writes_only_touched_years_and_survives_a_stop(spark, awk
     for _ in range(2):
         report.take_in(*late, "late")
     assert_matches_sql(report.table.read(), linkage_sql.YEARLY_PREVALENCE_REFRESH, awkward_dir)
-    rewritten = spark.read.parquet(str(tmp_path / "report" / "*-changes-*"))
+    rewritten = spark.read.parquet(str(tmp_path / "report" / "versions-*[12]-*[12]-*"))
     assert rows_of(rewritten.select("survey_year").distinct()) == [(2020,)]

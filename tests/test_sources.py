@@ -177,7 +177,7 @@ def test_subject_folders_keep_the_exact_text(spark, tmp_path, subjects):
 
 def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     schema = "a string, b int, value double"
-    table = KeyedTable(spark, str(tmp_path), ["a", "b"], schema, max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["a", "b"], schema, max_folders=3)
     expected = {}
     steps = [
         ({("x", 1): 1.0, ("x", 2): 2.0, ("y", 1): 3.0}, []),
@@ -195,12 +195,21 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     assert_same_rows(table.read(matching=spark.createDataFrame([("y",), ("y",)], "a string")), [("y", 1, 5.0)])
 
 
+def test_keyed_table_folds_small_changes_without_rewriting_a_large_load(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value bigint", max_folders=3)
+    table.replace(spark.range(50_000).selectExpr("id", "0 AS value"))
+    for step in range(1, 6):
+        table.upsert(spark.range(step, step + 1).selectExpr("id", "id AS value"), removed=spark.range(step - 1, step))
+    assert table.read().selectExpr("count(*)", "min(id)", "sum(value)").first() == (49_995, 5, 5)
+    assert len(table.obsolete()) == 4 and not any("-00000000-" in path for path in table.obsolete())
+
+
 def test_keyed_table_ignores_a_replay_and_an_unfinished_commit(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
     table.upsert(spark.range(2), version=0)
     table.upsert(spark.range(9), version=0)
     unfinished = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "v0000000001-snapshot-stopped"))
+    unfinished.parquet(str(tmp_path / "versions-00000000-00000001-stopped"))
     assert_same_rows(table.read(), [(0,), (1,)])
     table.upsert(spark.range(3), version=1)
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
