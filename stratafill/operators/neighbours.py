@@ -20,8 +20,9 @@ _DECIMALS = 6
 _TICK = f"floor(_x * 1e{_DECIMALS})"
 # Distances that agree to six decimals are at most this many ticks apart.
 _TIE_TICKS = 2
-# Widths, in lane steps, of the cells whose donor counts give a first bound on a recipient's radius.
-_CELL_WIDTHS = (0.9, 3.6, 14.4)
+# The finest cells are just narrower than one step between lanes. Coarser ones join 2, 4, 16 or 64 of them.
+_CELL_WIDTH = 0.9
+_CELL_DOUBLINGS = (0, 1, 2, 4, 6)
 
 
 def impute_nearest(
@@ -48,9 +49,8 @@ def impute_nearest(
         _y=f"double({observed(df, col, sentinels)})",
     ).where("_lane IS NOT NULL AND _x IS NOT NULL")
     places = materialize(aggregate(points, _POINT, _n="count(_y)", _sum="sum(_y)", _asks="any(_y IS NULL)"))
-    donors, recipients = places.where("_n > 0"), places.where("_asks").select(*_POINT)
+    probes, donors = _lanes_to_search(places, lanes_per_unit, k), places.where("_n > 0")
 
-    probes = _lanes_to_search(recipients, donors, lanes_per_unit, k)
     distance = f"abs(_x - _donor_x) + abs(_lane - _searched) / {literal(float(lanes_per_unit))}"
     candidates = derive(_closest_in_lane(probes, donors, k), _distance=f"round({distance}, {_DECIMALS})")
     by_distance = "OVER (PARTITION BY _lane, _x ORDER BY _distance)"
@@ -62,27 +62,29 @@ def impute_nearest(
     return answered.selectExpr(*quoted(df.columns), "radius", "coalesce(n_neighbours, 0) AS n_neighbours", "filled")
 
 
-def _lanes_to_search(recipients: DataFrame, donors: DataFrame, lanes_per_unit: float, k: int) -> DataFrame:
+def _lanes_to_search(places: DataFrame, lanes_per_unit: float, k: int) -> DataFrame:
     """Pair each recipient with the lanes, ``_searched``, that can hold one of its neighbours.
 
-    A cell of the recipient's own lane that holds k donors bounds its radius. Where donors are dense that
-    rules out every other lane; only a recipient without such a cell searches them all.
+    Its radius is at most the width of its cell plus the distance to the nearest lane in which that cell
+    holds k donors. Where donors are dense, that rules out every lane but its own.
     """
-    widths = literal([width / lanes_per_unit for width in _CELL_WIDTHS])
-    cell = ["_lane", "_width", "_cell"]
-
-    def in_cells(points: DataFrame) -> DataFrame:
-        return derive(derive(points, _width=f"explode({widths})"), _cell="floor(_x / _width)")
-
-    cells = aggregate(in_cells(donors), cell, _n="sum(_n)", _lo="min(_x)", _hi="max(_x)").where(f"_n >= {k}")
-    bounded = aggregate(
-        lookup(in_cells(recipients), cells, cell),
-        _POINT,
-        _reach=f"(min(greatest(_x - _lo, _hi - _x)) + {_TIE_TICKS}e-{_DECIMALS}) * {literal(lanes_per_unit)}",
+    places = derive(places, _cell=f"floor(_x * {literal(lanes_per_unit / _CELL_WIDTH)})")
+    cells = aggregate(places, ["_lane", "_cell"], _n="sum(_n)", _asks="any(_asks)")
+    scaled = derive(cells, _doublings=f"explode({literal(_CELL_DOUBLINGS)})")
+    strip = "PARTITION BY _doublings, _coarse"
+    full_lanes = derive(
+        derive(scaled, _coarse="shiftright(_cell, _doublings)"),
+        _full=f"if(sum(_n) OVER ({strip} ORDER BY _lane RANGE CURRENT ROW) >= {k}, _lane, NULL)",
     )
+    below, above = f"max(_full) OVER ({strip} ORDER BY _lane)", f"min(_full) OVER ({strip} ORDER BY _lane DESC)"
+    bounds = derive(full_lanes, _bound=f"least(_lane - {below}, {above} - _lane) + {_CELL_WIDTH}D * pow(2, _doublings)")
+    slack = literal(_TIE_TICKS * lanes_per_unit / 10**_DECIMALS)
+    reaches = aggregate(bounds.where("_asks"), ["_lane", "_cell"], _reach=f"min(_bound) + {slack}")
+
+    with_lanes = with_scalars(reaches, places.where("_n > 0").selectExpr("collect_set(_lane) AS _lanes"))
     in_reach = "filter(_lanes, other -> _reach IS NULL OR abs(other - _lane) <= _reach)"
-    with_lanes = with_scalars(bounded, donors.selectExpr("collect_set(_lane) AS _lanes"))
-    return with_lanes.selectExpr(*_POINT, f"explode({in_reach}) AS _searched")
+    searches = with_lanes.selectExpr("_lane", "_cell", f"explode({in_reach}) AS _searched")
+    return lookup(places.where("_asks"), searches, ["_lane", "_cell"], "inner").select(*_POINT, "_searched")
 
 
 def _closest_in_lane(probes: DataFrame, donors: DataFrame, k: int) -> DataFrame:
