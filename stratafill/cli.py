@@ -7,8 +7,10 @@ import inspect
 from collections.abc import Callable, Sequence
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from stratafill.functions.expressions import quoted
 from stratafill.jobs import exports, linkage, revisions, streams, studies, validation, yearly
 from stratafill.plans.directory import all_queries
 from stratafill.session import build_session
@@ -80,9 +82,9 @@ def main(argv: Sequence[str] | None = None) -> None:
                 files.write(result, f"{folder}/{name}", format)
             else:
                 print(name)
-                result.show(_ROWS_SHOWN, truncate=False)
-    except (ValueError, FileExistsError) as problem:
-        parser.exit(1, f"stratafill: {problem}\n")
+                result.orderBy(*quoted(result.columns)).show(_ROWS_SHOWN, truncate=False)
+    except (ValueError, FileExistsError, AnalysisException) as problem:
+        parser.exit(1, f"\nstratafill: {problem}\n")
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., object]) -> None:

@@ -7,7 +7,7 @@ Each ``identity`` argument is a SQL expression.
 from __future__ import annotations
 
 _UNIFORM_BITS = 52
-_EXACT_POISSON_UP_TO = 100
+_EXACT_POISSON_UP_TO = 30
 
 
 def random_bits(seed: int, *identity: str) -> str:

@@ -60,7 +60,7 @@ def run_linkage(
 
 
 def report_saved_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """The report of ``run_linkage``, from nothing but the pairs that it saved."""
+    """Report prevalence from nothing but the pairs that the linkage job saved."""
     pairs = PAIRS_CSV.read(spark, path).withColumn("is_diabetic", indicator("dibev1"))
     return derive(prevalence(pairs, "is_diabetic", DIMENSIONS), level="int(level)")
 

@@ -33,8 +33,10 @@ def minimize(derivatives: Derivatives, start: np.ndarray, ridge: np.ndarray, tol
             step = step / 2
             continue
         beta, lowest = trial, loss
-        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * beta)
-        if np.abs(step).max() < tolerance:
+        gradient = gradient + ridge * beta
+        step = np.linalg.solve(hessian + np.diag(ridge), gradient)
+        # Over very many rows, the gain left can sink below the loss's last digit while steps are still visible.
+        if np.abs(step).max() < tolerance or gradient @ step < np.spacing(abs(loss)):
             return beta - step
     raise ArithmeticError(f"The model did not settle in {_MAX_STEPS} steps.")
 

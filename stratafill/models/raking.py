@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row
 
 from stratafill.functions.expressions import derive, literal
 from stratafill.models.design import fetch_summary
-from stratafill.operators.linkage import IS_LINKED, STRATUM, USABLE_WEIGHT, link_surveys, stratum_counts
+from stratafill.operators.joins import lookup
+from stratafill.operators.linkage import IS_LINKED, STRATUM, USABLE_WEIGHT, stratum_counts
 from stratafill.session import materialize
 
 _SHARE_TOLERANCE = 1e-13
@@ -31,7 +32,7 @@ def rake_weights(phone: DataFrame, interview: DataFrame, compat: bool = True) ->
         if factor
     ]
     scaled = strata.selectExpr(*STRATUM, f"{' * '.join(by_level) or '1D'} AS _factor")
-    linked = link_surveys(phone.where(f"{USABLE_WEIGHT} IS NOT NULL"), scaled, STRATUM)
+    linked = lookup(phone.where(f"{USABLE_WEIGHT} IS NOT NULL"), scaled, STRATUM, "inner")
     return derive(linked, raked_weight="llcpwt * _factor").drop("_factor")
 
 

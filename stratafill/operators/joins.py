@@ -53,6 +53,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, text and nested values included, against the broadcast limit."""
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     widths = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"] + [
         f"coalesce(octet_length(string({quote(field.name)})), 0)"
         for field in table.schema

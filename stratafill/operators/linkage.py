@@ -17,6 +17,7 @@ from stratafill.functions.recodes import indicator, recode_age_band, recode_race
 from stratafill.operators.joins import lookup
 from stratafill.operators.missing import drop_incomplete, missing_to_null
 from stratafill.operators.reshape import to_long, with_every_label
+from stratafill.session import materialize
 
 STRATUM = ["sex", "ageg5yr", "imprace"]
 INTERVIEW_ANSWERS = ["sex", "mracbpi2", "hispan_i", "age_p", "dibev1"]
@@ -26,6 +27,10 @@ USABLE_WEIGHT = "if(llcpwt > 0 AND NOT isnan(llcpwt), llcpwt, NULL)"
 HAS_KEYS = " AND ".join(f"{key} IS NOT NULL" for key in STRATUM)
 IS_LINKED = f"{HAS_KEYS} AND n_phone > 0 AND n_interview > 0"
 
+_MODEST_FAN_OUT = 64
+_PAIRS_PER_TASK = 10_000_000
+_MAX_TASKS = 200_000
+
 
 def harmonize_survey(interview: DataFrame, compat: bool = True) -> DataFrame:
     """Add the phone survey's codes ``imprace`` and ``ageg5yr``, and the 0/1 flag ``is_diabetic``."""
@@ -64,7 +69,12 @@ def link_surveys(left: DataFrame, right: DataFrame, keys: Names) -> DataFrame:
     Keys keep the left side's type. Put the larger table on the left, and size the result with
     ``link_coverage`` first when both are large.
     """
-    return lookup(drop_incomplete(left, keys), drop_incomplete(right, keys), keys, "inner")
+    left, right = drop_incomplete(left, keys), materialize(drop_incomplete(right, keys))
+    (fan_out,) = aggregate(right, keys, _n="count(*)").selectExpr("coalesce(max(_n), 0)").first()
+    if fan_out > _MODEST_FAN_OUT:
+        # Partitions sized for the input would each swell by this factor, so they are sized for the output.
+        left = left.repartition(min(left.count() * fan_out // _PAIRS_PER_TASK + 1, _MAX_TASKS))
+    return lookup(left, right, keys, "inner")
 
 
 def linked_pairs(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:
@@ -77,7 +87,7 @@ def linked_pairs(phone: DataFrame, interview: DataFrame, compat: bool = True) ->
 def counted_pairs(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:
     """The whole link at linear size: each phone row with every answer of its partners and ``n_pairs``."""
     answers = aggregate(harmonize_survey(interview, compat), [*STRATUM, "dibev1"], n_pairs="count(*)")
-    return link_surveys(missing_to_null(phone, "llcpwt"), answers, STRATUM)
+    return lookup(missing_to_null(phone, "llcpwt"), drop_incomplete(answers, STRATUM), STRATUM, "inner")
 
 
 def stratum_counts(phone: DataFrame, interview: DataFrame, compat: bool = True, by: Names = ()) -> DataFrame:

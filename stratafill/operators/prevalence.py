@@ -106,7 +106,8 @@ def bootstrap_errors(strata: DataFrame, resamples: int = 400, seed: int = 42) ->
         return f"if(resample = 0, {count}, {poisson(count, seed, 'resample', outcome, *STRATUM)})"
 
     linked = derive(strata.where(IS_LINKED), n_others="n_interview - n_cases")
-    repeated = derive(linked, resample=f"explode(sequence(0, {resamples}))")
+    spread = linked.repartition(strata.sparkSession.sparkContext.defaultParallelism, *STRATUM)
+    repeated = derive(spread, resample=f"explode(sequence(0, {resamples}))")
     drawn = derive(repeated, n_cases=redrawn("n_cases", "true"), n_others=redrawn("n_others", "false"))
     shares = aggregate(
         by_dimension(drawn),

@@ -27,7 +27,15 @@ _EARLIER_ROWS = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
 
 @dataclass(frozen=True)
 class Look:
-    """Something that each row learns about the other rows of its series. Use the functions below."""
+    """Something that each row learns about the other rows of its series. Use the functions below.
+
+    Attributes:
+        value: SQL for what is read from the other rows.
+        over_window: The template that looks along a window, be it over rows or over block summaries.
+        over_block: The template of the aggregate that summarizes a block.
+        merge: The template that combines the answers from inside a row's block and from outside it.
+        is_position: The answer is the position of a row where ``value`` is true.
+    """
 
     value: str
     over_window: str
@@ -41,14 +49,14 @@ _Steps = Sequence[Mapping[str, Look]]
 
 def previous(value: str) -> Look:
     """The nearest earlier value of a SQL expression that is not NULL."""
-    last = f"max_by({{value}}, if({{value}} IS NULL, NULL, {POSITION}))"
+    last = "max_by({value}, if({value} IS NULL, NULL, _place))"
     return Look(value, f"last({{value}}) IGNORE NULLS {_EARLIER_ROWS}", last, "coalesce({inside}, {outside})")
 
 
 def following(value: str) -> Look:
     """The nearest later value of a SQL expression that is not NULL."""
     # Spark evaluates a frame that ends at UNBOUNDED FOLLOWING anew for every row; lead is linear.
-    first = f"min_by({{value}}, if({{value}} IS NULL, NULL, {POSITION}))"
+    first = "min_by({value}, if({value} IS NULL, NULL, _place))"
     return Look(value, "lead({value}) IGNORE NULLS OVER ({window})", first, "coalesce({inside}, {outside})")
 
 
@@ -113,11 +121,14 @@ def _window(keys: Sequence[str], order: Sequence[str] = ()) -> str:
     return " ".join(f"{clause} {', '.join(quoted(names))}" for clause, names in clauses.items() if names)
 
 
-def _without_copies(rows: DataFrame, window: str, order: list[str]) -> DataFrame:
-    """Drop copies where the window's sort has made them neighbours, which costs no shuffle of its own."""
-    same = [f"lag({name}) OVER ({window}) <=> {name}" for name in quoted(order)]
-    is_copy = " AND ".join([f"lag(true, 1, false) OVER ({window})", *same])
-    return derive(rows, _is_copy=is_copy).where("NOT _is_copy").drop("_is_copy")
+def _numbered(rows: DataFrame, window: str, drop_copies: bool) -> DataFrame:
+    """Add each row's ``_place`` in its window. Copies tie in the order, so the same pass can drop them."""
+    if not drop_copies:
+        return derive(rows, _place=f"row_number() OVER ({window}) - 1L")
+    is_first = f"rank() OVER ({window}) = row_number() OVER ({window})"
+    return derive(
+        rows, _place=f"dense_rank() OVER ({window}) - 1L", _is_first=is_first
+    ).where("_is_first").drop("_is_first")
 
 
 def _slots(looks: Mapping[str, Look]) -> dict[str, Look]:
@@ -125,12 +136,12 @@ def _slots(looks: Mapping[str, Look]) -> dict[str, Look]:
 
 
 def _with_inputs(rows: DataFrame, keys: list[str], order: list[str], slots: Mapping[str, Look]) -> DataFrame:
-    """Number the rows of each window and put what every look reads into its slot."""
+    """Put what every look reads into its slot."""
     ties = f"({_window([*keys, order[0]])})"
-    rows = derive(rows, **{slot: look.value.replace(TIED_ROWS, ties) for slot, look in slots.items()})
-    rows = derive(rows, **{POSITION: f"row_number() OVER ({_window(keys, order)}) - 1L"})
-    marks = {slot: f"if({slot}, {POSITION}, NULL)" for slot, look in slots.items() if look.is_position}
-    return derive(rows, **marks)
+    values = {
+        slot: f"if({look.value}, _place, NULL)" if look.is_position else look.value for slot, look in slots.items()
+    }
+    return derive(rows, **{slot: value.replace(TIED_ROWS, ties) for slot, value in values.items()})
 
 
 def _over_window(window: str, looks: Mapping[str, Look]) -> dict[str, str]:
@@ -142,12 +153,11 @@ def _over_window(window: str, looks: Mapping[str, Look]) -> dict[str, str]:
 
 def _scan_short(rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool) -> DataFrame:
     window = _window(keys, order)
-    if drop_copies:
-        rows = _without_copies(rows, window, order)
+    rows = derive(_numbered(rows, window, drop_copies), **{POSITION: "_place"})
     for looks in steps:
         slots = _slots(looks)
         rows = derive(_with_inputs(rows, keys, order, slots), **_over_window(window, looks)).drop(*slots)
-    return rows
+    return rows.drop("_place")
 
 
 def _scan_long(
@@ -156,12 +166,10 @@ def _scan_long(
     if drop_copies and split.is_crowded:
         # No cut can part the copies of one row, so they are combined on the map side first.
         rows, drop_copies = rows.dropDuplicates([*keys, *order]), False
-    rows = derive(rows, _block=split.block)
-    if drop_copies:
-        rows = _without_copies(rows, _window(["_block", *keys], order), order)
+    rows = _numbered(derive(rows, _block=split.block), _window(["_block", *keys], order), drop_copies)
     for looks in steps:
         rows = _scan_blocks(rows, keys, order, looks)
-    return rows.drop("_block")
+    return rows.drop("_block", "_place")
 
 
 def _scan_blocks(rows: DataFrame, keys: list[str], order: list[str], looks: Mapping[str, Look]) -> DataFrame:
@@ -186,4 +194,4 @@ def _scan_blocks(rows: DataFrame, keys: list[str], order: list[str], looks: Mapp
         name: look.merge.format(inside=in_series(quote(name), look), outside=slot)
         for name, (slot, look) in zip(looks, slots.items())
     }
-    return derive(both, **{POSITION: f"{POSITION} + _start"}, **merged).drop("_start", *slots)
+    return derive(both, **{POSITION: "_place + _start"}, **merged).drop("_start", *slots)

@@ -127,7 +127,7 @@ class ImputationStudy:
 
     def histograms(self, col: str) -> DataFrame:
         """Five histograms by ``panel``: the column in all rows as it came, its three fills and the baseline."""
-        original = histogram(derive(self.df, panel="'original'"), col, ORIGINAL_BINS, "panel")
+        original = histogram(self.df, col, ORIGINAL_BINS).selectExpr("'original' AS panel", "*")
         fills = {method: self._replaced(col, method) for method in METHODS}
         filled = to_long(self._with_fills(self.complete, col), fills, label="panel", value="val")
         compared = filled.unionByName(self.baseline.selectExpr("'baseline' AS panel", "val"))

@@ -18,15 +18,15 @@ _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Quotes are escaped by doubling them. Left unset, the last option makes the parser swallow NUL characters.
+_CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _READ_OPTIONS = {
-    "csv": {"header": True, "escape": '"', "enforceSchema": False, "inferSchema": True, "mode": "FAILFAST"},
+    "csv": {**_CSV_DIALECT, "enforceSchema": False, "inferSchema": True, "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
 _WRITE_OPTIONS = {
     "csv": {
-        "header": True,
-        "encoding": "UTF-8",
-        "escape": '"',
+        **_CSV_DIALECT,
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

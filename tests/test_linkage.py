@@ -82,6 +82,12 @@ def test_link_is_many_to_many_and_missing_keys_never_match(spark):
     assert Counter(rows_of(link_surveys(left, right, "code"))) == {(1.0, "a"): 200, (1.0, "b"): 200}
 
 
+def test_a_link_that_multiplies_its_input_is_shared_among_tasks(spark):
+    side = spark.range(0, 6000, 1, 1).selectExpr("id DIV 5999 AS code")
+    loads = link_surveys(side, side, "code").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert loads.selectExpr("sum(count)", "max(count) <= 1e7").first() == (5999**2 + 1, True)
+
+
 def test_pair_counts_may_pass_64_bits(spark):
     schema = "sex double, ageg5yr double, imprace double, n_phone long, n_interview long, n_cases long"
     strata = spark.createDataFrame([(1.0, 1.0, 1.0, 10**12, 4 * 10**11, 10**11)], schema)

@@ -1,5 +1,7 @@
 """Every ready-made query that has a plain SQL statement must return the same rows and types."""
 
+import re
+
 import pytest
 
 from stratafill.plans.directory import all_queries
@@ -10,8 +12,11 @@ WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), plain_sql(QUERIES[name]), small_dir)
+def test_on_the_sample_tables(spark, small_dir, capsys, name):
+    result = QUERIES[name](spark, small_dir)
+    assert_matches_sql(result, plain_sql(QUERIES[name]), small_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoop|Python|Pandas", capsys.readouterr().out)
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -3,6 +3,7 @@
 import json
 import re
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -123,6 +124,13 @@ def test_snapshot_returns_what_it_saved_and_a_rerun_replaces_it(spark, tmp_path,
     assert len(set(sample)) == 5 and set(sample) <= set(rows)
 
 
+def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path):
+    texts = ["".join(mix) for length in (1, 2, 3) for mix in product('",\n\r \\\t#a\0\ufeff', repeat=length)]
+    table = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
+    files.write_csv(table, str(tmp_path))
+    assert_same_rows(files.read_back(spark, str(tmp_path), "csv", table.schema), table)
+
+
 def test_text_formats_infer_their_types(spark, tmp_path):
     table = spark.createDataFrame([(1, 2.5, "x"), (None, NAN, None)], "z int, y double, x string")
     files.write_csv(table, str(tmp_path / "csv"))
