@@ -36,10 +36,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files under a folder."""
-    location, file_system = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under a path, which may be a pattern as for Spark's readers."""
+    location, file_system = _resolve(spark, path)
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(entry.getPath()).getLength() for entry in found)
 
 
 def _resolve(spark: SparkSession, path: str):

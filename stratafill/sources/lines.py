@@ -19,6 +19,7 @@ from stratafill.functions.parsing import END_KEY, INTEGER, NUMBER, TEXT_MARK, js
 from stratafill.sources import folders
 
 _ANY_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+_TRIVIAL_BYTES, _SPLIT_BYTES = 2**20, 2**27
 
 
 def scan_checked_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -49,7 +50,7 @@ def scan_checked_csv(spark: SparkSession, path: str, schema: StructType) -> Data
         declared = f"regexp_replace(line, {literal(f'^{grammar}$')}, '{in_order}')"
     pieces = f"""if({matches("line", grammar)}, split(replace({declared}, '"'), ','), NULL)"""
     texts = [f"nullif(parsed[{index}], '')" for index in range(len(schema))]
-    rows = _typed(lines.where(f"line <> {literal(header)}"), pieces, texts, schema)
+    rows = _typed(_balanced(lines.where(f"line <> {literal(header)}"), path), pieces, texts, schema)
     return rows.unionByName(_repeated_headers(lines, header), allowMissingColumns=True)
 
 
@@ -70,7 +71,7 @@ def scan_checked_json(spark: SparkSession, path: str, schema: StructType, requir
 
     keys = [quote(TEXT_MARK + name) for name in schema.names]
     object_type = f"struct<{', '.join(f'{key}: string' for key in [*keys, quote(END_KEY)])}>"
-    return _typed(lines, json_object("line", object_type), [f"parsed.{key}" for key in keys], schema)
+    return _typed(_balanced(lines, path), json_object("line", object_type), [f"parsed.{key}" for key in keys], schema)
 
 
 def _require(path: str, required: Sequence[str], present: Sequence[str]) -> None:
@@ -93,6 +94,14 @@ def _read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     ).where("trim(line) <> ''")
 
 
+def _balanced(lines: DataFrame, path: str) -> DataFrame:
+    """Deal out the lines of a modest input, whose largest files Spark would pack into a single task."""
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_modest = _TRIVIAL_BYTES < folders.size(spark, path) < _SPLIT_BYTES * cores
+    return lines.repartition(cores) if is_modest else lines
+
+
 def _typed(lines: DataFrame, parsed: str, texts: Sequence[str], schema: StructType) -> DataFrame:
     """Cast the ``texts`` of each parsed line. A line is good if it parsed and all of its texts fit."""
     # Behind a generator the line is parsed once; a projection would be copied into every later filter.
