@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import literals, quote
+from stratafill.functions.parsing import matches
 
 # The phone survey's race codes, each with the interview race codes that belong to it.
 RACE_CROSSWALK = {
@@ -79,5 +80,5 @@ def tidy_label(col: str) -> Column:
 
 def platform(col: str) -> Column:
     """'android', 'ios' or 'other' for the name of a phone system as a subject typed it."""
-    label = f"lower(trim({quote(col)}))"
-    return F.expr(f"if({label} IN ({literals(PLATFORMS)}), {label}, 'other')")
+    branches = [f"WHEN {matches(quote(col), f'(?i) *{name} *')} THEN '{name}'" for name in PLATFORMS]
+    return F.expr(f"CASE {' '.join(branches)} ELSE 'other' END")

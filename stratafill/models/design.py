@@ -16,6 +16,7 @@ MAX_SUMMARY_ROWS = 100_000
 MAX_LEVELS = 6
 MIN_LEVEL_SHARE = 0.005
 OTHER_LEVEL = "(other)"
+_MASK_BITS = 63
 
 
 def fetch_summary(summary: DataFrame, what: str) -> list[Row]:
@@ -104,6 +105,8 @@ def _commonest_levels(df: DataFrame, cols: Sequence[str]) -> list[Row]:
 
 def missing_mask(values: Sequence[str]) -> str:
     """SQL for an integer whose bit i is set when the i-th expression is NULL."""
+    if len(values) > _MASK_BITS:
+        raise ValueError(f"This model takes at most {_MASK_BITS} columns.")
     return " | ".join(["0", *(f"if({value} IS NULL, {1 << bit}, 0)" for bit, value in enumerate(values))])
 
 
