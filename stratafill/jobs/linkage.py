@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafill.functions.expressions import derive
 from stratafill.functions.recodes import indicator
-from stratafill.operators.linkage import STRATUM, linked_pairs, stratum_counts
-from stratafill.operators.prevalence import DIMENSIONS, pair_prevalence, prevalence
+from stratafill.operators.linkage import STRATUM, linked_pairs
+from stratafill.operators.prevalence import DIMENSIONS, linked_prevalence, prevalence
 from stratafill.session import materialize, scratch_path
 from stratafill.sources import files
 from stratafill.sources.layouts import INTERVIEW_CSV, PAIRS_CSV, PHONE_JSON, FileLayout
@@ -56,7 +56,7 @@ def run_linkage(
         phone = _set_bad_lines_aside(phone_lines, f"{quarantine}/phone")
     if save:
         PAIRS_CSV.export(linked_pairs(phone, interview, compat), output)
-    return pair_prevalence(stratum_counts(phone, interview, compat))
+    return linked_prevalence(phone, interview, compat)
 
 
 def report_saved_pairs(spark: SparkSession, path: str) -> DataFrame:

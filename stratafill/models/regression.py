@@ -55,8 +55,8 @@ def impute_by_regression(
         if not usable:
             return fit(fold, 2 ** len(numeric) - 1)
         # The numeric terms follow the intercept, in the order of the mask's bits.
-        used = [index for index in range(len(terms)) if not mask << 1 >> index & 1]
-        return _least_squares(sum(usable), used)
+        lacking = {1 + bit for bit in range(len(numeric)) if mask & (1 << bit)}
+        return _least_squares(sum(usable), [index for index in range(len(terms)) if index not in lacking])
 
     models = literal([[fit(fold, mask) for mask in range(2 ** len(numeric))] for fold in range(folds)])
     prediction = linear(terms, [f"_model[{index}]" for index in range(len(terms))])

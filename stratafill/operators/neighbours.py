@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from stratafill.functions.expressions import aggregate, derive, literal, quote, quoted
 from stratafill.functions.missing import Sentinels, observed
-from stratafill.operators.joins import lookup, with_scalars
+from stratafill.operators.joins import lookup
 from stratafill.operators.series import scan_series, total_before
 from stratafill.session import materialize
 
@@ -23,6 +23,7 @@ _TIE_TICKS = 2
 # The finest cells are just narrower than one step between lanes. Coarser ones join 2, 4, 16 or 64 of them.
 _CELL_WIDTH = 0.9
 _CELL_DOUBLINGS = (0, 1, 2, 4, 6)
+_LARGEST_BUNDLE = 63
 
 
 def impute_nearest(
@@ -80,13 +81,24 @@ def _lanes_to_search(places: DataFrame, lanes_per_unit: float, k: int) -> DataFr
     bounds = derive(full_lanes, _bound=f"least(_lane - {below}, {above} - _lane) + {_CELL_WIDTH}D * pow(2, _doublings)")
     slack = literal(_TIE_TICKS * lanes_per_unit / 10**_DECIMALS)
     reaches = aggregate(bounds.where("_asks"), ["_lane", "_cell"], _reach=f"min(_bound) + {slack}")
-
-    with_lanes = with_scalars(reaches, places.where("_n > 0").selectExpr("collect_set(_lane) AS _lanes"))
-    in_reach = "filter(_lanes, other -> _reach IS NULL OR abs(other - _lane) <= _reach)"
-    searches = with_lanes.selectExpr("_lane", "_cell", f"explode({in_reach}) AS _searched")
+    searches = _lanes_within_reach(reaches, places.where("_n > 0").selectExpr("_lane AS _searched").distinct())
     return lookup(places.where("_asks"), searches, ["_lane", "_cell"], "inner").select(*_POINT, "_searched")
 
 
+def _lanes_within_reach(reaches: DataFrame, lanes: DataFrame) -> DataFrame:
+    """A range join as an equi-join. No ``_reach`` means any lane.
+
+    Lanes are filed in bundles of every power of two. A cell opens the bundle, of the first size that covers
+    its reach, in which its own lane lies, and the two beside it.
+    """
+    filed = derive(lanes, _size=f"explode(sequence(0, {_LARGEST_BUNDLE}))")
+    sized = derive(reaches, _size=f"int(least(ceil(log2(_reach + 1)), {_LARGEST_BUNDLE}))")
+    own = "shiftright(_lane, _size)"
+    opened = derive(sized, _bundle=f"explode(sequence({own} - 1, {own} + 1))")
+    found = opened.join(derive(filed, _bundle="shiftright(_searched, _size)"), ["_size", "_bundle"])
+    return found.where("_reach IS NULL OR abs(_searched - _lane) <= _reach").select("_lane", "_cell", "_searched")
+
+
 def _closest_in_lane(probes: DataFrame, donors: DataFrame, k: int) -> DataFrame:
     """Join each probe to the donors on the nearest occupied ticks on both sides of it in the searched lane."""
     spot = ["_searched", "_tick"]

@@ -11,7 +11,7 @@ from stratafill.functions.draws import poisson
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote
 from stratafill.functions.recodes import LAST_AGE_BAND
 from stratafill.functions.statistics import wilson_interval
-from stratafill.operators.linkage import IS_LINKED, STRATUM, pair_totals
+from stratafill.operators.linkage import IS_LINKED, STRATUM, pair_totals, stratum_counts
 from stratafill.operators.reshape import to_long
 
 DIMENSIONS = {"race": "imprace", "sex": "sex", "age_band": "ageg5yr"}
@@ -41,6 +41,11 @@ def pair_prevalence(strata: DataFrame, by: Names = (), count_type: str = "bigint
     return aggregate(by_dimension(strata.where(IS_LINKED)), [*as_list(by), *LEVEL], **pair_totals(count_type))
 
 
+def linked_prevalence(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:
+    """Recode, link and report in one call: ``pair_prevalence`` of the two surveys."""
+    return pair_prevalence(stratum_counts(phone, interview, compat))
+
+
 def pair_prevalence_cube(strata: DataFrame, count_type: str = "bigint") -> DataFrame:
     """Pair prevalence for every combination of sex, age band and race; NULL marks a subtotal."""
     linked = derive(strata.where(IS_LINKED), **{key: f"int({key})" for key in STRATUM})

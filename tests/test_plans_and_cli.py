@@ -8,10 +8,10 @@ import pytest
 from stratafill import cli
 from stratafill.functions.expressions import literal
 from stratafill.jobs.studies import run_gap_fills
-from stratafill.plans import linkage_sql, sensor_quality_sql
+from stratafill.plans import linkage_sql, sensor_gaps_sql, sensor_quality_sql, transfers_sql
 from stratafill.plans.directory import all_queries
 from stratafill.session import scratch_path, shared_folder
-from stratafill.sources.catalog import load_table, table_path
+from stratafill.sources.catalog import SCHEMAS, load_table, table_path
 from stratafill.sources.layouts import SENSOR_CSV
 from stratafill.sources.subjects import write_subjects
 from tests.awkward_tables import FREE_TEXT, SUBJECTS
@@ -108,6 +108,24 @@ def test_cli_links_loaded_surveys(run, small_dir):
     assert_matches_sql(results["result"], linkage_sql.LINKED_PREVALENCE_CORRECTED, small_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "sql"),
+    [
+        ("query linked_prevalence {data}", linkage_sql.LINKED_PREVALENCE),
+        ("stream linked_prevalence {out} {phone_survey} {interview_survey}", linkage_sql.LINKED_PREVALENCE),
+        ("refresh-years {phone_survey} {interview_survey} first {out}", linkage_sql.YEARLY_PREVALENCE_REFRESH),
+        ("merge {sensor_readings} {sensor_revisions} {out}", sensor_gaps_sql.MERGE_SENSOR_REVISIONS),
+        ("export {phone_survey} parquet {out} --layout phone", transfers_sql.PHONE_JSON_EXPORT),
+    ],
+    ids=["query", "stream", "refresh-years", "merge", "export"],
+)
+def test_cli_commands_can_be_run_twice(run, small_dir, tmp_path, command, sql):
+    paths = {name: table_path(small_dir, name) for name in SCHEMAS}
+    arguments = [word.format(data=small_dir, out=tmp_path / "out", **paths) for word in command.split()]
+    run(*arguments)
+    assert_matches_sql(run(*arguments)["result"], sql, small_dir)
+
+
 def test_cli_reports_gaps_from_csv_with_the_phones_channel_names(spark, run, small_dir, tmp_path):
     SENSOR_CSV.export(load_table(spark, small_dir, "sensor_readings"), str(tmp_path / "csv"))
     columns = ["--column", "location:raw_latitude", "--other", "lf_measurements:battery_level"]

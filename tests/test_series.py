@@ -104,6 +104,8 @@ def test_broadcast_check_counts_the_bytes_of_text(spark):
     with settings(spark, {BROADCAST_BYTES: 10_000}):
         assert fits_broadcast(spark.range(10).selectExpr("repeat('x', 10) AS text"))
         assert not fits_broadcast(spark.range(10).selectExpr("array(repeat('x', 2000)) AS texts"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not fits_broadcast(spark.range(1))
 
 
 def test_minute_grid_is_seamless_across_its_weekly_blocks(spark):

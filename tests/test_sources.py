@@ -92,6 +92,15 @@ def test_checked_json_reader(spark, tmp_path):
     assert_same_rows(scan_phone_files(spark, str(tmp_path)), expected_rows("a.json", lines, parse_json, 4), tolerance=0)
 
 
+def test_one_modest_file_is_parsed_on_all_cores(spark, tmp_path):
+    (tmp_path / "a.json").write_text("\n".join([JSON_LINES[0]] * 20_000))
+    rows = scan_phone_files(spark, str(tmp_path / "*.json")).selectExpr("spark_partition_id() AS task", "sex")
+    assert rows.selectExpr("count(DISTINCT task)", "count(sex)").first() == (
+        spark.sparkContext.defaultParallelism,
+        20_000,
+    )
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_inferred_file_schemas(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
