@@ -99,7 +99,8 @@ def flag_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def t_test_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each age, whether measured screen time differs between Android and iOS users."""
-    subjects = _tidy_subjects(spark, data_dir).withColumn("platform", platform("phone_system"))
+    measured = missing_to_null(load_individuals(spark, data_dir), ACTUAL, NOT_KNOWN)
+    subjects = measured.withColumn("platform", platform("phone_system"))
     sides = derive(
         subjects.where(f"platform <> 'other' AND age IS NOT NULL AND {ACTUAL} IS NOT NULL"),
         android=f"if(platform = 'android', {ACTUAL}, NULL)",
