@@ -192,6 +192,14 @@ def test_subject_folders_keep_the_exact_text(spark, tmp_path, subjects):
     assert select_subject(table, "uuid", "unknown").isEmpty()
 
 
+def test_a_large_subject_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(150_000).selectExpr("if(id < 100, 'small', 'large') AS uuid", "id")
+    write_subjects(rows, str(tmp_path), "uuid")
+    small, large = (len(list((tmp_path / f"uuid={name}").glob("part-*"))) for name in ("small", "large"))
+    assert small == 1 and (large > 1 or spark.sparkContext.defaultParallelism == 1)
+    assert scan_subjects(spark, str(tmp_path), "uuid", "parquet").distinct().count() == 150_000
+
+
 def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     schema = "a string, b int, value double"
     table = KeyedTable(spark, str(tmp_path), ["a", "b"], schema, max_folders=3)
