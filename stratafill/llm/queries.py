@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratafill.llm.bpe import BytePairCodec
+from stratafill.llm.curve_search import CurveIndex
 from stratafill.llm.packing import pack_documents
+from stratafill.llm.perplexity import perplexity_filter
+from stratafill.llm.quality_rules import quality_rules
 from stratafill.llm.simhash import simhash_groups
+from stratafill.llm.suffix_dedup import remove_repeats
 from stratafill.llm.token_shards import write_token_shards
 from stratafill.llm.tokenizing import vocabulary_file
+from stratafill.llm.toxicity import fit_toxicity
+from stratafill.llm.url_filters import filter_urls, rule_table
+from stratafill.operators.joins import lookup
 from stratafill.session import scratch_path
 from stratafill.sources.catalog import table_path
 
@@ -23,6 +30,17 @@ SCHEMAS = {
     "pages": "page_id bigint, url string",
 }
 
+# The standing rules of the crawl, as (verdict, host, path).
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
+# The fifth of the documents whose toxicity labels are kept for testing the classifier.
+_HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with the columns that ``SCHEMAS`` declares for it, if any."""
@@ -30,6 +48,22 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(sf_dir, name))
 
 
+def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's toxicity, by a classifier that has not seen the labels of the held-out fifth."""
+    scores = fit_toxicity(docs, labels.where(f"NOT {_HELD_OUT}")).score(docs)
+    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "text_hash")
+
+
+def judge_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's perplexity and verdict, with the documents labelled as good for trusted text."""
+    return perplexity_filter(docs, labels.where("quality = 1"))
+
+
+def group_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Each document's SimHash of 3-word shingles, and its group at a distance of up to 3 bits."""
+    return simhash_groups(docs, shingle_words=3, max_distance=3)
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """Pieces of sequences of 1,024 byte-level BPE ids, with id 0 after each document, and a checksum of each."""
     pieces = pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), end_id=0, capacity=1024)
@@ -38,11 +72,39 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    return judge_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")).drop("text_hash")
+
+
+def curve_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return CurveIndex.fit(embeddings).search(embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return pack_for_training(read_table(spark, sf_dir, "documents")).drop("ids")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block each page, by the standing rules or else by its path template.
+
+    A page whose path ends in the number of a labelled document takes its label: bad if poor or toxic.
+    """
+    number = "try_cast(regexp_extract(url, '://[^?#]*/([0-9]+)[^0-9?#]*([?#]|$)') AS bigint) AS doc_id"
+    pages = read_table(spark, sf_dir, "pages").selectExpr("page_id", "url", number)
+    labels = read_table(spark, sf_dir, "labels").where("doc_id IS NOT NULL")
+    verdicts = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS is_bad"))
+    return filter_urls(lookup(pages, verdicts, "doc_id"), rule_table(spark, URL_RULES))
+
+
+def divergence_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's basic counts, its distance from its language, and whether it is kept."""
+    return quality_rules(read_table(spark, sf_dir, "documents")).drop("text_hash")
+
+
 def wavelet_token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents' word-level BPE ids as wavelet shards, and report each document as the files hold it."""
     docs, path = read_table(spark, sf_dir, "documents"), scratch_path(spark, "token-shards")
@@ -50,6 +112,19 @@ def wavelet_token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What goes from each document, and what stays, when strings of 100 bytes that occur earlier are removed."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=100).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
+    judged = judge_perplexity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return judged.drop("text_hash")
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again, with checksums of the ids and of the bytes."""
     codec = BytePairCodec(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
@@ -57,6 +132,6 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's SimHash of 3-word shingles, and its group at a distance of up to 3 bits."""
-    groups = simhash_groups(read_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=3)
+    """Each document's fingerprint, and the smallest id among its near copies and theirs."""
+    groups = group_near_duplicates(read_table(spark, sf_dir, "documents"))
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
