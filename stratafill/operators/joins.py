@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote
+from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote, quoted
 from stratafill.operators.skew import group_hash, hot_group_cuts
 from stratafill.session import BROADCAST_BYTES, limit, materialize
 
@@ -70,17 +70,28 @@ def rows_if_few(df: DataFrame, most: int) -> list[Row] | None:
     return rows if len(rows) <= most else None
 
 
+def row_hash(rows: DataFrame) -> str:
+    """SQL for a number that spreads rows over tasks, equal rows too.
+
+    A retried task reads the same partition again, so its rows get the same numbers.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return f"xxhash64({', '.join(['spark_partition_id()', *quoted(hashable)])})"
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key of ``rows`` over as many tasks as it has blocks, and copy its matches to each."""
-    cuts = hot_group_cuts(rows, keys).selectExpr("cut.group_hash AS _group")
-    # At most 4,096 rows of two integers. It is stored so that both sides see the same sample.
+    # Equal numbers of different types hash differently, so both sides are hashed in the type in which they compare.
+    common = rows.select(*quoted(keys)).union(table.select(*quoted(keys))).schema
+    twins = {f"_common_key_{index}": F.col(quote(key.name)).cast(key.dataType) for index, key in enumerate(common)}
+    cuts = hot_group_cuts(rows.withColumns(twins), list(twins)).selectExpr("cut.group_hash AS _group")
+    # At most one row of two integers for every 64 rows of the sample. It is stored so that both sides see the same.
     salts = F.broadcast(materialize(aggregate(cuts, "_group", _salts="int(count(*))")))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = derive(side, _group=group_hash(keys)).join(salts, "_group", "left")
-        return derive(counted, _salt=salt).drop("_group", "_salts")
+        counted = derive(side.withColumns(twins), _group=group_hash(list(twins))).join(salts, "_group", "left")
+        return derive(counted, _salt=salt).drop("_group", "_salts", *twins)
 
-    # A retried task reads the same partition again, so its rows get the same salt.
-    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    spread = salted(rows, f"nvl2(_salts, int(pmod({row_hash(rows)}, _salts)), 0)")
     copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return join_groups(spread, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
