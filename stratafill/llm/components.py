@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratafill.operators.joins import lookup
 from stratafill.session import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``node`` and ``root`` too, with ``root`` the smaller. The number of passes is at most
     of the order of the squared logarithm of the nodes. Each is checkpointed, and no step gathers a node's
-    neighbours: minimums are pre-aggregated and joined back, so a hub is a skewed join that Spark splits.
+    neighbours: minimums are pre-aggregated and looked up, which spreads a hub over many tasks.
     """
     links = materialize(links.distinct())
     while not _are_stars(links):
@@ -43,7 +44,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _with_lowest_root(links: DataFrame, end: str) -> DataFrame:
     lowest = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, end, "left")
+    return lookup(links, lowest, end)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

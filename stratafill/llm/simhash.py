@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stratafill.functions.expressions import aggregate, derive
 from stratafill.llm.components import connected_components, local_stars
 from stratafill.llm.tasks import Batches, map_batches
 from stratafill.llm.texts import slices, text_hash, text_rows
+from stratafill.operators.joins import lookup
 from stratafill.session import materialize
 
 _BYTES = 8
@@ -78,11 +80,11 @@ def simhash_groups(
     rows = text_rows(docs, id_col, text_col, text_hash=text_hash(text_col))
     signed = materialize(map_batches(rows, sign, "doc_id long, text_hash long, fingerprint long"))
     roots = connected_components(near_links(signed.select("fingerprint").distinct(), max_distance, tile_size))
-    rooted = signed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumns(
+    rooted = lookup(signed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint").withColumns(
         {"root": F.coalesce("root", "fingerprint"), "place": F.expr("struct(doc_id IS NULL, doc_id, text_hash)")}
     )
-    firsts = rooted.groupBy("root").agg(F.min("place").alias("first"))
-    return rooted.join(firsts, "root").selectExpr(
+    firsts = aggregate(rooted, "root", first="min(place)", size="count(*)").where("size > 1")
+    return derive(lookup(rooted, firsts, "root"), first="coalesce(first, place)").selectExpr(
         "doc_id", "text_hash", "fingerprint", "first.doc_id AS component_id", "place = first AS is_first"
     )
 
@@ -107,7 +109,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> Da
         "xxhash64(mask, fingerprint & mask) AS term", "fingerprint"
     )
     lists = postings.groupBy("term").count().where("count > 1")
-    parts = postings.join(lists.selectExpr("term", f"ceil(count / {tile_size}) AS n_parts"), "term").selectExpr(
+    parts = derive(lookup(postings, lists, "term", "inner"), n_parts=f"ceil(count / {tile_size})").selectExpr(
         "*", "pmod(xxhash64(fingerprint), n_parts) AS part", "explode(sequence(0, n_parts - 1)) AS other"
     )
     tiles = parts.selectExpr("xxhash64(term, least(part, other), greatest(part, other)) AS tile", "fingerprint")
