@@ -121,7 +121,7 @@ def _judge_templates(leaves: DataFrame, settings: TemplateSettings) -> DataFrame
         walking = derive(walking, segment=f"get(segments, {level})")
         branches = aggregate(walking.where("segment IS NOT NULL"), [*node, "segment"], **sums)
         forks = aggregate(branches, node, n_branches="count(*)", all_labelled="sum(n_labelled)", all_bad="sum(n_bad)")
-        compared = derive(branches.join(forks, node), rest=smoothed("all_bad - n_bad", "all_labelled - n_labelled"))
+        compared = derive(lookup(branches, forks, node), rest=smoothed("all_bad - n_bad", "all_labelled - n_labelled"))
         spread = f"{literal(settings.distinct_z)} * sqrt(n_labelled * rest * (1 - rest))"
         distinct = compared.where(f"n_branches = 1 OR abs(n_bad - n_labelled * rest) - 0.5 > {spread}")
         named = lookup(walking, distinct.selectExpr(*node, "segment", "segment AS name"), [*node, "segment"])
@@ -129,4 +129,5 @@ def _judge_templates(leaves: DataFrame, settings: TemplateSettings) -> DataFrame
         walking = derive(named, template=longer).drop("name")
 
     purity = aggregate(walking, node, bad_share=smoothed(sums["n_bad"], sums["n_labelled"]))
-    return walking.join(purity, node).selectExpr("host", "shape", "if(template = '', '/', template) AS template", "bad_share")
+    judged = derive(lookup(walking, purity, node), template="if(template = '', '/', template)")
+    return judged.select("host", "shape", "template", "bad_share")
