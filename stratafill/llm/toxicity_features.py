@@ -27,7 +27,7 @@ EVIDENCE_TIERS = (4, 6, 10, 16)
 STEM_LENGTHS = (0, 4, 5, 6, 7)
 
 FEATURES = (
-    *(f"lexicon_{measure}_{tier}" for tier in EVIDENCE_TIERS for measure in ("density", "hits")),
+    *(f"lexicon_{measure}_{tier}" for tier in EVIDENCE_TIERS for measure in ("hits", "density")),
     "second_person_rate",
     "second_person_proximity",
     "capitals_rate",
@@ -120,7 +120,7 @@ def feature_matrix(texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | N
     addresses = places(pc.is_in(plain, pa.array(SECOND_PERSON)))
     return np.column_stack(
         (
-            *(measure(hits) for hits in tiers for measure in (rate, count)),
+            *(measure(hits) for hits in tiers for measure in (count, rate)),
             rate(addresses),
             count(tiers[1], _closeness(words, owners, tiers[1], addresses)),
             rate(places(pc.utf8_is_upper(words.vocabulary))),
