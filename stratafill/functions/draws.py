@@ -7,7 +7,8 @@ Each ``identity`` argument is a SQL expression.
 from __future__ import annotations
 
 _UNIFORM_BITS = 52
-_EXACT_POISSON_UP_TO = 30
+# At a mean of 1 or more, over two in five attempts succeed, so all of them fail less often than once in 10^20.
+_POISSON_ATTEMPTS = 96
 
 
 def random_bits(seed: int, *identity: str) -> str:
@@ -30,12 +31,23 @@ def normal(seed: int, *identity: str) -> str:
 
 
 def poisson(mean: str, seed: int, *identity: str) -> str:
-    """A Poisson draw: by inverting the distribution for a small mean, by its normal limit for a large one."""
-    inverted = f"""aggregate(
-        sequence(1, int({mean} + 10 * sqrt({mean}) + 10)),
-        named_struct('draw', 0L, 'mass', exp(-{mean}), 'rest', {uniform(seed, *identity)}),
-        (s, k) -> if(s.rest <= s.mass, s,
-                     named_struct('draw', bigint(k), 'mass', s.mass * {mean} / k, 'rest', s.rest - s.mass)),
-        s -> s.draw)"""
-    limit = f"greatest(0L, floor({mean} + sqrt({mean}) * {normal(seed, *identity)} + 0.5D))"
-    return f"if({mean} <= {_EXACT_POISSON_UP_TO}, {inverted}, {limit})"
+    """An exact Poisson draw for a mean of any size, by the ratio of uniforms (Stadlober, 1990)."""
+    rate = f"double({mean})"
+    height, side = (uniform(seed, *identity, "_attempt", part) for part in "12")
+    width = f"(2 * sqrt(2 * ({rate} + 0.5D) / e()) + 3 - 2 * sqrt(3 / e()))"
+    proposal = f"floor({rate} + 0.5D + {width} * ({side} - 0.5D) / {height})"
+    is_accepted = f"2 * ln({height}) <= {_log_mass('_draw', rate)} - {_log_mass(f'floor({rate})', rate)}"
+    attempt = f"transform(array({proposal}), _draw -> if(_draw >= 0 AND {is_accepted}, _draw, NULL))[0]"
+    first = f"(_found, _attempt) -> coalesce(_found, {attempt})"
+    return f"if({rate} = 0, 0L, aggregate(sequence(1, {_POISSON_ATTEMPTS}), bigint(NULL), {first}))"
+
+
+def _log_mass(count: str, rate: str) -> str:
+    """The logarithm of the Poisson mass, up to a constant, in a form that keeps its digits at huge means.
+
+    The factorial comes from Stirling's series eight steps further up, where three terms give ten digits.
+    """
+    z = f"({count} + 9D)"
+    steps = " * ".join(f"({count} + {step}D)" for step in range(1, 9))
+    series = f"(1 / (12 * {z}) - 1 / (360 * pow({z}, 3)) + 1 / (1260 * pow({z}, 5)))"
+    return f"(ln({steps}) - ({z} - 0.5D) * log1p(({z} - {rate}) / {rate}) + ({z} - {rate}) - {series})"

@@ -17,6 +17,20 @@ from stratafill.sources.catalog import PERCEIVED
 from tests.support import assert_same_rows, chi_square_tail, frame, rows_of, run_sql
 
 
+@pytest.mark.parametrize("mean", [1, 31, 500])
+def test_poisson_draws_have_the_exact_mass_function(spark, mean):
+    n = 40_000
+    counts = dict(spark.range(n).selectExpr(f"{draws.poisson(str(mean), 2, 'id')} AS k").groupBy("k").count().collect())
+    expected = {k: n * math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(2 * mean + 9)}
+    cells = [(counts.get(k, 0) - e) ** 2 / e for k, e in expected.items() if e >= 5]
+    assert None not in counts and chi_square_tail(sum(cells), len(cells)) > 0.001
+
+
+def test_poisson_draws_keep_their_spread_at_a_huge_mean(spark):
+    deviations = spark.range(10_000).selectExpr(f"({draws.poisson('1e12', 2, 'id')} - 1e12) / 1e6 AS z")
+    assert deviations.selectExpr("avg(z)", "stddev(z)", "kurtosis(z)").first() == pytest.approx((0, 1, 0), abs=0.1)
+
+
 def test_draws_have_their_distributions(spark):
     formulas = [
         draws.uniform(1, "id"),
