@@ -33,6 +33,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | dict[str, DataFrame]]] = {
     "snapshot": linkage.run_snapshot,
     "validate": validation.run_validation,
     "refresh-years": yearly.run_yearly_refresh,
+    "profile": studies.run_profile,
     "imputation-study": studies.run_imputation_study,
     "missingness-study": studies.run_missingness_study,
     "split-sentinel": studies.run_sentinel_split,
@@ -95,6 +96,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., object]
         if parameter.default is parameter.empty:
             command.add_argument(name, type=kind, nargs="+" if get_origin(hints[name]) is list else None)
         else:
-            how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            how = {"type": get_args(kind)[0], "nargs": "+"} if get_origin(kind) is list else {"type": kind}
+            how = {"action": argparse.BooleanOptionalAction} if kind is bool else how
             flag = "--" + name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, help=f"default: {parameter.default}", **how)

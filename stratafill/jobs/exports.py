@@ -11,18 +11,17 @@ LAYOUTS = {"individuals": INDIVIDUALS_CSV, "sensors": SENSOR_CSV, "interview": I
 
 
 def run_export(
-    spark: SparkSession, source: str, format: str, target: str, layout: str | None = None
+    spark: SparkSession, source: str, format: str, target: str, layout: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Convert a table, replacing an earlier export at ``target``, and return the saved rows.
 
     ``layout`` is 'individuals', 'sensors', 'interview' or 'phone'. Without one, all columns go to CSV under
-    their own names.
+    their own names. ``multiline`` is for CSV with line breaks inside its values, which cannot be split among tasks.
     """
     if layout is None:
-        return files.export_table(spark, source, format, target)
+        return files.export_table(spark, source, format, target, multiline)
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {list(LAYOUTS)}.")
     chosen = LAYOUTS[layout]
-    if format == chosen.format:
-        return chosen.export(chosen.read(spark, source), target)
-    return chosen.export(chosen.to_table_names(files.scan(spark, source, format, multiline=True)), target)
+    table = files.scan(spark, source, format, chosen.schema if format == chosen.format else None, multiline)
+    return chosen.export(chosen.to_table_names(table), target)

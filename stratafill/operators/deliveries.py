@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stratafill.functions.bitsets import distinct_in_word, word
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, quoted
 from stratafill.functions.parsing import INTEGER, NUMBER, TEXT_MARK, json_object, matches
-from stratafill.operators.joins import lookup
+from stratafill.operators.joins import join_groups, lookup
 from stratafill.operators.series import POSITION, row_position
 from stratafill.session import materialize
 
@@ -20,8 +20,8 @@ _FIELD_PROFILE = {
 }
 _FIELD_REPORT = ["file_name", "field_name", "n_values", f"{_TYPES}[_rank] AS inferred_type"]
 
-# A file's fingerprint is three independent 64-bit hashes.
-_FINGERPRINT = ["_hash_0", "_hash_1", "_hash_2"]
+# A file's fingerprint is two independent 64-bit hashes.
+_FINGERPRINT = ["_hash_0", "_hash_1"]
 
 
 def infer_csv_fields(lines: DataFrame) -> DataFrame:
@@ -66,22 +66,46 @@ def identical_files(lines: DataFrame, by: Names = ()) -> DataFrame:
     """Per file: ``n_lines``, ``first_file`` and ``n_identical`` among files with the same lines, and ``is_copy``.
 
     Each line is hashed with its place in the file and the hashes are combined by XOR. That is sensitive to
-    order yet can be done in any order, so no file is ever assembled. Only the lines of a file whose numbering
-    has holes or repeats are shuffled, to find their places.
+    order yet can be done in any order, so no file is ever assembled. Files with equal fingerprints are then
+    compared line by line. Only their lines are shuffled, and those of a file whose numbering has holes or
+    repeats, to find their places.
     """
     by = as_list(by)
     file, content = [*by, "file_name"], [*by, "n_lines", *_FINGERPRINT]
-    files = materialize(_fingerprints(lines, file, "line_no - 1L"))
-    misnumbered = files.where("NOT _is_consecutive").select(*quoted(file))
+    placed = derive(lines, **{POSITION: "line_no - 1L"})
+    files = materialize(_fingerprints(placed, file, POSITION))
+    misnumbered = files.where("NOT _is_consecutive").selectExpr(*quoted(file), "true AS _is_misnumbered")
     if not misnumbered.isEmpty():
-        placed = row_position(lookup(lines, misnumbered, file, "left_semi"), file, ["line_no", "line_id"])
-        files = materialize(files.where("_is_consecutive").unionByName(_fingerprints(placed, file, POSITION)))
-    sets = aggregate(files, content, first_file="min(file_name)", n_identical="count(*)")
-    return lookup(files, sets, content).selectExpr(
+        marked = lookup(placed, misnumbered, file)
+        renumbered = row_position(marked.where("_is_misnumbered"), file, ["line_no", "line_id"])
+        files = materialize(files.where("_is_consecutive").unionByName(_fingerprints(renumbered, file, POSITION)))
+        placed = marked.where("_is_misnumbered IS NULL").unionByName(renumbered)
+    settled = _with_first_file(files, placed, by, content)
+    sets = aggregate(settled, [*by, "first_file"], n_identical="count(*)")
+    return lookup(settled, sets, [*by, "first_file"]).selectExpr(
         *quoted(file), "n_lines", "first_file", "n_identical", "file_name <> first_file AS is_copy"
     )
 
 
+def _with_first_file(files: DataFrame, placed: DataFrame, by: list[str], content: list[str]) -> DataFrame:
+    """Compare each file with the first that has its fingerprint. Any that differ try again among themselves."""
+    file, line = [*by, "file_name"], [*by, "first_file", POSITION, "line_text"]
+    sets = aggregate(files, content, first_file="min(file_name)", _is_shared="count(*) > 1")
+    claims = materialize(lookup(files, sets, content))
+    texts = lookup(placed, claims.where("_is_shared").select(*quoted(file), "first_file"), file, "inner")
+    originals = texts.where("file_name = first_file").select(*quoted(line))
+    strays = join_groups(texts.where("file_name <> first_file"), originals, line, "left_anti")
+    differing = materialize(strays.select(*quoted(file)).distinct())
+    if differing.isEmpty():
+        return claims
+    others = _with_first_file(join_groups(files, differing, file, "left_semi"), placed, by, content)
+    return join_groups(claims, differing, file, "left_anti").unionByName(others)
+
+
+def _line_hash(seed: int, place: str) -> str:
+    return f"xxhash64({seed}, {place}, line_text)"
+
+
 def _fingerprints(lines: DataFrame, file: list[str], place: str) -> DataFrame:
     """Each file's length and fingerprint, and whether its places are exactly 0, 1, 2 and so on."""
     words = aggregate(
@@ -90,7 +114,7 @@ def _fingerprints(lines: DataFrame, file: list[str], place: str) -> DataFrame:
         n_lines="count(*)",
         _places=f"if(_word < 0, 0, {distinct_in_word(place)})",
         _last=f"max({place})",
-        **{name: f"bit_xor(xxhash64({seed}, {place}, line_text))" for seed, name in enumerate(_FINGERPRINT)},
+        **{name: f"bit_xor({_line_hash(seed, place)})" for seed, name in enumerate(_FINGERPRINT)},
     )
     return aggregate(
         words,

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.reshape import limit_rows
+from stratafill.session import settings
 from stratafill.sources import folders
 
 Schema = StructType | str | None
@@ -38,16 +39,42 @@ _WRITE_OPTIONS = {
 }
 
 
-def scan(spark: SparkSession, path: str, format: str, schema: Schema = None, multiline: bool = False) -> DataFrame:
+def reader(spark: SparkSession, format: str) -> DataFrameReader:
+    """A reader with this module's settings for a format."""
+    return spark.read.format(format).options(**_READ_OPTIONS.get(format, {}))
+
+
+def infer_schema(spark: SparkSession, source: DataFrameReader, paths: list[str]) -> StructType:
+    """The schema that a reader finds. A time without a zone stays without one, whatever the session's zone."""
+    with settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        return source.load(paths).schema
+
+
+def scan(
+    spark: SparkSession,
+    path: str,
+    format: str,
+    schema: Schema = None,
+    multiline: bool = False,
+    as_text: Sequence[str] = (),
+    infer: bool = True,
+) -> DataFrame:
     """Read a file or a folder. Without a schema, text formats are read once more to infer it.
 
-    A line that does not fit stops the job; ``sources.lines`` sets such lines aside instead. ``multiline``
-    allows line breaks inside quoted CSV values, at the price of one task per file.
+    A line that does not fit stops the job; ``sources.lines`` sets such lines aside instead.
+
+    Args:
+        multiline: Allow line breaks inside quoted CSV values, at the price of one task per file.
+        as_text: CSV columns whose type is not to be inferred, such as ids, where "007" is not "7".
+        infer: If false, that goes for all columns.
     """
-    reader = spark.read.format(format).options(**_READ_OPTIONS.get(format, {}))
-    if format == "csv" and multiline:
-        reader = reader.option("multiLine", True)
-    return (reader if schema is None else reader.schema(schema)).load(path)
+    source = reader(spark, format)
+    if format == "csv":
+        source = source.options(multiLine=multiline, inferSchema=infer)
+        if schema is None:
+            inferred = infer_schema(spark, source, [path])
+            schema = StructType([StructField(f.name, StringType()) if f.name in as_text else f for f in inferred])
+    return (source if schema is None else source.schema(schema)).load(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: Schema = None, multiline: bool = False) -> DataFrame:
@@ -91,9 +118,9 @@ def snapshot_sample(df: DataFrame, path: str, format: str, n: int = 5) -> DataFr
     return read_back(df.sparkSession, path, format, df.schema)
 
 
-def export_table(spark: SparkSession, src: str, format: str, dst: str) -> DataFrame:
-    """Convert a table in any format to CSV, and return the saved rows."""
-    table = scan(spark, src, format, multiline=True)
+def export_table(spark: SparkSession, src: str, format: str, dst: str, multiline: bool = False) -> DataFrame:
+    """Convert a table in any format to CSV, and return the saved rows. CSV values are copied as the text they are."""
+    table = scan(spark, src, format, multiline=multiline, infer=False)
     write_csv(table, dst)
     return read_back(spark, dst, "csv", table.schema)
 

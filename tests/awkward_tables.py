@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,7 +47,7 @@ CSV_LINES = [
     "1,1,12," + "0" * 5000 + "40,2",
 ]
 JSON_LINES = [
-    '{"SEX":2.0,"_AGEG5YR":10.0,"_IMPRACE":1.0,"_LLCPWT":169.0878883272}',
+    '{"SEX":2.0,"_AGEG5YR":10.0,"_IMPRACE":1.0,"_LLCPWT":231.4567890123}',
     ' {"_LLCPWT": 1e3, "_IMPRACE": 1, "_AGEG5YR": 5, "SEX": 1, "CALLS": [1, {"SEX": "x"}]} ',
     '{"SEX":null,"NOTE":"said \\"no\\", twice \\\\","OK":true}',
     '{"sex":"two","end":"."}',
@@ -77,9 +78,12 @@ SUBJECTS = ["BUSY", "007", "7", "1e3", "A/B C=%20", "É'${x}", "NULL", "NO-FIX",
 FREE_TEXT = ['other, "ñu"\nsecond line', " male", "MALE ", "", " ", "a\r\nb\rc", "back\\slash\\", '"', "#1", "NaN"]
 
 
-def write_table(folder, name, rows):
-    """Write rows under the declared schema of a table."""
-    pq.write_table(arrow_table(name, rows), table_path(str(folder), name))
+def write_table(folder, name, rows, n_files=4):
+    """Write rows under the declared schema of a table, in several files so that several tasks read them."""
+    table = Path(table_path(str(folder), name))
+    table.mkdir()
+    for part in range(n_files):
+        pq.write_table(arrow_table(name, rows[part::n_files]), table / f"{part}.parquet")
 
 
 def arrow_table(name, rows):
@@ -89,7 +93,7 @@ def arrow_table(name, rows):
 
 def write_empty_tables(folder):
     for name in SCHEMAS:
-        write_table(folder, name, [])
+        write_table(folder, name, [], n_files=1)
     return str(folder)
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import math
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -21,7 +22,8 @@ def run_sql(sql, data_dir):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+            path = Path(table_path(data_dir, name))
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

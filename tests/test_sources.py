@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from stratafill.jobs.exports import run_export
 from stratafill.jobs.linkage import scan_interview_files, scan_phone_files
-from stratafill.operators.deliveries import infer_json_fields
+from stratafill.jobs.studies import run_gap_fills, run_gap_report, run_profile
+from stratafill.operators import deliveries
+from stratafill.operators.deliveries import identical_files, infer_json_fields
 from stratafill.operators.subjects import select_subject
 from stratafill.plans.transfers import infer_file_schemas
 from stratafill.session import settings
@@ -119,6 +121,14 @@ def test_inferred_file_schemas(spark, request, folder):
     assert_same_rows(infer_file_schemas(spark, data_dir), expected)
 
 
+def test_files_with_colliding_fingerprints_are_told_apart_by_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "_line_hash", lambda seed, place: "0L")
+    contents = {"a": ["x", "y"], "b": ["y", "x"], "c": ["x", "y"], "d": ["y", "x"], "e": ["x", None], "f": ["x"]}
+    rows = [(0, name, number, text) for name, texts in contents.items() for number, text in enumerate(texts, 1)]
+    report = identical_files(spark.createDataFrame(rows, SCHEMAS["phone_json_lines"]).coalesce(2))
+    assert_same_rows(report.select("file_name", "first_file", "n_identical"), list(zip("abcdef", "ababef", [2] * 4 + [1] * 2)))
+
+
 def test_inference_counts_the_last_of_a_repeated_key(spark):
     lines = spark.createDataFrame([(1, "a", 1, '{"k":"x","j":1,"k":2.0}')], SCHEMAS["phone_json_lines"])
     assert_same_rows(infer_json_fields(lines), [("a", "k", 1, "double"), ("a", "j", 1, "integer")])
@@ -165,9 +175,40 @@ def test_text_formats_infer_their_types(spark, tmp_path):
 def test_exports_use_the_file_names_and_can_be_exported_again(spark, awkward_dir, tmp_path, table, layout, header):
     first = run_export(spark, table_path(awkward_dir, table), "parquet", str(tmp_path / "first"), layout)
     assert all(part.read_text(encoding="utf-8").startswith(header) for part in (tmp_path / "first").glob("part-*"))
-    assert_same_rows(
-        run_export(spark, str(tmp_path / "first"), "csv", str(tmp_path / "second"), layout), first, tolerance=0
-    )
+    second = run_export(spark, str(tmp_path / "first"), "csv", str(tmp_path / "second"), layout, multiline=True)
+    assert_same_rows(second, first, tolerance=0)
+
+
+def test_subjects_that_look_like_one_number_stay_apart_in_stacked_csv(spark, tmp_path):
+    source = tmp_path / "stacked.csv"
+    source.write_text("uuid,eventid,raw_latitude,battery_level\n007,1,1.50,0.1\n007,2,,0.1\n7,2,,0.1\n")
+    fills = run_gap_fills(spark, str(source), format="csv").select("uuid", "forward")
+    assert_same_rows(fills, [("007", 1.5), ("007", 1.5), ("7", None)])
+    assert_same_rows(run_gap_report(spark, str(source), format="csv").select("uuid", "n_subjects"), [("007", 2), ("7", 2)])
+    saved = run_export(spark, str(source), "csv", str(tmp_path / "copy")).select("uuid", "raw_latitude")
+    assert_same_rows(saved, [("007", "1.50"), ("007", None), ("7", None)])
+
+
+def test_several_tasks_export_one_large_csv_and_a_broken_line_stops_them(spark, tmp_path):
+    source, target = tmp_path / "large.csv", tmp_path / "copy"
+    source.write_text("a,b\n" + "1,text\n" * 3000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 6000}):
+        assert run_export(spark, str(source), "csv", str(target)).count() == 3000
+    assert len(list(target.glob("part-*"))) == 4
+    source.write_text('a,b\n1,"two\nlines"\n')
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        run_export(spark, str(source), "csv", str(target))
+
+
+@pytest.mark.parametrize("format", ["csv", "json", "parquet"])
+def test_subjects_with_different_channels_are_aligned_by_name(spark, tmp_path, format):
+    series = {"007": "1.5D AS a, 2.5D AS b", "7": "3.5D AS c, 4.5D AS a", "x y%3A": "5.5D AS c, double(NULL) AS b"}
+    for folder, channels in series.items():
+        files.write(spark.sql(f"SELECT {channels}"), str(tmp_path / f"uuid={folder}"), format)
+    table = scan_subjects(spark, str(tmp_path), "uuid", format).select("uuid", "a", "b", "c")
+    assert_same_rows(table, [("007", 1.5, 2.5, None), ("7", 4.5, None, 3.5), ("x y:", None, None, 5.5)])
+    profile = run_profile(spark, str(tmp_path), format=format).select("column_name", "n_missing")
+    assert_same_rows(profile, [("uuid", 0), ("a", 1), ("b", 2), ("c", 1)])
 
 
 def test_a_write_never_replaces_foreign_files_or_its_own_input(spark, tmp_path):
