@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import derive
 from stratafill.functions.recodes import indicator
-from stratafill.operators.linkage import STRATUM, linked_pairs
-from stratafill.operators.prevalence import DIMENSIONS, linked_prevalence, prevalence
-from stratafill.session import materialize, scratch_path
+from stratafill.operators.linkage import STRATUM, harmonize_survey, linked_pairs, sum_strata
+from stratafill.operators.prevalence import DIMENSIONS, linked_prevalence, pair_prevalence, prevalence
+from stratafill.session import scratch_path
 from stratafill.sources import files
 from stratafill.sources.layouts import INTERVIEW_CSV, PAIRS_CSV, PHONE_JSON, FileLayout
-from stratafill.sources.lines import scan_checked_csv, scan_checked_json
+from stratafill.sources.lines import one_row_per_line, parse_csv, parse_json, scan_checked_csv, scan_checked_json
+
+_log = logging.getLogger(__name__)
 
 
 def scan_interview_files(spark: SparkSession, path: str) -> DataFrame:
@@ -19,10 +24,9 @@ def scan_interview_files(spark: SparkSession, path: str) -> DataFrame:
     return INTERVIEW_CSV.to_table_names(scan_checked_csv(spark, path, INTERVIEW_CSV.schema))
 
 
-def scan_phone_files(spark: SparkSession, path: str, require_keys: bool = False) -> DataFrame:
+def scan_phone_files(spark: SparkSession, path: str) -> DataFrame:
     """Phone survey JSON Lines files as ``file_name``, the stratum, the weight and ``bad_line``."""
-    required = [column.in_file for column in PHONE_JSON.columns if require_keys and column.in_table in STRATUM]
-    return PHONE_JSON.to_table_names(scan_checked_json(spark, path, PHONE_JSON.schema, required))
+    return PHONE_JSON.to_table_names(scan_checked_json(spark, path, PHONE_JSON.schema))
 
 
 def run_linkage(
@@ -34,6 +38,7 @@ def run_linkage(
     quarantine: str | None = None,
     loaded: bool = False,
     compat: bool = True,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Report diabetes prevalence by race, sex and age band over all linked pairs.
 
@@ -41,28 +46,41 @@ def run_linkage(
         save: Also write every pair as CSV to ``output``, in place of an earlier run's. The report is the
             same either way.
         quarantine: Where bad lines go, with their file names, in the folders ``phone`` and ``interview``.
-            By default a new folder under the session's shared folder.
+            By default a new folder under the session's shared folder. The log gives their number and the path.
         loaded: The paths are Parquet tables, not the JSON Lines and CSV files as delivered.
+        keep: Further columns of either survey to save with the pairs.
     """
     if save and output is None:
         raise ValueError("Saving the pairs needs an output path.")
     if loaded:
         phone, interview = files.scan(spark, phone_path, "parquet"), files.scan(spark, interview_path, "parquet")
     else:
-        phone_lines = scan_phone_files(spark, phone_path, require_keys=True)
-        interview_lines = scan_interview_files(spark, interview_path)
+        keys = [column.in_file for column in PHONE_JSON.columns if column.in_table in STRATUM]
+        phone_lines = parse_json(spark, phone_path, PHONE_JSON.schema, required=keys)
+        interview_lines = parse_csv(spark, interview_path, INTERVIEW_CSV.schema)
+        # Each file is read once. For the report alone, only counts per stratum and the bad lines are stored.
+        phone = phone_lines.stored(PHONE_JSON.to_table_names, None if save else STRATUM)
+        interview = interview_lines.stored(
+            lambda rows: harmonize_survey(INTERVIEW_CSV.to_table_names(rows), compat),
+            None if save else [*STRATUM, "is_diabetic"],
+        )
         quarantine = quarantine or scratch_path(spark, "quarantine")
-        interview = _set_bad_lines_aside(interview_lines, f"{quarantine}/interview")
-        phone = _set_bad_lines_aside(phone_lines, f"{quarantine}/phone")
+        interview = _set_bad_lines_aside(interview, quarantine, "interview")
+        phone = _set_bad_lines_aside(phone, quarantine, "phone")
+        if not save:
+            return pair_prevalence(sum_strata(phone, interview, "n_lines"))
     if save:
-        PAIRS_CSV.export(linked_pairs(phone, interview, compat), output)
+        pairs = linked_pairs(phone, interview, compat, keep or ())
+        files.write_csv(PAIRS_CSV.with_other_columns(pairs.schema).to_file_names(pairs), output)
     return linked_prevalence(phone, interview, compat)
 
 
 def report_saved_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Report prevalence from nothing but the pairs that the linkage job saved."""
-    pairs = PAIRS_CSV.read(spark, path).withColumn("is_diabetic", indicator("dibev1"))
-    return derive(prevalence(pairs, "is_diabetic", DIMENSIONS), level="int(level)")
+    saved = PAIRS_CSV.to_table_names(files.scan(spark, path, "csv", infer=False)).schema
+    pairs = PAIRS_CSV.to_table_names(files.scan_csv(spark, path, PAIRS_CSV.with_other_columns(saved).schema))
+    flagged = pairs.withColumn("is_diabetic", indicator("dibev1"))
+    return derive(prevalence(flagged, "is_diabetic", DIMENSIONS), level="int(level)")
 
 
 def snapshot_inputs(phone: DataFrame, interview: DataFrame, folder: str, n: int = 5) -> dict[str, DataFrame]:
@@ -87,7 +105,11 @@ def run_snapshot(
     return snapshot_inputs(*(survey.where("bad_line IS NULL") for survey in surveys), folder, n)
 
 
-def _set_bad_lines_aside(lines: DataFrame, path: str) -> DataFrame:
-    parsed = materialize(derive(lines, file_name="nvl2(bad_line, file_name, NULL)"))
-    files.write_json(parsed.where("bad_line IS NOT NULL").select("file_name", "bad_line"), path)
-    return parsed.where("bad_line IS NULL").drop("file_name", "bad_line")
+def _set_bad_lines_aside(counted: DataFrame, quarantine: str, survey: str) -> DataFrame:
+    path = f"{quarantine}/{survey}"
+    bad = counted.where("bad_line IS NOT NULL").select("file_name", "bad_line", "n_lines")
+    totals = Observation()
+    files.write_json(one_row_per_line(bad).observe(totals, F.count("*").alias("n")), path)
+    if totals.get["n"]:
+        _log.warning("%d %s lines are bad; see %s", totals.get["n"], survey, path)
+    return counted.where("bad_line IS NULL").drop("file_name", "bad_line")

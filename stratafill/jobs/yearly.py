@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafill.functions.expressions import aggregate, derive, literal
-from stratafill.operators.linkage import HAS_KEYS, STRATUM, stratum_counts
+from stratafill.operators.linkage import HAS_KEYS, PAIR_COUNT, STRATUM, stratum_counts
 from stratafill.operators.prevalence import LEVEL, pair_prevalence
 from stratafill.sources.keyed_table import KeyedTable
 
@@ -28,7 +28,7 @@ class YearlyPrevalence:
             spark,
             f"{folder}/report",
             ["survey_year", *LEVEL],
-            "survey_year int, dimension string, level int, n bigint, cases bigint, prevalence double",
+            f"survey_year int, dimension string, level int, n {PAIR_COUNT}, cases {PAIR_COUNT}, prevalence double",
         )
 
     def take_in(self, phone: DataFrame, interview: DataFrame, delivery: str) -> None:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from stratafill.functions.expressions import Names, aggregate, as_list, derive
+from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote, quoted
 from stratafill.functions.missing import observed, require_columns
 from stratafill.functions.recodes import indicator, recode_age_band, recode_race
 from stratafill.operators.joins import lookup
@@ -27,6 +27,9 @@ USABLE_WEIGHT = "if(llcpwt > 0 AND NOT isnan(llcpwt), llcpwt, NULL)"
 HAS_KEYS = " AND ".join(f"{key} IS NOT NULL" for key in STRATUM)
 IS_LINKED = f"{HAS_KEYS} AND n_phone > 0 AND n_interview > 0"
 
+# Pairs pass 64 bits once both surveys have some tens of billions of rows.
+PAIR_COUNT = "decimal(38,0)"
+
 _MODEST_FAN_OUT = 64
 _PAIRS_PER_TASK = 10_000_000
 _MAX_TASKS = 200_000
@@ -69,18 +72,37 @@ def link_surveys(left: DataFrame, right: DataFrame, keys: Names) -> DataFrame:
     Keys keep the left side's type. Put the larger table on the left, and size the result with
     ``link_coverage`` first when both are large.
     """
+    keys = as_list(keys)
     left, right = drop_incomplete(left, keys), materialize(drop_incomplete(right, keys))
-    (fan_out,) = aggregate(right, keys, _n="count(*)").selectExpr("coalesce(max(_n), 0)").first()
-    if fan_out > _MODEST_FAN_OUT:
-        # Partitions sized for the input would each swell by this factor, so they are sized for the output.
-        left = left.repartition(min(left.count() * fan_out // _PAIRS_PER_TASK + 1, _MAX_TASKS))
+    swelling = materialize(aggregate(right, keys, _fan_out="count(*)").where(f"_fan_out > {_MODEST_FAN_OUT}"))
+    if not swelling.isEmpty():
+        (n_pairs,) = lookup(left.select(*quoted(keys)), swelling, keys, "inner").selectExpr("sum(double(_fan_out))").first()
+        if n_pairs:
+            # Partitions sized for the input would swell with these keys, so their rows are dealt out by the output.
+            marked = lookup(left, swelling, keys)
+            tasks = min(int(n_pairs) // _PAIRS_PER_TASK + 1, _MAX_TASKS)
+            dealt = marked.where("_fan_out IS NOT NULL").repartition(tasks)
+            left = marked.where("_fan_out IS NULL").unionByName(dealt).drop("_fan_out")
     return lookup(left, right, keys, "inner")
 
 
-def linked_pairs(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:
-    """One row per pair: the phone row's stratum and weight, and the interview row's diabetes answer."""
-    respondents = require_columns(phone, PHONE_ANSWERS, "The phone survey").select(*PHONE_ANSWERS)
-    answers = harmonize_survey(interview, compat).select(*STRATUM, "dibev1")
+def linked_pairs(phone: DataFrame, interview: DataFrame, compat: bool = True, keep: Names = ()) -> DataFrame:
+    """One row per pair: the phone row's stratum and weight, and the interview row's diabetes answer.
+
+    ``keep`` names further columns of either survey. One that both have comes as ``phone_<name>`` and
+    ``interview_<name>``.
+    """
+    keep = [name for name in as_list(keep) if name not in (*PHONE_ANSWERS, "dibev1")]
+    if unknown := [name for name in keep if name not in phone.columns + interview.columns]:
+        raise ValueError(f"Neither survey has the columns {unknown}.")
+
+    def kept(survey: DataFrame, other: DataFrame, prefix: str) -> list[str]:
+        own = [name for name in keep if name in survey.columns]
+        return [f"{quote(name)} AS {quote(prefix + name if name in other.columns else name)}" for name in own]
+
+    respondents = require_columns(phone, PHONE_ANSWERS, "The phone survey")
+    respondents = respondents.selectExpr(*PHONE_ANSWERS, *kept(phone, interview, "phone_"))
+    answers = harmonize_survey(interview, compat).selectExpr(*STRATUM, "dibev1", *kept(interview, phone, "interview_"))
     return link_surveys(missing_to_null(respondents, "llcpwt"), answers, STRATUM)
 
 
@@ -115,26 +137,38 @@ def stratum_counts(phone: DataFrame, interview: DataFrame, compat: bool = True,
     )
 
 
-def pairs_with(interview_count: str) -> str:
-    """SQL for a stratum's pairs with some of its interviews, as a decimal: the product can pass 64 bits."""
-    return f"(CAST(n_phone AS DECIMAL(19, 0)) * {interview_count})"
+def sum_strata(phone: DataFrame, harmonized: DataFrame, count: str) -> DataFrame:
+    """The counts of ``stratum_counts``, without weights, from rows that each stand for ``count`` respondents."""
 
+    def side(survey: DataFrame, *counts: str) -> DataFrame:
+        return survey.selectExpr(*(f"double({observed(survey, key)}) AS {key}" for key in STRATUM), *counts)
 
-def pair_totals(count_type: str = "bigint") -> dict[str, str]:
-    """The aggregates ``n``, ``cases`` and ``prevalence`` over linked strata.
+    n = quote(count)
+    both = side(phone, f"{n} AS n_phone", "0L AS n_interview", "0L AS n_cases").union(
+        side(harmonized, "0L", n, f"{n} * is_diabetic")
+    )
+    return aggregate(both, STRATUM, **{name: f"sum({name})" for name in ("n_phone", "n_interview", "n_cases")})
 
-    A count that does not fit ``count_type`` is NULL while the prevalence stays right. Ask for
-    'decimal(38, 0)' when both surveys have billions of rows.
-    """
+
+def pairs_with(interview_count: str) -> str:
+    """SQL for a stratum's pairs with some of its interviews."""
+    return f"CAST(CAST(n_phone AS DECIMAL(19, 0)) * {interview_count} AS {PAIR_COUNT})"
+
+
+def pair_totals() -> dict[str, str]:
+    """The aggregates ``n``, ``cases`` and ``prevalence`` over linked strata. The counts are of type ``PAIR_COUNT``."""
     n, cases = f"sum({pairs_with('n_interview')})", f"sum({pairs_with('n_cases')})"
-    return {
-        "n": f"try_cast({n} AS {count_type})",
-        "cases": f"try_cast({cases} AS {count_type})",
-        "prevalence": f"double({cases}) / double({n})",
-    }
+    return {"n": n, "cases": cases, "prevalence": f"double({cases}) / double({n})"}
+
 
+def with_long_counts(report: DataFrame) -> DataFrame:
+    """A report with its pair counts as bigint. A count that does not fit stops the job, in any SQL mode."""
+    complaint = "raise_error('A pair count does not fit 64 bits; use the report with decimal counts.')"
+    counts = [name for name, kind in report.dtypes if kind == PAIR_COUNT]
+    return derive(report, **{name: f"if({name} > {2**63 - 1}, {complaint}, bigint({name}))" for name in counts})
 
-def link_coverage(strata: DataFrame, count_type: str = "bigint") -> DataFrame:
+
+def link_coverage(strata: DataFrame) -> DataFrame:
     """For each of ``stratum_counts``, the rows on both sides, its ``status`` and the ``n_pairs`` it would give."""
     return strata.selectExpr(
         *STRATUM,
@@ -142,11 +176,11 @@ def link_coverage(strata: DataFrame, count_type: str = "bigint") -> DataFrame:
         "n_interview",
         f"""CASE WHEN NOT ({HAS_KEYS}) THEN 'missing_key' WHEN n_interview = 0 THEN 'phone_only'
                  WHEN n_phone = 0 THEN 'interview_only' ELSE 'linked' END AS status""",
-        f"try_cast(if({HAS_KEYS}, {pairs_with('n_interview')}, 0) AS {count_type}) AS n_pairs",
+        f"if({HAS_KEYS}, {pairs_with('n_interview')}, 0) AS n_pairs",
     )
 
 
-def key_sensitivity(strata: DataFrame, key_sets: Mapping[str, Sequence[str]], count_type: str = "bigint") -> DataFrame:
+def key_sensitivity(strata: DataFrame, key_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """Partnered rows, pairs and prevalence when only the keys of each named ``key_set`` must agree."""
 
     def coarse_key(keys: Sequence[str]) -> str:
@@ -156,9 +190,7 @@ def key_sensitivity(strata: DataFrame, key_sets: Mapping[str, Sequence[str]], co
     rekeyed = to_long(strata, {name: coarse_key(keys) for name, keys in key_sets.items()}, counts, "key_set", "key")
     merged = aggregate(rekeyed, ["key_set", "key"], **{name: f"sum({name})" for name in counts})
     linked = merged.where("forall(key, code -> code IS NOT NULL) AND n_phone > 0 AND n_interview > 0")
-    report = aggregate(
-        linked, "key_set", n_phone="sum(n_phone)", n_interview="sum(n_interview)", **pair_totals(count_type)
-    )
+    report = aggregate(linked, "key_set", n_phone="sum(n_phone)", n_interview="sum(n_interview)", **pair_totals())
     complete = with_every_label(report, "key_set", list(key_sets))
     return derive(
         complete, **{name: f"nvl2(prevalence, {name}, 0)" for name in ("n_phone", "n_interview", "n", "cases")}

@@ -36,9 +36,9 @@ def by_dimension(strata: DataFrame) -> DataFrame:
     return to_long(strata, levels, strata.columns, *LEVEL)
 
 
-def pair_prevalence(strata: DataFrame, by: Names = (), count_type: str = "bigint") -> DataFrame:
+def pair_prevalence(strata: DataFrame, by: Names = ()) -> DataFrame:
     """``prevalence`` of diabetes over all linked pairs, without forming them."""
-    return aggregate(by_dimension(strata.where(IS_LINKED)), [*as_list(by), *LEVEL], **pair_totals(count_type))
+    return aggregate(by_dimension(strata.where(IS_LINKED)), [*as_list(by), *LEVEL], **pair_totals())
 
 
 def linked_prevalence(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:
@@ -46,10 +46,10 @@ def linked_prevalence(phone: DataFrame, interview: DataFrame, compat: bool = Tru
     return pair_prevalence(stratum_counts(phone, interview, compat))
 
 
-def pair_prevalence_cube(strata: DataFrame, count_type: str = "bigint") -> DataFrame:
+def pair_prevalence_cube(strata: DataFrame) -> DataFrame:
     """Pair prevalence for every combination of sex, age band and race; NULL marks a subtotal."""
     linked = derive(strata.where(IS_LINKED), **{key: f"int({key})" for key in STRATUM})
-    totals = [F.expr(f"{formula} AS {name}") for name, formula in pair_totals(count_type).items()]
+    totals = [F.expr(f"{formula} AS {name}") for name, formula in pair_totals().items()]
     return linked.cube(*STRATUM).agg(*totals)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratafill.jobs.linkage import report_saved_pairs, run_linkage
 from stratafill.jobs.yearly import YearlyPrevalence
 from stratafill.operators import linkage
-from stratafill.operators.linkage import PHONE_ANSWERS, STRATUM
+from stratafill.operators.linkage import PHONE_ANSWERS, STRATUM, with_long_counts
 from stratafill.operators.prevalence import pair_prevalence, pair_prevalence_cube
 from stratafill.operators.sampling import hot_deck
 from stratafill.plans._inputs import SEED, load_strata, load_surveys
@@ -25,27 +25,27 @@ KEY_SETS = {
 
 def linked_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diabetes prevalence by race, sex and age band over all linked pairs."""
-    return pair_prevalence(load_strata(spark, data_dir))
+    return with_long_counts(pair_prevalence(load_strata(spark, data_dir)))
 
 
 def linked_prevalence_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked prevalence with every Hispanic origin counted as Hispanic and minors left unlinked."""
-    return pair_prevalence(load_strata(spark, data_dir, compat=False))
+    return with_long_counts(pair_prevalence(load_strata(spark, data_dir, compat=False)))
 
 
 def prevalence_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked prevalence for every combination of sex, age band and race, with all subtotals."""
-    return pair_prevalence_cube(load_strata(spark, data_dir))
+    return with_long_counts(pair_prevalence_cube(load_strata(spark, data_dir)))
 
 
 def linkage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and pairs per stratum, to size the link and see who would go unmatched."""
-    return linkage.link_coverage(load_strata(spark, data_dir))
+    return with_long_counts(linkage.link_coverage(load_strata(spark, data_dir)))
 
 
 def linkage_key_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How linked prevalence changes when the surveys are matched on fewer keys."""
-    return linkage.key_sensitivity(load_strata(spark, data_dir), KEY_SETS)
+    return with_long_counts(linkage.key_sensitivity(load_strata(spark, data_dir), KEY_SETS))
 
 
 def linked_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def yearly_prevalence_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = {"in time": "year(received_at) <= survey_year", "late": "year(received_at) > survey_year"}
     for delivery, arrived in deliveries.items():
         report.take_in(phone.where(arrived), interview.where(arrived), delivery)
-    return report.table.read()
+    return with_long_counts(report.table.read())
 
 
 def _save_pilot_pairs(spark: SparkSession, data_dir: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratafill.jobs.streams import STREAM_JOBS, run_stream
+from stratafill.operators.linkage import with_long_counts
 from stratafill.session import scratch_path
 from stratafill.sources.catalog import table_path
 
@@ -36,7 +37,7 @@ def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_linked_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked prevalence, kept current while rows of both surveys arrive."""
-    return _catch_up("linked_prevalence", spark, data_dir)
+    return with_long_counts(_catch_up("linked_prevalence", spark, data_dir))
 
 
 def stream_last_known_location(spark: SparkSession, data_dir: str) -> DataFrame:

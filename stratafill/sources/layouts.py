@@ -45,6 +45,12 @@ class FileLayout:
         """The same layout with each row's ``record_id`` in front."""
         return replace(self, columns=(FileColumn("record_id", "record_id", LongType()), *self.columns))
 
+    def with_other_columns(self, table: StructType) -> FileLayout:
+        """The same layout followed by a table's further columns, under their own names."""
+        own = {column.in_table for column in self.columns}
+        others = (FileColumn(field.name, field.name, field.dataType) for field in table if field.name not in own)
+        return replace(self, columns=(*self.columns, *others))
+
     def to_table_names(self, df: DataFrame) -> DataFrame:
         """Rename whichever columns have their file name."""
         return df.withColumnsRenamed({column.in_file: column.in_table for column in self.columns})

@@ -9,20 +9,73 @@ from __future__ import annotations
 
 import csv
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
-from stratafill.functions.expressions import aggregate, literal, quote
+from stratafill.functions.expressions import aggregate, derive, literal, quote
 from stratafill.functions.parsing import END_KEY, INTEGER, NUMBER, TEXT_MARK, json_object, matches
+from stratafill.session import materialize
 from stratafill.sources import folders
 
 _ANY_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _TRIVIAL_BYTES, _SPLIT_BYTES = 2**20, 2**27
+_COPIES_AT_ONCE = 100_000
+
+
+@dataclass(frozen=True)
+class ParsedLines:
+    """A delivery's lines as ``text`` and as ``typed`` rows, among which headers still count as bad lines."""
+
+    text: DataFrame
+    typed: DataFrame
+    header: str | None = None
+
+    def rows(self) -> DataFrame:
+        """The lines as a lazy table. Files with a header are scanned a second time to count it, but parsed once."""
+        if self.header is None:
+            return self.typed.drop("file_id")
+        headers = _repeated_headers(self.text, f"count_if(line = {literal(self.header)})", self.header)
+        others = self.typed.where(f"NOT bad_line <=> {literal(self.header)}").drop("file_id")
+        return others.unionByName(one_row_per_line(headers), allowMissingColumns=True)
+
+    def stored(self, prepare: Callable[[DataFrame], DataFrame], count_by: Sequence[str] | None = None) -> DataFrame:
+        """Read the files once into the shared folder, with a column ``n_lines`` for the lines that a row stands for.
+
+        With ``count_by``, only those columns of what ``prepare`` returns are kept, and a file's equal rows are
+        stored as one.
+        """
+        rows = prepare(self.typed)
+        if count_by is None:
+            rows = materialize(derive(rows, n_lines="1L"))
+        else:
+            rows = materialize(aggregate(rows, ["file_name", "file_id", "bad_line", *count_by], n_lines="count(*)"))
+        if self.header is not None:
+            is_header = f"bad_line <=> {literal(self.header)}"
+            headers = _repeated_headers(rows, f"sum(if({is_header}, n_lines, 0))", self.header)
+            rows = rows.where(f"NOT {is_header}").unionByName(headers, allowMissingColumns=True)
+        return rows.drop("file_id")
+
+
+def one_row_per_line(counted: DataFrame) -> DataFrame:
+    """Each row ``n_lines`` times, in steps so that no array grows with the count."""
+    steps = derive(counted, n_lines=f"explode(sequence(n_lines, 1, -{_COPIES_AT_ONCE}))")
+    return derive(steps, n_lines=f"explode(sequence(1, least(n_lines, {_COPIES_AT_ONCE})))").drop("n_lines")
 
 
 def scan_checked_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of ``parse_csv``."""
+    return parse_csv(spark, path, schema).rows()
+
+
+def scan_checked_json(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``parse_json``."""
+    return parse_json(spark, path, schema, required).rows()
+
+
+def parse_csv(spark: SparkSession, path: str, schema: StructType) -> ParsedLines:
     """Read CSV files of numbers that share one header.
 
     Columns are found by name and others are ignored. A good line has as many fields as the header, and each
@@ -50,11 +103,10 @@ def scan_checked_csv(spark: SparkSession, path: str, schema: StructType) -> Data
         declared = f"regexp_replace(line, {literal(f'^{grammar}$')}, '{in_order}')"
     pieces = f"""if({matches("line", grammar)}, split(replace({declared}, '"'), ','), NULL)"""
     texts = [f"nullif(parsed[{index}], '')" for index in range(len(schema))]
-    rows = _typed(_balanced(lines.where(f"line <> {literal(header)}"), path), pieces, texts, schema)
-    return rows.unionByName(_repeated_headers(lines, header), allowMissingColumns=True)
+    return ParsedLines(lines, _typed(_balanced(lines, path), pieces, texts, schema), header)
 
 
-def scan_checked_json(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+def parse_json(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> ParsedLines:
     """Read JSON Lines files of numbers.
 
     A good line is one object in which each declared key is a number, null or absent. Keys are
@@ -71,7 +123,8 @@ def scan_checked_json(spark: SparkSession, path: str, schema: StructType, requir
 
     keys = [quote(TEXT_MARK + name) for name in schema.names]
     object_type = f"struct<{', '.join(f'{key}: string' for key in [*keys, quote(END_KEY)])}>"
-    return _typed(_balanced(lines, path), json_object("line", object_type), [f"parsed.{key}" for key in keys], schema)
+    texts = [f"parsed.{key}" for key in keys]
+    return ParsedLines(lines, _typed(_balanced(lines, path), json_object("line", object_type), texts, schema))
 
 
 def _require(path: str, required: Sequence[str], present: Sequence[str]) -> None:
@@ -88,7 +141,7 @@ def _read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     return text.selectExpr(
         "file_name" if in_parts else f"{own_name} AS file_name",
-        "_metadata.file_path AS file_path",
+        "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_block_start = 0 AS in_first_block",
         "value AS line",
     ).where("trim(line) <> ''")
@@ -105,18 +158,18 @@ def _balanced(lines: DataFrame, path: str) -> DataFrame:
 def _typed(lines: DataFrame, parsed: str, texts: Sequence[str], schema: StructType) -> DataFrame:
     """Cast the ``texts`` of each parsed line. A line is good if it parsed and all of its texts fit."""
     # Behind a generator the line is parsed once; a projection would be copied into every later filter.
-    rows = lines.selectExpr("file_name", "line", f"explode(array({parsed})) AS parsed")
+    rows = lines.selectExpr("file_name", "file_id", "line", f"explode(array({parsed})) AS parsed")
     values = [f"try_cast({text} AS {field.dataType.simpleString()})" for text, field in zip(texts, schema)]
     fits = [f"({text} IS NULL OR {value} IS NOT NULL)" for text, value in zip(texts, values)]
     is_good = " AND ".join(["parsed IS NOT NULL", *fits])
     columns = [f"if(is_good, {value}, NULL) AS {quote(name)}" for value, name in zip(values, schema.names)]
     judged = rows.selectExpr("*", f"{is_good} AS is_good")
-    return judged.selectExpr("file_name", *columns, "if(is_good, NULL, line) AS bad_line")
+    return judged.selectExpr("file_name", "file_id", *columns, "if(is_good, NULL, line) AS bad_line")
 
 
-def _repeated_headers(lines: DataFrame, header: str) -> DataFrame:
+def _repeated_headers(lines: DataFrame, n_headers: str, header: str) -> DataFrame:
     """A split file has no line numbers, so its headers are counted and all but one are bad lines."""
-    counts = aggregate(lines, ["file_name", "file_path"], headers=f"count_if(line = {literal(header)})")
-    complaint = f"raise_error(concat(file_path, ' lacks the header ', {literal(header)}))"
-    numbered = counts.selectExpr("file_name", f"explode(sequence(1, if(headers = 0, {complaint}, headers))) AS number")
-    return numbered.where("number > 1").selectExpr("file_name", f"{literal(header)} AS bad_line")
+    counts = aggregate(lines, ["file_name", "file_id"], headers=n_headers)
+    complaint = f"raise_error(concat(file_name, ' lacks the header ', {literal(header)}))"
+    repeats = f"if(headers = 0, {complaint}, headers - 1) AS n_lines"
+    return counts.selectExpr("file_name", f"{literal(header)} AS bad_line", repeats).where("n_lines > 0")

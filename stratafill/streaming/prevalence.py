@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafill.operators.linkage import stratum_counts
+from stratafill.operators.linkage import PAIR_COUNT, stratum_counts
 from stratafill.operators.prevalence import LEVEL, pair_prevalence
 from stratafill.sources.keyed_table import KeyedTable
 from stratafill.streaming.job import StreamJob
@@ -25,7 +25,7 @@ class LinkedPrevalence(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, compat: bool = True) -> None:
         super().__init__(spark, folder)
         self.compat = compat
-        schema = "dimension string, level int, n bigint, cases bigint, prevalence double"
+        schema = f"dimension string, level int, n {PAIR_COUNT}, cases {PAIR_COUNT}, prevalence double"
         self.table = KeyedTable(spark, f"{folder}/report", LEVEL, schema)
 
     def prepare(self, phone: DataFrame, interview: DataFrame) -> DataFrame:

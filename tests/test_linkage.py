@@ -1,21 +1,26 @@
 """Crosswalks, the link itself and the jobs around it."""
 
 import json
+import re
 from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from stratafill.functions.recodes import indicator, recode_age_band, recode_race
 from stratafill.jobs.linkage import report_saved_pairs, run_linkage, run_snapshot, snapshot_inputs
 from stratafill.jobs.validation import validate_survey
 from stratafill.jobs.yearly import YearlyPrevalence
-from stratafill.operators.linkage import link_surveys, stratum_counts
+from stratafill.operators.linkage import link_surveys, stratum_counts, with_long_counts
 from stratafill.operators.prevalence import pair_prevalence, prevalence
 from stratafill.operators.rules import apply_rules
 from stratafill.plans import coding, coding_sql, linkage_sql, transfers
 from stratafill.plans.shared_sql import PHONE
-from stratafill.sources.catalog import load_table
+from stratafill.session import settings
+from stratafill.sources.catalog import load_table, table_path
+from stratafill.sources.layouts import INTERVIEW_CSV
+from stratafill.sources.lines import parse_csv
 from tests.awkward_tables import HEADER
 from tests.support import NAN, assert_matches_sql, assert_same_rows, rows_of, run_sql
 
@@ -88,11 +93,36 @@ def test_a_link_that_multiplies_its_input_is_shared_among_tasks(spark):
     assert loads.selectExpr("sum(count)", "max(count) <= 1e7").first() == (5999**2 + 1, True)
 
 
+def test_a_large_stratum_without_partners_adds_no_tasks(spark):
+    left = spark.range(0, 200_000, 1, 2).selectExpr("id % 2 AS code")
+    right = spark.range(20_000).selectExpr("least(id, 2) AS code")
+    tasks = link_surveys(left, right, "code").selectExpr("spark_partition_id() AS task")
+    assert tasks.selectExpr("count(*)", "count(DISTINCT task)").first() == (200_000, 2)
+
+
+def test_saved_pairs_may_keep_further_columns(spark, awkward_dir, tmp_path):
+    paths = [table_path(awkward_dir, name) for name in ("phone_survey", "interview_pilot")]
+    report = run_linkage(spark, *paths, save=True, output=str(tmp_path), loaded=True, keep=["record_id", "age_p"])
+    assert lines_in(tmp_path)[0] == "SEX,_AGEG5YR,_IMPRACE,_LLCPWT,DIBEV1,phone_record_id,interview_record_id,age_p"
+    assert_same_rows(report_saved_pairs(spark, str(tmp_path)), report)
+    with pytest.raises(ValueError, match="height"):
+        run_linkage(spark, *paths, save=True, output=str(tmp_path), loaded=True, keep=["height"])
+
+
+def test_a_report_alone_stores_only_counts_and_says_where_bad_lines_went(spark, survey_files, tmp_path, caplog):
+    (tmp_path / "interview.csv").write_text("\n".join([*INTERVIEW_FILE, HEADER, *INTERVIEW_FILE[-2:] * 500]))
+    assert_same_rows(run_linkage(spark, *survey_files), REPORT)
+    path = re.search(r"502 interview lines are bad; see (\S+)", caplog.text).group(1)
+    assert Counter(row.bad_line for row in spark.read.json(path).collect()) == {HEADER: 1, INTERVIEW_FILE[-1]: 501}
+    assert parse_csv(spark, survey_files[1], INTERVIEW_CSV.schema).stored(lambda rows: rows, ["SEX"]).count() == 4
+
+
 def test_pair_counts_may_pass_64_bits(spark):
     schema = "sex double, ageg5yr double, imprace double, n_phone long, n_interview long, n_cases long"
     strata = spark.createDataFrame([(1.0, 1.0, 1.0, 10**12, 4 * 10**11, 10**11)], schema)
-    assert pair_prevalence(strata).first()[2:] == (None, None, 0.25)
-    assert pair_prevalence(strata, count_type="decimal(38, 0)").first().n == Decimal(4 * 10**23)
+    assert pair_prevalence(strata).first()[2:] == (Decimal(4 * 10**23), Decimal(10**23), 0.25)
+    with settings(spark, {"spark.sql.ansi.enabled": False}), pytest.raises(PySparkException, match="fit 64 bits"):
+        with_long_counts(pair_prevalence(strata)).collect()
 
 
 def test_job_saves_pairs_quarantines_bad_lines_and_resumes(spark, survey_files, tmp_path):
@@ -185,6 +215,6 @@ def test_yearly_refresh_writes_only_touched_years_and_survives_a_stop(spark, awk
     assert_same_rows(report.table.read(), before)
     for _ in range(2):
         report.take_in(*late, "late")
-    assert_matches_sql(report.table.read(), linkage_sql.YEARLY_PREVALENCE_REFRESH, awkward_dir)
+    assert_matches_sql(with_long_counts(report.table.read()), linkage_sql.YEARLY_PREVALENCE_REFRESH, awkward_dir)
     rewritten = spark.read.parquet(str(tmp_path / "report" / "versions-*[12]-*[12]-*"))
     assert rows_of(rewritten.select("survey_year").distinct()) == [(2020,)]

@@ -8,6 +8,7 @@ import pytest
 from stratafill import cli
 from stratafill.functions.expressions import literal
 from stratafill.jobs.studies import run_gap_fills
+from stratafill.operators.linkage import with_long_counts
 from stratafill.plans import linkage_sql, sensor_gaps_sql, sensor_quality_sql, transfers_sql
 from stratafill.plans.directory import all_queries
 from stratafill.session import scratch_path, shared_folder
@@ -105,7 +106,7 @@ def test_cli_links_loaded_surveys(run, small_dir):
         "--loaded",
         "--no-compat",
     )
-    assert_matches_sql(results["result"], linkage_sql.LINKED_PREVALENCE_CORRECTED, small_dir)
+    assert_matches_sql(with_long_counts(results["result"]), linkage_sql.LINKED_PREVALENCE_CORRECTED, small_dir)
 
 
 @pytest.mark.parametrize(
@@ -123,7 +124,7 @@ def test_cli_commands_can_be_run_twice(run, small_dir, tmp_path, command, sql):
     paths = {name: table_path(small_dir, name) for name in SCHEMAS}
     arguments = [word.format(data=small_dir, out=tmp_path / "out", **paths) for word in command.split()]
     run(*arguments)
-    assert_matches_sql(run(*arguments)["result"], sql, small_dir)
+    assert_matches_sql(with_long_counts(run(*arguments)["result"]), sql, small_dir)
 
 
 def test_cli_reports_gaps_from_csv_with_the_phones_channel_names(spark, run, small_dir, tmp_path):

@@ -58,6 +58,9 @@ def test_p_values(spark):
         [0.05, 1, 0], rel=1e-8, abs=0
     )
     assert evaluate(t_p_value, [(1.959963985, 10**12)]) == pytest.approx([0.05], rel=1e-6)
+    for t in (0.3, 2.0, 9.0):
+        at_the_switch = [(t, 10**6), (t, 10**6 + 1)]
+        assert evaluate(t_p_value, at_the_switch) == pytest.approx([t_tail(t, 10**6)] * 2, rel=1e-8, abs=0)
     assert evaluate(t_p_value, [(None, 5), (1.0, 0)]) == (None, None)
     assert evaluate(chi_square_p_value, [(3.841458821, 1), (0.0, 0), (1390.0, 1)]) == pytest.approx(
         [0.05, 1, 0], rel=1e-8, abs=0

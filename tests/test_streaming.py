@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stratafill.jobs.streams import STREAM_JOBS, run_stream
+from stratafill.operators.linkage import with_long_counts
 from stratafill.plans import streams_sql
 from stratafill.sources.catalog import table_path
 from tests.support import assert_matches_sql
@@ -44,7 +45,7 @@ def test_shuffled_batches_with_a_stop_between_storing_and_committing(spark, awkw
         patch.setattr(job, "absorb", absorb_then_stop)
         run()
     deliver(2)
-    assert_matches_sql(run(), getattr(streams_sql, f"STREAM_{name.upper()}"), awkward_dir)
+    assert_matches_sql(with_long_counts(run()), getattr(streams_sql, f"STREAM_{name.upper()}"), awkward_dir)
 
 
 def test_a_stop_between_the_ledger_and_the_report_loses_nothing(spark, awkward_dir, tmp_path):
