@@ -129,7 +129,7 @@ def monoid_encoder(content: bytes, pattern: str = SPLIT_PATTERN) -> ChunkEncoder
             ids += map(ranks.__getitem__, (piece,) if piece in ranks else monoid.encode(piece))
         return ids
 
-    return ChunkEncoder(partial(map, encode_chunk), may_cut=pattern == SPLIT_PATTERN)
+    return ChunkEncoder(encode_chunk, may_cut=pattern == SPLIT_PATTERN)
 
 
 class BytePairCodec:

@@ -9,10 +9,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,8 @@ _CACHED_CHUNKS = 600_000
 _LONGEST_CACHED_CHUNK = 32
 # The split pattern of word-level BPE files, which drops white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Latin and Cyrillic letters that are normalized one by one, whatever stands beside them.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
 # The second-last UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -36,8 +38,8 @@ _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 class ChunkEncoder:
     """Encodes texts through a function of their chunks, and remembers a bounded number of its answers."""
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[Sequence[int]]], may_cut: bool = True):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunk: Callable[[bytes], list[int]], may_cut: bool = True):
+        self._encode_chunk = encode_chunk
         self._may_cut = may_cut
         self._known: dict[bytes, bytes] = {}
 
@@ -56,14 +58,16 @@ class ChunkEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, chunks))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(new, self._encode_chunks([chunks[index] for index in new]), strict=True):
-            encoded[index] = array("I", ids).tobytes()
-        if len(self._known) + len(new) > _CACHED_CHUNKS:
-            self._known.clear()
-            new = range(min(len(chunks), _CACHED_CHUNKS))
-        self._known.update((chunks[i], encoded[i]) for i in new if len(chunks[i]) <= _LONGEST_CACHED_CHUNK)
+        known = self._known
+        encoded = list(map(known.get, chunks))
+        if len(known) > _CACHED_CHUNKS:
+            # Only the chunks that have just come up again stay.
+            known = self._known = {chunk: ids for chunk, ids in zip(chunks, encoded, strict=True) if ids is not None}
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            chunk = chunks[index]
+            encoded[index] = ids = array("I", self._encode_chunk(chunk)).tobytes()
+            if len(chunk) <= _LONGEST_CACHED_CHUNK:
+                known[chunk] = ids
         return encoded
 
 
@@ -123,12 +127,33 @@ def library_encoder(content: bytes) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_chunks(chunks: list[bytes]) -> Iterator[list[int]]:
-        for some in batched(chunks, 256):
-            texts = [chunk.decode(errors="replace") for chunk in some]
-            yield from [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_text(text: bytes) -> list[int]:
+        return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
-    return ChunkEncoder(encode_chunks, may_cut=_splits_at_safe_cuts(json.loads(content)))
+    if not _splits_at_safe_cuts(json.loads(content)):
+        return ChunkEncoder(encode_text, may_cut=False)
+    spelling, tokenize = _letter_spelling(tokenizer), tokenizer.model.tokenize
+    is_plain_word = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch
+
+    def encode_chunk(chunk: bytes) -> list[int]:
+        # Splitting a word costs three times as much as merging it, so a plain word goes straight to the model.
+        if is_plain_word(word := chunk.decode(errors="replace")):
+            return [token.id for token in tokenize(word.translate(spelling))]
+        return encode_text(chunk)
+
+    return ChunkEncoder(encode_chunk)
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer hands its model for each plain letter, and for the space before a word."""
+
+    def spell(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        ((piece, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        return piece
+
+    letters = re.findall(f"[{_PLAIN_LETTERS}]", "".join(map(chr, range(ord(max(_PLAIN_LETTERS)) + 1))))
+    return {ord(" "): spell(" a").removesuffix("a")} | {ord(letter): spell(letter) for letter in letters}
 
 
 def _splits_at_safe_cuts(config: dict) -> bool:

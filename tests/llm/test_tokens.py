@@ -53,6 +53,14 @@ def test_cutting_texts_into_chunks_changes_no_id(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == expected
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS, RANKS])
+def test_every_letter_and_sign_of_the_european_scripts_within_a_word(name, monkeypatch):
+    monkeypatch.setattr("stratafill.llm.tokenizing._CACHED_CHUNKS", 100)
+    text = "".join(f" {sign}a{sign}{sign}. B{sign}\n{sign}" for sign in map(chr, [*range(0x500), *range(0x2000, 0x2070)]))
+    expected = rank_encoding().encode_ordinary(text) if name == RANKS else library_ids(name, text)
+    assert all(encoder(name).encode(pa.array([text.encode()]))[0].tolist() == expected for _ in range(2))
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     config = json.loads(Path(vocabulary_file(BYTES)).read_text())
     config["pre_tokenizer"]["add_prefix_space"] = True
