@@ -23,10 +23,10 @@ from stratafill.llm.toxicity_features import (
     FEATURES,
     STEM_LENGTHS,
     Lexicon,
+    Uses,
     document_votes,
     feature_matrix,
     plain_forms,
-    stems,
 )
 from stratafill.session import materialize
 
@@ -103,19 +103,13 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     def count_terms(batches: Batches) -> Batches:
         for batch in slices(batches):
             words, labels = split_words(as_strings(batch["text"])), batch["label"].to_numpy()
-            plain, _ = plain_forms(words.vocabulary)
+            forms = plain_forms(words.vocabulary)[0].dictionary_encode()
+            uses = Uses(*words.occurrences(forms.indices.to_numpy()), forms.dictionary)
             for length in STEM_LENGTHS:
-                terms = stems(plain, length).dictionary_encode()
-                text, term = words.occurrences(terms.indices.to_numpy())
-                n_terms = len(terms.dictionary)
-                yield pa.record_batch(
-                    {
-                        "length": np.full(n_terms, length),
-                        "term": terms.dictionary,
-                        "n_clean": np.bincount(term[labels[text] == 0], minlength=n_terms),
-                        "n_toxic": np.bincount(term[labels[text] == 1], minlength=n_terms),
-                    }
-                )
+                terms, text, term, n_votes = uses.votes(length)
+                by_label = np.bincount(2 * term + labels[text], n_votes, 2 * len(terms)).astype(np.int64)
+                columns = [np.full(len(terms), length), terms, by_label[::2], by_label[1::2]]
+                yield pa.record_batch(columns, ["length", "term", "n_clean", "n_toxic"])
 
     clean_vote, toxic_vote = votes = document_votes(*examples.selectExpr("count_if(label = 1)", "count(*)").first())
     counts = map_batches(examples, count_terms, "length long, term string, n_clean long, n_toxic long")

@@ -40,24 +40,53 @@ FEATURES = (
 
 # The share of toxic documents among those that use an abusive term.
 _PRECISION = 0.95
+_MOST_VOTES = 3
 _UNMASK = np.frombuffer(bytes.maketrans("".join(LOOKALIKES).encode(), "".join(LOOKALIKES.values()).encode()), np.uint8)
 
 
+class Uses(NamedTuple):
+    """The distinct pairs of a text and one of the plain word ``forms``, in order."""
+
+    text: np.ndarray
+    form: np.ndarray
+    forms: pa.StringArray
+
+    def votes(self, length: int) -> tuple[pa.StringArray, np.ndarray, np.ndarray, np.ndarray]:
+        """The stems of a length, and each text, stem and number of votes: one for each form, up to a few."""
+        terms = stems(self.forms, length).dictionary_encode()
+        pairs, n_forms = np.unique(self.text << 32 | terms.indices.to_numpy()[self.form], return_counts=True)
+        return terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(n_forms, _MOST_VOTES)
+
+
 class Lexicon(NamedTuple):
-    """Terms, the evidence that each is abusive, and how much one clean and one toxic document adds to it."""
+    """Terms by stem length, the evidence that each is abusive, and what a clean and a toxic text's vote adds to it."""
 
     terms: dict[int, list[str]]
     evidence: dict[int, list[float]]
     votes: tuple[float, float]
 
-    def weigh(self, plain: pa.StringArray) -> np.ndarray:
-        """The strongest evidence against each word, whole or by a stem."""
-        strongest = np.full(len(plain), -np.inf)
-        for length, terms in self.terms.items():
-            found = pc.index_in(stems(plain, length), pa.array(terms, pa.string())).fill_null(len(terms))
-            strongest = np.maximum(strongest, np.append(self.evidence[length], -np.inf)[found.to_numpy()])
+    def covers(self, plain: pa.StringArray) -> np.ndarray:
+        """Whether each word is listed, whole or by a stem."""
+        found = [self._find(plain, length) >= 0 for length in self.terms]
+        return np.logical_or.reduce([np.zeros(len(plain), bool), *found])
+
+    def weigh(self, uses: Uses, own_labels: np.ndarray | None) -> np.ndarray:
+        """The strongest evidence against each use, by its word or a stem, less the votes of its own text."""
+        strongest = np.full(len(uses.text), -np.inf)
+        for length in self.terms:
+            term = self._find(uses.forms, length)[uses.form]
+            listed = np.flatnonzero(term >= 0)
+            evidence = np.array(self.evidence[length])[term[listed]]
+            if own_labels is not None:
+                text = uses.text[listed]
+                _, pair, n_forms = np.unique(text << 32 | term[listed], return_inverse=True, return_counts=True)
+                evidence -= np.minimum(n_forms, _MOST_VOTES)[pair] * np.array(self.votes)[own_labels[text]]
+            strongest[listed] = np.maximum(strongest[listed], evidence)
         return strongest
 
+    def _find(self, plain: pa.StringArray, length: int) -> np.ndarray:
+        return pc.index_in(stems(plain, length), pa.array(self.terms[length], pa.string())).fill_null(-1).to_numpy()
+
 
 def document_votes(n_toxic: int, n_documents: int) -> tuple[float, float]:
     """The log-likelihood ratio, abusive against neutral, of a term's use in a clean and in a toxic document."""
@@ -95,7 +124,7 @@ def stems(plain: pa.StringArray, length: int) -> pa.StringArray:
 def feature_matrix(texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None = None) -> np.ndarray:
     """A row of ``FEATURES`` for each binary text.
 
-    For the texts that the lexicon was learned from, pass their labels. Each text's own vote is then taken out of
+    For the texts that the lexicon was learned from, pass their labels. Each text's own votes are then taken out of
     the evidence, so that it looks as an unseen text would.
     """
     words = split_words(as_strings(texts))
@@ -111,11 +140,10 @@ def feature_matrix(texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | N
     def rate(at: np.ndarray) -> np.ndarray:
         return count(at) / np.maximum(n_words, 1)
 
-    evidence = lexicon.weigh(plain)
-    listed = places(np.isfinite(evidence))
-    strength = evidence[words.codes[listed]]
-    if own_labels is not None:
-        strength = strength - np.array(lexicon.votes)[own_labels[owners[listed]]]
+    listed = places(lexicon.covers(plain))
+    forms = plain.take(words.codes[listed]).dictionary_encode()
+    pairs, use = np.unique(owners[listed] << 32 | forms.indices.to_numpy(), return_inverse=True)
+    strength = lexicon.weigh(Uses(pairs >> 32, pairs & 0xFFFFFFFF, forms.dictionary), own_labels)[use]
     tiers = [listed[strength >= tier] for tier in EVIDENCE_TIERS]
     addresses = places(pc.is_in(plain, pa.array(SECOND_PERSON)))
     return np.column_stack(
