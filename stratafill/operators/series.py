@@ -3,6 +3,9 @@
 A plain window sends a whole series to one task. Here only short series take that route. A long one is cut
 into blocks of consecutive rows. Each block is windowed on its own and reduced to one summary row; a window
 over the summaries tells every block what lies before and after it; and the two answers are merged.
+
+A sample finds the long series and their cuts. For a table too large for that sample, series are counted instead, and
+Spark's range partitioning cuts the long ones, so that a block's size does not grow with the table.
 """
 
 from __future__ import annotations
@@ -14,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote, quoted
-from stratafill.operators.joins import join_groups
+from stratafill.operators.joins import join_groups, lookup
 from stratafill.operators.skew import Split, find_split
+from stratafill.session import HOT_GROUP_ROWS, limit, materialize
 
 POSITION = "row_position"
 
 # Inside a look's value, ``OVER {TIED_ROWS}`` spans the rows of a block that tie in the first order column.
 TIED_ROWS = "<tied rows>"
 
+_HOT_GROUPS_PER_RANGE = 16
 _EARLIER_ROWS = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
@@ -105,6 +110,8 @@ def scan_series(
     """
     keys, order, steps = as_list(keys), as_list(order), steps or ({},)
     split = split or find_split(df, keys, order)
+    if split.is_coarse:
+        return _scan_counted(df, keys, order, steps, drop_copies, split)
     if split.is_long is None:
         return _scan_short(df, keys, order, steps, drop_copies)
     short = _scan_short(df.where(f"NOT {split.is_long}"), keys, order, steps, drop_copies)
@@ -160,19 +167,41 @@ def _scan_short(rows: DataFrame, keys: list[str], order: list[str], steps: _Step
     return rows.drop("_place")
 
 
+def _scan_counted(
+    df: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool, split: Split
+) -> DataFrame:
+    range_rows = _HOT_GROUPS_PER_RANGE * limit(df, HOT_GROUP_ROWS)
+    lengths = materialize(aggregate(df, keys, _length="count(*)").where(f"_length > {range_rows}"))
+    (n_long,) = lengths.selectExpr("sum(_length)").first()
+    if not n_long:
+        return _scan_short(df, keys, order, steps, drop_copies)
+    marked = lookup(df, lengths, keys)
+    short, long = (marked.where(f"_length IS {test}").drop("_length") for test in ("NULL", "NOT NULL"))
+    scanned = _scan_long(long, keys, order, steps, drop_copies, split, n_ranges=n_long // range_rows + 1)
+    return _scan_short(short, keys, order, steps, drop_copies).unionByName(scanned)
+
+
 def _scan_long(
-    rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool, split: Split
+    rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool, split: Split, n_ranges: int = 0
 ) -> DataFrame:
     if drop_copies and split.is_crowded:
         # No cut can part the copies of one row, so they are combined on the map side first.
         rows, drop_copies = rows.dropDuplicates([*keys, *order]), False
-    rows = _numbered(derive(rows, _block=split.block), _window(["_block", *keys], order), drop_copies)
+    if n_ranges:
+        # Spark samples its ranges anew in every job, so the blocks are stored once they are drawn.
+        ranged = rows.repartitionByRange(n_ranges, *quoted([*keys, *split.order]))
+        rows = materialize(derive(ranged, _block="spark_partition_id()"))
+    else:
+        rows = derive(rows, _block=split.block)
+    rows = _numbered(rows, _window(["_block", *keys], order), drop_copies)
     for looks in steps:
-        rows = _scan_blocks(rows, keys, order, looks)
+        rows = _scan_blocks(rows, keys, order, looks, has_few_blocks=not n_ranges)
     return rows.drop("_block", "_place")
 
 
-def _scan_blocks(rows: DataFrame, keys: list[str], order: list[str], looks: Mapping[str, Look]) -> DataFrame:
+def _scan_blocks(
+    rows: DataFrame, keys: list[str], order: list[str], looks: Mapping[str, Look], has_few_blocks: bool
+) -> DataFrame:
     slots, block = _slots(looks), ["_block", *keys]
     within, across = _window(block, order), _window(keys, ["_block"])
     rows = _with_inputs(rows, block, order, slots)
@@ -188,8 +217,9 @@ def _scan_blocks(rows: DataFrame, keys: list[str], order: list[str], looks: Mapp
         for slot, look in slots.items()
     ]
     inside = derive(rows, **_over_window(within, looks)).drop(*slots)
-    # One row per block, and the number of cuts has a fixed bound.
-    both = join_groups(inside, F.broadcast(blocks.selectExpr(*quoted(block), "_start", *outside)), block)
+    around = blocks.selectExpr(*quoted(block), "_start", *outside)
+    # The cuts that come from the sample are bounded by its size.
+    both = join_groups(inside, F.broadcast(around), block) if has_few_blocks else lookup(inside, around, block)
     merged = {
         name: look.merge.format(inside=in_series(quote(name), look), outside=slot)
         for name, (slot, look) in zip(looks, slots.items())

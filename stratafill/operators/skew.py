@@ -13,9 +13,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, literals, quote, quoted
 from stratafill.functions.search import bounds_reached
-from stratafill.session import HOT_GROUP_ROWS, limit
+from stratafill.session import HOT_GROUP_ROWS, SAMPLE_ROWS, limit
 
-_SAMPLE_ROWS = 1 << 18
 _SAMPLES_PER_HOT_GROUP = 64
 _SAMPLES_PER_BLOCK = 16
 _MAX_PARTIAL_SKETCHES = 16_384
@@ -31,11 +30,16 @@ class Split(NamedTuple):
         is_long: Picks out the rows of long series; None if there are none.
         block: The block of such a row. It never falls along a series.
         is_crowded: Picks out rows that tie in such numbers that they overfill a block; None if none do.
+        is_coarse: The table is too large for the sample, so that ``is_long`` may miss series and ``block`` may be
+            of any size. Long series must then be found by counting.
+        order: The columns along which it cuts. Rows that tie in them are never parted.
     """
 
     is_long: str | None = None
     block: str = "0"
     is_crowded: str | None = None
+    is_coarse: bool = False
+    order: Sequence[str] = ()
 
 
 def group_hash(keys: Sequence[str]) -> str:
@@ -46,20 +50,24 @@ def group_hash(keys: Sequence[str]) -> str:
 def hot_group_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The points, in a column ``cut`` beside the group's ``key``, that divide hot groups into like blocks.
 
-    A group is hot from about ``spark.stratafill.hotGroupRows`` rows or 1/4096 of the table, whichever is
-    more. The sample has a fixed number of slots, so there are at most 16,384 cuts for a table of any size.
+    A group is hot from about ``spark.stratafill.hotGroupRows`` rows or 64 rows of the sample, whichever is more. The
+    sample has ``spark.stratafill.sampleRows`` slots and a cut for every 16, for a table of any size.
     """
+    return _ranked_sample(df, keys, order).where("is_cut").select("cut", "key")
+
+
+def _ranked_sample(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     rate = min(1.0, _SAMPLES_PER_HOT_GROUP / limit(df, HOT_GROUP_ROWS))
     drawn = df.selectExpr(*quoted([*keys, *order]), "rand(0) AS _draw").where(f"_draw < {rate}D")
-    slotted = derive(drawn, _slot=f"floor(_draw / {rate}D * {_SAMPLE_ROWS})")
+    slotted = derive(drawn, _slot=f"floor(_draw / {rate}D * {limit(df, SAMPLE_ROWS)})")
     parts = {"cut": _sort_point(keys, order), "key": f"struct({', '.join(quoted(keys)) or 0})"}
-    sample = aggregate(slotted, "_slot", **{name: f"min_by({part}, _draw)" for name, part in parts.items()}).coalesce(1)
+    winners = {name: f"min_by({part}, _draw)" for name, part in parts.items()}
     ranked = derive(
-        sample,
+        aggregate(slotted, "_slot", n_drawn="count(*)", **winners).coalesce(1),
         rank="row_number() OVER (PARTITION BY cut.group_hash ORDER BY cut)",
         size="count(*) OVER (PARTITION BY cut.group_hash)",
     )
-    return ranked.where(f"size >= {_SAMPLES_PER_HOT_GROUP} AND rank % {_SAMPLES_PER_BLOCK} = 0").select("cut", "key")
+    return derive(ranked, is_cut=f"size >= {_SAMPLES_PER_HOT_GROUP} AND rank % {_SAMPLES_PER_BLOCK} = 0")
 
 
 def few_partials(df: DataFrame) -> DataFrame:
@@ -70,21 +78,22 @@ def few_partials(df: DataFrame) -> DataFrame:
 def find_split(df: DataFrame, keys: Names, order: Names) -> Split:
     """Look for long series in one pass over the ``keys`` and ``order`` columns, without shuffling them."""
     keys, order = as_list(keys), as_list(order)
-    cuts = hot_group_cuts(df, keys, order)
+    cuts = derive(_ranked_sample(df, keys, order), cut="if(is_cut, cut, NULL)")
     # A test of the key itself reaches the scan, where it can skip folders and row groups; a hash cannot.
     is_plain = len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, (StringType, IntegralType))
-    long, crowded, n_cuts, as_json = (
-        aggregate(cuts, "cut", repeats="count(*)", key="first(key)")
+    long, crowded, n_cuts, as_json, is_coarse = (
+        aggregate(cuts, "cut", repeats="count(cut)", key="first(key)", n_drawn="sum(n_drawn)")
         .selectExpr(
-            f"collect_set({'key' if is_plain else 'struct(cut.group_hash)'})",
+            f"collect_set({'key' if is_plain else 'struct(cut.group_hash)'}) FILTER (WHERE cut IS NOT NULL)",
             "collect_list(if(repeats > 1, xxhash64(cut), NULL))",
-            "count(*)",
+            "count(cut)",
             f"to_json(collect_list(cut), {_EXACT_TIMES})",
+            f"coalesce(sum(n_drawn), 0) > {limit(df, SAMPLE_ROWS)}",
         )
         .first()
     )
     if not long:
-        return Split()
+        return Split(is_coarse=is_coarse, order=order)
     point_type = cuts.schema["cut"].dataType.simpleString()
     point = f"CAST({_sort_point(keys, order)} AS {point_type})"
     # Spark folds this into one constant; spelled out as literals it would be a huge expression tree.
@@ -93,6 +102,8 @@ def find_split(df: DataFrame, keys: Names, order: Names) -> Split:
         is_long=_is_among(quote(keys[0]) if is_plain else group_hash(keys), [value for (value,) in long]),
         block=bounds_reached(point, n_cuts, lambda number: f"element_at({bounds}, {number})"),
         is_crowded=f"xxhash64({point}) IN ({literals(crowded)})" if crowded else None,
+        is_coarse=is_coarse,
+        order=order,
     )
 
 

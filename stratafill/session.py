@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 HOT_GROUP_ROWS = "spark.stratafill.hotGroupRows"
 BROADCAST_BYTES = "spark.stratafill.broadcastBytes"
 INLINE_ROWS = "spark.stratafill.inlineRows"
+SAMPLE_ROWS = "spark.stratafill.sampleRows"
+PARTITION_BYTES = "spark.stratafill.partitionBytes"
+SUMMARY_ROWS = "spark.stratafill.summaryRows"
 
-# Each limit chooses between two exact plans. None of them changes a result.
+# All but the last choose between two exact plans. A model whose summary exceeds the last stops with an error.
 _DEFAULT_LIMITS = {
     HOT_GROUP_ROWS: 65_536,
     BROADCAST_BYTES: 64 * 1024 * 1024,
     INLINE_ROWS: 1_000,
+    SAMPLE_ROWS: 262_144,
+    PARTITION_BYTES: 128 * 1024 * 1024,
+    SUMMARY_ROWS: 1_000_000,
 }
 
 _SESSION_SETTINGS = {
