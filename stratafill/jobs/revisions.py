@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafill.functions.expressions import derive
+from stratafill.functions.expressions import aggregate, derive
 from stratafill.operators.gaps import interpolate_linear
 from stratafill.operators.joins import lookup
 from stratafill.operators.missing import missing_to_null
@@ -57,7 +57,7 @@ class InterpolatedLatitudes:
         self.table.replace(derive(filled, revision_id="NULL", is_new="false", fill_before="fill_after"))
 
     def refill(self, revisions: DataFrame) -> None:
-        """Interpolate again for the subjects with a winning revision, and store the rows that differ."""
+        """Interpolate again between the observations around each subject's revisions, and store the rows that differ."""
         incoming = missing_to_null(revisions).select(*READING, "uploaded_at", "revision_id", "raw_latitude")
         winners = superseding_versions(incoming, self.table.read(matching=incoming), READING)
         revised = materialize(
@@ -68,7 +68,8 @@ class InterpolatedLatitudes:
                 "true AS is_revised",
             )
         )
-        touched = self.table.read(matching=revised.select("uuid"))
+        spans = aggregate(revised, "uuid", _from="min(eventid)", _to="max(eventid)")
+        touched = self.table.read_around(spans, is_anchor="raw_latitude IS NOT NULL")
         others = lookup(touched, revised.select(*READING, "is_revised"), READING).where("is_revised IS NULL")
         series = derive(
             others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude"

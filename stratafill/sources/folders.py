@@ -1,8 +1,9 @@
-"""A read-only view of folders on any file system that Spark can reach."""
+"""Folders and small notes on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,29 @@ def size(spark: SparkSession, path: str) -> int:
     return sum(file_system.getContentSummary(entry.getPath()).getLength() for entry in found)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    location, file_system = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    location, file_system = _resolve(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has made {path}.")
+
+
 def _resolve(spark: SparkSession, path: str):
     # PySpark has no file-system API of its own, so this goes through Hadoop's.
     context = spark.sparkContext

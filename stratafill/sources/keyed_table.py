@@ -2,140 +2,198 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegralType, LongType, StructField, StructType
 
-from stratafill.functions.expressions import aggregate, literals, quote, quoted
-from stratafill.operators.joins import lookup, rows_if_few
+from stratafill.functions.expressions import aggregate, derive, quote, quoted
+from stratafill.operators.joins import lookup
 from stratafill.operators.reshape import empty_table
-from stratafill.session import materialize
+from stratafill.session import PARTITION_BYTES, limit, materialize
 from stratafill.sources import files, folders
+from stratafill.sources.key_layout import PARTITION_COLUMNS, KeyLayout
 
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
-_MAX_KEYS_IN_SCAN = 256
+_OPEN_ENDS = {"_from": f"{-(2**63)}L", "_to": f"{2**63 - 1}L"}
 
 
 class _Commit(NamedTuple):
     """A folder that holds the net effect of the versions from ``since`` to ``version``."""
 
-    version: int
+    name: str
     since: int
-    path: str
+    version: int
+    size: int
+    layout: Sequence | None
 
 
 class KeyedTable:
     """One row per key, kept as a full copy followed by the rows that changed since.
 
-    Each commit goes to a new folder, and counts once Spark has marked that folder complete. A stop midway
-    therefore leaves the table as it was, and an update writes the change, not the table. Keys must not be
-    NULL, and there must be one writer at a time. Nothing is ever deleted; see ``obsolete``.
+    Each commit goes to a new folder, and counts once a new manifest lists it with the other live folders. A stop
+    midway therefore leaves the table as it was, an update writes the change and not the table, and no reader looks
+    at past commits. A folder of more than twice ``spark.stratafill.partitionBytes`` is partitioned by the first
+    key, the *subject*, and by ranges of the second, the *order*, if that is an integer.
+
+    Keys must not be NULL, and there must be one writer at a time. Nothing is ever deleted; see ``obsolete``.
 
     Args:
         max_folders: When the table has this many, the next commit also takes in the recent, small ones.
+        append_only: No key is ever written twice, so that reading needs no choice among versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_folders: int = 24) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        max_folders: int = 24,
+        append_only: bool = False,
+    ) -> None:
         self.spark, self.path, self.keys, self.max_folders = spark, path, list(keys), max_folders
-        self.schema = StructType.fromDDL(schema)
+        self.schema, self._append_only, self._n_manifests = StructType.fromDDL(schema), append_only, 0
+        self._stored_schema = StructType([*self.schema, *_BOOKKEEPING])
+        is_ordered = len(self.keys) > 1 and isinstance(self.schema[self.keys[1]].dataType, IntegralType)
+        self._subject, self._order = quote(self.keys[0]), quote(self.keys[1]) if is_ordered else "0"
 
     def version(self) -> int:
         """The number of the latest commit; -1 before the first."""
         return max((commit.version for commit in self._live_commits()), default=-1)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns occur in ``matching``.
+        """The current rows, or only those whose leading key columns occur in ``matching``.
 
-        ``matching`` may hold any of the key columns. It is applied before versions are resolved, so that
-        only the rows asked for are shuffled.
+        Only the partitions that ``matching`` touches are opened, and only the rows asked for are shuffled.
         """
         commits = self._live_commits()
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        narrow = (lambda stored: stored) if matching is None else self._narrowing(matching)
-        rows = narrow(self._scan(commits[:1]))
-        if len(commits) > 1:
-            changes = narrow(self._scan(commits[1:]))
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(self._latest(changes))
-        return rows.where("NOT _removed").select(*quoted(self.schema.names))
+        if matching is None or not commits:
+            return self._resolve(self._scan(commits[:1]), self._scan(commits[1:]))
+        keys = [key for key in self.keys if key in matching.columns]
+        wanted = materialize(matching.selectExpr(*map(self._typed, keys)).distinct())
+        spans = derive(wanted, **(_OPEN_ENDS if len(keys) == 1 else dict.fromkeys(_OPEN_ENDS, self._order)))
+        parts = (self._scan(some, spans) for some in (commits[:1], commits[1:]))
+        return self._resolve(*(lookup(part, wanted, keys, "left_semi") for part in parts))
+
+    def read_between(self, spans: DataFrame) -> DataFrame:
+        """Each subject's rows with an order from ``_from`` to ``_to``, of which ``spans`` has one. NULL is open."""
+        ends = [f"coalesce({end}, {open_end}) AS {end}" for end, open_end in _OPEN_ENDS.items()]
+        spans, commits = materialize(spans.selectExpr(self._typed(self.keys[0]), *ends)), self._live_commits()
+        parts = (lookup(self._scan(some, spans), spans, self.keys[0], "inner") for some in (commits[:1], commits[1:]))
+        return self._resolve(*(part.where(f"{self._order} BETWEEN _from AND _to").drop(*_OPEN_ENDS) for part in parts))
+
+    def read_around(self, spans: DataFrame, is_anchor: str, margin: int = 1024) -> DataFrame:
+        """``read_between``, widened on each side to the nearest row outside for which ``is_anchor`` holds.
+
+        That row is sought within ``margin`` of the order. If there is none, the whole side is read.
+        """
+        spans, subject, order = materialize(spans), self.keys[0], self._order
+        nearby = self.read_between(derive(spans, _from=f"try_add(_from, -{margin})", _to=f"try_add(_to, {margin})"))
+        anchors = aggregate(
+            lookup(nearby.where(is_anchor), spans, subject, "inner"),
+            subject,
+            _from=f"max({order}) FILTER (WHERE {order} < _from)",
+            _to=f"min({order}) FILTER (WHERE {order} > _to)",
+        )
+        return self.read_between(spans.select(self._subject).join(anchors, subject, "left"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. ``version`` is as for ``upsert``."""
-        if (version := self._unused(version)) is not None:
-            self._commit(self._stamped(rows, version), version, since=0)
+        if (version := self._unused(self._live_commits(), version)) is not None:
+            self._commit([], self._stamped(rows, version), version)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows`` and take out the other keys in ``removed``, all at once.
 
         A ``version`` that the table has already reached is ignored, so a replayed batch changes nothing.
         """
-        if (version := self._unused(version)) is None:
+        commits = self._live_commits()
+        if (version := self._unused(commits, version)) is None:
             return
-        changes, commits = self._stamped(rows, version), self._live_commits()
+        changes = self._stamped(rows, version)
         if commits and removed is not None:
-            marks = removed.selectExpr(*quoted(self.keys), "true AS _removed", f"{version}L AS _version")
+            marks = removed.selectExpr(*map(self._typed, self.keys), "true AS _removed", f"{version}L AS _version")
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        if len(commits) < self.max_folders:
-            self._commit(changes, version, since=version)
-        else:
-            small = self._recent_and_small(commits)
-            self._commit(self._latest(changes.unionByName(self._scan(small))), version, since=small[0].since)
+        if len(commits) >= self.max_folders:
+            # Old folders that outweigh all later ones stay, so that a large one is seldom rewritten.
+            sizes = [commit.size for commit in commits]
+            start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), -2)
+            commits, changes = commits[:start], self._latest(changes.unionByName(self._scan(commits[start:])))
+        self._commit(commits, changes, version)
 
     def obsolete(self) -> list[str]:
         """Superseded and unfinished folders, which the table's owner may clear while no job is running."""
-        live = {commit.path for commit in self._live_commits()}
-        return [path for path in folders.find(self.spark, self.path, "versions-*") if path not in live]
+        live = {commit.name for commit in self._live_commits()}
+        return [path for path in folders.find(self.spark, self.path, "versions-*") if path.split("/")[-1] not in live]
 
-    def _unused(self, version: int | None) -> int | None:
+    @staticmethod
+    def _unused(commits: Sequence[_Commit], version: int | None) -> int | None:
         """The number for a new commit, or None if the one asked for has been reached."""
-        following = self.version() + 1
+        following = commits[-1].version + 1 if commits else 0
         if version is None:
             return following
         return version if version >= following else None
 
-    def _live_commits(self) -> list[_Commit]:
-        """The complete folders that no later one covers, oldest first."""
-        complete = []
-        for marker in folders.find(self.spark, self.path, "versions-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            _, since, version, _ = path.rsplit("-", 3)
-            complete.append(_Commit(int(version), int(since), path))
-        live = []
-        for commit in sorted(complete, reverse=True):
-            if not live or commit.version < live[-1].since:
-                live.append(commit)
-        return live[::-1]
-
-    def _recent_and_small(self, commits: list[_Commit]) -> list[_Commit]:
-        """Leave out the old folders that outweigh all later ones, so that a large one is seldom rewritten."""
-        sizes = [folders.size(self.spark, commit.path) for commit in commits]
-        start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), -2)
-        return commits[start:]
-
-    def _narrowing(self, matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """A filter to the keys in ``matching``. Files are sorted by key, so for few subjects most are skipped."""
-        keys = [key for key in self.keys if key in matching.columns]
-        wanted, leading = materialize(matching.select(*quoted(keys)).distinct()), quote(keys[0])
-        few = None
-        if isinstance(self.schema[keys[0]].dataType, (StringType, IntegralType)):
-            few = rows_if_few(wanted.select(leading).distinct(), _MAX_KEYS_IN_SCAN)
-        in_scan = f"{leading} IN ({literals(value for (value,) in few)})" if few else "true"
-        return lambda stored: lookup(stored.where(in_scan), wanted, keys, "left_semi")
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:010d}.json"
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.parquet(*(commit.path for commit in commits))
+    def _live_commits(self) -> list[_Commit]:
+        """The folders of the newest manifest, oldest first. Doubling steps find it from the last one seen."""
+        step = 1
+        while step:
+            if folders.is_file(self.spark, self._manifest(self._n_manifests + step)):
+                self._n_manifests, step = self._n_manifests + step, 2 * step
+            else:
+                step //= 2
+        if not self._n_manifests:
+            return []
+        listed = json.loads(folders.read_note(self.spark, self._manifest(self._n_manifests)))
+        return [_Commit(**commit) for commit in listed]
+
+    def _scan(self, commits: Sequence[_Commit], spans: DataFrame | None = None) -> DataFrame:
+        """The rows of some folders, or of those of their partitions that ``spans`` touch."""
+        plain = [f"{self.path}/{commit.name}" for commit in commits if not commit.layout]
+        parts = [self.spark.read.schema(self._stored_schema).parquet(*plain)] if plain else []
+        partitioned = StructType([*self._stored_schema, *(StructField(name, LongType()) for name in PARTITION_COLUMNS)])
+        for commit in (commit for commit in commits if commit.layout):
+            reader, folder = self.spark.read.schema(partitioned), f"{self.path}/{commit.name}"
+            layout = KeyLayout(*commit.layout)
+            rows = reader.parquet(folder) if spans is None else layout.scan(reader, folder, spans, self._subject)
+            parts += [] if rows is None else [rows.drop(*PARTITION_COLUMNS)]
+        return reduce(lambda upper, lower: upper.union(lower), parts or [empty_table(self.spark, self._stored_schema)])
+
+    def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = base if self._append_only else base.join(changes, self.keys, "left_anti")
+        return unchanged.unionByName(self._latest(changes)).where("NOT _removed").select(*quoted(self.schema.names))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
+        if self._append_only:
+            return changes
         return aggregate(changes, self.keys, _row="max_by(struct(*), struct(_version, NOT _removed))").select("_row.*")
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        typed = [f"CAST({quote(field.name)} AS {field.dataType.simpleString()})" for field in self.schema]
-        return rows.selectExpr(*typed, "false AS _removed", f"{version}L AS _version")
+    def _typed(self, name: str) -> str:
+        return f"CAST({quote(name)} AS {self.schema[name].dataType.simpleString()}) AS {quote(name)}"
 
-    def _commit(self, rows: DataFrame, version: int, since: int) -> None:
-        folder = f"{self.path}/versions-{since:08d}-{version:08d}-{uuid.uuid4().hex}"
-        files.write(rows.sortWithinPartitions(*quoted(self.keys)), folder, "parquet")
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.selectExpr(*map(self._typed, self.schema.names), "false AS _removed", f"{version}L AS _version")
+
+    def _commit(self, kept: list[_Commit], rows: DataFrame, version: int) -> None:
+        """Write a folder, write it again in partitions if it turns out large, and publish it after ``kept``."""
+        since = kept[-1].version + 1 if kept else 0
+        name = f"versions-{since:08d}-{version:08d}-{uuid.uuid4().hex}"
+        files.write(rows.sortWithinPartitions(*quoted(self.keys)), f"{self.path}/{name}", "parquet")
+        size, layout = folders.size(self.spark, folders.escape_glob(f"{self.path}/{name}")), None
+        if (n_buckets := size // limit(rows, PARTITION_BYTES)) > 1:
+            rows, name = self.spark.read.parquet(f"{self.path}/{name}"), f"{name}-partitioned"
+            layout = KeyLayout.plan(rows, self._subject, self._order, n_buckets)
+            arranged = layout.arrange(rows, self._subject, self._order)
+            ordered = arranged.sortWithinPartitions(*PARTITION_COLUMNS, *quoted(self.keys))
+            files.write(ordered, f"{self.path}/{name}", "parquet", PARTITION_COLUMNS)
+        live = [commit._asdict() for commit in (*kept, _Commit(name, since, version, size, layout))]
+        folders.publish_note(self.spark, self._manifest(self._n_manifests + 1), json.dumps(live))
+        self._n_manifests += 1

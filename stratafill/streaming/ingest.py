@@ -3,60 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from stratafill.functions.clock import hour_start
 from stratafill.functions.expressions import derive
 from stratafill.operators.joins import prefilter
 from stratafill.operators.missing import missing_to_null
-from stratafill.operators.reshape import empty_table
 from stratafill.session import materialize
-from stratafill.sources import folders
 from stratafill.sources.catalog import READING, SCHEMAS
+from stratafill.sources.keyed_table import KeyedTable
 from stratafill.streaming.job import StreamJob
 
 _KEYS_ONLY = "uuid string, eventid bigint"
-_CALENDAR = {"upload_date": "date(uploaded_at)", "upload_week": "trunc(date(uploaded_at), 'week')"}
-_BOOKKEEPING = [*(StructField(name, DateType()) for name in _CALENDAR), StructField("batch", LongType())]
+_UPLOAD_HOUR = f"coalesce({hour_start('uploaded_at')}, TIMESTAMP_NTZ '1970-01-01')"
 
 
 class ReadingLedger:
-    """The readings seen so far, as a Parquet table partitioned by ``upload_week`` and ``batch``.
+    """The readings seen so far, stored by the hour of their upload.
 
     A copy must be recognized however late it comes. Spark's state store would have to keep every key for
     ever on the executors. But a copy has the upload time of its original, so here a batch is compared only
-    with the stored days that it touches: other weeks are not listed, and other days' row groups are skipped.
+    with the stored hours that it touches. The batches' folders are folded together as they pile up.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = _KEYS_ONLY) -> None:
-        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        stored = f"{schema}, upload_hour timestamp_ntz, batch bigint"
+        self.table = KeyedTable(spark, path, ["upload_hour", *READING], stored, append_only=True)
 
     def read(self) -> DataFrame:
         """Every stored reading."""
-        if self._is_empty():
-            return empty_table(self.spark, self.schema)
-        return self._scan([self.path]).select(*self.schema.names)
+        return self.table.read().drop("upload_hour", "batch")
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's readings, once each, that no earlier batch had."""
         once = batch.dropDuplicates(READING)
-        if self._is_empty():
+        if self.table.version() < 0:
             return once
-        days, weeks = batch.selectExpr(*(f"collect_set({period})" for period in _CALENDAR.values())).first()
-        stored_weeks = folders.find(self.spark, self.path, f"upload_week={{{','.join(map(str, weeks))}}}")
-        if not stored_weeks:
-            return once
-        earlier = self._scan(stored_weeks).where(F.col("upload_date").isin(days)).where(f"batch < {batch_id}")
+        hours = batch.selectExpr(f"{_UPLOAD_HOUR} AS upload_hour")
+        earlier = self.table.read(matching=hours).where(f"batch < {batch_id}")
         return once.join(prefilter(earlier, batch.select(*READING)), READING, "left_anti")
 
     def record(self, readings: DataFrame, batch_id: int) -> None:
-        """Store a batch's unseen readings. A replay writes the same partitions again."""
-        dated = derive(readings, **_CALENDAR).selectExpr(*self.schema.names, *_CALENDAR, f"{batch_id}L AS batch")
-        by_day = dated.hint("rebalance", F.col("upload_date")).sortWithinPartitions(
-            "upload_week", "batch", "upload_date"
-        )
-        writer = by_day.write.partitionBy("upload_week", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        """Store a batch's unseen readings. A replay changes nothing."""
+        self.table.upsert(derive(readings, upload_hour=_UPLOAD_HOUR, batch=str(batch_id)), version=batch_id)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record the unseen readings and return them."""
@@ -64,13 +52,6 @@ class ReadingLedger:
         self.record(fresh, batch_id)
         return fresh
 
-    def _is_empty(self) -> bool:
-        return not folders.holds(self.spark, self.path, "upload_week=*")
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.option("basePath", self.path).parquet(*paths)
-
 
 class SensorIngest(StreamJob):
     """Append each arriving reading once to the table ``readings``, with NULL in place of NaN."""

@@ -44,23 +44,21 @@ class ForwardFill(StreamJob):
 
     def _context(self, batch: DataFrame) -> DataFrame:
         """The stored rows from the last observation before a subject's new readings to the first one after."""
-        spans = aggregate(batch, "uuid", _first="min(eventid)", _last="max(eventid)")
-        stored = lookup(self.table.read(matching=spans), spans, "uuid", "inner")
-        earlier = stored.where("eventid < _first AND latitude_source = eventid")
-        seeds = aggregate(
-            earlier, "uuid", eventid="max(eventid)", latitude="max_by(latitude, eventid)", stored_source="max(eventid)"
+        spans = aggregate(batch, "uuid", _from="min(eventid)", _to="max(eventid)")
+        return self.table.read_around(spans, is_anchor="latitude_source = eventid").selectExpr(
+            *READING,
+            "if(latitude_source = eventid, latitude, NULL) AS latitude",
+            "latitude_source AS stored_source",
+            "true AS is_stored",
         )
-        affected = stored.where("eventid >= _first AND coalesce(latitude_source <= _last, true)").selectExpr(
-            *READING, "if(latitude_source = eventid, latitude, NULL) AS latitude", "latitude_source AS stored_source"
-        )
-        return derive(affected.unionByName(seeds), is_stored="true")
 
 
 class LastKnownLocation(StreamJob):
     """One row per subject: its latest reading, its latest located one, and the readings since.
 
     A revision can withdraw a location, and then an older one counts again. So the winning version of every
-    reading is stored too, and the subjects that a batch touches are summarized anew from those.
+    reading is stored too. A subject that a batch touches is summarized anew from its last known location on, and
+    from further back only if that very reading is revised.
     """
 
     inputs = ("sensor_readings", "sensor_revisions")
@@ -88,7 +86,9 @@ class LastKnownLocation(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.winners.upsert(superseding_versions(batch, self.winners.read(matching=batch), READING), version=batch_id)
-        series = self.winners.read(matching=batch.select("uuid"))
+        known = self.table.read(matching=batch).select("uuid", "located_eventid")
+        since = "if(any(eventid <=> located_eventid), NULL, max(located_eventid))"
+        series = self.winners.read_between(aggregate(lookup(batch, known, "uuid"), "uuid", _from=since, _to="NULL"))
         latest = aggregate(series.where(_IS_LOCATED), "uuid", located_eventid="max(eventid)")
         tails = lookup(series, latest, "uuid").where("coalesce(eventid >= located_eventid, true)")
         subjects = aggregate(

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, INLINE_ROWS, build_session, settings
+from stratafill.session import PARTITION_BYTES, build_session, settings
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -60,7 +61,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Treat 64 rows as a hot group, and every table as too large to broadcast or to inline."""
-    with settings(spark, {HOT_GROUP_ROWS: 64, BROADCAST_BYTES: 0, INLINE_ROWS: 0}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 
@@ -69,3 +70,10 @@ def either_plan(request):
     """Run a test once with the default limits and once as if the data were huge."""
     if request.param == "split":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(params=["one folder", "partitions"])
+def either_layout(spark, request):
+    """Run a test once with stored tables as they come, and once with even small ones partitioned."""
+    with settings(spark, {PARTITION_BYTES: 4000} if request.param == "partitions" else {}):
+        yield

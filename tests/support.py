@@ -8,9 +8,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, INLINE_ROWS, settings
 from stratafill.sources.catalog import SCHEMAS, table_path
 
 NAN = float("nan")
+AS_IF_HUGE = {HOT_GROUP_ROWS: 64, BROADCAST_BYTES: 0, INLINE_ROWS: 0}
 
 
 def plain_sql(query):
@@ -53,6 +55,14 @@ def assert_matches_sql(df, sql, data_dir):
     assert_same_rows(actual, expected)
 
 
+def assert_same_under_every_plan(spark, build):
+    """Compute a table under the default limits, as if the data were huge, and with all broadcasts off."""
+    usual = rows_of(build())
+    for forced in (AS_IF_HUGE, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with settings(spark, forced):
+            assert_same_rows(build(), usual, tolerance=1e-7)
+
+
 def _sort_key(row):
     def key(value):
         is_number = isinstance(value, (int, float)) and not isinstance(value, bool)

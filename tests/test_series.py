@@ -14,7 +14,7 @@ from stratafill.operators.joins import fits_broadcast, lookup
 from stratafill.operators.skew import hot_group_cuts
 from stratafill.operators.timelines import merge_spans, resample_minutes
 from stratafill.plans import sensor_gaps_sql
-from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, settings
+from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, SAMPLE_ROWS, settings
 from stratafill.sources.catalog import load_table
 from tests.support import NAN, assert_matches_sql, assert_same_rows
 
@@ -49,8 +49,12 @@ def test_split_fills_agree_with_pandas(spark, runs):
     pd.testing.assert_frame_equal(filled[expected.columns].astype(float), expected)
 
 
-@pytest.mark.parametrize("hot_rows", [10**9, 2_000])
-def test_every_look_on_a_series_that_spills_the_window_buffer(spark, hot_rows):
+@pytest.mark.parametrize(
+    "limits",
+    [{HOT_GROUP_ROWS: 10**9}, {HOT_GROUP_ROWS: 2_000}, {HOT_GROUP_ROWS: 500, SAMPLE_ROWS: 100}],
+    ids=["whole", "sampled", "counted"],
+)
+def test_every_look_on_a_series_that_spills_the_window_buffer(spark, limits):
     table = spark.range(30_000).selectExpr(
         "CASE WHEN id < 15000 THEN 'hot' WHEN id < 24000 THEN NULL ELSE string(id % 50) END AS key",
         "md5(string(id)) AS at",
@@ -64,7 +68,7 @@ def test_every_look_on_a_series_that_spills_the_window_buffer(spark, hot_rows):
         "total": series.total_before("x"),
     }
     second = {"peak": series.max_before("total"), "trough": series.min_before("total - row_position")}
-    with settings(spark, {HOT_GROUP_ROWS: hot_rows}):
+    with settings(spark, limits):
         scanned = series.scan_series(table.union(table), "key", "at", first, second, drop_copies=True).toPandas()
     assert len(scanned) == 30_000
     for _, rows in scanned.groupby("key", dropna=False):
@@ -92,6 +96,20 @@ def test_a_series_with_a_third_of_the_rows_is_shared_among_tasks(spark):
     assert loads["max(row_position)"].max() == 199_999 and loads["count(1)"].max() < 600_000 / 8
 
 
+@pytest.mark.parametrize("n_rows", [10_000, 40_000])
+def test_blocks_do_not_grow_with_a_table_that_outgrows_the_sample(spark, monkeypatch, n_rows):
+    sizes, scan_blocks = [], series._scan_blocks
+
+    def measuring(rows, *arguments, **options):
+        sizes.extend(n for _, n in rows.groupBy("_block").count().collect())
+        return scan_blocks(rows, *arguments, **options)
+
+    monkeypatch.setattr(series, "_scan_blocks", measuring)
+    with settings(spark, {HOT_GROUP_ROWS: 128, SAMPLE_ROWS: 32}):
+        numbered = series.row_position(spark.range(n_rows).selectExpr("id % 2 AS key", "id"), "key", "id")
+        assert numbered.where("row_position = id DIV 2").count() == sum(sizes) == n_rows and max(sizes) < 3000
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_lookup_matches_null_keys_and_keeps_unmatched_rows(spark):
     rows = spark.range(600).selectExpr("id", "CASE WHEN id < 200 THEN NULL WHEN id < 500 THEN 1 ELSE id END AS key")
@@ -136,6 +154,7 @@ def test_spans_merge_at_exactly_the_gap_and_inside_a_longer_span(spark):
     ],
     ids=["merge", "refill"],
 )
+@pytest.mark.usefixtures("either_layout")
 def test_revisions_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path, kind, update, sql):
     revisions = load_table(spark, awkward_dir, "sensor_revisions")
     stored = kind(spark, str(tmp_path))

@@ -16,8 +16,8 @@ from stratafill.operators import deliveries
 from stratafill.operators.deliveries import identical_files, infer_json_fields
 from stratafill.operators.subjects import select_subject
 from stratafill.plans.transfers import infer_file_schemas
-from stratafill.session import settings
-from stratafill.sources import files
+from stratafill.session import PARTITION_BYTES, settings
+from stratafill.sources import files, folders
 from stratafill.sources.catalog import SCHEMAS, table_path
 from stratafill.sources.keyed_table import KeyedTable
 from stratafill.sources.lines import scan_checked_csv
@@ -270,6 +270,42 @@ def test_keyed_table_folds_small_changes_without_rewriting_a_large_load(spark, t
     assert len(table.obsolete()) == 4 and not any("-00000000-" in path for path in table.obsolete())
 
 
+def test_a_batch_of_many_subjects_opens_only_the_partitions_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["subject", "at"], "subject string, at bigint, seen boolean")
+    rows = spark.range(80_000).selectExpr("if(id % 2 = 0, 'busy', string(id % 4000)) AS subject", "id AS at")
+    with settings(spark, {PARTITION_BYTES: 50_000}):
+        table.replace(rows.selectExpr("*", "at % 100 = 0 AS seen"))
+    stored = spark.read.parquet(str(next(tmp_path.glob("*-partitioned")))).selectExpr("*", "_metadata.file_path AS path")
+    busy = stored.where("subject = 'busy'").toPandas().sort_values("at")
+    needed = {busy.path.iloc[-1], stored.where(f"_bucket <> {busy._bucket.iloc[0]}").first().path}
+    batch = stored.where(stored.path.isin(needed)).where("at > 75000").select("subject", "at").checkpoint()
+    assert busy.path.nunique() > 2 and batch.select("subject").distinct().count() > 256
+
+    # All other files are deliberately corrupted for the test, so that opening one would fail the read.
+    for part in tmp_path.rglob("*.parquet"):
+        if not any(path.endswith(str(part)) for path in needed):
+            part.write_text("unreadable")
+    assert_same_rows(table.read(matching=batch).drop("seen"), batch)
+    around = table.read_around(spark.sql("SELECT 'busy' AS subject, 79050L AS _from, 79100L AS _to"), "seen")
+    assert sorted(row.at for row in around.collect()) == list(range(79_000, 79_201, 2))
+
+
+def test_finding_the_live_folders_costs_as_much_after_a_thousand_commits_as_after_ten(spark, tmp_path, monkeypatch):
+    table, calls, costs = KeyedTable(spark, str(tmp_path), ["id"], "id bigint"), [], []
+    table.upsert(spark.range(2))
+    monkeypatch.setattr(folders, "_resolve", lambda *given, resolve=folders._resolve: calls.append(1) or resolve(*given))
+    manifest = (tmp_path / "manifests" / "0000000001.json").read_text()
+    for n_commits in (10, 1000):
+        for number in range(2, n_commits + 1):
+            later = manifest.replace('"version": 0', f'"version": {number}')
+            (tmp_path / "manifests" / f"{number:010d}.json").write_text(later)
+        assert table.version() == n_commits and len(calls) < 60
+        calls.clear()
+        assert table.read().count() == 2
+        costs.append(len(calls))
+    assert costs == [2, 2]
+
+
 def test_keyed_table_ignores_a_replay_and_an_unfinished_commit(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
     table.upsert(spark.range(2), version=0)

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from stratafill.jobs.streams import STREAM_JOBS, run_stream
 from stratafill.operators.linkage import with_long_counts
 from stratafill.plans import streams_sql
-from stratafill.sources.catalog import table_path
+from stratafill.session import PARTITION_BYTES, settings
+from stratafill.sources.catalog import load_table, table_path
 from tests.support import assert_matches_sql
 
 PARTS = 3
@@ -57,3 +58,14 @@ def test_a_stop_between_the_ledger_and_the_report_loses_nothing(spark, awkward_d
         job.ledger.admit(batch, batch_id)
         job.absorb(batch, batch_id)
     assert_matches_sql(job.result(), streams_sql.STREAM_LOW_BATTERY_GAPS, awkward_dir)
+
+
+def test_the_ledger_folds_its_folders_and_still_knows_every_copy(spark, awkward_dir, tmp_path):
+    job = STREAM_JOBS["sensor_ingest"](spark, str(tmp_path))
+    job.ledger.table.max_folders = 2
+    readings = job.prepare(load_table(spark, awkward_dir, "sensor_readings"))
+    with settings(spark, {PARTITION_BYTES: 6000}):
+        for batch_id in range(4):
+            job.absorb(readings.where(f"pmod(hash(eventid), 4) <= {batch_id}"), batch_id)
+    assert len({path.split("/versions-")[1].split("/")[0] for path in job.result().inputFiles()}) <= 2
+    assert_matches_sql(job.result(), streams_sql.STREAM_SENSOR_INGEST, awkward_dir)
