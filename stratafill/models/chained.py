@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from stratafill.functions.draws import normal, random_bits, uniform
-from stratafill.functions.expressions import derive, literal, quote, quoted
-from stratafill.models.design import Numeric, cross_products, describe_variables, missing_mask
+from stratafill.functions.expressions import aggregate, derive, literal, quote, quoted
+from stratafill.models.design import (
+    DEFAULT_LEVEL_TERMS,
+    Categorical,
+    Numeric,
+    cross_products,
+    describe_variables,
+    fetch_summary,
+    missing_mask,
+)
 from stratafill.operators.reshape import literal_rows
 from stratafill.session import materialize
 
@@ -32,6 +40,9 @@ class ChainedImputation:
     Complete rows never change, so their cross-products are taken once. A sweep touches only the incomplete
     rows, for all imputations together: one aggregate fits every model, and one projection redraws the
     columns in turn.
+
+    Only levels that occur are ever drawn, and all are reported. Those beyond a column's ``level_terms`` commonest
+    share one class in the models; a row that falls into it gets one of them by their frequencies.
     """
 
     def __init__(
@@ -43,11 +54,12 @@ class ChainedImputation:
         imputations: int = 5,
         sweeps: int = 5,
         seed: int = 42,
+        level_terms: int = DEFAULT_LEVEL_TERMS,
     ) -> None:
         if imputations < 2:
             raise ValueError("Pooling needs at least two imputations.")
         self._df, self._seed, self._imputations = df, seed, range(1, imputations + 1)
-        self._variables = describe_variables(df, numeric, categorical)
+        self._variables = describe_variables(df, numeric, categorical, level_terms)
         self._codes = [f"_code_{index}" for index in range(len(self._variables))]
         groups = [variable.terms(code) for variable, code in zip(self._variables, self._codes)]
         self._terms = ["1D", *(term for group in groups for term in group)]
@@ -67,6 +79,11 @@ class ChainedImputation:
         for _ in range(sweeps):
             self._drawn = materialize(self._redraw(generator))
             self._products |= self._measure(self._drawn)
+        self._rare_draws = {
+            variable.name: self._rare_level_draw(index, generator)
+            for index, variable in enumerate(self._variables)
+            if isinstance(variable, Categorical) and variable.has_rare
+        }
 
     def completed(self) -> DataFrame:
         """The table once per ``imputation``, numbered from 1, with observed values unchanged."""
@@ -76,7 +93,8 @@ class ChainedImputation:
             value = variable.decode(code) if variable.n_observed else "NULL"
             if self._is_whole(variable.name):
                 value = f"CAST(rint({value}) AS {dict(self._df.dtypes)[variable.name]})"
-            filled[variable.name] = f"coalesce({quote(variable.name)}, {value})"
+            rare = self._rare_draws.get(variable.name, "NULL")
+            filled[variable.name] = f"coalesce({quote(variable.name)}, {value}, {rare})"
         return derive(rows, **filled).select("imputation", *quoted(self._df.columns))
 
     def pooled(self) -> DataFrame:
@@ -92,7 +110,10 @@ class ChainedImputation:
             if not variable.n_observed:
                 rows.append((variable.name, None, n, n, *[None] * 7))
                 continue
-            for level, weights in self._quantities(index).items():
+            if variable.name in self._rare_draws:
+                rows += self._pooled_rare_levels(variable, n)
+            levels = [None] if isinstance(variable, Numeric) else variable.levels
+            for level, weights in zip(levels, self._quantities(index), strict=False):
                 means = np.array([total[0] @ weights / n for total in totals])
                 centred = [total - np.outer(total[0], total[0]) / n for total in totals]
                 variances = np.array([max(weights @ squares @ weights, 0) / max(n - 1, 1) for squares in centred])
@@ -102,6 +123,27 @@ class ChainedImputation:
                 )
         return literal_rows(self._df.sparkSession, rows, _POOLED_SCHEMA)
 
+    def _rare_level_draw(self, index: int, generator: np.random.Generator) -> str:
+        """One of a column's rare levels, by shares that each imputation draws from their posterior."""
+        variable = self._variables[index]
+        rare = self._df.where(f"{variable.encoded} = {len(variable.levels)}")
+        counted = aggregate(rare.selectExpr(f"string({quote(variable.name)}) AS level"), "level", n="count(*)")
+        levels, counts = zip(*sorted(fetch_summary(counted, "levels")), strict=True)
+        bounds = literal(np.cumsum(generator.dirichlet(counts))[:-1] for _ in self._imputations)
+        draw = uniform(self._seed, "_luck", str(index))
+        return f"{literal(levels)}[size(filter(element_at({bounds}, imputation), bound -> bound < {draw}))]"
+
+    def _pooled_rare_levels(self, variable: Categorical, n: int) -> list[tuple]:
+        rows = self.completed().unionByName(derive(self._df, imputation="0"))
+        rare = rows.where(f"{variable.encoded} = {len(variable.levels)}")
+        tallies = f"array({', '.join(f'count_if(imputation = {number})' for number in (0, *self._imputations))})"
+        pooled = []
+        for level, (n_seen, *counts) in fetch_summary(aggregate(rare, variable.name, _tallies=tallies), "levels"):
+            shares = np.array(counts) / n
+            estimates = _rubin(shares, shares * (1 - shares) / max(n - 1, 1), n)
+            pooled.append((variable.name, level, n, variable.n_missing, n_seen / variable.n_observed, *estimates))
+        return pooled
+
     def _per_imputation(self, rows: DataFrame) -> DataFrame:
         return derive(rows, imputation=f"explode({literal(self._imputations)})")
 
@@ -121,13 +163,13 @@ class ChainedImputation:
         ]
         return sum(parts, np.zeros((len(self._terms), len(self._terms))))
 
-    def _quantities(self, index: int) -> dict[str | None, np.ndarray]:
-        """A variable's value, or each of its level indicators, as weights on the terms."""
+    def _quantities(self, index: int) -> np.ndarray:
+        """A variable's value, or each of its class indicators, as weights on the terms."""
         variable, unit = self._variables[index], np.eye(len(self._terms))
         own = unit[self._own_terms[index]]
         if isinstance(variable, Numeric):
-            return {None: variable.mean * unit[0] + variable.scale * own[0]}
-        return dict(zip(variable.levels, [unit[0] - own.sum(axis=0), *own]))
+            return np.array([variable.mean * unit[0] + variable.scale * own[0]])
+        return np.array([unit[0] - own.sum(axis=0), *own])
 
     def _redraw(self, generator: np.random.Generator) -> DataFrame:
         rows = derive(self._drawn, _luck="xxhash64(_luck, imputation)")
@@ -157,7 +199,7 @@ class ChainedImputation:
         self, index: int, others: list[int], totals: list[np.ndarray], generator: np.random.Generator
     ) -> str:
         """The level with the highest score after adding Gumbel noise, which is a draw from the softmax."""
-        indicators = np.array(list(self._quantities(index).values()))
+        indicators = self._quantities(index)
         models = np.array([_draw_discriminant(total, others, indicators, generator) for total in totals])
         entries = []
         for level in range(len(indicators)):

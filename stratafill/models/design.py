@@ -11,19 +11,18 @@ from pyspark.sql import DataFrame, Row
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, quote, quoted
 from stratafill.operators.joins import rows_if_few
 from stratafill.operators.reshape import to_long
+from stratafill.session import SUMMARY_ROWS, limit
 
-MAX_SUMMARY_ROWS = 100_000
-MAX_LEVELS = 6
-MIN_LEVEL_SHARE = 0.005
-OTHER_LEVEL = "(other)"
+DEFAULT_LEVEL_TERMS = 24
 _MASK_BITS = 63
 
 
 def fetch_summary(summary: DataFrame, what: str) -> list[Row]:
     """Collect an aggregate that should be small, and fail plainly if it is not."""
-    rows = rows_if_few(summary, MAX_SUMMARY_ROWS)
+    most = limit(summary, SUMMARY_ROWS)
+    rows = rows_if_few(summary, most)
     if rows is None:
-        raise ValueError(f"There are more than {MAX_SUMMARY_ROWS} {what}; this model expects far fewer.")
+        raise ValueError(f"There are more than {most} {what}. If that is meant, raise {SUMMARY_ROWS}.")
     return rows
 
 
@@ -55,30 +54,44 @@ class Numeric:
 
 @dataclass(frozen=True)
 class Categorical:
-    """A text column, encoded as the number of its level. Level 0, the commonest, is the base."""
+    """A text column, encoded as the number of its class. Class 0, the commonest level, is the base.
+
+    Each of ``levels`` is a class. If the column ``has_rare`` levels beyond those, they share one last class.
+    """
 
     name: str
     n_observed: int
     n_missing: int
     levels: tuple[str, ...]
+    has_rare: bool
 
     @property
     def encoded(self) -> str:
-        branches = " ".join(f"WHEN {literal(level)} THEN {code}" for code, level in enumerate(self.levels))
-        return f"nvl2({quote(self.name)}, CASE {quote(self.name)} {branches} ELSE {len(self.levels) - 1} END, NULL)"
+        place = f"nullif(array_position({self._listed}, string({quote(self.name)})), 0)"
+        return f"nvl2({quote(self.name)}, int(coalesce({place} - 1, {len(self.levels)})), NULL)"
 
     def decode(self, code: str) -> str:
-        return f"{literal(self.levels)}[{code}]"
+        """The level of a class; NULL for the shared one."""
+        return f"get({self._listed}, {code})"
 
     def terms(self, code: str) -> list[str]:
-        return [f"double({code} <=> {level})" for level in range(1, len(self.levels))]
+        return [f"double({code} <=> {level})" for level in range(1, len(self.levels) + self.has_rare)]
+
+    @property
+    def _listed(self) -> str:
+        return f"CAST({literal(self.levels)} AS array<string>)"
 
 
 Variable = Numeric | Categorical
 
 
-def describe_variables(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> list[Variable]:
-    """Measure columns whose missing values are NULL already. Rare levels are pooled into one."""
+def describe_variables(
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], level_terms: int
+) -> list[Variable]:
+    """Measure columns whose missing values are NULL already.
+
+    The ``level_terms`` commonest levels of a text column each get a coefficient; any others share one.
+    """
     counts = [f"array(count({name}), count_if({name} IS NULL))" for name in quoted([*numeric, *categorical])]
     moments = [
         f"""array(coalesce(avg({name}), 0D), if(min({name}) < max({name}), stddev_pop({name}), 1D),
@@ -88,19 +101,18 @@ def describe_variables(df: DataFrame, numeric: Sequence[str], categorical: Seque
     counted, measured = df.selectExpr(f"array({', '.join(counts)})", f"array({', '.join(moments)})").first()
     variables = [Numeric(name, *count, *measures) for name, count, measures in zip(numeric, counted, measured)]
 
-    found = _commonest_levels(df, categorical) if categorical else []
+    found = _commonest_levels(df, categorical, level_terms) if categorical else []
     for name, (n_observed, n_missing) in zip(categorical, counted[len(numeric) :]):
-        common = [row for row in found if row.name == name and row.n >= MIN_LEVEL_SHARE * n_observed]
-        rest = () if common and sum(row.n for row in common) == n_observed else (OTHER_LEVEL,)
-        variables.append(Categorical(name, n_observed, n_missing, (*(row.level for row in common), *rest)))
+        common = {row.level: row.n for row in found if row.name == name}
+        variables.append(Categorical(name, n_observed, n_missing, tuple(common), sum(common.values()) < n_observed))
     return variables
 
 
-def _commonest_levels(df: DataFrame, cols: Sequence[str]) -> list[Row]:
+def _commonest_levels(df: DataFrame, cols: Sequence[str], most: int) -> list[Row]:
     labels = to_long(df, {name: f"string({quote(name)})" for name in cols}, label="name", value="level")
     counts = aggregate(labels.where("level IS NOT NULL"), ["name", "level"], n="count(*)")
     ranked = derive(counts, rank="row_number() OVER (PARTITION BY name ORDER BY n DESC, level)")
-    return sorted(fetch_summary(ranked.where(f"rank <= {MAX_LEVELS}"), "levels"), key=lambda row: row.rank)
+    return sorted(fetch_summary(ranked.where(f"rank <= {most}"), "levels"), key=lambda row: row.rank)
 
 
 def missing_mask(values: Sequence[str]) -> str:

@@ -16,34 +16,49 @@ from stratafill.operators.joins import lookup
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.series import (
     POSITION,
-    Look,
     following,
     following_position,
+    max_before,
     previous,
     previous_position,
     scan_series,
+    total_before,
 )
+from stratafill.operators.skew import Split, find_split
 from stratafill.session import materialize
 
 METERS_PER_DEGREE = 111_195.0
 _EULER_GAMMA = 0.5772156649
 # One imagined step at this rate, in square metres a second, gives subjects with few fixes a usable model.
 _PRIOR_DIFFUSION = 10.0
+_IS_POSSIBLE = "((abs(here.lat) <= 90 AND abs(here.lon) <= 180 AND (here.lat <> 0 OR here.lon <> 0)) IS TRUE)"
 
 
 def smooth_tracks(
-    readings: DataFrame, fix_error_m: float = 5.0, max_speed: float = 80.0, usual_interval: float = 60.0
+    readings: DataFrame,
+    fix_error_m: float = 5.0,
+    max_speed: float = 80.0,
+    usual_interval: float = 60.0,
+    max_false_run: int = 3,
 ) -> DataFrame:
     """Per ``uuid`` and ``eventid``: ``latitude``, ``longitude``, ``error_m``, ``status`` and ``false_fix``.
 
     ``error_m`` is the standard deviation of the position along each axis, in metres. ``status`` is
     'observed', 'interpolated', 'extrapolated' (before the first fix or after the last) or 'unlocated'.
 
-    A fix is false, and is refilled like a gap, if it lies at 0, 0 or off the globe, or if it is a lone
-    excursion that would take more than ``max_speed`` metres a second both ways. Where the phone's clock is
-    missing or runs backward, readings count as ``usual_interval`` seconds apart.
+    A fix is false, and is refilled like a gap, if it lies at 0, 0 or off the globe, or in an excursion: up to
+    ``max_false_run`` fixes in a row, also at either end of a series, that jumps of more than ``max_speed`` metres a
+    second set apart from the steady track. Where the phone's clock is missing or runs backward, readings count as
+    ``usual_interval`` seconds apart.
     """
-    steps = materialize(_between_true_fixes(readings, max_speed, usual_interval))
+    points = missing_to_null(readings).selectExpr(
+        "uuid",
+        "eventid",
+        "named_struct('lat', raw_latitude, 'lon', raw_longitude, 'at', recorded_at) AS here",
+    )
+    split = find_split(points, "uuid", "eventid")
+    excursions = _excursions(_pieces(points, split, max_speed, usual_interval), max_false_run)
+    steps = materialize(_between_true_fixes(lookup(points, excursions, ["uuid", "eventid"]), split, usual_interval))
     rates = aggregate(
         steps.where("is_fix"),
         "uuid",
@@ -82,50 +97,74 @@ def _squared_meters(a: str, b: str) -> str:
     return f"((pow({east}, 2) + pow({b}.lat - {a}.lat, 2)) * {METERS_PER_DEGREE**2}D)"
 
 
-def _nearest(condition: str, before: str, after: str) -> dict[str, Look]:
-    point = f"if({condition}, here, NULL)"
-    return {
-        before: previous(point),
-        f"{before}_position": previous_position(condition),
-        after: following(point),
-        f"{after}_position": following_position(condition),
-    }
+def _elapsed(a: str, b: str, n_rows: str, usual_interval: float) -> str:
+    return f"if({b}.at > {a}.at, {seconds_between(f'{a}.at', f'{b}.at')}, ({n_rows}) * {literal(usual_interval)})"
 
 
-def _between_true_fixes(readings: DataFrame, max_speed: float, usual_interval: float) -> DataFrame:
-    """Each reading's expected position, and its distances in time and space to the true fixes around it."""
+def _pieces(points: DataFrame, split: Split, max_speed: float, usual_interval: float) -> DataFrame:
+    """Cut each track at its impossible jumps.
 
-    def elapsed(a: str, b: str, rows: str) -> str:
-        return f"if({b}.at > {a}.at, {seconds_between(f'{a}.at', f'{b}.at')}, ({rows}) * {literal(usual_interval)})"
+    Returns a row for each piece's first fix ``here``, with the fix ``before`` it and the ``n_before`` earlier ones,
+    and a last row without ``here`` that closes the series.
+    """
+    looks = {
+        "before": previous(f"if({_IS_POSSIBLE}, here, NULL)"),
+        "before_id": previous(f"if({_IS_POSSIBLE}, eventid, NULL)"),
+        "before_position": previous_position(_IS_POSSIBLE),
+        "after_position": following_position(_IS_POSSIBLE),
+        "n_before": total_before(f"int({_IS_POSSIBLE})"),
+    }
+    fixes = scan_series(points, "uuid", "eventid", looks, drop_copies=True, split=split).where(_IS_POSSIBLE)
+    seconds = _elapsed("before", "here", f"{POSITION} - before_position", usual_interval)
+    is_jump = f"{_squared_meters('before', 'here')} > pow({literal(max_speed)} * greatest({seconds}, 1), 2)"
+    edges = fixes.selectExpr(
+        "uuid",
+        "eventid",
+        f"""stack(2, before IS NULL OR {is_jump}, n_before, here, before, before_id,
+                     after_position IS NULL, n_before + 1, NULL, here, eventid)
+            AS (is_edge, n_before, here, before, before_id)""",
+    )
+    return materialize(edges.where("is_edge"))
 
-    def since(point: str) -> str:
-        return elapsed(point, "here", f"{POSITION} - {point}_position")
 
-    def until(point: str) -> str:
-        return elapsed("here", point, f"{point}_position - {POSITION}")
+def _excursions(pieces: DataFrame, max_run: int) -> DataFrame:
+    """The short pieces that lie away from the steady ones around them, from ``eventid`` to ``false_until``."""
+    is_steady = f"next.n_before - n_before > {max_run}"
+    steady = {
+        "steady_before": previous(f"if({is_steady}, next.before, NULL)"),
+        "steady_after": following(f"if({is_steady}, here, NULL)"),
+    }
+    ends = {"next": following("struct(n_before, here, before, before_id)")}
+    scanned = scan_series(pieces, "uuid", "n_before", ends, steady)
+    # A series without any steady piece can only be judged by the fixes on both sides of an inner piece.
+    by_neighbours = "steady_before IS NULL AND steady_after IS NULL AND before IS NOT NULL AND next.here IS NOT NULL"
+    short = derive(
+        scanned.where(f"NOT {is_steady}"),
+        origin=f"if({by_neighbours}, before, steady_before)",
+        goal=f"if({by_neighbours}, next.here, steady_after)",
+    )
+    detour = f"least({_squared_meters('origin', 'here')}, {_squared_meters('next.before', 'goal')})"
+    jump = f"least({_squared_meters('before', 'here')}, {_squared_meters('next.before', 'next.here')})"
+    strays = short.where(f"{detour} > 4 * coalesce({_squared_meters('origin', 'goal')}, 0) AND 4 * {detour} > {jump}")
+    return strays.selectExpr("uuid", "eventid", "next.before_id AS false_until")
 
-    def too_fast(meters2: str, seconds: str) -> str:
-        return f"{meters2} > pow({literal(max_speed)} * greatest({seconds}, 1), 2)"
 
-    points = missing_to_null(readings).selectExpr(
-        "uuid",
-        "eventid",
-        "named_struct('lat', raw_latitude, 'lon', raw_longitude, 'at', recorded_at) AS here",
-    )
-    is_possible = "(abs(here.lat) <= 90 AND abs(here.lon) <= 180 AND (here.lat <> 0 OR here.lon <> 0))"
-    out, back = _squared_meters("left_fix", "here"), _squared_meters("here", "right_fix")
-    is_excursion = f"""{too_fast(out, since("left_fix"))} AND {too_fast(back, until("right_fix"))}
-                       AND 4 * {_squared_meters("left_fix", "right_fix")} < least({out}, {back})"""
-    is_fix = f"({is_possible} IS TRUE AND ({is_excursion}) IS NOT TRUE)"
-    scanned = scan_series(
-        points,
-        "uuid",
-        "eventid",
-        _nearest(is_possible, "left_fix", "right_fix"),
-        _nearest(is_fix, "origin", "goal"),
-        drop_copies=True,
+def _between_true_fixes(points: DataFrame, split: Split, usual_interval: float) -> DataFrame:
+    """Each reading's expected position, and its distances in time and space to the true fixes around it."""
+    is_fix = f"({_IS_POSSIBLE} AND (eventid <= greatest(false_until, earlier_false_until)) IS NOT TRUE)"
+    nearest = {
+        "origin": previous(f"if({is_fix}, here, NULL)"),
+        "origin_position": previous_position(is_fix),
+        "goal": following(f"if({is_fix}, here, NULL)"),
+        "goal_position": following_position(is_fix),
+    }
+    marks = {"earlier_false_until": max_before("false_until")}
+    timed = derive(
+        scan_series(points, "uuid", "eventid", marks, nearest, drop_copies=True, split=split),
+        is_fix=is_fix,
+        since=_elapsed("origin", "here", f"{POSITION} - origin_position", usual_interval),
+        until=_elapsed("here", "goal", f"goal_position - {POSITION}", usual_interval),
     )
-    timed = derive(scanned, is_fix=is_fix, since=since("origin"), until=until("goal"))
     progress = "since / (since + until)"
     latitude = f"origin.lat + (goal.lat - origin.lat) * {progress}"
     longitude = f"pmod(origin.lon + {_eastward('origin', 'goal')} * {progress} + 180, 360) - 180"

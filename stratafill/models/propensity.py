@@ -8,7 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stratafill.functions.expressions import derive, literal, quote, quoted
-from stratafill.models.design import describe_variables, linear, product_sums, symmetric, with_terms
+from stratafill.models.design import (
+    DEFAULT_LEVEL_TERMS,
+    describe_variables,
+    linear,
+    product_sums,
+    symmetric,
+    with_terms,
+)
 from stratafill.models.logistic import MAX_LOG_ODDS, minimize, probability
 
 _RIDGE = 1.0
@@ -16,15 +23,21 @@ _RIDGE = 1.0
 _TOLERANCE = 1e-2
 
 
-def response_weights(df: DataFrame, col: str, numeric: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
+def response_weights(
+    df: DataFrame,
+    col: str,
+    numeric: Sequence[str],
+    categorical: Sequence[str] = (),
+    level_terms: int = DEFAULT_LEVEL_TERMS,
+) -> DataFrame:
     """Add ``responded`` (``col`` is not NULL), its ``propensity`` and the inverse ``weight`` of responders.
 
     The propensity is logistic in the predictors and in flags for their gaps, which must be NULL. It is
     fitted by calibration (Tan, 2020) instead of by likelihood: the weighted responders then reproduce the
     table's size and every predictor's total, even if response is not truly logistic. Each Newton step is
-    one aggregate over the rows, and about four are needed.
+    one aggregate over the rows, and about four are needed. ``level_terms`` is as for ``describe_variables``.
     """
-    answer, *predictors = describe_variables(df, [col, *numeric], categorical)
+    answer, *predictors = describe_variables(df, [col, *numeric], categorical, level_terms)
     terms = [
         "1",
         *(term for variable in predictors for term in variable.terms(variable.encoded)),

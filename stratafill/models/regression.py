@@ -8,13 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stratafill.functions.draws import random_bits
-from stratafill.functions.expressions import derive, literal, quote, quoted
-from stratafill.models.design import cross_products, describe_variables, linear, missing_mask
+from stratafill.functions.expressions import aggregate, derive, literal, quote, quoted
+from stratafill.models.design import DEFAULT_LEVEL_TERMS, cross_products, describe_variables, linear, missing_mask
 
-_MAX_NUMERIC_PREDICTORS = 8
-_RIDGE = 1.0
-# Predictors are cut off at this many standard deviations, so that a wild value cannot give a wild fill.
-_MAX_DEVIATIONS = 8
+# Keeps the equations solvable for a predictor that is constant in the training rows.
+_LEAST_RIDGE = 1e-12
 
 
 def impute_by_regression(
@@ -25,27 +23,33 @@ def impute_by_regression(
     categorical: Sequence[str] = (),
     folds: int = 10,
     seed: int = 42,
+    level_terms: int = DEFAULT_LEVEL_TERMS,
+    max_patterns: int = 256,
 ) -> DataFrame:
     """Add ``predicted`` and ``filled``. Missing values must already be NULL.
 
     Rows are dealt into folds, and each is predicted from the other folds only, so comparing ``predicted``
     with the observed values shows the error that the fills have. A row is predicted from the numeric
     columns that it has, by a model fitted to all rows that have at least those. One pass gives the
-    cross-products of each fold and pattern, from which all of these models follow.
+    cross-products of each fold and pattern, from which all of these models follow. There is a model for every
+    pattern of gaps, so a call with more than ``max_patterns`` of them is refused. A prediction never leaves the
+    range of the values that its model was fitted to. ``level_terms`` is as for ``describe_variables``.
     """
-    if len(numeric) > _MAX_NUMERIC_PREDICTORS:
-        raise ValueError(
-            f"There is one model per pattern, so give at most {_MAX_NUMERIC_PREDICTORS} numeric predictors."
-        )
-    terms = ["1D"] + [
-        f"greatest(least({term}, {_MAX_DEVIATIONS}), -{_MAX_DEVIATIONS})"
-        for variable in describe_variables(df, numeric, categorical)
-        for term in variable.terms(variable.encoded)
-    ]
+    if 2 ** len(numeric) > max_patterns:
+        raise ValueError(f"{len(numeric)} numeric predictors need max_patterns of {2 ** len(numeric)}.")
+    target = quote(col)
     dealt = derive(
         df, _fold=f"int(pmod({random_bits(seed, quote(row_id))}, {folds}))", _mask=missing_mask(quoted(numeric))
     )
-    products = cross_products(dealt.where(f"{quote(col)} IS NOT NULL"), [*terms, quote(col)], ["_fold", "_mask"])
+    known = dealt.where(f"{target} IS NOT NULL")
+    variables = describe_variables(known, numeric, categorical, level_terms)
+    terms = ["1D", *(term for variable in variables for term in variable.terms(variable.encoded))]
+    products = cross_products(known, [*terms, target], ["_fold", "_mask"])
+    extremes = aggregate(known, "_fold", low=f"double(min({target}))", high=f"double(max({target}))").collect()
+
+    def seen_range(fold: int) -> list[float | None]:
+        seen = [value for other, *ends in extremes if other != fold for value in ends]
+        return [min(seen, default=None), max(seen, default=None)]
 
     def fit(fold: int, mask: int) -> list[float | None]:
         training = {key: matrix for key, matrix in sorted(products.items()) if key[0] != fold}
@@ -56,17 +60,22 @@ def impute_by_regression(
             return fit(fold, 2 ** len(numeric) - 1)
         # The numeric terms follow the intercept, in the order of the mask's bits.
         lacking = {1 + bit for bit in range(len(numeric)) if mask & (1 << bit)}
-        return _least_squares(sum(usable), [index for index in range(len(terms)) if index not in lacking])
+        return _least_squares(sum(usable), [term for term in range(len(terms)) if term not in lacking], len(numeric))
 
     models = literal([[fit(fold, mask) for mask in range(2 ** len(numeric))] for fold in range(folds)])
     prediction = linear(terms, [f"_model[{index}]" for index in range(len(terms))])
-    predicted = derive(derive(dealt, _model=f"{models}[_fold][_mask]"), predicted=prediction)
+    chosen = derive(dealt, _model=f"{models}[_fold][_mask]", _range=f"{literal(map(seen_range, range(folds)))}[_fold]")
+    predicted = derive(chosen, predicted=f"least(greatest({prediction}, _range[0]), _range[1])")
     return predicted.selectExpr(*quoted(df.columns), "predicted", f"coalesce({quote(col)}, predicted) AS filled")
 
 
-def _least_squares(products: np.ndarray, used: list[int]) -> list[float]:
-    """Regress the last term on the ``used`` ones. All others get a coefficient of 0."""
-    ridge = np.diag([0.0] + [_RIDGE] * (len(used) - 1))
+def _least_squares(products: np.ndarray, used: list[int], n_numeric: int) -> list[float]:
+    """Regress the last term on the ``used`` ones. All others get a coefficient of 0.
+
+    A numeric term's ridge is its variance in these rows, so it weighs as much as one row whatever the term's scale.
+    """
+    variances = np.diag(products) / products[0, 0] - (products[0] / products[0, 0]) ** 2
+    ridge = np.diag([0.0, *(max(variances[term], _LEAST_RIDGE) if term <= n_numeric else 1.0 for term in used[1:])])
     coefficients = np.zeros(len(products) - 1)
-    coefficients[used] = np.linalg.solve(products[np.ix_(used, used)] + ridge, products[used, -1])
+    coefficients[used] = np.linalg.lstsq(products[np.ix_(used, used)] + ridge, products[used, -1])[0]
     return coefficients.tolist()

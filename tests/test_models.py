@@ -151,6 +151,17 @@ def test_regression_fill_is_as_good_as_the_line_on_measured_time(spark, data_dir
     assert root_mean_square(both.predicted - both.perceived) <= 1.05 * root_mean_square(line - both.perceived)
 
 
+@pytest.mark.parametrize("perceived", ["NULL", "4D"], ids=["silent", "reporting"])
+def test_regression_fill_withstands_one_extreme_predictor(spark, medium_dir, perceived):
+    subjects = to_spark(spark, frame(SUBJECTS, medium_dir)[["uuid", "age", "actual", "perceived"]])
+    wild = subjects.union(spark.sql(f"SELECT 'WILD', 30, 99999D, {perceived}"))
+    rows = impute_by_regression(wild, "perceived", "uuid", ["age", "actual"]).toPandas()
+    both = rows.dropna(subset=["perceived", "actual"])
+    line = np.polyval(np.polyfit(both.actual, both.perceived, 1), both.actual)
+    assert root_mean_square(both.predicted - both.perceived) <= 1.05 * root_mean_square(line - both.perceived)
+    assert rows.filled.max() == rows.perceived.max()
+
+
 def test_a_prediction_does_not_depend_on_the_rows_own_value(spark):
     def predictions(own):
         table = spark.range(200).selectExpr("id", "nullif(id % 17, 3) AS x", f"if(id = 5, {own}, sqrt(id % 17)) AS y")
@@ -214,6 +225,15 @@ def test_chained_imputation_removes_the_bias_of_selective_gaps(spark):
     assert completed.groupby("id").y.nunique().tolist() == np.where(holes.y.isna(), 5, 1).tolist()
 
 
+@pytest.mark.parametrize("level_terms", [3, 24])
+def test_chained_imputation_reports_all_levels_and_draws_only_real_ones(spark, level_terms):
+    table = spark.range(600).selectExpr("id", "id % 7 AS x", "if(id % 9 = 0, NULL, 'level ' || id % 20) AS kind")
+    model = ChainedImputation(table, "id", ["x"], ["kind"], imputations=2, sweeps=1, level_terms=level_terms)
+    pooled = {row.level: row.estimate for row in model.pooled().where("column_name = 'kind'").collect()}
+    shares = model.completed().toPandas().kind.value_counts(normalize=True, dropna=False)
+    assert set(pooled) == {f"level {number}" for number in range(20)} and pooled == pytest.approx(shares.to_dict())
+
+
 def test_chained_imputation_of_awkward_subjects(spark, awkward_dir):
     pooled = screen_time.chained_multiple_imputation(spark, awkward_dir).toPandas()
     assert pooled.column_name.nunique() == 6 and pooled.drop(columns="level").notna().all(axis=None)
@@ -295,6 +315,30 @@ def test_tracks_are_accurate_and_their_errors_are_calibrated_per_subject(spark):
         assert rows[rows.status == "extrapolated"].sort_values("eventid").error_m.is_monotonic_increasing
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_runs_of_false_fixes_and_false_ends_are_flagged_but_a_real_move_is_not(spark):
+    # Each digit is a fix that many degrees north, and each dash a gap. Only the last two tracks are all true.
+    tracks = {
+        "two": "00000550-0000",
+        "three": "0" * 60 + "55-5" + "0" * 60,
+        "scattered": "00005790000",
+        "ends": "5-00000055",
+        "true between": "05550000505000000",
+        "short": "050",
+        "moved": "000000555555",
+        "moved in hops": "00000024888888",
+    }
+    rows = [
+        (uuid, at, datetime(2024, 1, 1, at // 60, at % 60), None if mark == "-" else 40 + int(mark) + at / 1e4, 9.0)
+        for uuid, marks in tracks.items()
+        for at, mark in enumerate(marks)
+    ]
+    for row in smooth_tracks(spark.createDataFrame(rows, TRACK_SCHEMA).coalesce(2)).collect():
+        is_move = row.uuid.startswith("moved")
+        assert row.false_fix == (tracks[row.uuid][row.eventid] not in "0-" and not is_move), row
+        assert is_move or row.latitude < 40.1
+
+
 def test_hidden_stretches_of_the_sample_tracks_are_refilled_within_their_errors(spark, medium_dir):
     is_hidden = "pmod(hash(uuid, eventid DIV 8), 5) = 0"
     readings = derive(
