@@ -6,15 +6,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import NumericType
 
 from stratafill.functions.expressions import aggregate, derive, literal, quote, quoted
 from stratafill.functions.missing import require_columns
-from stratafill.operators.joins import lookup, rows_if_few
+from stratafill.operators.joins import lookup, rows_if_few, with_scalars
 from stratafill.operators.reshape import to_long
-from stratafill.session import INLINE_ROWS, limit
+from stratafill.session import INLINE_ROWS, limit, materialize
 
 _BOUNDS = {"lo": ">=", "hi": "<="}
-_RULE_STRIPES = 64
 
 
 def apply_rules(df: DataFrame, rules: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -54,12 +54,36 @@ def _by_expression(df: DataFrame, rules: list[Row], fields: Sequence[str]) -> Da
 
 
 def _by_join(df: DataFrame, rules: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A range join. A rule's narrowest range lies in two cells of a grid as wide as it, and only those are tried."""
+    numeric = [field for field in fields if isinstance(df.schema[field].dataType, NumericType)]
+
+    def axis_value(suffix: str) -> str:
+        values = ", ".join(["0D", *(f"double({quote(field + suffix)})" for field in numeric)])
+        return f"array({values})[_grid.axis]"
+
+    def cell(value: str) -> str:
+        return f"floor({value} / _grid.width)"
+
+    def grid(axis: int, field: str) -> str:
+        length = f"double({quote(field + '_hi')}) - {quote(field + '_lo')}"
+        width = f"pow(2, ceil(log2(greatest({length}, 0) + 1)))"
+        return f"if(abs({length}) < 1e15, named_struct('width', {width}, 'axis', {axis}), NULL)"
+
+    # A rule without any closed range lies in the single cell of axis 0.
+    grids = ["named_struct('width', 1e300D, 'axis', 0)", *(grid(axis, field) for axis, field in enumerate(numeric, 1))]
+    gridded = derive(rules, _grid=f"array_min(array({', '.join(grids)}))")
+    ends = f"explode(array_distinct(array({cell(axis_value('_lo'))}, {cell(axis_value('_hi'))})))"
+    in_use = gridded.selectExpr("collect_set(_grid) AS _grids", "collect_set(struct(scheme)) AS _schemes")
+    combinations = with_scalars(materialize(df.select(*quoted(fields)).distinct()), in_use)
+    placed = derive(derive(combinations, _grid="explode(_grids)"), _cell=cell(axis_value("")))
+
     matches = " AND ".join(
         f"({quote(f'{field}_{end}')} IS NULL OR {quote(field)} {comparison} {quote(f'{field}_{end}')})"
         for field in fields
         for end, comparison in _BOUNDS.items()
     )
-    combinations = derive(df.select(*quoted(fields)).distinct(), _stripe=f"explode(sequence(0, {_RULE_STRIPES - 1}))")
-    tried = combinations.join(derive(rules, _stripe=f"pmod(hash(rule_id), {_RULE_STRIPES})"), "_stripe")
-    first = f"min_by({_outcome('rule_id', 'target_code')}, struct(priority, rule_id)) FILTER (WHERE {matches})"
-    return lookup(df, aggregate(tried, [*fields, "scheme"], _winner=first), fields, "inner")
+    fitting = placed.join(derive(gridded, _cell=ends), ["_grid", "_cell"]).where(matches)
+    unmatched = combinations.selectExpr(*quoted(fields), "inline(_schemes)", "true AS _is_default")
+    first = f"min_by({_outcome('rule_id', 'target_code')}, struct(_is_default, priority, rule_id))"
+    winners = aggregate(fitting.unionByName(unmatched, allowMissingColumns=True), [*fields, "scheme"], _winner=first)
+    return lookup(df, winners, fields, "inner")
