@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote, quoted
 from stratafill.functions.statistics import chi_square_p_value
-from stratafill.operators.joins import join_groups
+from stratafill.operators.joins import join_groups, rows_if_few
 from stratafill.operators.missing import drop_incomplete
 from stratafill.operators.reshape import union_keyed
-from stratafill.session import materialize
+from stratafill.session import INLINE_ROWS, limit, materialize
 
 _COLUMN_STRIPES = 16
 _EXPECTED = "double(row_total) * column_total / grand_total"
@@ -24,7 +24,10 @@ class Contingency:
     def __init__(self, df: DataFrame, row: str, col: str, by: Names = ()) -> None:
         self.row, self.col, self.by = row, col, as_list(by)
         self._cell = [*self.by, row, col]
-        self.counts = materialize(aggregate(drop_incomplete(df, [row, col]), self._cell, n="count(*)"))
+        counts = materialize(aggregate(drop_incomplete(df, [row, col]), self._cell, n="count(*)"))
+        # In one partition, a short table's totals need neither joins nor shuffles.
+        self._is_short = rows_if_few(counts.coalesce(1), limit(df, INLINE_ROWS)) is not None
+        self.counts = counts.coalesce(1) if self._is_short else counts
 
     def table(self, margins: bool = True) -> DataFrame:
         """``n`` for every combination of occurring levels, zeros included.
@@ -49,9 +52,14 @@ class Contingency:
         ``correction`` applies Yates' correction at one degree of freedom. ``compat`` gives the original
         test, which took the margins for data: the statistic is the uncorrected one, and ``dof`` is r * c.
         """
-        cells = join_groups(self.counts, self._totals("row_total", self.row), [*self.by, self.row])
-        cells = join_groups(cells, self._totals("column_total", self.col), [*self.by, self.col])
-        cells = derive(join_groups(cells, self._totals("grand_total"), self.by), expected=_EXPECTED)
+        cells = self.counts
+        for name, levels in {"row_total": [self.row], "column_total": [self.col], "grand_total": []}.items():
+            keys = [*self.by, *levels]
+            if self._is_short:
+                cells = derive(cells, **{name: f"sum(n) OVER (PARTITION BY {', '.join(['n > 0', *quoted(keys)])})"})
+            else:
+                cells = join_groups(cells, self._totals(name, *levels), keys)
+        cells = derive(cells, expected=_EXPECTED)
         # An empty cell adds its expected count. Those counts are what the occupied cells leave of the
         # total, so the empty cells need not be listed; decimals keep the subtraction exact.
         total = "CAST(sum(n) AS DECIMAL(19, 0))"

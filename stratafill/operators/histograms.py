@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
-from stratafill.functions.expressions import Names, aggregate, derive
+from stratafill.functions.expressions import Names, aggregate, derive, literal, literals, quote
+from stratafill.functions.missing import observed
 from stratafill.functions.search import bounds_reached
 from stratafill.operators.columnwise import ColumnValues
 from stratafill.session import materialize
@@ -12,6 +16,22 @@ from stratafill.session import materialize
 _BISECT_ABOVE_BINS = 32
 
 
+def panel_histograms(df: DataFrame, col: str, panel: str, bins: Mapping[str, int]) -> DataFrame:
+    """``histogram`` by ``panel``, for a few known panels with their own numbers of bins, in two plain passes."""
+    rows = df.selectExpr(quote(panel), f"double({observed(df, col)}) AS _value").where("_value IS NOT NULL")
+    spans = aggregate(rows.where(f"{quote(panel)} IN ({literals(bins)})"), panel, lo="min(_value)", hi="max(_value)")
+    cells = []
+    for name, low, high in sorted(spans.collect()):
+        low, high = (low - 0.5, high + 0.5) if low == high else (low, high)
+        edges = [*(low + number * ((high - low) / bins[name]) for number in range(bins[name])), high]
+        for number, (lo, hi) in enumerate(pairwise(map(literal, edges))):
+            below = "<=" if number == bins[name] - 1 else "<"
+            n = f"count_if({quote(panel)} = {literal(name)} AND _value >= {lo} AND _value {below} {hi})"
+            cells.append(f"struct({literal(name)}, {number}, {lo}, {hi}, {n})")
+    cell_type = f"struct<{quote(panel)}: string, bin: int, lo: double, hi: double, n: bigint>"
+    return aggregate(rows, (), cells=f"CAST(array({', '.join(cells)}) AS array<{cell_type}>)").selectExpr("inline(cells)")
+
+
 def histogram(df: DataFrame, col: Names, bins: int = 10, by: Names = ()) -> DataFrame:
     """Count a column's values in equal bins from its least to its greatest value, skipping NULL and NaN.
 

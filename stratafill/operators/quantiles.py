@@ -16,17 +16,21 @@ from stratafill.session import HOT_GROUP_ROWS, limit, materialize
 _SLICES = 4096
 
 
-def exact_median(df: DataFrame, col: Names, sentinels: Sentinels = (), by: Names = ()) -> DataFrame:
+def exact_median(
+    df: DataFrame, col: Names, sentinels: Sentinels = (), by: Names = (), max_group_rows: float = math.inf
+) -> DataFrame:
     """``n`` valid values and their exact ``median``, the midpoint of the middle two for an even count.
 
     For a list of columns the result has a row for each, under ``column_name``.
 
     No more than ``spark.stratafill.hotGroupRows`` values of a group are ever brought together. For a larger
     group, histograms first close a bracket around the middle, by a factor of about 4,096 per pass and
-    without shuffling the rows; the values outside it are only counted.
+    without shuffling the rows; the values outside it are only counted. A caller that knows ``max_group_rows``
+    saves the pass that looks for such groups.
     """
     values = ColumnValues(df, col, sentinels, by)
-    brackets = _middle_brackets(values, limit(df, HOT_GROUP_ROWS))
+    most = limit(df, HOT_GROUP_ROWS)
+    brackets = _middle_brackets(values, most) if max_group_rows > most else None
     if brackets is None:
         rows = derive(values.rows(), _lo="NULL", _hi="NULL", _below="0L", _above="0L")
     else:

@@ -8,21 +8,20 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from stratafill.functions.draws import normal, uniform
-from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, quote, quoted
+from stratafill.functions.expressions import Names, aggregate, as_list, derive, literal, literals, quote, quoted
 from stratafill.functions.missing import Sentinels, is_sentinel, observed
 from stratafill.functions.statistics import Sample, pooled_t, steady_mean, sum_of_squares, t_p_value
 from stratafill.operators.contingency import Contingency
-from stratafill.operators.histograms import histogram
+from stratafill.operators.histograms import panel_histograms
 from stratafill.operators.impute import point_in_range
 from stratafill.operators.joins import with_scalars
 from stratafill.operators.missing import drop_incomplete
 from stratafill.operators.quantiles import exact_median
-from stratafill.operators.reshape import to_long, with_every_label
+from stratafill.operators.reshape import literal_rows, to_long, with_every_label
 from stratafill.operators.summary import mean_formula
-from stratafill.session import materialize
 
 METHODS = ("mean", "median", "random")
 
@@ -30,6 +29,10 @@ METHODS = ("mean", "median", "random")
 BASELINE_SIZE, BASELINE_MEAN, BASELINE_STDDEV = 60, 3.75, 1.25
 ORIGINAL_BINS, COMPARED_BINS = 10, 5
 
+_FILLS = """column_name string, n bigint, n_filled bigint, valid_mean double, valid_squares double,
+    mean_fill double, random_fill double, median_fill double"""
+_MOMENTS = "n bigint, n_missing bigint, fill_value double, stddev double"
+
 
 def default_baseline(spark: SparkSession, seed: int) -> DataFrame:
     """A seeded normal sample, in a column ``val``, for studies that bring no baseline of their own."""
@@ -79,9 +82,13 @@ class ImputationStudy:
         self.baseline = default_baseline(df.sparkSession, seed) if baseline is None else baseline
         self._draw = uniform(seed, "column_name") if draw is None else literal(draw)
 
-    @cached_property
+    @property
     def fills(self) -> DataFrame:
         """Per ``column_name``: the three fill values and the moments of the valid values."""
+        return literal_rows(self.df.sparkSession, self._fill_rows, _FILLS)
+
+    @cached_property
+    def _fill_rows(self) -> list[Row]:
         values = to_long(self.complete, self.cols)
         drawn_from = observed(values, "value", () if self.compat else self.sentinels)
         measures = {
@@ -89,18 +96,17 @@ class ImputationStudy:
             "mean_fill": mean_formula(values, "value", self.sentinels, self.compat),
             "random_fill": point_in_range(drawn_from, self._draw),
         }
-        medians = exact_median(self.complete, self.cols, self.sentinels)
-        fills = aggregate(values, "column_name", **measures)
-        return materialize(fills.join(medians.selectExpr("column_name", "median AS median_fill"), "column_name"))
+        measured = aggregate(values, "column_name", **measures).collect()
+        n_rows = max((row.n for row in measured), default=0)
+        medians = exact_median(self.complete, self.cols, self.sentinels, max_group_rows=n_rows).collect()
+        median_of = {row.column_name: row.median for row in medians}
+        return [Row(**row.asDict(), median_fill=median_of[row.column_name]) for row in measured]
 
     def filled(self, method: str) -> DataFrame:
         """The complete rows with the sentinels replaced by one of ``METHODS``."""
         if method not in METHODS:
             raise ValueError(f"method must be one of {METHODS}.")
-        rows = self.complete
-        for col in self.cols:
-            rows = derive(self._with_fills(rows, col), **{col: self._replaced(col, method)}).drop("_fills")
-        return rows
+        return derive(self.complete, **{col: self._replaced(col, method) for col in self.cols})
 
     def tests(self) -> DataFrame:
         """Per ``column_name``, each method's fill and its t-test of the baseline against the filled column."""
@@ -127,17 +133,18 @@ class ImputationStudy:
 
     def histograms(self, col: str) -> DataFrame:
         """Five histograms by ``panel``: the column in all rows as it came, its three fills and the baseline."""
-        original = histogram(self.df, col, ORIGINAL_BINS).selectExpr("'original' AS panel", "*")
         fills = {method: self._replaced(col, method) for method in METHODS}
-        filled = to_long(self._with_fills(self.complete, col), fills, label="panel", value="val")
-        compared = filled.unionByName(self.baseline.selectExpr("'baseline' AS panel", "val"))
-        return original.unionByName(histogram(compared, "val", COMPARED_BINS, "panel"))
-
-    def _with_fills(self, rows: DataFrame, col: str) -> DataFrame:
-        return with_scalars(rows, self.fills.where(f"column_name = {literal(col)}").selectExpr("struct(*) AS _fills"))
+        panels = (
+            to_long(self.complete, fills, label="panel", value="val")
+            .union(self.df.selectExpr("'original'", quote(col)))
+            .union(self.baseline.selectExpr("'baseline'", "val"))
+        )
+        bins = {"original": ORIGINAL_BINS, **dict.fromkeys([*METHODS, "baseline"], COMPARED_BINS)}
+        return panel_histograms(panels, "val", "panel", bins)
 
     def _replaced(self, col: str, method: str) -> str:
-        return f"if({is_sentinel(col, self.sentinels)}, _fills.{method}_fill, {quote(col)})"
+        fill = next((row[f"{method}_fill"] for row in self._fill_rows if row.column_name == col), None)
+        return f"if({is_sentinel(col, self.sentinels)}, double({literal(fill)}), {quote(col)})"
 
 
 class MissingnessStudy:
@@ -158,11 +165,10 @@ class MissingnessStudy:
             fill_value=mean_formula(complete, col, sentinels, compat),
         )
         stddev = f"sqrt(try_divide({_after_filling('fill_value').squares}, n - 1))"
-        self._moments = materialize(
-            moments.selectExpr("n", "n_filled AS n_missing", "fill_value", f"{stddev} AS stddev")
-        )
+        self._moments = moments.selectExpr("n", "n_filled AS n_missing", "fill_value", f"{stddev} AS stddev").first()
 
-        rows = with_scalars(complete, self._moments.selectExpr("fill_value AS _fill", "fill_value + stddev AS _bar"))
+        fill = f"double({literal(self._moments.fill_value)})"
+        rows = derive(complete, _fill=fill, _bar=f"{fill} + {literal(self._moments.stddev)}")
         filled = derive(rows, _filled=f"if({is_sentinel(col, sentinels)}, _fill, {quote(col)})")
         self.flagged = filled.selectExpr(
             *quoted(df.columns),
@@ -184,7 +190,8 @@ class MissingnessStudy:
         test = self._contingency.test(compat=self.compat).selectExpr("chi2", "int(dof) AS dof", "p_value")
         heavy = self._contingency.counts.selectExpr("sum(if(heavy, n, 0)) AS n_high")
         outcomes = [f"nvl2(fill_value, {name}, NULL) AS {name}" for name in ("n_high", "chi2", "dof", "p_value")]
-        return with_scalars(with_scalars(test, heavy), self._moments).selectExpr(*self._moments.columns, *outcomes)
+        moments = f"inline(array(CAST(struct({literals(self._moments)}) AS struct<{_MOMENTS}>)))"
+        return with_scalars(test, heavy).selectExpr("*", moments).selectExpr(*self._moments.asDict(), *outcomes)
 
 
 def compare_imputations(
