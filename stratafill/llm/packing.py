@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratafill.llm.arrays import binary_column, count_up, offsets_of
 from stratafill.llm.tasks import map_groups
-from stratafill.llm.texts import count_groups, text_rows
+from stratafill.llm.texts import count_groups, slices, text_rows
 from stratafill.llm.tokenizing import SharedEncoder, library_encoder
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -78,8 +78,8 @@ def pack_documents(
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, offsets = tokenizer.load().encode(group["text"], end_id)
-        doc_tokens = np.diff(offsets)
+        encoded = [tokenizer.load().encode(batch["text"], end_id) for batch in slices(group.to_batches())]
+        doc_tokens = np.concatenate([np.diff(offsets) for _, offsets in encoded])
         n_pieces = -(-doc_tokens // capacity)
         document = np.repeat(np.arange(len(group)), n_pieces)
         start = count_up(n_pieces) * capacity
@@ -93,7 +93,7 @@ def pack_documents(
                 "doc_tokens": doc_tokens[document],
                 "sequence_id": (group["group"][0].as_py() << 32) + sequence,
                 "offset": offset,
-                "ids": binary_column(ids, offsets_of(length)),
+                "ids": binary_column(np.concatenate([ids for ids, _ in encoded]), offsets_of(length)),
             }
         )
 

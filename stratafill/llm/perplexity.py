@@ -28,7 +28,7 @@ from stratafill.session import materialize
 START, END, STUTTER = 0xFF, 0xFE, 0xFD
 
 _SYMBOLS_AT_ONCE = 1 << 20
-_COUNTS_HELD = 4 << 20
+_COUNTS_HELD = 2 << 20
 _CALIBRATION_FOLDS = 5
 _DOCUMENT = "doc_id long, text_hash long, lang string, trusted boolean"
 

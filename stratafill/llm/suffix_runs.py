@@ -160,51 +160,39 @@ def sorted_runs(block: TextBlock, names: np.ndarray, routing: Routing, sort_entr
 
 
 def _encode_runs(block: TextBlock, names: np.ndarray, entries: Entries, buckets: np.ndarray) -> pa.RecordBatch:
-    """An entry that repeats an earlier one in full is settled here, so a passage costs one entry per run.
-
-    Its span still travels to the entry's bucket. Whatever rows a retried task sorts together, each bucket then
-    hears of exactly the same windows.
-    """
-    window, lead_width = block.window, block.window - block.core
-    lengths = np.stack((entries.last + window - entries.anchor, entries.anchor - entries.first))
-    rows = np.hstack(
-        (
-            _big_endian(buckets, 4),
-            _sort_key(block.read(entries.anchor, window), lengths[0]),
-            _sort_key(block.read(entries.first, lead_width), lengths[1]),
-        )
-    )
     text_rank = np.argsort(np.lexsort(names[::-1]))
-    order = np.argsort(text_rank[entries.text] << 32 | entries.anchor)
-    order = order[np.argsort(_as_strings(rows)[order], kind="stable")]
-    rows, entries, buckets, lengths = rows[order], entries.take(order), buckets[order], lengths[:, order]
-    places = np.vstack((names[:, entries.text], entries.anchor - block.offsets[entries.text]))
-
-    whole = rows.view(f"V{rows.shape[1]}").ravel()
-    opens_class = np.concatenate(([True], whole[1:] != whole[:-1]))
-    earliest = np.maximum.accumulate(np.where(opens_class, np.arange(len(rows)), 0))
-    is_repeat = (places != places[:, earliest]).any(axis=0)
-
+    order = np.argsort(buckets << 32 | text_rank[entries.text], kind="stable")
+    in_use, starts = np.unique(buckets[order], return_index=True)
     compress = zstandard.ZstdCompressor(level=1).compress
-    runs = []
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(buckets)) + 1), len(rows)]):
-        repeats, kept = start + np.flatnonzero(is_repeat[start:end]), start + np.flatnonzero(~is_repeat[start:end])
-        anchors = places[2, repeats]
-        spans = np.vstack((places[:2, repeats], anchors - lengths[1, repeats], anchors + lengths[0, repeats]))
-        suffixes, leads = rows[kept, 4 : 4 + window], rows[kept, 6 + window : -2]
-        shared = common_prefixes(suffixes, lengths[0, kept])
-        parts = (
-            _pack_numbers(np.vstack((places[:, kept], lengths[:, kept], shared))),
-            front_encode(suffixes, lengths[0, kept], shared),
-            front_encode(leads, lengths[1, kept], np.zeros_like(shared)),
-            _pack_numbers(spans),
-        )
-        runs.append((buckets[start], *map(compress, parts)))
-    bucket, *blobs = zip(*runs, strict=True)
-    columns = [pa.array(bucket, pa.int32()), *(pa.array(blob, pa.binary()) for blob in blobs)]
+    runs = [[*map(compress, _encode_run(block, names, entries.take(run)))] for run in np.split(order, starts[1:])]
+    columns = [pa.array(in_use, pa.int32()), *(pa.array(part, pa.binary()) for part in zip(*runs, strict=True))]
     return pa.record_batch(columns, ["bucket", "numbers", "tails", "leads", "repeats"])
 
 
+def _encode_run(block: TextBlock, names: np.ndarray, entries: Entries) -> tuple[bytes, bytes, bytes, bytes]:
+    """Sort and front-code one bucket's entries, which come from the earliest on.
+
+    An entry that repeats an earlier one in full is settled here, so a passage costs one entry per run. Its span
+    still travels with the run. Whatever rows a retried task sorts together, each bucket then hears of exactly the
+    same windows.
+    """
+    lengths = np.stack((entries.last + block.window - entries.anchor, entries.anchor - entries.first))
+    suffixes = _sort_key(block.read(entries.anchor, block.window), lengths[0])
+    leads = _sort_key(block.read(entries.first, block.window - block.core), lengths[1])
+    _, kept, classes = np.unique(_as_strings(np.hstack((suffixes, leads))), return_index=True, return_inverse=True)
+
+    anchors = entries.anchor - block.offsets[entries.text]
+    places = np.vstack((names[:, entries.text], anchors))
+    is_repeat = (places != places[:, kept[classes]]).any(axis=0)
+    shared = common_prefixes(suffixes[kept], lengths[0, kept])
+    return (
+        _pack_numbers(np.vstack((places[:, kept], lengths[:, kept], shared))),
+        front_encode(suffixes[kept], lengths[0, kept], shared),
+        front_encode(leads[kept], lengths[1, kept], np.zeros_like(shared)),
+        _pack_numbers(np.vstack((places[:2], anchors - lengths[1], anchors + lengths[0]))[:, is_repeat]),
+    )
+
+
 def merge_bucket(runs: pa.Table, window: int) -> np.ndarray:
     """Merge a bucket's runs. Returns a column per repeat: the text's two numbers, the start and the end."""
     decompress = zstandard.ZstdDecompressor().decompress

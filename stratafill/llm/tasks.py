@@ -1,10 +1,17 @@
-"""Running Arrow functions in Spark tasks, on blocks of bounded size."""
+"""Running Arrow functions in Spark tasks, on blocks of bounded size.
+
+Spark keeps its Python workers from task to task. So that a long job's workers do not pile up the memory of every
+stage they have served, each task gives back what it no longer needs.
+"""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -16,26 +23,65 @@ Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_residents: dict[str, object] = {}
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+_last_work: list[str] = []
 
 
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Stream each partition through ``work``."""
+
+    def run(batches: Batches) -> Batches:
+        with _tidy_worker(work):
+            yield from work(batches)
+
     supply_package(df)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(run, schema)
 
 
 def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Hand each group to ``work`` whole. The caller makes sure that groups are bounded."""
+
+    def run(group: pa.Table) -> pa.Table:
+        with _tidy_worker(work):
+            return work(group)
+
     supply_package(df)
-    return df.groupBy(key).applyInArrow(lambda group: work(group), schema)
+    return df.groupBy(key).applyInArrow(run, schema)
 
 
 def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Hand both tables' rows of each key to ``work``. The caller makes sure that groups are bounded."""
+
+    def run(one: pa.Table, other: pa.Table) -> pa.Table:
+        with _tidy_worker(work):
+            return work(one, other)
+
     supply_package(left)
-    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(lambda one, other: work(one, other), schema)
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
+
+
+def resident[T](key: str, build: Callable[[], T]) -> T:
+    """A costly object that this worker keeps until it turns to other work or is asked for another."""
+    if key not in _residents:
+        _residents.clear()
+        _residents[key] = build()
+    return _residents[key]
+
+
+@contextmanager
+def _tidy_worker(work: Callable) -> Iterator[None]:
+    if _last_work != [work.__qualname__]:
+        _last_work[:] = [work.__qualname__]
+        _residents.clear()
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        if _trim_heap:
+            _trim_heap(0)
 
 
 def supply_package(df: DataFrame) -> None:

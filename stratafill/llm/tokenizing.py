@@ -22,10 +22,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stratafill.llm.arrays import binary_column, flatten_binary
+from stratafill.llm.tasks import resident
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_CHUNKS = 600_000
+_CACHED_CHUNKS = 400_000
 _LONGEST_CACHED_CHUNK = 32
 # The split pattern of word-level BPE files, which drops white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,9 +85,6 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-_loaded: dict[str, ChunkEncoder] = {}
-
-
 @dataclass(frozen=True)
 class SharedEncoder:
     """A vocabulary file sent to all executors, and the way to make an encoder from it."""
@@ -104,11 +102,8 @@ class SharedEncoder:
         return cls(spark.sparkContext.broadcast(content), build, hashlib.sha256(content).hexdigest() + variant)
 
     def load(self) -> ChunkEncoder:
-        """This process's encoder. A worker holds one at a time and keeps it from task to task."""
-        if self.key not in _loaded:
-            _loaded.clear()
-            _loaded[self.key] = self.build(self.content.value)
-        return _loaded[self.key]
+        """This worker's encoder, which remembers words from task to task."""
+        return resident(self.key, lambda: self.build(self.content.value))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
