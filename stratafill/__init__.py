@@ -1,3 +1,3 @@
 """Survey linkage, missing-data analysis and sensor gap filling on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
