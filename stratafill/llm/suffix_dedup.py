@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stratafill.functions.expressions import quote, quoted
 from stratafill.llm.suffix_runs import LONGEST_WINDOW, RUNS, Routing, TextBlock, core_bytes, merge_bucket, sorted_runs
 from stratafill.llm.tasks import Batches, map_batches, map_groups
-from stratafill.llm.texts import count_groups, slices, text_hash, text_rows
+from stratafill.llm.texts import blocks, count_groups, text_hash, text_rows
 from stratafill.operators.joins import lookup
 from stratafill.session import materialize
 
@@ -79,12 +79,12 @@ def kept_text(kept: Column) -> Column:
 
 
 def _repeated_spans(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    routing = plan_routing(texts, window, block_bytes)
+    routing, sort_entries = plan_routing(texts, window, block_bytes), block_bytes // _BYTES_PER_ENTRY + 1
 
     def sort(batches: Batches) -> Batches:
-        for batch in slices(batches, block_bytes):
+        for batch in blocks(batches, block_bytes):
             names = np.stack((batch["order"].to_numpy(), batch["version"].to_numpy()))
-            yield from sorted_runs(TextBlock(batch["text"], window), names, routing, block_bytes // _BYTES_PER_ENTRY + 1)
+            yield from sorted_runs(TextBlock(batch["text"], window), names, routing, sort_entries)
 
     def merge(runs: pa.Table) -> pa.Table:
         return pa.table(list(merge_bucket(runs, window)), ["order", "version", "start", "end"])

@@ -54,6 +54,19 @@ def slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
                 yield batch.slice(first, end - first)
 
 
+def blocks(batches: Batches, size: int) -> Batches:
+    """Like ``slices``, but small batches are also put together, so that only the last part falls short of ``size``."""
+    held, n_bytes = [], 0
+    for part in slices(batches, max(1, size // 8)):
+        held.append(part)
+        n_bytes += part["text"].nbytes
+        if n_bytes >= size:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 class Words(NamedTuple):
     """The words of several texts: runs of anything but ASCII white space.
 
