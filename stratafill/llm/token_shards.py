@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratafill.functions.expressions import literal
 from stratafill.llm.arrays import binary_column, offsets_of
 from stratafill.llm.tasks import Batches, map_batches
 from stratafill.llm.texts import SLICE_BYTES, count_groups, slices, text_hash, text_rows
@@ -25,7 +26,7 @@ from stratafill.llm.wavelet import WaveletMatrix
 from stratafill.operators.joins import lookup
 
 _SHARDS = "id_range int, start_in_range long, n_tokens long, doc_ids array<long>, doc_ends array<long>, planes binary"
-_RANGES = "id_range int, range_start long"
+_RANGES = "id_range int, range_start long, range_end long"
 
 
 class _Encoded(NamedTuple):
@@ -98,8 +99,8 @@ def write_token_shards(
     written = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
     # The running total passes through one task, at one row for each task of the write.
     totals = written.groupBy("id_range").agg(F.sum("n_tokens").alias("n_tokens"))
-    before = F.sum("n_tokens").over(Window.orderBy("id_range")) - F.col("n_tokens")
-    totals.select("id_range", before.alias("range_start")).write.parquet(f"{path}/ranges")
+    running = totals.withColumn("range_end", F.sum("n_tokens").over(Window.orderBy("id_range")))
+    running.selectExpr("id_range", "range_end - n_tokens AS range_start", "range_end").write.parquet(f"{path}/ranges")
     return TokenStore(spark, path)
 
 
@@ -120,8 +121,8 @@ class TokenStore:
     """Queries over a written store. Each is one Spark job over the shard files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        ranges = spark.read.schema(_RANGES).parquet(f"{path}/ranges")
-        shards = lookup(spark.read.schema(_SHARDS).parquet(f"{path}/shards"), ranges, "id_range")
+        self._ranges = spark.read.schema(_RANGES).parquet(f"{path}/ranges")
+        shards = lookup(spark.read.schema(_SHARDS).parquet(f"{path}/shards"), self._ranges, "id_range")
         self._shards = shards.withColumn("start", F.col("range_start") + F.col("start_in_range"))
 
     def documents(self) -> DataFrame:
@@ -153,15 +154,20 @@ class TokenStore:
         return _ask_shards(self._shards, lambda shard: shard.describe(shard.matrix.locate(token_id)), schema)
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """``position``, ``doc_id``, ``offset`` and ``token_id`` for each given position that the corpus has."""
+        """``position``, ``doc_id``, ``offset`` and ``token_id`` for each given position that the corpus has.
+
+        Only the shards of the ranges that hold such a position are read.
+        """
         wanted = np.unique(np.array(positions, np.int64))
+        holders = self._ranges.where(f"exists({literal(wanted)}, at -> at >= range_start AND at < range_end)")
+        shards = self._shards.where(F.col("id_range").isin([row.id_range for row in holders.collect()]))
 
         def read(shard: _Shard) -> dict[str, object]:
             first, end = np.searchsorted(wanted, [shard.start, shard.start + shard.matrix.length])
             inside = wanted[first:end] - shard.start
             return {**shard.describe(inside), "token_id": shard.matrix.access(inside)}
 
-        return _ask_shards(self._shards, read, "position long, doc_id long, offset long, token_id long")
+        return _ask_shards(shards, read, "position long, doc_id long, offset long, token_id long")
 
 
 def _ask_shards(shards: DataFrame, answer: Callable[[_Shard], dict[str, object]], schema: str) -> DataFrame:
