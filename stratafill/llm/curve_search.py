@@ -124,7 +124,8 @@ class CurveIndex:
 
         def key(batches: Batches) -> Batches:
             for batch in batches:
-                yield pa.record_batch({"keys": matrix_column(curves.keys(column_matrix(batch["vector"], dimensions)).T)})
+                by_curve = curves.keys(column_matrix(batch["vector"], dimensions))
+                yield pa.record_batch({"keys": matrix_column(by_curve.T)})
 
         n_tiles = min(max(math.ceil(n_vectors / tile_rows), 32), _MAX_TILES)
         drawn = vectors.sample(min(1.0, _SAMPLES_PER_TILE * n_tiles / n_vectors), seed)
@@ -229,7 +230,8 @@ def _sample(vectors: DataFrame, n_rows: int) -> DataFrame:
 
 
 def _top(pairs: DataFrame, query: str, k: int, ranking: str = "row_number") -> DataFrame:
-    return derive(pairs, rank=f"{ranking}() OVER (PARTITION BY {query} ORDER BY score DESC, vec_id)").where(f"rank <= {k}")
+    ranked = derive(pairs, rank=f"{ranking}() OVER (PARTITION BY {query} ORDER BY score DESC, vec_id)")
+    return ranked.where(f"rank <= {k}")
 
 
 def _ranked(pairs: DataFrame, query: str, k: int) -> DataFrame:

@@ -100,9 +100,9 @@ def perplexity_filter(
     judged = with_scalars(lookup(scored, by_language, "lang"), materialize(aggregate(calibration, [], pooled=level)))
     reference = f"if(n_calibrating >= {literal(min_calibration_docs)}, own, greatest(own, pooled))"
     forgiven = f"perplexity / pow(2, {literal(slack_bits)} / n_symbols)"
-    return derive(judged, limit=f"{literal(tolerance)} * {reference}").selectExpr(
-        "doc_id", "text_hash", "lang", "n_symbols", "perplexity", "limit", f"coalesce({forgiven} <= limit, true) AS kept"
-    )
+    limited = derive(judged, limit=f"{literal(tolerance)} * {reference}")
+    kept = f"coalesce({forgiven} <= limit, true) AS kept"
+    return limited.selectExpr("doc_id", "text_hash", "lang", "n_symbols", "perplexity", "limit", kept)
 
 
 def count_grams(rows: DataFrame, order: int) -> DataFrame:
@@ -164,10 +164,9 @@ def _score(rows: DataFrame, model: KneserNey, n_blocks: int) -> DataFrame:
     asked = map_groups(blocks, "block", ask, "asker int, gram long")
     # One row stands for the same question from up to 64 blocks.
     bundled = aggregate(derive(asked, bundle="asker >> 6"), ["gram", "bundle"], askers="bit_or(shiftleft(1L, asker))")
-    answered = model.with_probability(bundled).selectExpr(
-        "gram", "bundle", "askers", "float(-log2(probability)) AS bits", f"explode(sequence(0, {min(n_blocks, 64) - 1}))"
-    )
-    answers = answered.where("getbit(askers, col) = 1").selectExpr("64 * bundle + col AS block", "gram", "bits")
+    answered = derive(model.with_probability(bundled), bits="float(-log2(probability))")
+    unbundled = derive(answered, bit=f"explode(sequence(0, {min(n_blocks, 64) - 1}))").where("getbit(askers, bit) = 1")
+    answers = unbundled.selectExpr("64 * bundle + bit AS block", "gram", "bits")
     schema = f"{_DOCUMENT}, n_symbols long, perplexity double"
     return map_cogroups(blocks, answers.repartitionById(n_blocks, "block"), "block", score, schema)
 

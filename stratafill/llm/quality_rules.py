@@ -132,7 +132,7 @@ def _jensen_shannon(one: str, other: str) -> str:
     """SQL for the Jensen-Shannon distance of two arrays of weights, each taken as shares of its sum."""
     totals = ", ".join(f"aggregate({weights}, 0D, (total, x) -> total + x)" for weights in (one, other))
     pairs = f"zip_with({one}, {other}, (x, y) -> struct(try_divide(x, sums[0]) AS p, try_divide(y, sums[1]) AS q))"
-    term = " + ".join(f"if(bin.{share} = 0, 0, bin.{share} * log2(2 * bin.{share} / (bin.p + bin.q)))" for share in "pq")
+    term = " + ".join(f"if({own} = 0, 0, {own} * log2(2 * {own} / (bin.p + bin.q)))" for own in ("bin.p", "bin.q"))
     divergence = f"aggregate({pairs}, 0D, (total, bin) -> total + {term}) / 2"
     return f"transform(array(array({totals})), sums -> sqrt(abs({divergence})))[0]"
 

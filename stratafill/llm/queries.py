@@ -51,7 +51,9 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each document's toxicity, by a classifier that has not seen the labels of the held-out fifth."""
     scores = fit_toxicity(docs, labels.where(f"NOT {_HELD_OUT}")).score(docs)
-    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "text_hash")
+    return scores.selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "text_hash"
+    )
 
 
 def judge_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -73,7 +73,10 @@ def filter_urls(
     """
     host, path = (f"regexp_extract(coalesce({quote(url_col)}, ''), '{_HOST_AND_PATH}', {part})" for part in (1, 2))
     parsed = pages.selectExpr(
-        f"{quote(id_col)} AS page_id", f"{_lower(host)} AS host", f"{path} AS path", f"boolean({quote(bad_col)}) AS is_bad"
+        f"{quote(id_col)} AS page_id",
+        f"{_lower(host)} AS host",
+        f"{path} AS path",
+        f"boolean({quote(bad_col)}) AS is_bad",
     )
     urls = materialize(derive(parsed, shape=_shape("path", settings.max_depth)))
     leaves = aggregate(urls, ["host", "shape"], n_labelled="count(is_bad)", n_bad="count_if(is_bad)")
@@ -100,7 +103,8 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     complete = derive(rules.select("verdict", "host", "path").dropna(), domain=_lower("host")).drop("host")
     (depth,) = complete.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()
     domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
-    matched = urls.select("host").distinct().selectExpr("host", f"explode({domains}) AS domain").join(complete, "domain")
+    hosts = urls.select("host").distinct()
+    matched = hosts.selectExpr("host", f"explode({domains}) AS domain").join(complete, "domain")
     rule = "struct(length(domain || path), length(domain), verdict, domain || path AS rule, path AS prefix)"
     listed = lookup(urls, aggregate(matched, "host", rules=f"collect_set({rule})"), "host")
     return derive(listed, best="array_max(filter(rules, rule -> startswith(path, rule.prefix)))").drop("rules")

@@ -17,7 +17,8 @@ def embeddings(spark, rows):
         "vec_id": pa.array([vec_id for vec_id, _ in rows], pa.int64()),
         "embedding": pa.array([vector for _, vector in rows], pa.list_(pa.float64())),
     }
-    return spark.createDataFrame(pa.table(columns)).selectExpr("*", "0 AS vector", "0 AS tile", "0 AS score").coalesce(3)
+    table = spark.createDataFrame(pa.table(columns)).coalesce(3)
+    return table.selectExpr("*", "0 AS vector", "0 AS tile", "0 AS score")
 
 
 def brute_force(rows, k):
@@ -38,7 +39,8 @@ def search(spark, rows, k=5):
 def assert_recall(found, rows):
     exact = {(query, vec_id): score for query, _, vec_id, score in brute_force(rows, len(rows))}
     truth = {(query, vec_id) for query, _, vec_id, _ in brute_force(rows, 5)}
-    assert len(found) == len(truth) and len(truth & {(query, vec_id) for query, _, vec_id, _ in found}) >= 0.9 * len(truth)
+    assert len(found) == len(truth)
+    assert len(truth & {(query, vec_id) for query, _, vec_id, _ in found}) >= 0.9 * len(truth)
     assert all(score == pytest.approx(exact[query, vec_id], abs=1e-14) for query, _, vec_id, score in found)
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
 

@@ -13,7 +13,11 @@ CLEAN = [(n, prose(n, 90), "en") for n in range(100, 260)]
 TOXIC = [(n, f"{prose(n, 90)} zorkle quibnut", "en") for n in range(300, 330)]
 JUNK = [(400, "### ".join(prose(400, 90).upper().split()), "en")]
 COPIES = [(500, CLEAN[0][1], "en"), (501, CLEAN[1][1].replace(" ", "  ", 1), "en"), CLEAN[2], CLEAN[2]]
-SHARING = [(600, f"{prose(600, 90)}\n{PASSAGE}", "en"), (601, f"{PASSAGE} {prose(601, 90)}", "en"), (602, PASSAGE, "en")]
+SHARING = [
+    (600, f"{prose(600, 90)}\n{PASSAGE}", "en"),
+    (601, f"{PASSAGE} {prose(601, 90)}", "en"),
+    (602, PASSAGE, "en"),
+]
 
 
 def write_folder(spark, folder, rows):
@@ -42,7 +46,8 @@ def test_each_stage_removes_its_own_cases_and_takes_odd_rows(spark, tmp_path):
     assert {row.doc_id: row.text for row in kept if row.doc_id in expected} == expected
     assert all(row.n_chars == len(row.text) for row in kept if row.text)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert sum(piece.length for piece in pieces) == sum(len(library_ids("byte_bpe_50k.json", row.text)) + 1 for row in kept)
+    n_tokens = sum(len(library_ids("byte_bpe_50k.json", row.text)) + 1 for row in kept)
+    assert sum(piece.length for piece in pieces) == n_tokens
 
 
 @pytest.mark.parametrize("rows", [[], CLEAN + TOXIC + JUNK + COPIES], ids=["empty", "mixed"])

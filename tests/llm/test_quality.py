@@ -108,7 +108,8 @@ def test_discounts_follow_the_counts_of_counts():
 def test_probabilities_sum_to_one_after_seen_and_unseen_contexts(spark):
     model = KneserNey.train(count_grams(text_rows(documents(spark, mixed_rows()), "doc_id", "text"), 3), 3)
     contexts = [int.from_bytes(context) for context in (b"th", b"qe", b"\0\0", bytes([START] * 2))]
-    grams = spark.createDataFrame(pa.table({"gram": [context << 8 | last for context in contexts for last in range(256)]}))
+    followed = [context << 8 | last for context in contexts for last in range(256)]
+    grams = spark.createDataFrame(pa.table({"gram": followed}))
     sums = model.with_probability(grams).selectExpr("gram >> 8 AS context", "probability").groupBy("context")
     assert [total for _, total in sums.sum("probability").collect()] == pytest.approx([1] * 4)
 

@@ -72,7 +72,8 @@ def test_odd_rows_and_near_copies(spark):
     base = prose(9, 600)
     rows = odd_rows() + [(200 - n, f"{base} {prose(n, n % 4)}") for n in range(30)] + [(300, base.upper())]
     result = simhash_groups(documents(spark, rows)).collect()
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in result) == Counter(brute_force(rows))
+    found = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in result)
+    assert found == Counter(brute_force(rows))
     assert {row.doc_id for row in result if row.is_first} == {row.component_id for row in result}
 
 

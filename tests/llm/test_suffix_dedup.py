@@ -96,8 +96,8 @@ def test_runs_and_merges_find_exactly_the_repeated_windows_under_any_routing(see
 
 @pytest.mark.usefixtures("either_plan")
 def test_odd_rows_and_shared_passages(spark):
-    passage = prose(50, 60)
-    rows = odd_rows() + [(100 + n, f"{prose(100 + n, n % 9)} {passage[: 90 + n]} {prose(200 + n, 4)}") for n in range(60)]
+    passage, rows = prose(50, 60), odd_rows()
+    rows += [(100 + n, f"{prose(100 + n, n % 9)} {passage[: 90 + n]} {prose(200 + n, 4)}") for n in range(60)]
     result = remove_repeats(documents(spark, rows), block_bytes=40_000).collect()
     found = Counter((row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), row.kept) for row in result)
     assert found == Counter(brute_force(rows, 100))

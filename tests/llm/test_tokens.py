@@ -26,7 +26,7 @@ from tests.llm.corpus import documents, library_ids, odd_rows, prose
 from tests.support import rows_of
 
 BYTES, WORDS, RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
-TRICKY = st.text(st.sampled_from("  \n\t'sSteEl.,!<=19éßΣ\u00a0\u0085\u2003\u3000\u0301\u0338\x00\x1c漢🙂"), max_size=40)
+TRICKY_SIGNS = "  \n\t'sSteEl.,!<=19éßΣ\u00a0\u0085\u2003\u3000\u0301\u0338\x00\x1c漢🙂"
 
 
 @cache
@@ -46,7 +46,7 @@ def as_bytes(ids):
 
 @pytest.mark.parametrize("name", [BYTES, WORDS, RANKS])
 @settings(max_examples=200, deadline=None, derandomize=True)
-@given(st.lists(TRICKY, max_size=4))
+@given(st.lists(st.text(st.sampled_from(TRICKY_SIGNS), max_size=40), max_size=4))
 def test_cutting_texts_into_chunks_changes_no_id(name, texts):
     ids, offsets = encoder(name).encode(pa.array([text.encode() for text in texts], pa.binary()))
     expected = [rank_encoding().encode_ordinary(text) if name == RANKS else library_ids(name, text) for text in texts]
@@ -56,7 +56,8 @@ def test_cutting_texts_into_chunks_changes_no_id(name, texts):
 @pytest.mark.parametrize("name", [BYTES, WORDS, RANKS])
 def test_every_letter_and_sign_of_the_european_scripts_within_a_word(name, monkeypatch):
     monkeypatch.setattr("stratafill.llm.tokenizing._CACHED_CHUNKS", 100)
-    text = "".join(f" {sign}a{sign}{sign}. B{sign}\n{sign}" for sign in map(chr, [*range(0x500), *range(0x2000, 0x2070)]))
+    signs = map(chr, [*range(0x500), *range(0x2000, 0x2070)])
+    text = "".join(f" {sign}a{sign}{sign}. B{sign}\n{sign}" for sign in signs)
     expected = rank_encoding().encode_ordinary(text) if name == RANKS else library_ids(name, text)
     assert all(encoder(name).encode(pa.array([text.encode()]))[0].tolist() == expected for _ in range(2))
 
@@ -105,7 +106,8 @@ def test_packing_places_every_id_once_whatever_the_partitioning(spark):
 def test_wavelet_matrix_against_a_plain_array(length, alphabet):
     values = np.random.default_rng(length).zipf(1.2, length) % alphabet
     matrix = WaveletMatrix(WaveletMatrix.of(values).data, length)
-    assert np.array_equal(matrix.decode(), values) and np.array_equal(matrix.access(np.arange(0, length, 7)), values[::7])
+    assert np.array_equal(matrix.decode(), values)
+    assert np.array_equal(matrix.access(np.arange(0, length, 7)), values[::7])
     for value in {0, 1, -1, alphabet, 2**40, *values[:10].tolist()}:
         assert np.array_equal(matrix.locate(value), np.flatnonzero(values == value))
         assert matrix.count(value, length // 3, length // 2) == (values[length // 3 : length // 2] == value).sum()
@@ -177,7 +179,8 @@ def test_the_queries_checksums_on_the_sample_documents(spark, small_dir):
         stored.append((doc_id, start, len(ids), zlib.crc32(as_bytes(ids))))
         start += len(ids)
         ids = rank_encoding().encode_ordinary(text)
-        audited.append((doc_id, len(ids), *(sha256(line.encode()).hexdigest() for line in (" ".join(map(str, ids)), text))))
+        digests = [sha256(line.encode()).hexdigest() for line in (" ".join(map(str, ids)), text)]
+        audited.append((doc_id, len(ids), *digests))
     assert sorted(rows_of(queries.packed_sequences(spark, small_dir).select("doc_id", "start", "ids_crc32"))) == pieces
     assert sorted(rows_of(queries.wavelet_token_shards(spark, small_dir))) == stored
     assert sorted(rows_of(queries.bpe_round_trip(spark, small_dir))) == audited

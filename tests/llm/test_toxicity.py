@@ -20,7 +20,8 @@ INSULTS = ["zorkle", "zorkish", "quibnut"]
 def test_disguises_are_undone():
     words = ["Zorkle,", "z0rkl3", "z.o.r.k.l.e", "zoooorkle!", "good", "you're", "2024", "", "Ünï", "aa", "a"]
     plain, is_disguised = plain_forms(pa.array(words))
-    assert plain.to_pylist()[:6] == ["zorkle"] * 4 + ["good", "youre"] and plain.to_pylist()[7:] == ["", "ünï", "aa", "a"]
+    assert plain.to_pylist()[:6] == ["zorkle"] * 4 + ["good", "youre"]
+    assert plain.to_pylist()[7:] == ["", "ünï", "aa", "a"]
     assert np.flatnonzero(is_disguised).tolist() == [1, 2, 3]
 
 
@@ -57,10 +58,12 @@ def test_trees_learn_an_interaction_and_are_calibrated_on_new_rows():
 
 def test_unseen_and_disguised_insults_are_caught_anywhere_and_odd_rows_are_scored(spark):
     rng = random.Random(0)
-    rows = [(n, f"{prose(n, 40)} {' '.join(rng.choices(INSULTS, k=n % 3 + 1)) * (n % 5 == 0)}") for n in range(100, 400)]
+    abuse = {n: " ".join(rng.choices(INSULTS, k=n % 3 + 1)) * (n % 5 == 0) for n in range(100, 400)}
+    rows = [(n, f"{prose(n, 40)} {words}") for n, words in abuse.items()]
     labels = [(n, int(n % 5 == 0)) for n in range(100, 400)] + [(100, 1), (101, None), (None, 1), (5000, 1)]
     model = fit_toxicity(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), 250)
-    unseen = [(500, f"{prose(1, 30_000)} quibnut zorkle"), (501, "you Z0RKED one"), (502, f"q.u.i.b.n.u.t {prose(2, 50)}")]
+    texts = [f"{prose(1, 30_000)} quibnut zorkle", "you Z0RKED one", f"q.u.i.b.n.u.t {prose(2, 50)}"]
+    unseen = list(enumerate(texts, 500))
     scores = model.score(documents(spark, odd_rows() + unseen)).collect()
     assert len(scores) == len(odd_rows()) + 3 and all(0 <= row.score <= 1 for row in scores)
     assert {row.doc_id for row in scores if row.score >= 0.5} == {500, 501, 502}
@@ -77,8 +80,11 @@ def test_held_out_accuracy_on_the_sample_documents_owes_nothing_to_their_labels(
     docs, labels = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     scores = sorted(queries.toxicity_scores(spark, medium_dir).collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scores)
-    truth, held_out = {row.doc_id: row.toxic for row in labels.collect()}, {row.doc_id for row in scores if row.held_out}
+    truth = {row.doc_id: row.toxic for row in labels.collect()}
+    held_out = {row.doc_id for row in scores if row.held_out}
     for label, least in ((0, 0.97), (1, 0.7)):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and truth.get(row.doc_id) == label]) > least
-    flipped = spark.createDataFrame([(n, toxic ^ (n in held_out)) for n, toxic in truth.items()], "doc_id long, toxic int")
+        tested = [row for row in scores if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) > least
+    wrong = [(n, toxic ^ (n in held_out)) for n, toxic in truth.items()]
+    flipped = spark.createDataFrame(wrong, "doc_id long, toxic int")
     assert sorted(queries.judge_toxicity(docs, flipped).drop("text_hash").collect()) == scores

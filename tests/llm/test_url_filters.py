@@ -36,7 +36,8 @@ def pages(spark, rows):
         "url": pa.array([url for url, _ in rows], pa.string()),
         "is_bad": pa.array([is_bad for _, is_bad in rows], pa.bool_()),
     }
-    return spark.createDataFrame(pa.table(columns)).selectExpr("*", "0 AS host", "0 AS rule", "0 AS template").coalesce(2)
+    table = spark.createDataFrame(pa.table(columns)).coalesce(2)
+    return table.selectExpr("*", "0 AS host", "0 AS rule", "0 AS template")
 
 
 def assert_parts_and_rules(result, table):
