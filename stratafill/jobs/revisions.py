@@ -57,7 +57,7 @@ class InterpolatedLatitudes:
         self.table.replace(derive(filled, revision_id="NULL", is_new="false", fill_before="fill_after"))
 
     def refill(self, revisions: DataFrame) -> None:
-        """Interpolate again between the observations around each subject's revisions, and store the rows that differ."""
+        """Interpolate again between the observations around each subject's revisions, and store what differs."""
         incoming = missing_to_null(revisions).select(*READING, "uploaded_at", "revision_id", "raw_latitude")
         winners = superseding_versions(incoming, self.table.read(matching=incoming), READING)
         revised = materialize(

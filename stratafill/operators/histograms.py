@@ -29,7 +29,8 @@ def panel_histograms(df: DataFrame, col: str, panel: str, bins: Mapping[str, int
             n = f"count_if({quote(panel)} = {literal(name)} AND _value >= {lo} AND _value {below} {hi})"
             cells.append(f"struct({literal(name)}, {number}, {lo}, {hi}, {n})")
     cell_type = f"struct<{quote(panel)}: string, bin: int, lo: double, hi: double, n: bigint>"
-    return aggregate(rows, (), cells=f"CAST(array({', '.join(cells)}) AS array<{cell_type}>)").selectExpr("inline(cells)")
+    counted = aggregate(rows, (), cells=f"CAST(array({', '.join(cells)}) AS array<{cell_type}>)")
+    return counted.selectExpr("inline(cells)")
 
 
 def histogram(df: DataFrame, col: Names, bins: int = 10, by: Names = ()) -> DataFrame:

@@ -76,7 +76,8 @@ def link_surveys(left: DataFrame, right: DataFrame, keys: Names) -> DataFrame:
     left, right = drop_incomplete(left, keys), materialize(drop_incomplete(right, keys))
     swelling = materialize(aggregate(right, keys, _fan_out="count(*)").where(f"_fan_out > {_MODEST_FAN_OUT}"))
     if not swelling.isEmpty():
-        (n_pairs,) = lookup(left.select(*quoted(keys)), swelling, keys, "inner").selectExpr("sum(double(_fan_out))").first()
+        matched = lookup(left.select(*quoted(keys)), swelling, keys, "inner")
+        (n_pairs,) = matched.selectExpr("sum(double(_fan_out))").first()
         if n_pairs:
             # Partitions sized for the input would swell with these keys, so their rows are dealt out by the output.
             marked = lookup(left, swelling, keys)

@@ -182,7 +182,13 @@ def _scan_counted(
 
 
 def _scan_long(
-    rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool, split: Split, n_ranges: int = 0
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    steps: _Steps,
+    drop_copies: bool,
+    split: Split,
+    n_ranges: int = 0,
 ) -> DataFrame:
     if drop_copies and split.is_crowded:
         # No cut can part the copies of one row, so they are combined on the map side first.

@@ -10,7 +10,8 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize(
-    ("left", "right"), [("1D", "1"), ("1", "1D"), ("1", "1L"), ("1.0BD", "1S"), ("-0.0D", "0"), ("double(NULL)", "int(NULL)")]
+    ("left", "right"),
+    [("1D", "1"), ("1", "1D"), ("1", "1L"), ("1.0BD", "1S"), ("-0.0D", "0"), ("double(NULL)", "int(NULL)")],
 )
 def test_salting_loses_no_row_when_the_keys_differ_in_type(spark, left, right):
     rows = spark.range(0, 4000, 1, 4).selectExpr(f"if(id >= 0, {left}, NULL) AS key", "map(1, id) AS unhashable")

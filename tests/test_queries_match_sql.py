@@ -10,7 +10,13 @@ from tests.support import assert_matches_sql, assert_same_under_every_plan, plai
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 # These look up keys of one type in a table with keys of another.
-BY_LOOKUP = ["link_surveys", "linked_pair_counts", "linked_pairs_export", "prevalence_from_saved_pairs", "validate_survey_codes"]
+BY_LOOKUP = [
+    "link_surveys",
+    "linked_pair_counts",
+    "linked_pairs_export",
+    "prevalence_from_saved_pairs",
+    "validate_survey_codes",
+]
 # These are free to choose their rows.
 ANY_ROWS = ["snapshot_sample", "snapshot_survey_inputs"]
 

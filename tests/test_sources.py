@@ -126,7 +126,8 @@ def test_files_with_colliding_fingerprints_are_told_apart_by_their_lines(spark,
     contents = {"a": ["x", "y"], "b": ["y", "x"], "c": ["x", "y"], "d": ["y", "x"], "e": ["x", None], "f": ["x"]}
     rows = [(0, name, number, text) for name, texts in contents.items() for number, text in enumerate(texts, 1)]
     report = identical_files(spark.createDataFrame(rows, SCHEMAS["phone_json_lines"]).coalesce(2))
-    assert_same_rows(report.select("file_name", "first_file", "n_identical"), list(zip("abcdef", "ababef", [2] * 4 + [1] * 2)))
+    expected = list(zip("abcdef", "ababef", [2, 2, 2, 2, 1, 1]))
+    assert_same_rows(report.select("file_name", "first_file", "n_identical"), expected)
 
 
 def test_inference_counts_the_last_of_a_repeated_key(spark):
@@ -184,7 +185,8 @@ def test_subjects_that_look_like_one_number_stay_apart_in_stacked_csv(spark, tmp
     source.write_text("uuid,eventid,raw_latitude,battery_level\n007,1,1.50,0.1\n007,2,,0.1\n7,2,,0.1\n")
     fills = run_gap_fills(spark, str(source), format="csv").select("uuid", "forward")
     assert_same_rows(fills, [("007", 1.5), ("007", 1.5), ("7", None)])
-    assert_same_rows(run_gap_report(spark, str(source), format="csv").select("uuid", "n_subjects"), [("007", 2), ("7", 2)])
+    report = run_gap_report(spark, str(source), format="csv").select("uuid", "n_subjects")
+    assert_same_rows(report, [("007", 2), ("7", 2)])
     saved = run_export(spark, str(source), "csv", str(tmp_path / "copy")).select("uuid", "raw_latitude")
     assert_same_rows(saved, [("007", "1.50"), ("007", None), ("7", None)])
 
@@ -275,7 +277,8 @@ def test_a_batch_of_many_subjects_opens_only_the_partitions_that_it_touches(spar
     rows = spark.range(80_000).selectExpr("if(id % 2 = 0, 'busy', string(id % 4000)) AS subject", "id AS at")
     with settings(spark, {PARTITION_BYTES: 50_000}):
         table.replace(rows.selectExpr("*", "at % 100 = 0 AS seen"))
-    stored = spark.read.parquet(str(next(tmp_path.glob("*-partitioned")))).selectExpr("*", "_metadata.file_path AS path")
+    (folder,) = tmp_path.glob("*-partitioned")
+    stored = spark.read.parquet(str(folder)).selectExpr("*", "_metadata.file_path AS path")
     busy = stored.where("subject = 'busy'").toPandas().sort_values("at")
     needed = {busy.path.iloc[-1], stored.where(f"_bucket <> {busy._bucket.iloc[0]}").first().path}
     batch = stored.where(stored.path.isin(needed)).where("at > 75000").select("subject", "at").checkpoint()
@@ -293,7 +296,7 @@ def test_a_batch_of_many_subjects_opens_only_the_partitions_that_it_touches(spar
 def test_finding_the_live_folders_costs_as_much_after_a_thousand_commits_as_after_ten(spark, tmp_path, monkeypatch):
     table, calls, costs = KeyedTable(spark, str(tmp_path), ["id"], "id bigint"), [], []
     table.upsert(spark.range(2))
-    monkeypatch.setattr(folders, "_resolve", lambda *given, resolve=folders._resolve: calls.append(1) or resolve(*given))
+    monkeypatch.setattr(folders, "_resolve", lambda *given, real=folders._resolve: calls.append(1) or real(*given))
     manifest = (tmp_path / "manifests" / "0000000001.json").read_text()
     for n_commits in (10, 1000):
         for number in range(2, n_commits + 1):
