@@ -22,6 +22,7 @@ from stratafill.operators.joins import lookup
 from stratafill.session import materialize
 
 _LAST_ID = 2**63 - 1
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _CELLS_PER_BUCKET = 32
 _BUCKETS_PER_ARRAY = 512
 _BYTES_PER_ENTRY = 32
@@ -74,8 +75,15 @@ def remove_repeats(
 
 def kept_text(kept: Column) -> Column:
     """Remaining bytes as a string. A span may end inside a character, whose leftover bytes are dropped."""
-    whole = F.try_validate_utf8(kept.cast("string"))
-    return F.coalesce(whole, F.arrow_udf(_drop_broken_characters, "string")(F.when(whole.isNull(), kept)))
+    # Spark turns such bytes into replacement characters, so those that the text has of its own are escaped meanwhile.
+    escapes = [("\\", "\\b"), (_REPLACEMENT, "\\r")]
+    text = repaired = kept.cast("string")
+    for plain, escaped in escapes:
+        repaired = F.replace(repaired, F.lit(plain), F.lit(escaped))
+    repaired = F.replace(F.make_valid_utf8(repaired), F.lit(_REPLACEMENT))
+    for plain, escaped in reversed(escapes):
+        repaired = F.replace(repaired, F.lit(escaped), F.lit(plain))
+    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
 def _repeated_spans(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -158,7 +166,3 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
     pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
     return pa.array([cut(text, removed) if removed else None for text, removed in pairs], pa.binary())
-
-
-def _drop_broken_characters(texts: pa.Array) -> pa.Array:
-    return pa.array([text and text.decode(errors="ignore") for text in texts.to_pylist()], pa.string())

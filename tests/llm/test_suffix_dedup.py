@@ -114,9 +114,10 @@ def test_a_line_in_every_document_is_spread_over_the_buckets(spark):
 
 
 def test_a_span_that_ends_inside_a_character_leaves_valid_text(spark):
-    shared = prose(8, 40)
-    cut = remove_repeats(documents(spark, [(1, f"{shared}é"), (2, f"{shared}è!")]))
-    assert dict(cut.select("doc_id", kept_text(F.col("kept"))).collect()) == {1: f"{shared}é", 2: "!"}
+    shared, own = prose(8, 40), "\ufffd\\r\\b\\!"
+    cut = remove_repeats(documents(spark, [(1, f"Ω{shared}é"), (2, f"{own}é{shared}"), (3, f"{shared}è{own}")]))
+    kept = dict(cut.select("doc_id", kept_text(F.col("kept"))).collect())
+    assert kept == {1: f"Ω{shared}é", 2: own, 3: own}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
