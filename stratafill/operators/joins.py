@@ -70,7 +70,7 @@ def rows_if_few(df: DataFrame, most: int) -> list[Row] | None:
     return rows if len(rows) <= most else None
 
 
-def row_hash(rows: DataFrame) -> str:
+def _row_hash(rows: DataFrame) -> str:
     """SQL for a number that spreads rows over tasks, equal rows too.
 
     A retried task reads the same partition again, so its rows get the same numbers.
@@ -81,17 +81,19 @@ def row_hash(rows: DataFrame) -> str:
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key of ``rows`` over as many tasks as it has blocks, and copy its matches to each."""
+    own = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns + table.columns))
+    group, n_salts, salt = f"{own}group", f"{own}n_salts", f"{own}salt"
     # Equal numbers of different types hash differently, so both sides are hashed in the type in which they compare.
     common = rows.select(*quoted(keys)).union(table.select(*quoted(keys))).schema
-    twins = {f"_common_key_{index}": F.col(quote(key.name)).cast(key.dataType) for index, key in enumerate(common)}
-    cuts = hot_group_cuts(rows.withColumns(twins), list(twins)).selectExpr("cut.group_hash AS _group")
+    twins = {f"{own}key_{index}": F.col(quote(key.name)).cast(key.dataType) for index, key in enumerate(common)}
+    cuts = hot_group_cuts(rows.withColumns(twins), list(twins)).selectExpr(f"cut.group_hash AS {group}")
     # At most one row of two integers for every 64 rows of the sample. It is stored so that both sides see the same.
-    salts = F.broadcast(materialize(aggregate(cuts, "_group", _salts="int(count(*))")))
+    salts = F.broadcast(materialize(aggregate(cuts, group, **{n_salts: "int(count(*))"})))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = derive(side.withColumns(twins), _group=group_hash(list(twins))).join(salts, "_group", "left")
-        return derive(counted, _salt=salt).drop("_group", "_salts", *twins)
+    def salted(side: DataFrame, formula: str) -> DataFrame:
+        counted = derive(side.withColumns(twins), **{group: group_hash(list(twins))}).join(salts, group, "left")
+        return derive(counted, **{salt: formula}).drop(group, n_salts, *twins)
 
-    spread = salted(rows, f"nvl2(_salts, int(pmod({row_hash(rows)}, _salts)), 0)")
-    copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return join_groups(spread, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    spread = salted(rows, f"nvl2({n_salts}, int(pmod({_row_hash(rows)}, {n_salts})), 0)")
+    copied = salted(table, f"explode(sequence(0, coalesce({n_salts}, 1) - 1))")
+    return join_groups(spread, copied.hint("merge"), [*keys, salt], how).drop(salt)

@@ -14,9 +14,9 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.
     [("1D", "1"), ("1", "1D"), ("1", "1L"), ("1.0BD", "1S"), ("-0.0D", "0"), ("double(NULL)", "int(NULL)")],
 )
 def test_salting_loses_no_row_when_the_keys_differ_in_type(spark, left, right):
-    rows = spark.range(0, 4000, 1, 4).selectExpr(f"if(id >= 0, {left}, NULL) AS key", "map(1, id) AS unhashable")
+    rows = spark.range(0, 4000, 1, 4).selectExpr(f"if(id >= 0, {left}, NULL) AS key", "map(1, id) AS _salt")
     joined = lookup(rows, spark.range(1).selectExpr(f"{right} AS key", "'found' AS tag"), "key", "inner")
-    assert joined.count() == 4000 and joined.dtypes[0] == rows.dtypes[0]
+    assert joined.count() == 4000 and joined.dtypes[:2] == rows.dtypes
 
 
 @pytest.mark.usefixtures("as_if_huge")
