@@ -29,11 +29,13 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS: dict[str, Callable[..., DataFrame | dict[str, DataFrame]]] = {
     "link": linkage.run_linkage,
+    "link-records": linkage.run_record_linkage,
     "report-pairs": linkage.report_saved_pairs,
     "snapshot": linkage.run_snapshot,
     "validate": validation.run_validation,
     "refresh-years": yearly.run_yearly_refresh,
     "profile": studies.run_profile,
+    "sensor-intake": studies.run_sensor_intake,
     "imputation-study": studies.run_imputation_study,
     "missingness-study": studies.run_missingness_study,
     "split-sentinel": studies.run_sentinel_split,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import derive
 from stratafill.functions.recodes import indicator
-from stratafill.operators.linkage import STRATUM, harmonize_survey, linked_pairs, sum_strata
+from stratafill.operators.linkage import STRATUM, harmonize_survey, linked_pairs, linked_records, sum_strata
 from stratafill.operators.prevalence import DIMENSIONS, linked_prevalence, pair_prevalence, prevalence
 from stratafill.session import scratch_path
 from stratafill.sources import files
@@ -75,6 +75,18 @@ def run_linkage(
     return linked_prevalence(phone, interview, compat)
 
 
+def run_record_linkage(
+    spark: SparkSession, phone_path: str, interview_path: str, output: str, compat: bool = True
+) -> DataFrame:
+    """Save every linked pair of two Parquet surveys as CSV with all their other columns, and return the saved rows.
+
+    Each pair can so be traced to its two respondents. A rerun replaces ``output``.
+    """
+    records = linked_records(spark.read.parquet(phone_path), spark.read.parquet(interview_path), compat)
+    files.write_csv(records, output)
+    return files.read_back(spark, output, "csv", records.schema)
+
+
 def report_saved_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Report prevalence from nothing but the pairs that the linkage job saved."""
     saved = PAIRS_CSV.to_table_names(files.scan(spark, path, "csv", infer=False)).schema

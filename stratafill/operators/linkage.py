@@ -96,15 +96,26 @@ def linked_pairs(phone: DataFrame, interview: DataFrame, compat: bool = True, ke
     keep = [name for name in as_list(keep) if name not in (*PHONE_ANSWERS, "dibev1")]
     if unknown := [name for name in keep if name not in phone.columns + interview.columns]:
         raise ValueError(f"Neither survey has the columns {unknown}.")
-
-    def kept(survey: DataFrame, other: DataFrame, prefix: str) -> list[str]:
-        own = [name for name in keep if name in survey.columns]
-        return [f"{quote(name)} AS {quote(prefix + name if name in other.columns else name)}" for name in own]
-
-    respondents = require_columns(phone, PHONE_ANSWERS, "The phone survey")
-    respondents = respondents.selectExpr(*PHONE_ANSWERS, *kept(phone, interview, "phone_"))
-    answers = harmonize_survey(interview, compat).selectExpr(*STRATUM, "dibev1", *kept(interview, phone, "interview_"))
-    return link_surveys(missing_to_null(respondents, "llcpwt"), answers, STRATUM)
+    of_phone, of_interview = ([name for name in keep if name in survey.columns] for survey in (phone, interview))
+    return _link_columns(phone, [*PHONE_ANSWERS, *of_phone], interview, ["dibev1", *of_interview], compat)
+
+
+def linked_records(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:
+    """``linked_pairs`` with all columns of both surveys, except the interview's answers that make up the stratum."""
+    others = [name for name in interview.columns if name == "dibev1" or name not in INTERVIEW_ANSWERS + STRATUM]
+    return _link_columns(phone, phone.columns, interview, others, compat)
+
+
+def _link_columns(
+    phone: DataFrame, of_phone: list[str], interview: DataFrame, of_interview: list[str], compat: bool
+) -> DataFrame:
+    left = {name: f"phone_{name}" if name in of_interview else name for name in of_phone}
+    right = {name: f"interview_{name}" if name in of_phone else name for name in of_interview}
+    respondents = require_columns(phone, PHONE_ANSWERS, "The phone survey").select(*quoted(left))
+    coded = harmonize_survey(derive(interview, _own=f"struct({', '.join(quoted(right))})"), compat)
+    answers = coded.select(*STRATUM, "_own.*").withColumnsRenamed(right)
+    pairs = link_surveys(respondents.withColumnsRenamed(left), answers, STRATUM)
+    return missing_to_null(pairs.select(*quoted([*left.values(), *right.values()])))
 
 
 def counted_pairs(phone: DataFrame, interview: DataFrame, compat: bool = True) -> DataFrame:

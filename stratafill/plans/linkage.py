@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratafill.jobs.linkage import report_saved_pairs, run_linkage
+from stratafill.jobs.linkage import report_saved_pairs, run_linkage, run_record_linkage
 from stratafill.jobs.yearly import YearlyPrevalence
 from stratafill.operators import linkage
 from stratafill.operators.linkage import PHONE_ANSWERS, STRATUM, with_long_counts
@@ -68,6 +68,12 @@ def linked_pairs_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return PAIRS_CSV.read(spark, _save_pilot_pairs(spark, data_dir))
 
 
+def linked_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pairs with the ids and all other columns of both respondents, saved as CSV and read back."""
+    phone, pilot = table_path(data_dir, "phone_survey"), table_path(data_dir, "interview_pilot")
+    return run_record_linkage(spark, phone, pilot, scratch_path(spark, "records"))
+
+
 def prevalence_from_saved_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pilot's pairs, then report prevalence from the saved folder alone."""
     return report_saved_pairs(spark, _save_pilot_pairs(spark, data_dir))

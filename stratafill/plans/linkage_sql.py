@@ -40,6 +40,10 @@ LINKED_PAIR_COUNTS = f"""
 
 LINKED_PAIRS_EXPORT = f"SELECT sex, ageg5yr, imprace, llcpwt, dibev1 FROM {pairs(coded('interview_pilot'))}"
 
+LINKED_RECORDS_EXPORT = f"""
+    SELECT p.record_id AS phone_record_id, p.* EXCLUDE record_id, i.record_id AS interview_record_id, dibev1
+    FROM {PHONE} p JOIN {coded("interview_pilot")} i USING (sex, ageg5yr, imprace)"""
+
 PREVALENCE_FROM_SAVED_PAIRS = pair_report(pairs(coded("interview_pilot")))
 
 YEARLY_PREVALENCE_REFRESH = pair_report(pairs(keys="survey_year, sex, ageg5yr, imprace"), by="survey_year,")

@@ -10,6 +10,7 @@ from stratafill.jobs.studies import run_gap_report
 from stratafill.models.gap_forecast import forecast_gaps
 from stratafill.models.kmeans import cluster
 from stratafill.operators import completeness, missing
+from stratafill.operators.coverage import coverage_map
 from stratafill.operators.histograms import histogram
 from stratafill.operators.quantiles import approx_quantiles, exact_median
 from stratafill.operators.reshape import union_keyed, with_every_label
@@ -35,6 +36,11 @@ def low_battery_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_gap_report(spark, table_path(data_dir, "sensor_readings"), "raw_latitude", "battery_level", LOW_BATTERY)
 
 
+def location_coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and subjects per hundredth of a degree, and how often phones lose their location there."""
+    return coverage_map(load_readings(spark, data_dir), cells_per_degree=100)
+
+
 def approx_affected_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many subjects lose their location at low battery, per day and per trailing week."""
     gaps = missing.filter_missing_below(load_readings(spark, data_dir), "raw_latitude", "battery_level", LOW_BATTERY)

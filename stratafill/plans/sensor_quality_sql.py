@@ -20,6 +20,13 @@ NULL_PROFILE = " UNION ALL ".join(
 
 COMPLETE_CASES = f"SELECT * FROM {STORED_READINGS} WHERE {_IS_COMPLETE}"
 
+LOCATION_COVERAGE_MAP = f"""
+    SELECT floor(raw_latitude * 100)::INT AS lat_cell, floor(raw_longitude * 100)::INT AS lon_cell,
+           count(*) AS n_readings, count(DISTINCT uuid) AS n_subjects, count(*) FILTER (starts) AS n_gap_starts,
+           n_gap_starts / n_readings AS gap_start_rate
+    FROM (SELECT *, lead(raw_latitude IS NULL) OVER (PARTITION BY uuid ORDER BY eventid) AS starts FROM {READINGS})
+    WHERE raw_latitude BETWEEN -90 AND 90 AND raw_longitude BETWEEN -180 AND 180 GROUP BY lat_cell, lon_cell"""
+
 LOW_BATTERY_GAP_REPORT = f"""
     SELECT uuid, count(*) AS n_rows, count(*) OVER () AS n_subjects
     FROM {STORED_READINGS} WHERE raw_latitude IS NULL AND battery_level < 0.2 GROUP BY uuid"""

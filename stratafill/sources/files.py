@@ -87,13 +87,14 @@ def scan_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFram
     return scan(spark, path, "json", schema)
 
 
-def write(df: DataFrame, path: str, format: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of part files in place of an earlier run's. CSV and JSON get NULL in place of NaN."""
+def write(df: DataFrame, path: str, format: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
+    """Write a folder of part files in place of an earlier run's, or beside them. CSV and JSON get NULL for NaN."""
     _check_replaceable(df, path)
     options = _WRITE_OPTIONS.get(format)
     writer = missing_to_null(df).write.options(**options) if options else df.write
     writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path, format, "overwrite")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(path, format, "append" if append else "overwrite")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

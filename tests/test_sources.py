@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stratafill.jobs.exports import run_export
 from stratafill.jobs.linkage import scan_interview_files, scan_phone_files
-from stratafill.jobs.studies import run_gap_fills, run_gap_report, run_profile
+from stratafill.jobs.studies import run_gap_fills, run_gap_report, run_profile, run_sensor_intake
 from stratafill.operators import deliveries
 from stratafill.operators.deliveries import identical_files, infer_json_fields
 from stratafill.operators.subjects import select_subject
@@ -213,6 +213,16 @@ def test_subjects_with_different_channels_are_aligned_by_name(spark, tmp_path, f
     assert_same_rows(profile, [("uuid", 0), ("a", 1), ("b", 2), ("c", 1)])
 
 
+@pytest.mark.parametrize("format", ["csv", "parquet"])
+def test_the_null_check_tells_a_lacking_column_from_an_empty_one(spark, tmp_path, format):
+    rows = spark.sql("VALUES ('007', 1D, 1D), ('007', 2D, NULL), ('7', NULL, double('NaN')), ('7', NULL, NULL)")
+    table = rows.toDF("uuid", "always", "optional").selectExpr("*", "1 AS eventid", "double(NULL) AS unused")
+    write_subjects(table, str(tmp_path), "uuid", format, optional=["optional", "unused"])
+    expected = {"uuid": (0, 0, 0), "eventid": (0, 0, 0), "always": (0, 0, 2), "optional": (1, 2, 3)}
+    check = run_sensor_intake(spark, str(tmp_path), format)["null_check"]
+    assert_same_rows(check, [(name, 4, 2, *counts, counts[2] > 0) for name, counts in expected.items()])
+
+
 def test_a_write_never_replaces_foreign_files_or_its_own_input(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     earlier = str(tmp_path / "an earlier run")
