@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratafill.llm.arrays import binary_column, count_up, offsets_of
-from stratafill.llm.tasks import map_groups
+from stratafill.llm.tasks import deal, map_groups
 from stratafill.llm.texts import count_groups, slices, text_rows
 from stratafill.llm.tokenizing import SharedEncoder, library_encoder
 
@@ -100,7 +100,7 @@ def pack_documents(
     rows = text_rows(docs, id_col, text_col)
     n_groups = count_groups(rows, group_bytes)
     grouped = rows.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), n_groups).cast("int"))
-    return map_groups(grouped.repartitionById(n_groups, "group"), "group", pack, _PIECES)
+    return map_groups(deal(grouped, "group", n_groups), "group", pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stratafill.functions.expressions import aggregate, derive, literal, quote
 from stratafill.llm.arrays import distinct, flatten_binary, offsets_of
 from stratafill.llm.kneser_ney import KneserNey
-from stratafill.llm.tasks import Batches, map_batches, map_cogroups, map_groups
+from stratafill.llm.tasks import Batches, deal, map_batches, map_cogroups, map_groups
 from stratafill.llm.texts import count_groups, slices, text_hash, text_rows
 from stratafill.operators.joins import lookup, with_scalars
 from stratafill.session import materialize
@@ -160,7 +160,7 @@ def _score(rows: DataFrame, model: KneserNey, n_blocks: int) -> DataFrame:
         "doc_id", "text_hash", "lang", "trusted", f"int(pmod(xxhash64(doc_id, text_hash), {n_blocks})) AS block", "text"
     )
     # Asking and scoring read the same shuffle of the blocks.
-    blocks = map_batches(dealt, compress, f"{_DOCUMENT}, block int, symbols binary").repartitionById(n_blocks, "block")
+    blocks = deal(map_batches(dealt, compress, f"{_DOCUMENT}, block int, symbols binary"), "block", n_blocks)
     asked = map_groups(blocks, "block", ask, "asker int, gram long")
     # One row stands for the same question from up to 64 blocks.
     bundled = aggregate(derive(asked, bundle="asker >> 6"), ["gram", "bundle"], askers="bit_or(shiftleft(1L, asker))")
@@ -168,7 +168,7 @@ def _score(rows: DataFrame, model: KneserNey, n_blocks: int) -> DataFrame:
     unbundled = derive(answered, bit=f"explode(sequence(0, {min(n_blocks, 64) - 1}))").where("getbit(askers, bit) = 1")
     answers = unbundled.selectExpr("64 * bundle + bit AS block", "gram", "bits")
     schema = f"{_DOCUMENT}, n_symbols long, perplexity double"
-    return map_cogroups(blocks, answers.repartitionById(n_blocks, "block"), "block", score, schema)
+    return map_cogroups(blocks, deal(answers, "block", n_blocks), "block", score, schema)
 
 
 def _unpack(block: pa.Table) -> Iterator[list[bytes]]:

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
+# Beyond this, a shuffle costs more in bookkeeping than it gains, and each task works through several groups.
+MAX_TASKS = 100_000
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _residents: dict[str, object] = {}
@@ -28,6 +31,11 @@ _trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform ==
 _last_work: list[str] = []
 
 
+def deal(df: DataFrame, key: str, n_groups: int) -> DataFrame:
+    """Deal groups that are numbered from 0 evenly to tasks. Hashing would give some tasks several and others none."""
+    return df.repartitionById(min(n_groups, MAX_TASKS), key)
+
+
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Stream each partition through ``work``."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import literal
 from stratafill.llm.arrays import binary_column, offsets_of
-from stratafill.llm.tasks import Batches, map_batches
+from stratafill.llm.tasks import MAX_TASKS, Batches, map_batches
 from stratafill.llm.texts import SLICE_BYTES, count_groups, slices, text_hash, text_rows
 from stratafill.llm.tokenizing import ID_TYPE, ChunkEncoder, SharedEncoder, library_encoder
 from stratafill.llm.wavelet import WaveletMatrix
@@ -91,7 +91,7 @@ def write_token_shards(
             start += matrix.length
 
     rows = text_rows(docs, id_col, text_col, tie=text_hash(text_col))
-    ranged = rows.repartitionByRange(count_groups(rows, range_bytes), "doc_id", "tie")
+    ranged = rows.repartitionByRange(min(count_groups(rows, range_bytes), MAX_TASKS), "doc_id", "tie")
     shards = map_batches(ranged.sortWithinPartitions("doc_id", "tie"), build, _SHARDS)
     options = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
     shards.write.options(**options).parquet(f"{path}/shards")
