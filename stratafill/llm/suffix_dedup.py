@@ -11,12 +11,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import quote, quoted
-from stratafill.llm.suffix_runs import LONGEST_WINDOW, RUNS, Routing, TextBlock, core_bytes, merge_bucket, sorted_runs
-from stratafill.llm.tasks import Batches, map_batches, map_groups
+from stratafill.llm.suffix_runs import (
+    LONGEST_WINDOW,
+    RUNS,
+    Hop,
+    Routing,
+    TextBlock,
+    core_bytes,
+    merge_bucket,
+    relay_runs,
+    sorted_runs,
+)
+from stratafill.llm.tasks import Batches, deal, map_batches, map_groups
 from stratafill.llm.texts import blocks, count_groups, text_hash, text_rows
 from stratafill.operators.joins import lookup
 from stratafill.session import materialize
@@ -32,6 +43,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 100,
     block_bytes: int = 8 << 20,
+    fan_out: int = 4096,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -39,8 +51,9 @@ def remove_repeats(
 
     Earlier means in a document with a smaller id, or further forward in the same one. Strings never cross
     documents, may overlap, and are judged on the input. Tasks sort, and later merge, the suffixes of about
-    ``block_bytes`` of text at a time, in some 25 times as much memory. Larger blocks give longer runs, which compress
-    better; the result is the same.
+    ``block_bytes`` of text at a time, in some 15 times as much memory. A block is cut into at most ``fan_out`` runs,
+    since short runs are wasteful. A corpus of more blocks than that is exchanged in several passes: with the
+    defaults, one up to 34 GB and two up to 140 TB. Neither setting changes the result.
 
     Every row gives one row, and a NULL text is an empty one. Rows equal in id and text are one document and get the
     same result. Different texts under one id count as documents in the order of their hashes, and a NULL id is the
@@ -50,8 +63,8 @@ def remove_repeats(
         ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs, each a ``start`` and an ``end``),
         ``kept`` (the remaining bytes), and ``other``, a struct of all other input columns, whatever their names.
     """
-    if not 2 <= min_bytes <= LONGEST_WINDOW:
-        raise ValueError(f"min_bytes must be from 2 to {LONGEST_WINDOW}.")
+    if not 2 <= min_bytes <= LONGEST_WINDOW or fan_out < 2:
+        raise ValueError(f"min_bytes must be from 2 to {LONGEST_WINDOW}, and fan_out at least 2.")
     other = F.struct(*quoted(name for name in docs.columns if name != text_col))
     order = F.coalesce(F.col(quote(id_col)).cast("long"), F.lit(_LAST_ID))
     rows = text_rows(docs, id_col, text_col, other=other, order=order)
@@ -59,7 +72,7 @@ def remove_repeats(
     version = F.when(F.col("count").isNull(), F.lit(0).cast("long")).otherwise(text_hash())
     named = lookup(rows, shared_ids, "order").withColumn("version", version)
 
-    spans = _repeated_spans(named.select("order", "version", "text"), min_bytes, block_bytes)
+    spans = _repeated_spans(named.select("order", "version", "text"), min_bytes, block_bytes, fan_out)
     joined = lookup(named, spans, ["order", "version"])
     # Texts without a repeat do not pass through Python.
     cut = F.arrow_udf(_cut_out, "binary")(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
@@ -86,19 +99,26 @@ def kept_text(kept: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
 
 
-def _repeated_spans(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, block_bytes: int, fan_out: int) -> DataFrame:
     routing, sort_entries = plan_routing(texts, window, block_bytes), block_bytes // _BYTES_PER_ENTRY + 1
+    n_passes = max(1, math.ceil(math.log(routing.n_buckets, fan_out)))
+    ways = math.ceil(routing.n_buckets ** (1 / n_passes))
+    first_span, *later_spans = (ways**left for left in reversed(range(n_passes)))
 
     def sort(batches: Batches) -> Batches:
+        hop = Hop(first_span, TaskContext.get().partitionId())
         for batch in blocks(batches, block_bytes):
             names = np.stack((batch["order"].to_numpy(), batch["version"].to_numpy()))
-            yield from sorted_runs(TextBlock(batch["text"], window), names, routing, sort_entries)
+            yield from sorted_runs(TextBlock(batch["text"], window), names, routing, sort_entries, hop)
 
     def merge(runs: pa.Table) -> pa.Table:
         return pa.table(list(merge_bucket(runs, window)), ["order", "version", "start", "end"])
 
-    runs = map_batches(texts, sort, RUNS).repartitionById(routing.n_buckets, "bucket")
-    found = map_groups(runs, "bucket", merge, "order long, version long, start long, end long")
+    runs = deal(map_batches(texts, sort, RUNS), "task", routing.n_buckets)
+    for span in later_spans:
+        relayed = map_groups(runs, "task", lambda received, span=span: relay_runs(received, window, span), RUNS)
+        runs = deal(relayed, "task", routing.n_buckets)
+    found = map_groups(runs, "task", merge, "order long, version long, start long, end long")
     edges = found.groupBy("order", "version").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )

@@ -24,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from stratafill.llm.arrays import count_up, flatten_binary, offsets_of
 from stratafill.llm.string_merge import common_prefixes, front_decode, front_encode, merge_runs
 
-RUNS = "bucket int, numbers binary, tails binary, leads binary, repeats binary"
+RUNS = "task int, numbers binary, tails binary, leads binary, settled binary"
 
 _CORE_BYTES = 20
 _WINDOWS_AT_ONCE = 1 << 15
@@ -141,11 +141,28 @@ class Routing:
         return self.n_arrays * (len(self.splitters) + 1)
 
 
-def sorted_runs(block: TextBlock, names: np.ndarray, routing: Routing, sort_entries: int) -> Iterator[pa.RecordBatch]:
-    """Sort a block's suffixes, about ``sort_entries`` at a time, into one front-coded run per bucket.
+class Hop(NamedTuple):
+    """One exchange of runs: ``span`` neighbouring buckets share as many tasks, among which the ``sender`` chooses.
+
+    The last exchange has a span of 1, so that every bucket meets in a task of its own.
+    """
+
+    span: int = 1
+    sender: int = 0
+
+    def tasks(self, buckets: np.ndarray) -> np.ndarray:
+        """The task that receives this sender's entries of each bucket."""
+        return buckets // self.span * self.span + self.sender % self.span
+
+
+def sorted_runs(
+    block: TextBlock, names: np.ndarray, routing: Routing, sort_entries: int, hop: Hop
+) -> Iterator[pa.RecordBatch]:
+    """Sort a block's suffixes, about ``sort_entries`` at a time, into one front-coded run per receiving task.
 
     ``names`` has a column per text, whose two numbers identify it and say which of two texts is the earlier.
     """
+    origins, settled = np.vstack((names, np.zeros_like(names[0]))), np.empty((5, 0), np.int64)
     held, buckets, n_held = [], [], 0
     for found in block.entries():
         entries, keys = routing.keys(block, found)
@@ -153,27 +170,69 @@ def sorted_runs(block: TextBlock, names: np.ndarray, routing: Routing, sort_entr
         buckets.append(routing.buckets(keys))
         n_held += len(keys)
         if n_held >= sort_entries:
-            yield _encode_runs(block, names, Entries.join(held), np.concatenate(buckets))
+            yield _encode_runs(block, origins, Entries.join(held), np.concatenate(buckets), settled, hop)
             held, buckets, n_held = [], [], 0
     if n_held:
-        yield _encode_runs(block, names, Entries.join(held), np.concatenate(buckets))
+        yield _encode_runs(block, origins, Entries.join(held), np.concatenate(buckets), settled, hop)
+
+
+def relay_runs(runs: pa.Table, window: int, span: int) -> pa.Table:
+    """Combine the runs that a task has received, and cut them anew for an exchange with a smaller ``span``."""
+    received = _Received.of(runs)
+    leads = (received.leads[start:end] for start, end in pairwise(offsets_of(received.lead_lengths).tolist()))
+    block = TextBlock(pa.array(map(bytes.__add__, leads, received.suffixes), pa.binary()), window)
+    first = block.offsets[:-1]
+    entries = Entries(np.arange(len(first)), first, block.offsets[1:] - window, first + received.lead_lengths)
+    origins = np.vstack((received.places[:2], received.places[2] - received.lead_lengths))
+    hop = Hop(span, runs["task"][0].as_py())
+    return pa.Table.from_batches([_encode_runs(block, origins, entries, received.buckets, received.settled, hop)])
 
 
-def _encode_runs(block: TextBlock, names: np.ndarray, entries: Entries, buckets: np.ndarray) -> pa.RecordBatch:
-    text_rank = np.argsort(np.lexsort(names[::-1]))
-    order = np.argsort(buckets << 32 | text_rank[entries.text], kind="stable")
-    in_use, starts = np.unique(buckets[order], return_index=True)
+def merge_bucket(runs: pa.Table, window: int) -> np.ndarray:
+    """Merge a bucket's runs. Returns a column per repeat: the text's two numbers, the start and the end."""
+    received, core = _Received.of(runs), core_bytes(window)
+    order, shared = map(np.array, merge_runs(received.suffixes, received.shared.tolist(), received.run_offsets))
+    spans, continues = [received.settled[:4]], shared >= core
+    has_partner = continues | np.append(continues[1:], False)
+    if has_partner.any():
+        members = order[has_partner]
+        leads = sliding_window_view(np.frombuffer(bytes(window - core) + received.leads, np.uint8), window - core)
+        matches = _Matches(
+            received.places[:, members],
+            received.lengths[members],
+            shared[has_partner],
+            leads[np.cumsum(received.lead_lengths)[members], ::-1],
+            received.lead_lengths[members],
+        )
+        spans.append(_repeated_windows(matches, window))
+    return np.hstack(spans)
+
+
+def _encode_runs(
+    block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray, settled: np.ndarray, hop: Hop
+) -> pa.RecordBatch:
+    """``origins`` gives each text's name and where it starts in its document; ``settled`` is as in ``_Received``."""
+    tasks, text_rank = hop.tasks(buckets), np.argsort(np.lexsort(origins[::-1]))
+    order = np.argsort(tasks << 32 | text_rank[entries.text], kind="stable")
+    in_use, starts = np.unique(tasks[order], return_index=True)
+    settled = settled[:, np.argsort(settled[4])]
+    settled_by_task = np.split(settled, np.searchsorted(hop.tasks(settled[4]), in_use[1:]), axis=1)
     compress = zstandard.ZstdCompressor(level=1).compress
-    runs = [[*map(compress, _encode_run(block, names, entries.take(run)))] for run in np.split(order, starts[1:])]
+    runs = [
+        [*map(compress, _encode_run(block, origins, entries.take(run), buckets[run], spans))]
+        for run, spans in zip(np.split(order, starts[1:]), settled_by_task, strict=True)
+    ]
     columns = [pa.array(in_use, pa.int32()), *(pa.array(part, pa.binary()) for part in zip(*runs, strict=True))]
-    return pa.record_batch(columns, ["bucket", "numbers", "tails", "leads", "repeats"])
+    return pa.record_batch(columns, ["task", "numbers", "tails", "leads", "settled"])
 
 
-def _encode_run(block: TextBlock, names: np.ndarray, entries: Entries) -> tuple[bytes, bytes, bytes, bytes]:
-    """Sort and front-code one bucket's entries, which come from the earliest on.
+def _encode_run(
+    block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray, settled: np.ndarray
+) -> tuple[bytes, bytes, bytes, bytes]:
+    """Sort and front-code the entries for one task, which come from the earliest on.
 
     An entry that repeats an earlier one in full is settled here, so a passage costs one entry per run. Its span
-    still travels with the run. Whatever rows a retried task sorts together, each bucket then hears of exactly the
+    still travels to its bucket. Whatever rows a retried task sorts together, each bucket then hears of exactly the
     same windows.
     """
     lengths = np.stack((entries.last + block.window - entries.anchor, entries.anchor - entries.first))
@@ -181,43 +240,48 @@ def _encode_run(block: TextBlock, names: np.ndarray, entries: Entries) -> tuple[
     leads = _sort_key(block.read(entries.first, block.window - block.core), lengths[1])
     _, kept, classes = np.unique(_as_strings(np.hstack((suffixes, leads))), return_index=True, return_inverse=True)
 
-    anchors = entries.anchor - block.offsets[entries.text]
-    places = np.vstack((names[:, entries.text], anchors))
+    places = origins[:, entries.text]
+    places[2] += entries.anchor - block.offsets[entries.text]
+    spans = np.vstack((places[:2], places[2] - lengths[1], places[2] + lengths[0], buckets))
     is_repeat = (places != places[:, kept[classes]]).any(axis=0)
     shared = common_prefixes(suffixes[kept], lengths[0, kept])
     return (
-        _pack_numbers(np.vstack((places[:, kept], lengths[:, kept], shared))),
+        _pack_numbers(np.vstack((places[:, kept], buckets[kept], lengths[:, kept], shared))),
         front_encode(suffixes[kept], lengths[0, kept], shared),
         front_encode(leads[kept], lengths[1, kept], np.zeros_like(shared)),
-        _pack_numbers(np.vstack((places[:2], anchors - lengths[1], anchors + lengths[0]))[:, is_repeat]),
+        _pack_numbers(np.hstack((settled, spans[:, is_repeat]))),
     )
 
 
-def merge_bucket(runs: pa.Table, window: int) -> np.ndarray:
-    """Merge a bucket's runs. Returns a column per repeat: the text's two numbers, the start and the end."""
-    decompress = zstandard.ZstdDecompressor().decompress
+class _Received(NamedTuple):
+    """Decoded runs, end to end.
 
-    def parts(name: str) -> Iterator[bytes]:
-        return map(decompress, runs[name].to_pylist())
+    Attributes:
+        places: A column per entry: its document's two numbers, and where its anchor lies there.
+        settled: A column per repeat that is known already: the two numbers, its start, its end and its bucket.
+    """
 
-    numbers = [_unpack_numbers(part, 6) for part in parts("numbers")]
-    suffixes = []
-    for tails, run in zip(parts("tails"), numbers, strict=True):
-        suffixes += front_decode(tails, run[3], run[5])
-    run_offsets = offsets_of(np.array([run.shape[1] for run in numbers])).tolist()
-    places, (lengths, lead_lengths, shared) = np.split(np.hstack(numbers), 2)
-    order, shared = map(np.array, merge_runs(suffixes, shared.tolist(), run_offsets))
+    places: np.ndarray
+    buckets: np.ndarray
+    lengths: np.ndarray
+    lead_lengths: np.ndarray
+    shared: np.ndarray
+    suffixes: list[bytes]
+    leads: bytes
+    run_offsets: list[int]
+    settled: np.ndarray
 
-    spans = [_unpack_numbers(part, 4) for part in parts("repeats")]
-    continues = shared >= core_bytes(window)
-    has_partner = continues | np.append(continues[1:], False)
-    if has_partner.any():
-        members, lead_width = order[has_partner], window - core_bytes(window)
-        all_leads = np.frombuffer(bytes(lead_width) + b"".join(parts("leads")), np.uint8)
-        backward = sliding_window_view(all_leads, lead_width)[np.cumsum(lead_lengths)[members], ::-1]
-        matches = _Matches(places[:, members], lengths[members], shared[has_partner], backward, lead_lengths[members])
-        spans.append(_repeated_windows(matches, window))
-    return np.hstack(spans)
+    @classmethod
+    def of(cls, runs: pa.Table) -> _Received:
+        def parts(name: str) -> Iterator[bytes]:
+            return map(zstandard.ZstdDecompressor().decompress, runs[name].to_pylist())
+
+        numbers, suffixes, offsets = [_unpack_numbers(part, 7) for part in parts("numbers")], [], [0]
+        for tails, (*_, lengths, _, shared) in zip(parts("tails"), numbers, strict=True):
+            suffixes += front_decode(tails, lengths, shared)
+            offsets.append(len(suffixes))
+        joined, settled = np.hstack(numbers), np.hstack([_unpack_numbers(part, 5) for part in parts("settled")])
+        return cls(joined[:3], *joined[3:], suffixes, b"".join(parts("leads")), offsets, settled)
 
 
 class _Matches(NamedTuple):

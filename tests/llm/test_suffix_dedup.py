@@ -18,7 +18,7 @@ from stratafill.llm import queries
 from stratafill.llm.arrays import offsets_of
 from stratafill.llm.string_merge import merge_runs
 from stratafill.llm.suffix_dedup import kept_text, plan_routing, remove_repeats
-from stratafill.llm.suffix_runs import Entries, Routing, TextBlock, merge_bucket, sorted_runs
+from stratafill.llm.suffix_runs import Entries, Hop, Routing, TextBlock, merge_bucket, relay_runs, sorted_runs
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
 
@@ -83,22 +83,28 @@ def test_runs_and_merges_find_exactly_the_repeated_windows_under_any_routing(see
     cores = np.unique(Routing(np.array([], "S1"), np.array([], "S1")).keys(whole, Entries.join([*whole.entries()]))[1])
     routing = Routing(cores[seed % 2 :: 3][: seed % 3 * 9], cores[:: len(cores) // 3 + 1], n_arrays=1 + seed % 2)
 
-    batches = []
+    def by_task(runs):
+        return [runs.filter(runs["task"].to_numpy() == task) for task in np.unique(runs["task"])]
+
+    batches, (first_span, *later_spans) = [], rng.choice([[1], [3, 1], [4, 2, 1]])
     for numbers in ([7, 2, 9, 0], [1, 11, 4], [3, 5, 6, 8, 10]):
         block = TextBlock(pa.array([texts[number] for number in numbers]), window)
-        batches += sorted_runs(block, np.array([numbers, [0] * len(numbers)]), routing, 1000)
+        batches += sorted_runs(block, np.array([numbers, [0] * len(numbers)]), routing, 1000, Hop(first_span, numbers[0]))
     runs, masks = pa.Table.from_batches(batches), [np.zeros(len(text), bool) for text in texts]
-    for bucket in np.unique(runs["bucket"]):
-        for number, _, start, end in merge_bucket(runs.filter(runs["bucket"].to_numpy() == bucket), window).T:
+    for span in later_spans:
+        runs = pa.concat_tables(relay_runs(received, window, span) for received in by_task(runs))
+    for received in by_task(runs):
+        for number, _, start, end in merge_bucket(received, window).T:
             masks[number][start:end] = True
     assert all(map(np.array_equal, masks, removed_bytes(texts, window)))
 
 
 @pytest.mark.usefixtures("either_plan")
-def test_odd_rows_and_shared_passages(spark):
+@pytest.mark.parametrize("fan_out", [3, 4096])
+def test_odd_rows_and_shared_passages(spark, fan_out):
     passage, rows = prose(50, 60), odd_rows()
     rows += [(100 + n, f"{prose(100 + n, n % 9)} {passage[: 90 + n]} {prose(200 + n, 4)}") for n in range(60)]
-    result = remove_repeats(documents(spark, rows), block_bytes=40_000).collect()
+    result = remove_repeats(documents(spark, rows), block_bytes=40_000, fan_out=fan_out).collect()
     found = Counter((row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), row.kept) for row in result)
     assert found == Counter(brute_force(rows, 100))
     assert {(row.other.kept, row.other.order) for row in result} == {("clash", "clash")}
