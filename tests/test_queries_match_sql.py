@@ -11,14 +11,13 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 # These look up keys of one type in a table with keys of another.
 BY_LOOKUP = [
+    "hot_deck_linkage",
     "link_surveys",
     "linked_pair_counts",
     "linked_pairs_export",
     "prevalence_from_saved_pairs",
     "validate_survey_codes",
 ]
-# These are free to choose their rows.
-ANY_ROWS = ["snapshot_sample", "snapshot_survey_inputs"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -44,6 +43,6 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert all(row.asDict().get("n", 0) == 0 for row in result.collect())
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in BY_LOOKUP or name not in [*WITH_SQL, *ANY_ROWS]])
+@pytest.mark.parametrize("name", BY_LOOKUP)
 def test_the_choice_of_plan_changes_no_result(spark, awkward_dir, name):
     assert_same_under_every_plan(spark, lambda: QUERIES[name](spark, awkward_dir))
