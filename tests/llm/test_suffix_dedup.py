@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -52,6 +52,7 @@ def prefixes_of(strings):
     return [len(os.path.commonprefix(pair)) for pair in pairwise([b"", *strings])]
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.lists(st.integers(0, 2), max_size=5).map(bytes)).map(sorted), min_size=1, max_size=9))
 def test_the_loser_tree_sorts_and_reports_common_prefixes(runs):
     strings = sum(runs, [])

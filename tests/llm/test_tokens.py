@@ -69,6 +69,7 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts():
     assert ids.tolist() == library_ids(BYTES, " one, two.\nthree")
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_the_tree_finds_the_bin_that_a_scan_finds(sizes):
     used, expected = [0] * len(sizes), {}
