@@ -26,7 +26,8 @@ class Contingency:
         self._cell = [*self.by, row, col]
         counts = materialize(aggregate(drop_incomplete(df, [row, col]), self._cell, n="count(*)"))
         # In one partition, a short table's totals need neither joins nor shuffles.
-        self._is_short = rows_if_few(counts.coalesce(1), limit(df, INLINE_ROWS)) is not None
+        is_two_by_two = [kind for _, kind in counts.dtypes] == ["boolean", "boolean", "bigint"]
+        self._is_short = is_two_by_two or rows_if_few(counts.coalesce(1), limit(df, INLINE_ROWS)) is not None
         self.counts = counts.coalesce(1) if self._is_short else counts
 
     def table(self, margins: bool = True) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -14,6 +16,8 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def with_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row, as a scalar subquery."""
@@ -52,16 +56,21 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, text and nested values included, against the broadcast limit."""
+    """Measure a table once, text and nested values included, against the broadcast limit."""
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    if table not in _measured:
+        _measured[table] = _measure(table)
+    return _measured[table] <= limit(table, BROADCAST_BYTES)
+
+
+def _measure(table: DataFrame) -> int:
     widths = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)}L"] + [
         f"coalesce(octet_length(string({quote(field.name)})), 0)"
         for field in table.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    (size,) = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return size <= limit(table, BROADCAST_BYTES)
+    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
 
 
 def rows_if_few(df: DataFrame, most: int) -> list[Row] | None:
