@@ -30,7 +30,7 @@ START, END, STUTTER = 0xFF, 0xFE, 0xFD
 _SYMBOLS_AT_ONCE = 1 << 20
 _COUNTS_HELD = 2 << 20
 _CALIBRATION_FOLDS = 5
-_DOCUMENT = "doc_id long, text_hash long, lang string, trusted boolean"
+_DOCUMENT = "doc_id long, text_hash long, lang string"
 
 
 def to_symbols(texts: pa.Array) -> list[bytes]:
@@ -85,16 +85,15 @@ def perplexity_filter(
         ``doc_id``, ``text_hash``, ``lang``, ``n_symbols``, ``perplexity`` per symbol, ``limit`` and ``kept``.
     """
     rows = text_rows(docs, id_col, text_col, text_hash=text_hash(text_col), lang=F.col(quote(lang_col)).cast("string"))
-    listed = trusted_ids.select(F.col(quote(id_col)).cast("long").alias("doc_id")).dropna().distinct()
-    marked = lookup(rows, derive(listed, trusted="true"), "doc_id")
+    trusted = materialize(trusted_ids.select(F.col(quote(id_col)).cast("long").alias("doc_id")).dropna().distinct())
     calibrates = F.pmod("text_hash", _CALIBRATION_FOLDS) == 0
-    model = KneserNey.train(count_grams(marked.where(F.col("trusted") & ~calibrates), order), order)
+    model = KneserNey.train(count_grams(lookup(rows.where(~calibrates), trusted, "doc_id", "left_semi"), order), order)
 
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_small_blocks = count_groups(rows, max(1, block_bytes // 16))
-    scored = materialize(_score(marked, model, max(-(-n_small_blocks // 16), min(n_small_blocks, n_cores))))
+    scored = materialize(_score(rows, model, max(-(-n_small_blocks // 16), min(n_small_blocks, n_cores))))
 
-    calibration = scored.where(F.col("trusted") & calibrates)
+    calibration = lookup(scored.where(calibrates), trusted, "doc_id", "left_semi")
     level = f"percentile_approx(perplexity, {literal(quantile)}, 10000)"
     by_language = aggregate(calibration, "lang", own=level, n_calibrating="count(*)")
     judged = with_scalars(lookup(scored, by_language, "lang"), materialize(aggregate(calibration, [], pooled=level)))
@@ -157,7 +156,7 @@ def _score(rows: DataFrame, model: KneserNey, n_blocks: int) -> DataFrame:
         return described.append_column("perplexity", [np.exp2(np.concatenate(totals) / n_symbols)])
 
     dealt = rows.selectExpr(
-        "doc_id", "text_hash", "lang", "trusted", f"int(pmod(xxhash64(doc_id, text_hash), {n_blocks})) AS block", "text"
+        "doc_id", "text_hash", "lang", f"int(pmod(xxhash64(doc_id, text_hash), {n_blocks})) AS block", "text"
     )
     # Asking and scoring read the same shuffle of the blocks.
     blocks = deal(map_batches(dealt, compress, f"{_DOCUMENT}, block int, symbols binary"), "block", n_blocks)
