@@ -69,8 +69,9 @@ class Contingency:
             cells,
             self.by,
             n="coalesce(sum(n), 0)",
-            n_row_levels=f"count(DISTINCT {quote(self.row)})",
-            n_column_levels=f"count(DISTINCT {quote(self.col)})",
+            # The cells of each level have shares that add up to one.
+            n_row_levels="coalesce(bigint(rint(sum(n / row_total))), 0)",
+            n_column_levels="coalesce(bigint(rint(sum(n / column_total))), 0)",
             _pearson=f"sum(pow(n - expected, 2) / expected) + {empty_cells}",
             _deviation="max(abs(n - expected))",
         )
