@@ -30,8 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Tokens = tuple[bytes, ...]
 
-_REMEMBERED = 1 << 17
-_LONGEST_REMEMBERED = 12
+_SHORT_REMEMBERED = 1 << 17
+_SHORT_BYTES = 12
+_LONG_REMEMBERED = 64
 _DECODE_LEAF_IDS = 4096
 
 
@@ -47,15 +48,17 @@ class MergeMonoid:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._encode_short = lru_cache(_REMEMBERED)(self.encode)
-        self._merge_short = lru_cache(_REMEMBERED)(self._merge)
+        self._encode_short = lru_cache(_SHORT_REMEMBERED)(self.encode)
+        # The halves of a long run of one character are alike at every level.
+        self._encode_long = lru_cache(_LONG_REMEMBERED)(self.encode)
+        self._merge_short = lru_cache(_SHORT_REMEMBERED)(self._merge)
 
     def encode(self, data: bytes) -> Tokens:
         """Encode both halves and join them."""
         if len(data) <= 1:
             return (data,) if data else ()
         middle = len(data) // 2
-        encode = self._encode_short if middle < _LONGEST_REMEMBERED else self.encode
+        encode = self._encode_short if middle < _SHORT_BYTES else self._encode_long
         return self.join(encode(data[:middle]), encode(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -70,7 +73,7 @@ class MergeMonoid:
         while True:
             window = left[-back:] + right[:ahead]
             data = b"".join(window)
-            merged = self._merge_short(data) if len(data) <= _LONGEST_REMEMBERED else self._merge(data)
+            merged = self._merge_short(data) if len(data) <= _SHORT_BYTES else self._merge(data)
             left_holds = back >= len(left) or merged[0] == window[0]
             right_holds = ahead >= len(right) or merged[-1] == window[-1]
             if left_holds and right_holds:
