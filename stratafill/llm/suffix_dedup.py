@@ -106,7 +106,7 @@ def _repeated_spans(texts: DataFrame, window: int, block_bytes: int, fan_out: in
     first_span, *later_spans = (ways**left for left in reversed(range(n_passes)))
 
     def sort(batches: Batches) -> Batches:
-        hop = Hop(first_span, TaskContext.get().partitionId())
+        hop = Hop(routing.n_buckets, first_span, TaskContext.get().partitionId())
         for batch in blocks(batches, block_bytes):
             names = np.stack((batch["order"].to_numpy(), batch["version"].to_numpy()))
             yield from sorted_runs(TextBlock(batch["text"], window), names, routing, sort_entries, hop)
@@ -114,10 +114,10 @@ def _repeated_spans(texts: DataFrame, window: int, block_bytes: int, fan_out: in
     def merge(runs: pa.Table) -> pa.Table:
         return pa.table(list(merge_bucket(runs, window)), ["order", "version", "start", "end"])
 
-    runs = deal(map_batches(texts, sort, RUNS), "task", routing.n_buckets)
+    # A retried task must sort the same rows together, or it would settle other entries than the first attempt.
+    runs = deal(map_batches(texts.sortWithinPartitions("order", "version"), sort, RUNS), "task", routing.n_buckets)
     for span in later_spans:
-        relayed = map_groups(runs, "task", lambda received, span=span: relay_runs(received, window, span), RUNS)
-        runs = deal(relayed, "task", routing.n_buckets)
+        runs = _relay(runs, window, routing.n_buckets, span)
     found = map_groups(runs, "task", merge, "order long, version long, start long, end long")
     edges = found.groupBy("order", "version").agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
@@ -129,6 +129,11 @@ def _repeated_spans(texts: DataFrame, window: int, block_bytes: int, fan_out: in
     return edges.selectExpr("order", "version", f"{merged} AS spans")
 
 
+def _relay(runs: DataFrame, window: int, n_tasks: int, span: int) -> DataFrame:
+    relayed = map_groups(runs, "task", lambda received: relay_runs(received, window, n_tasks, span), RUNS)
+    return deal(relayed, "task", n_tasks)
+
+
 def plan_routing(texts: DataFrame, window: int, block_bytes: int) -> Routing:
     """Find hot cores and splitters in a sample. It only balances the buckets; no result depends on it."""
     total_bytes = count_groups(texts, 1)

@@ -147,8 +147,9 @@ class Hop(NamedTuple):
     The last exchange has a span of 1, so that every bucket meets in a task of its own.
     """
 
-    span: int = 1
-    sender: int = 0
+    n_tasks: int
+    span: int
+    sender: int
 
     def tasks(self, buckets: np.ndarray) -> np.ndarray:
         """The task that receives this sender's entries of each bucket."""
@@ -162,7 +163,7 @@ def sorted_runs(
 
     ``names`` has a column per text, whose two numbers identify it and say which of two texts is the earlier.
     """
-    origins, settled = np.vstack((names, np.zeros_like(names[0]))), np.empty((5, 0), np.int64)
+    origins, settled = np.vstack((names, np.zeros_like(names[0]))), np.empty((4, 0), np.int64)
     held, buckets, n_held = [], [], 0
     for found in block.entries():
         entries, keys = routing.keys(block, found)
@@ -176,7 +177,7 @@ def sorted_runs(
         yield _encode_runs(block, origins, Entries.join(held), np.concatenate(buckets), settled, hop)
 
 
-def relay_runs(runs: pa.Table, window: int, span: int) -> pa.Table:
+def relay_runs(runs: pa.Table, window: int, n_tasks: int, span: int) -> pa.Table:
     """Combine the runs that a task has received, and cut them anew for an exchange with a smaller ``span``."""
     received = _Received.of(runs)
     leads = (received.leads[start:end] for start, end in pairwise(offsets_of(received.lead_lengths).tolist()))
@@ -184,7 +185,7 @@ def relay_runs(runs: pa.Table, window: int, span: int) -> pa.Table:
     first = block.offsets[:-1]
     entries = Entries(np.arange(len(first)), first, block.offsets[1:] - window, first + received.lead_lengths)
     origins = np.vstack((received.places[:2], received.places[2] - received.lead_lengths))
-    hop = Hop(span, runs["task"][0].as_py())
+    hop = Hop(n_tasks, span, runs["task"][0].as_py())
     return pa.Table.from_batches([_encode_runs(block, origins, entries, received.buckets, received.settled, hop)])
 
 
@@ -192,7 +193,7 @@ def merge_bucket(runs: pa.Table, window: int) -> np.ndarray:
     """Merge a bucket's runs. Returns a column per repeat: the text's two numbers, the start and the end."""
     received, core = _Received.of(runs), core_bytes(window)
     order, shared = map(np.array, merge_runs(received.suffixes, received.shared.tolist(), received.run_offsets))
-    spans, continues = [received.settled[:4]], shared >= core
+    spans, continues = [received.settled], shared >= core
     has_partner = continues | np.append(continues[1:], False)
     if has_partner.any():
         members = order[has_partner]
@@ -211,29 +212,42 @@ def merge_bucket(runs: pa.Table, window: int) -> np.ndarray:
 def _encode_runs(
     block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray, settled: np.ndarray, hop: Hop
 ) -> pa.RecordBatch:
-    """``origins`` gives each text's name and where it starts in its document; ``settled`` is as in ``_Received``."""
+    """``origins`` gives each text's name and where it starts in its document; ``settled`` is as in ``_Received``.
+
+    Settled repeats travel in a run without entries to a task chosen by their hash. With their entries, all copies of
+    a common passage would end up in one task.
+    """
     tasks, text_rank = hop.tasks(buckets), np.argsort(np.lexsort(origins[::-1]))
     order = np.argsort(tasks << 32 | text_rank[entries.text], kind="stable")
     in_use, starts = np.unique(tasks[order], return_index=True)
-    settled = settled[:, np.argsort(settled[4])]
-    settled_by_task = np.split(settled, np.searchsorted(hop.tasks(settled[4]), in_use[1:]), axis=1)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    runs = [
-        [*map(compress, _encode_run(block, origins, entries.take(run), buckets[run], spans))]
-        for run, spans in zip(np.split(order, starts[1:]), settled_by_task, strict=True)
-    ]
-    columns = [pa.array(in_use, pa.int32()), *(pa.array(part, pa.binary()) for part in zip(*runs, strict=True))]
+    compress, runs, spans = zstandard.ZstdCompressor(level=1).compress, [], [settled]
+    for task, run in zip(in_use, np.split(order, starts)[1:], strict=True):
+        *parts, repeats = _encode_run(block, origins, entries.take(run), buckets[run])
+        runs.append((task, *map(compress, (*parts, b""))))
+        spans.append(repeats)
+    packed = _pack_numbers(_unite(np.hstack(spans)))
+    runs.append((zlib.crc32(packed) % hop.n_tasks, *map(compress, (b"", b"", b"", packed))))
+    receivers, *parts = zip(*runs, strict=True)
+    columns = [pa.array(receivers, pa.int32()), *(pa.array(part, pa.binary()) for part in parts)]
     return pa.record_batch(columns, ["task", "numbers", "tails", "leads", "settled"])
 
 
+def _unite(spans: np.ndarray) -> np.ndarray:
+    """Join each document's overlapping spans, by sorting their starts and their ends apart."""
+    ends = spans[3, np.lexsort(spans[[3, 1, 0]])]
+    spans = spans[:3, np.lexsort(spans[2::-1])]
+    opens = np.ones(len(ends), bool)
+    opens[1:] = (spans[:2, 1:] != spans[:2, :-1]).any(axis=0) | (spans[2, 1:] > ends[:-1])
+    return np.vstack((spans[:, opens], ends[np.roll(opens, -1)]))
+
+
 def _encode_run(
-    block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray, settled: np.ndarray
-) -> tuple[bytes, bytes, bytes, bytes]:
+    block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray
+) -> tuple[bytes, bytes, bytes, np.ndarray]:
     """Sort and front-code the entries for one task, which come from the earliest on.
 
-    An entry that repeats an earlier one in full is settled here, so a passage costs one entry per run. Its span
-    still travels to its bucket. Whatever rows a retried task sorts together, each bucket then hears of exactly the
-    same windows.
+    An entry that repeats an earlier one in full is settled here and returned as a span, so a passage costs one entry
+    per run however often it occurs.
     """
     lengths = np.stack((entries.last + block.window - entries.anchor, entries.anchor - entries.first))
     suffixes = _sort_key(block.read(entries.anchor, block.window), lengths[0])
@@ -242,14 +256,14 @@ def _encode_run(
 
     places = origins[:, entries.text]
     places[2] += entries.anchor - block.offsets[entries.text]
-    spans = np.vstack((places[:2], places[2] - lengths[1], places[2] + lengths[0], buckets))
+    spans = np.vstack((places[:2], places[2] - lengths[1], places[2] + lengths[0]))
     is_repeat = (places != places[:, kept[classes]]).any(axis=0)
     shared = common_prefixes(suffixes[kept], lengths[0, kept])
     return (
         _pack_numbers(np.vstack((places[:, kept], buckets[kept], lengths[:, kept], shared))),
         front_encode(suffixes[kept], lengths[0, kept], shared),
         front_encode(leads[kept], lengths[1, kept], np.zeros_like(shared)),
-        _pack_numbers(np.hstack((settled, spans[:, is_repeat]))),
+        spans[:, is_repeat],
     )
 
 
@@ -258,7 +272,7 @@ class _Received(NamedTuple):
 
     Attributes:
         places: A column per entry: its document's two numbers, and where its anchor lies there.
-        settled: A column per repeat that is known already: the two numbers, its start, its end and its bucket.
+        settled: A column per repeat that is known already: the two numbers, its start and its end.
     """
 
     places: np.ndarray
@@ -280,7 +294,7 @@ class _Received(NamedTuple):
         for tails, (*_, lengths, _, shared) in zip(parts("tails"), numbers, strict=True):
             suffixes += front_decode(tails, lengths, shared)
             offsets.append(len(suffixes))
-        joined, settled = np.hstack(numbers), np.hstack([_unpack_numbers(part, 5) for part in parts("settled")])
+        joined, settled = np.hstack(numbers), np.hstack([_unpack_numbers(part, 4) for part in parts("settled")])
         return cls(joined[:3], *joined[3:], suffixes, b"".join(parts("leads")), offsets, settled)
 
 

@@ -90,10 +90,11 @@ def test_runs_and_merges_find_exactly_the_repeated_windows_under_any_routing(see
     batches, (first_span, *later_spans) = [], rng.choice([[1], [3, 1], [4, 2, 1]])
     for numbers in ([7, 2, 9, 0], [1, 11, 4], [3, 5, 6, 8, 10]):
         block = TextBlock(pa.array([texts[number] for number in numbers]), window)
-        batches += sorted_runs(block, np.array([numbers, [0] * len(numbers)]), routing, 1000, Hop(first_span, numbers[0]))
+        hop = Hop(routing.n_buckets, first_span, numbers[0])
+        batches += sorted_runs(block, np.array([numbers, [0] * len(numbers)]), routing, 1000, hop)
     runs, masks = pa.Table.from_batches(batches), [np.zeros(len(text), bool) for text in texts]
     for span in later_spans:
-        runs = pa.concat_tables(relay_runs(received, window, span) for received in by_task(runs))
+        runs = pa.concat_tables(relay_runs(received, window, routing.n_buckets, span) for received in by_task(runs))
     for received in by_task(runs):
         for number, _, start, end in merge_bucket(received, window).T:
             masks[number][start:end] = True
@@ -120,6 +121,16 @@ def test_a_line_in_every_document_is_spread_over_the_buckets(spark):
     assert len(routing.hot_cores) and len(loads) >= 30 and loads.max() < 0.1 * loads.sum()
 
 
+def test_copies_of_one_window_leave_their_blocks_as_few_spans_for_many_tasks():
+    routing, receivers = Routing(np.array([], "S1"), np.array([], "S1"), n_arrays=50), set()
+    for start in range(0, 200, 10):
+        block, names = TextBlock(pa.array([b"x" * 500] * 10), 100), np.array([range(start, start + 10), [0] * 10])
+        runs = pa.Table.from_batches(sorted_runs(block, names, routing, 10_000, Hop(50, 1, 0)))
+        assert len(runs) == 2 and merge_bucket(runs, 100).shape == (4, 10)
+        receivers.add(runs["task"][1].as_py())
+    assert len(receivers) > 10
+
+
 def test_a_span_that_ends_inside_a_character_leaves_valid_text(spark):
     shared, own = prose(8, 40), "\ufffd\\r\\b\\!"
     cut = remove_repeats(documents(spark, [(1, f"Ω{shared}é"), (2, f"{own}é{shared}"), (3, f"{shared}è{own}")]))
