@@ -30,6 +30,9 @@ from stratafill.llm.toxicity_features import (
 )
 from stratafill.session import materialize
 
+# Computing features takes some twenty times the memory of the text.
+_FEATURE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -47,7 +50,7 @@ class ToxicityModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def work(batches: Batches) -> Batches:
-            for batch in slices(batches):
+            for batch in slices(batches, _FEATURE_BYTES):
                 scores = model.value.trees.probabilities(feature_matrix(batch["text"], model.value.lexicon))
                 yield batch.drop_columns("text").append_column("score", pa.array(scores))
 
@@ -74,7 +77,7 @@ def fit_toxicity(
     lexicon = _learn_lexicon(examples, max_terms)
 
     def describe(batches: Batches) -> Batches:
-        for batch in slices(batches):
+        for batch in slices(batches, _FEATURE_BYTES):
             features = feature_matrix(batch["text"], lexicon, batch["label"].to_numpy())
             yield batch.select(["text_hash", "label"]).append_column("features", matrix_column(features))
 
