@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -15,6 +15,11 @@ from stratafill.session import BROADCAST_BYTES, limit, materialize
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+# A Bloom filter is kept in pages of 64-bit words, and each key sets three bits of one word. With 4 keys to a word it
+# lets about one in a hundred other keys through, and with 32 about half.
+_PAGE_WORDS = 64
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
 
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -49,6 +54,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") ->
     return _salted_join(rows, table, keys, how)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
+    """``lookup`` for wide rows, such as whole documents, of which most have no match.
+
+    If ``table`` is too large to broadcast, a Bloom filter of its keys is broadcast instead, within the same limit.
+    Only the rows that it cannot rule out are shuffled; a left join reads ``rows`` once more for the others. By default
+    this serves up to 250 million keys, beyond which all rows are shuffled. The result is the same in every case.
+    """
+    keys, table = as_list(keys), materialize(table)
+    if not keys or fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    n_keys = table.count()
+    most_pages = max(1, limit(table, BROADCAST_BYTES) // (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * _PAGE_WORDS))
+    n_words = _PAGE_WORDS * min(most_pages, 1 + n_keys // (_KEYS_PER_WORD * _PAGE_WORDS))
+    if n_keys > _MOST_KEYS_PER_WORD * n_words:
+        return _salted_join(rows, table, keys, how)
+    possible, ruled_out = _sift(rows, table, keys, n_words)
+    matched = _salted_join(possible, table, keys, how)
+    return matched.unionByName(ruled_out, allowMissingColumns=True) if how == "left" else matched
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the rows whose keys are not in ``wanted``, but only if that takes no shuffle; else keep all."""
     keys = materialize(wanted.distinct())
@@ -88,13 +113,40 @@ def _row_hash(rows: DataFrame) -> str:
     return f"xxhash64({', '.join(['spark_partition_id()', *quoted(hashable)])})"
 
 
+def _free_prefix(rows: DataFrame, table: DataFrame) -> str:
+    """A prefix that no column of either side starts with."""
+    return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns + table.columns))
+
+
+def _comparable_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> list[Column]:
+    """The keys in the types in which the two sides compare them. Equal numbers of different types hash differently."""
+    common = rows.select(*quoted(keys)).union(table.select(*quoted(keys))).schema
+    return [F.col(quote(key.name)).cast(key.dataType) for key in common]
+
+
+def _sift(rows: DataFrame, table: DataFrame, keys: list[str], n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in ``table`` and those whose keys are not, by a Bloom filter of ``n_words``."""
+    hashed, page, words = (_free_prefix(rows, table) + name for name in ("hash", "page", "words"))
+    key_hash = F.xxhash64(*_comparable_keys(rows, table, keys))
+    word = f"pmod({hashed} >> 18, {n_words})"
+    mask = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+
+    filled = aggregate(derive(table.select(key_hash.alias(hashed)), word=word), "word", bits=f"bit_or({mask})")
+    by_slot = f"map_from_entries(collect_list(struct(int(word % {_PAGE_WORDS}), bits)))"
+    dense = f"transform(sequence(0, {_PAGE_WORDS - 1}), slot -> coalesce(try_element_at(by_slot, slot), 0))"
+    pages = aggregate(derive(filled, **{page: f"word DIV {_PAGE_WORDS}"}), page, by_slot=by_slot)
+    bloom = F.broadcast(materialize(pages.selectExpr(page, f"{dense} AS {words}")))
+
+    probed = derive(rows.withColumn(hashed, key_hash), **{page: f"{word} DIV {_PAGE_WORDS}"}).join(bloom, page, "left")
+    passes = F.expr(f"(get({words}, int({word} % {_PAGE_WORDS})) & ({mask})) <=> ({mask})")
+    return probed.where(passes).drop(hashed, page, words), probed.where(~passes).drop(hashed, page, words)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key of ``rows`` over as many tasks as it has blocks, and copy its matches to each."""
-    own = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns + table.columns))
+    own = _free_prefix(rows, table)
     group, n_salts, salt = f"{own}group", f"{own}n_salts", f"{own}salt"
-    # Equal numbers of different types hash differently, so both sides are hashed in the type in which they compare.
-    common = rows.select(*quoted(keys)).union(table.select(*quoted(keys))).schema
-    twins = {f"{own}key_{index}": F.col(quote(key.name)).cast(key.dataType) for index, key in enumerate(common)}
+    twins = {f"{own}key_{index}": key for index, key in enumerate(_comparable_keys(rows, table, keys))}
     cuts = hot_group_cuts(rows.withColumns(twins), list(twins)).selectExpr(f"cut.group_hash AS {group}")
     # At most one row of two integers for every 64 rows of the sample. It is stored so that both sides see the same.
     salts = F.broadcast(materialize(aggregate(cuts, group, **{n_salts: "int(count(*))"})))

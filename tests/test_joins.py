@@ -2,8 +2,9 @@
 
 import pytest
 
-from stratafill.operators.joins import lookup
-from stratafill.session import settings
+from stratafill.operators.joins import lookup, sparse_lookup
+from stratafill.session import BROADCAST_BYTES, settings
+from tests.support import assert_same_rows
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -27,3 +28,25 @@ def test_a_hot_key_gets_several_salts(spark, partitions, payload):
         joined = lookup(rows, spark.range(1).selectExpr("id AS key"), "key", "inner")
         loads = [n for _, n in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(loads) == 4000 and max(loads) < 2000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 10_000, 0], ids=["table", "Bloom filter", "neither"])
+def test_a_sparse_lookup_gives_the_same_rows_whatever_can_be_broadcast(spark, how, broadcast_bytes):
+    rows = [(float(n) if n % 3 else -0.0, n) for n in range(-600, 600)] + [(None, 1), (None, 1), (0.5, 2)]
+    table = [(n, "first") for n in range(-10_500, 10_500, 7)] + [(7, "second"), (None, "null")]
+    expected = []
+    for row in rows:
+        matches = [(*row, tag) for key, tag in table if key == row[0]]
+        expected += {"left": matches or [(*row, None)], "inner": matches, "left_semi": [row] * bool(matches)}[how]
+    sides = spark.createDataFrame(rows, "word double, _hash int"), spark.createDataFrame(table, "word int, bits string")
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        assert_same_rows(sparse_lookup(*sides, "word", how), expected)
+
+
+def test_a_sparse_lookup_leaves_unmatched_rows_in_their_partitions(spark):
+    rows, table = spark.range(0, 40_000, 1, 4), spark.range(0, 40_000, 20).selectExpr("id", "true AS found")
+    with settings(spark, NO_COALESCING):
+        placed = sparse_lookup(rows, table, "id").selectExpr("id DIV 10000 AS origin", "spark_partition_id() AS task")
+        tasks = placed.toPandas().groupby("task").origin.agg(["size", "nunique"])
+    assert tasks["size"].sum() == 40_000 and tasks["size"][tasks["nunique"] == 1].sum() > 0.98 * 38_000
