@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, on shifted Hilbert curves (Liao, Lopez and Leutenegger, 2001).
 
 Each curve projects the vectors onto a few random directions, shifts the grid, and orders them by Hilbert key. Sampled
-key ranges cut each order into tiles, by which Spark partitions all vectors. A query visits its own tile and those next
-to it on every curve; the windows' best are merged and ranked by their exact cosine.
+key ranges cut each order into tiles, and Spark partitions all vectors by bands of consecutive tiles. A query visits its
+own tile and those next to it on every curve, for which it is sent once to each band that this window touches. The
+windows' best are merged and ranked by their exact cosine.
 
 How many tiles a query must visit depends on the data, so it is measured against brute force. Clustered embeddings need
 few. Vectors without any structure need about as many comparisons as a full scan, as they do under any index.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from stratafill.functions.expressions import derive, quote
 from stratafill.llm.arrays import column_matrix, count_up, matrix_column
 from stratafill.llm.hilbert import hilbert_keys
-from stratafill.llm.tasks import Batches, map_batches, map_cogroups
+from stratafill.llm.tasks import Batches, deal, map_batches
 from stratafill.operators.joins import lookup
 from stratafill.session import materialize
 
@@ -96,6 +98,7 @@ class CurveIndex:
     """
 
     vectors: DataFrame
+    n_vectors: int
     dimensions: int
     tiling: Tiling | None
 
@@ -116,7 +119,7 @@ class CurveIndex:
         usable = _usable(table, id_col, vector_col)
         commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
         if commonest is None:
-            return cls(usable, 0, None)
+            return cls(usable, 0, 0, None)
         dimensions, n_vectors = commonest
         vectors = usable.where(F.size("vector") == dimensions)
         sample = _sample(vectors, _FIT_ROWS).toArrow()
@@ -130,7 +133,8 @@ class CurveIndex:
         n_tiles = min(max(math.ceil(n_vectors / tile_rows), 32), _MAX_TILES)
         drawn = vectors.sample(min(1.0, _SAMPLES_PER_TILE * n_tiles / n_vectors), seed)
         keys = np.sort(column_matrix(map_batches(drawn, key, "keys array<long>").toArrow()["keys"], n_curves).T)
-        return cls(vectors, dimensions, Tiling(curves, keys[:, np.arange(1, n_tiles) * keys.shape[1] // n_tiles]))
+        bounds = keys[:, np.arange(1, n_tiles) * keys.shape[1] // n_tiles]
+        return cls(vectors, n_vectors, dimensions, Tiling(curves, bounds))
 
     def search(
         self,
@@ -138,6 +142,7 @@ class CurveIndex:
         k: int,
         recall: float = 0.97,
         n_probes: int = 256,
+        band_rows: int = 32_768,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
@@ -146,7 +151,8 @@ class CurveIndex:
         Windows are as wide as it takes to find the share ``recall`` of the true neighbours of ``n_probes`` sampled
         queries. A query whose windows hold too few vectors is searched again along whole curves. Ties go to the
         smaller id. Rows that share an id, as queries or as candidates, count as one with their best cosine. If either
-        table is empty, so is the result.
+        table is empty, so is the result. A task holds about ``band_rows`` vectors and one batch of queries, however
+        many queries visit it; that setting never changes the result.
 
         Returns:
             ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision.
@@ -157,10 +163,10 @@ class CurveIndex:
         # Equal vectors are searched once, for one more neighbour, since one of them may be the query itself.
         named = materialize(derive(asked.select("vector").distinct(), query_key="monotonically_increasing_id()"))
         reach = self.measure_reach(_sample(asked, n_probes).toArrow(), k, recall)
-        found = materialize(self._scan_windows(named, k + 1, reach))
+        found = materialize(self._scan_windows(named, k + 1, reach, band_rows))
         short = named.join(found.where(F.col("rank") > k), "query_key", "left_anti")
         if not short.isEmpty():
-            found = found.unionByName(self._scan_windows(short, k + 1, self.tiling.n_tiles))
+            found = found.unionByName(self._scan_windows(short, k + 1, self.tiling.n_tiles, band_rows))
         askers = asked.join(named, "vector").selectExpr("vec_id AS query_id", "query_key")
         answers = lookup(askers, found.drop("rank"), "query_key", "inner").where("vec_id <> query_id")
         return _ranked(answers, "query_id", k).select("query_id", "rank", "vec_id", "score")
@@ -184,35 +190,83 @@ class CurveIndex:
         gaps = [row.gap for row in truth.collect()]
         return max(1, int(np.quantile(gaps or [0], recall, method="higher")))
 
-    def _scan_windows(self, queries: DataFrame, k: int, reach: int) -> DataFrame:
+    def _scan_windows(self, queries: DataFrame, k: int, reach: int, band_rows: int) -> DataFrame:
         dimensions, tiling = self.dimensions, self.tiling
 
-        def deal_vectors(batches: Batches) -> Batches:
+        def place_vectors(batches: Batches) -> Batches:
             for batch in batches:
                 homes = tiling.homes(column_matrix(batch["vector"], dimensions), batch["vec_id"].to_numpy())
                 for curve, home in enumerate(homes):
                     yield batch.append_column("tile", pa.array(curve * tiling.n_tiles + home))
 
-        def deal_queries(batches: Batches) -> Batches:
+        def place_queries(batches: Batches) -> Batches:
             for batch in batches:
                 spans = zip(*tiling.spans(column_matrix(batch["vector"], dimensions)), strict=True)
                 for curve, (first, last) in enumerate(spans):
-                    window = np.clip(np.column_stack((first - reach, last + reach)), 0, tiling.n_tiles - 1)
-                    yield batch.append_column("window", matrix_column(curve * tiling.n_tiles + window))
-
-        def scan(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            keys, ids = visitors["query_key"].to_numpy(), residents["vec_id"].to_numpy()
-            asked, held = (column_matrix(side["vector"], dimensions) for side in (visitors, residents))
-            found = [(keys[query], ids[row], score) for query, row, score in _nearest(asked, held, ids, k)]
-            columns = map(np.concatenate, zip((keys[:0], ids[:0], np.empty(0)), *found, strict=True))
-            return pa.table(list(columns), ["query_key", "vec_id", "score"])
-
-        residents = map_batches(self.vectors, deal_vectors, f"{self.vectors.schema.toDDL()}, tile long")
-        windows = map_batches(queries, deal_queries, f"{queries.schema.toDDL()}, window array<long>")
-        visitors = windows.selectExpr("query_key", "vector", "explode(sequence(window[0], window[1])) AS tile")
+                    ends = curve * tiling.n_tiles + np.clip((first - reach, last + reach), 0, tiling.n_tiles - 1)
+                    yield batch.append_column("tile", pa.array(ends[0])).append_column("last_tile", pa.array(ends[1]))
+
+        def scan(batches: Batches) -> Batches:
+            for residents, visitors in _visits(batches):
+                yield _search_band(residents, visitors, dimensions, k)
+
+        residents = map_batches(self.vectors, place_vectors, f"{self.vectors.schema.toDDL()}, tile long")
+        windows = map_batches(queries, place_queries, f"{queries.schema.toDDL()}, tile long, last_tile long")
+        found = map_batches(self._deal_bands(residents, windows, band_rows), scan, _FOUND)
         # A vector is found once per curve at most, so tasks can drop all but the best few ahead of the shuffle.
-        best = _top(map_cogroups(visitors, residents, "tile", scan, _FOUND), "query_key", k, "dense_rank")
-        return _ranked(best, "query_key", k)
+        return _ranked(_top(found, "query_key", k, "dense_rank"), "query_key", k)
+
+    def _deal_bands(self, residents: DataFrame, windows: DataFrame, band_rows: int) -> DataFrame:
+        """Partition by bands of consecutive tiles. In each, its vectors come before the queries whose windows touch it.
+
+        A tile of more than ``band_rows`` is spread over several bands by id.
+        """
+        all_tiles = self.tiling.n_tiles * len(self.tiling.bounds)
+        tile_rows = math.ceil(self.n_vectors / self.tiling.n_tiles)
+        n_cores = residents.sparkSession.sparkContext.defaultParallelism
+        width, n_parts = max(1, min(band_rows // tile_rows, all_tiles // n_cores)), math.ceil(tile_rows / band_rows)
+        first_band = f"(tile DIV {width}) * {n_parts}"
+        last_band = f"(last_tile DIV {width} + 1) * {n_parts} - 1"
+        held = derive(residents, band=f"int({first_band} + pmod(xxhash64(vec_id), {n_parts}))", is_query="false")
+        asking = derive(windows, band=f"explode(sequence(int({first_band}), int({last_band})))", is_query="true")
+        both = held.unionByName(asking, allowMissingColumns=True)
+        n_bands = math.ceil(all_tiles / width) * n_parts
+        return deal(both, "band", n_bands).sortWithinPartitions("band", "is_query", "tile")
+
+
+def _stretches(keys: np.ndarray) -> list[slice]:
+    """The stretches of equal keys."""
+    edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+    return [slice(first, end) for first, end in pairwise(edges) if first < end]
+
+
+def _visits(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """A band's vectors with each batch of its queries in turn. The queries are never held together."""
+    band, held = None, []
+    for batch in batches:
+        bands, is_query = batch["band"].to_numpy(), batch["is_query"].to_numpy(zero_copy_only=False)
+        for rows in _stretches(2 * bands + is_query):
+            if bands[rows.start] != band:
+                band, held = bands[rows.start], []
+            if not is_query[rows.start]:
+                held.append(batch[rows])
+            elif held:
+                yield pa.concat_batches(held), batch[rows]
+
+
+def _search_band(residents: pa.RecordBatch, visitors: pa.RecordBatch, dimensions: int, k: int) -> pa.RecordBatch:
+    """Each query's ``k`` nearest distinct ids in those of the band's tiles that lie in its window."""
+    ids, tiles = residents["vec_id"].to_numpy(), residents["tile"].to_numpy()
+    keys, first, last = (visitors[name].to_numpy() for name in ("query_key", "tile", "last_tile"))
+    held, asked = (column_matrix(side["vector"], dimensions) for side in (residents, visitors))
+    found = [(keys[:0], ids[:0], np.empty(0))]
+    for rows in _stretches(tiles):
+        inside = np.flatnonzero((first <= tiles[rows.start]) & (tiles[rows.start] <= last))
+        nearest = _nearest(asked[inside], held[rows], ids[rows], k)
+        found += [(inside[query], ids[rows][row], score) for query, row, score in nearest]
+    query, vec_id, score = map(np.concatenate, zip(*found, strict=True))
+    best = _best(query, vec_id, score, k)
+    return pa.record_batch({"query_key": keys[query[best]], "vec_id": vec_id[best], "score": score[best]})
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -269,8 +323,13 @@ def _nearest(
         parts = np.array_split(np.arange(len(row)), 1 + len(row) * vectors.shape[1] // _COSINES_AT_ONCE)
         dots = np.concatenate([(queries[query[part]] * vectors[row[part]]).sum(axis=1) for part in parts])
         score = dots / (query_norms[query] * norms[row])
-        order = np.lexsort((row, -score, query))
-        id_number = np.searchsorted(id_starts, row[order], side="right")
-        order = order[np.sort(np.unique(query[order] << 32 | id_number, return_index=True)[1])]
-        order = order[count_up(np.bincount(query[order] - start)) < k]
-        yield query[order], by_id[row[order]], score[order]
+        best = _best(query, ids[row], score, k)
+        yield query[best], by_id[row[best]], score[best]
+
+
+def _best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """The places of each numbered query's ``k`` highest scores, one for an id. Ties go to the smaller id."""
+    order = np.lexsort((ids, -score, query))
+    id_number = np.unique(ids[order], return_inverse=True)[1]
+    order = order[np.sort(np.unique(query[order] << 32 | id_number, return_index=True)[1])]
+    return order[count_up(np.bincount(query[order])) < k]

@@ -9,6 +9,7 @@ import pytest
 from stratafill.llm import queries
 from stratafill.llm.curve_search import CurveIndex
 from stratafill.llm.hilbert import hilbert_keys
+from stratafill.session import settings
 from tests.support import NAN, assert_same_rows, rows_of
 
 
@@ -63,6 +64,15 @@ def test_clustered_vectors_need_only_the_next_tiles_also_for_queries_that_were_n
     assert_recall(rows_of(index.search(table.where("vec_id % 50 = 0"), 5, n_probes=10)), rows)
 
 
+@pytest.mark.parametrize("band_rows", [12, 60], ids=["half a tile", "three tiles"])
+def test_neither_bands_nor_batches_change_the_result(spark, band_rows):
+    table = embeddings(spark, list(enumerate(np.random.default_rng(2).normal(size=(640, 12)).tolist())))
+    index, asked = CurveIndex.fit(table, n_curves=2), table.where("vec_id % 10 = 0")
+    usual = rows_of(index.search(asked, 5, recall=0.6))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_same_rows(index.search(asked, 5, recall=0.6, band_rows=band_rows), usual, tolerance=0)
+
+
 def test_copies_of_one_vector_are_spread_over_tiles_and_tie_by_id(spark):
     vectors = np.random.default_rng(1).normal(size=(900, 8))
     vectors[::2] = vectors[0]
