@@ -21,7 +21,7 @@ from stratafill.llm.arrays import distinct, flatten_binary, offsets_of
 from stratafill.llm.kneser_ney import KneserNey
 from stratafill.llm.tasks import Batches, deal, map_batches, map_cogroups, map_groups
 from stratafill.llm.texts import count_groups, slices, text_hash, text_rows
-from stratafill.operators.joins import lookup, with_scalars
+from stratafill.operators.joins import lookup, sparse_lookup, with_scalars
 from stratafill.session import materialize
 
 # Symbols of the model that UTF-8 never uses.
@@ -87,7 +87,8 @@ def perplexity_filter(
     rows = text_rows(docs, id_col, text_col, text_hash=text_hash(text_col), lang=F.col(quote(lang_col)).cast("string"))
     trusted = materialize(trusted_ids.select(F.col(quote(id_col)).cast("long").alias("doc_id")).dropna().distinct())
     calibrates = F.pmod("text_hash", _CALIBRATION_FOLDS) == 0
-    model = KneserNey.train(count_grams(lookup(rows.where(~calibrates), trusted, "doc_id", "left_semi"), order), order)
+    training = sparse_lookup(rows, trusted, "doc_id", "left_semi").where(~calibrates)
+    model = KneserNey.train(count_grams(training, order), order)
 
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_small_blocks = count_groups(rows, max(1, block_bytes // 16))

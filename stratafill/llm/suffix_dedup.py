@@ -29,7 +29,7 @@ from stratafill.llm.suffix_runs import (
 )
 from stratafill.llm.tasks import Batches, deal, map_batches, map_groups
 from stratafill.llm.texts import blocks, count_groups, text_hash, text_rows
-from stratafill.operators.joins import lookup
+from stratafill.operators.joins import sparse_lookup
 from stratafill.session import materialize
 
 _LAST_ID = 2**63 - 1
@@ -70,10 +70,10 @@ def remove_repeats(
     rows = text_rows(docs, id_col, text_col, other=other, order=order)
     shared_ids = rows.groupBy("order").count().where("count > 1")
     version = F.when(F.col("count").isNull(), F.lit(0).cast("long")).otherwise(text_hash())
-    named = lookup(rows, shared_ids, "order").withColumn("version", version)
+    named = sparse_lookup(rows, shared_ids, "order").withColumn("version", version)
 
     spans = _repeated_spans(named.select("order", "version", "text"), min_bytes, block_bytes, fan_out)
-    joined = lookup(named, spans, ["order", "version"])
+    joined = sparse_lookup(named, spans, ["order", "version"])
     # Texts without a repeat do not pass through Python.
     cut = F.arrow_udf(_cut_out, "binary")(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
     return joined.select(
