@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from stratafill.llm.queries import (
     group_near_duplicates,
     judge_perplexity,
-    judge_toxicity,
     pack_for_training,
     read_table,
+    train_toxicity,
 )
 from stratafill.llm.suffix_dedup import kept_text, remove_repeats
 from stratafill.llm.texts import text_hash
-from stratafill.operators.joins import lookup
+from stratafill.operators.joins import sparse_lookup
 from stratafill.session import build_session, materialize, scratch_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -39,7 +39,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not."""
-    return _without(docs, judge_toxicity(docs, read_table(spark, sf_dir, "labels")).where("predicted = 1"))
+    return train_toxicity(docs, read_table(spark, sf_dir, "labels")).keep_clean(docs.select(COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     tallies = group_near_duplicates(docs).groupBy(*_ROW_KEY, "is_first").count()
     contested = materialize(tallies.where("NOT is_first OR count > 1"))
     # Only the few repeated first rows are shuffled, to choose one of each.
-    repeated = lookup(_keyed(docs), contested.where("is_first").select(_ROW_KEY), _ROW_KEY, "left_semi")
+    repeated = sparse_lookup(_keyed(docs), contested.where("is_first").select(_ROW_KEY), _ROW_KEY, "left_semi")
     place = F.expr("row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY lang, source, n_chars, text IS NULL)")
     return _without(docs, contested).unionByName(repeated.withColumn("place", place).where("place = 1").select(COLUMNS))
 
@@ -90,7 +90,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     marks = rejected.select(_ROW_KEY).distinct().withColumn("is_rejected", F.lit(True))
-    return lookup(_keyed(docs), marks, _ROW_KEY).where("is_rejected IS NULL").select(COLUMNS)
+    return sparse_lookup(_keyed(docs), marks, _ROW_KEY).where("is_rejected IS NULL").select(COLUMNS)
 
 
 if __name__ == "__main__":

@@ -18,7 +18,7 @@ from stratafill.llm.simhash import simhash_groups
 from stratafill.llm.suffix_dedup import remove_repeats
 from stratafill.llm.token_shards import write_token_shards
 from stratafill.llm.tokenizing import vocabulary_file
-from stratafill.llm.toxicity import fit_toxicity
+from stratafill.llm.toxicity import ToxicityModel, fit_toxicity
 from stratafill.llm.url_filters import filter_urls, rule_table
 from stratafill.operators.joins import lookup
 from stratafill.session import scratch_path
@@ -48,12 +48,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(sf_dir, name))
 
 
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A toxicity classifier that has not seen the labels of the held-out fifth."""
+    return fit_toxicity(docs, labels.where(f"NOT {_HELD_OUT}"))
+
+
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each document's toxicity, by a classifier that has not seen the labels of the held-out fifth."""
-    scores = fit_toxicity(docs, labels.where(f"NOT {_HELD_OUT}")).score(docs)
-    return scores.selectExpr(
-        "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "text_hash"
-    )
+    """Each document's toxicity, and whether its label was held out from training."""
+    scores = train_toxicity(docs, labels).score(docs)
+    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
 
 
 def judge_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
-    return judge_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")).drop("text_hash")
+    return judge_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 
 def curve_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -47,6 +48,17 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch
     return df.mapInArrow(run, schema)
 
 
+def map_values(df: DataFrame, values: Column, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column of ``df`` that ``work`` computes from ``values``. The other columns never leave the JVM."""
+
+    def run(batch: pa.Array) -> pa.Array:
+        with _tidy_worker(work):
+            return work(batch)
+
+    supply_package(df)
+    return F.arrow_udf(run, result_type)(values)
+
+
 def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Hand each group to ``work`` whole. The caller makes sure that groups are bounded."""
 

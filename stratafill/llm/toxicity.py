@@ -10,14 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import aggregate, literal, quote
 from stratafill.llm.arrays import column_matrix, matrix_column
 from stratafill.llm.boosting import CalibratedForest, fit_calibrated_forest
-from stratafill.llm.tasks import Batches, map_batches
-from stratafill.llm.texts import as_strings, slices, split_words, text_hash, text_rows
+from stratafill.llm.tasks import Batches, map_batches, map_values
+from stratafill.llm.texts import as_strings, slices, split_words, text_bytes, text_hash, text_rows
 from stratafill.llm.toxicity_features import (
     EVIDENCE_TIERS,
     FEATURES,
@@ -47,15 +47,25 @@ class ToxicityModel:
         The score depends on the text alone. Every row gives one row, and a NULL text scores as an empty one. Other
         columns are ignored, and an empty table gives an empty one.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        rows = text_rows(docs, id_col, text_col, text_hash=text_hash(text_col))
+        return rows.select("doc_id", "text_hash", self._score_column(rows, "text").alias("score"))
 
-        def work(batches: Batches) -> Batches:
-            for batch in slices(batches, _FEATURE_BYTES):
-                scores = model.value.trees.probabilities(feature_matrix(batch["text"], model.value.lexicon))
-                yield batch.drop_columns("text").append_column("score", pa.array(scores))
+    def keep_clean(self, docs: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+        """The rows whose ``score`` is below ``threshold``, with all their columns, whatever their names.
 
-        rows = text_rows(docs, id_col, text_col, text_hash=text_hash(text_col))
-        return map_batches(rows, work, "doc_id long, text_hash long, score double")
+        Each row is judged where it is read, so nothing is joined or shuffled at any size.
+        """
+        return docs.where(self._score_column(docs, text_col) < threshold)
+
+    def _score_column(self, docs: DataFrame, text_col: str) -> Column:
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def work(texts: pa.Array) -> pa.Array:
+            model, parts = shared.value, slices(iter([pa.record_batch({"text": texts})]), _FEATURE_BYTES)
+            scores = [model.trees.probabilities(feature_matrix(part["text"], model.lexicon)) for part in parts]
+            return pa.array(np.concatenate([np.empty(0), *scores]))
+
+        return map_values(docs, text_bytes(text_col), work, "double")
 
 
 def fit_toxicity(

@@ -12,6 +12,7 @@ from stratafill.llm.boosting import fit_calibrated_forest, fit_isotonic
 from stratafill.llm.toxicity import fit_toxicity
 from stratafill.llm.toxicity_features import FEATURES, Lexicon, feature_matrix, plain_forms
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.support import assert_same_rows
 
 # Insults that are made up for the tests.
 INSULTS = ["zorkle", "zorkish", "quibnut"]
@@ -67,6 +68,9 @@ def test_unseen_and_disguised_insults_are_caught_anywhere_and_odd_rows_are_score
     scores = model.score(documents(spark, odd_rows() + unseen)).collect()
     assert len(scores) == len(odd_rows()) + 3 and all(0 <= row.score <= 1 for row in scores)
     assert {row.doc_id for row in scores if row.score >= 0.5} == {500, 501, 502}
+    kept = model.keep_clean(documents(spark, odd_rows() + unseen + [(3, texts[1]), (None, texts[2])]))
+    assert_same_rows(kept, documents(spark, odd_rows()))
+    assert model.keep_clean(documents(spark, [])).isEmpty()
 
 
 @pytest.mark.parametrize("labels", [[], [(n, 0) for n in range(20)]])
@@ -87,4 +91,4 @@ def test_held_out_accuracy_on_the_sample_documents_owes_nothing_to_their_labels(
         assert np.mean([row.predicted == label for row in tested]) > least
     wrong = [(n, toxic ^ (n in held_out)) for n, toxic in truth.items()]
     flipped = spark.createDataFrame(wrong, "doc_id long, toxic int")
-    assert sorted(queries.judge_toxicity(docs, flipped).drop("text_hash").collect()) == scores
+    assert sorted(queries.judge_toxicity(docs, flipped).collect()) == scores
