@@ -24,7 +24,7 @@ from stratafill.functions.expressions import aggregate, derive, literal, quote
 from stratafill.llm.arrays import count_up, flatten_binary, matrix_column, offsets_of, owners_of, sums_by_item
 from stratafill.llm.tasks import Batches, map_batches
 from stratafill.llm.texts import Words, as_strings, slices, split_words, text_hash, text_rows
-from stratafill.operators.joins import lookup
+from stratafill.operators.joins import lookup, sparse_lookup
 from stratafill.session import materialize
 
 CHARACTER_CLASSES = ("space", "symbol", "lower", "upper", "uncased", "digit", "stop", "exclamation", "other")
@@ -143,23 +143,32 @@ def _common_words(rows: DataFrame, n_words: int) -> DataFrame:
             words, languages = split_words(as_strings(batch["text"])), batch["lang"].dictionary_encode("encode")
             terms = _bare(words.vocabulary).dictionary_encode()
             text, term = words.occurrences(terms.indices.to_numpy())
-            pairs, n_docs = np.unique(term << 32 | languages.indices.to_numpy()[text], return_counts=True)
+            uses = {"pair": term << 32 | languages.indices.to_numpy()[text], "vote": batch["vote"].take(text)}
+            summed = pa.table(uses).group_by("pair", use_threads=False).aggregate([("vote", "sum")])
+            pairs = summed["pair"].to_numpy()
             yield pa.record_batch(
                 {
                     "lang": languages.dictionary.take(pairs & 0xFFFFFFFF),
                     "word": terms.dictionary.take(pairs >> 32),
-                    "n_docs": n_docs,
+                    "votes": summed["vote_sum"].to_numpy(),
                 }
             )
 
-    copied = aggregate(rows, ["lang", "text_hash"], n_copies="count(*)", first_id="min(doc_id)").where("n_copies > 1")
-    originals = lookup(rows, copied, ["lang", "text_hash"]).where("n_copies IS NULL OR doc_id <=> first_id")
-    counted = map_batches(originals.select("lang", "text"), count_users, "lang string, word string, n_docs long")
-    totals = aggregate(counted.where("word <> ''"), ["lang", "word"], n_docs="sum(n_docs)")
+    counted = map_batches(_voting_texts(rows), count_users, "lang string, word string, votes double")
+    totals = aggregate(counted.where("word <> ''"), ["lang", "word"], n_docs="round(sum(votes))")
     ranked = derive(totals, place="row_number() OVER (PARTITION BY lang ORDER BY n_docs DESC, word)")
     return aggregate(ranked.where(f"place <= {n_words}"), "lang", common_words="sort_array(collect_list(word))")
 
 
+def _voting_texts(rows: DataFrame) -> DataFrame:
+    """``lang``, ``text`` and ``vote``. Each distinct text has one vote, which its rows with the smallest id share."""
+    keys = ["lang", "text_hash"]
+    by_id = aggregate(rows, [*keys, "doc_id"], n="count(*)")
+    copied = aggregate(by_id, keys, n_copies="sum(n)", first="min(struct(doc_id, n))").where("n_copies > 1")
+    voters = sparse_lookup(rows, copied.drop("n_copies"), keys).where("first IS NULL OR doc_id <=> first.doc_id")
+    return voters.selectExpr("lang", "text", "1 / coalesce(first.n, 1) AS vote")
+
+
 def _bare(vocabulary: pa.StringArray) -> pa.StringArray:
     return pc.utf8_trim(pc.utf8_lower(vocabulary), _PUNCTUATION)
 

@@ -80,6 +80,14 @@ def test_divergence_rejects_junk_and_the_wrong_language_even_among_many_copies_o
     assert not any(row.base_failed for row in verdicts)
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_repeated_rows_do_not_sway_the_common_words(spark):
+    rows = [(n, f"zz {letter * 2} " * 30) for n, letter in enumerate("bcdef")]
+    rows += [(8, "aa gg " * 30)] * 49 + [(None, "aa hh " * 30)] * 49 + [(9, "ii jj " * 30)]
+    verdicts = quality_rules(documents(spark, rows), QualityLimits(max_repeat_percent=100), n_common_words=1).collect()
+    assert Counter(row.doc_id for row in verdicts if not row.kept) == {8: 49, None: 49, 9: 1}
+
+
 def test_distances_are_jensen_shannon_and_short_texts_are_not_compared(spark):
     def distance(p, q):
         middle = (np.array(p) + q) / 2
