@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import quote, quoted
 from stratafill.llm.suffix_runs import (
+    DEALT_SPANS,
     LONGEST_WINDOW,
     RUNS,
+    SPANS,
     Hop,
     Routing,
     TextBlock,
     core_bytes,
+    deal_spans,
+    gather_spans,
     merge_bucket,
     relay_runs,
     sorted_runs,
@@ -37,6 +41,7 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _CELLS_PER_BUCKET = 32
 _BUCKETS_PER_ARRAY = 512
 _BYTES_PER_ENTRY = 32
+_BUCKETS_PER_GATHERER = 4
 
 
 def remove_repeats(
@@ -104,6 +109,7 @@ def _repeated_spans(texts: DataFrame, window: int, block_bytes: int, fan_out: in
     n_passes = max(1, math.ceil(math.log(routing.n_buckets, fan_out)))
     ways = math.ceil(routing.n_buckets ** (1 / n_passes))
     first_span, *later_spans = (ways**left for left in reversed(range(n_passes)))
+    n_gatherers = math.ceil(routing.n_buckets / _BUCKETS_PER_GATHERER)
 
     def sort(batches: Batches) -> Batches:
         hop = Hop(routing.n_buckets, first_span, TaskContext.get().partitionId())
@@ -112,21 +118,14 @@ def _repeated_spans(texts: DataFrame, window: int, block_bytes: int, fan_out: in
             yield from sorted_runs(TextBlock(batch["text"], window), names, routing, sort_entries, hop)
 
     def merge(runs: pa.Table) -> pa.Table:
-        return pa.table(list(merge_bucket(runs, window)), ["order", "version", "start", "end"])
+        return deal_spans(merge_bucket(runs, window), n_gatherers)
 
     # A retried task must sort the same rows together, or it would settle other entries than the first attempt.
     runs = deal(map_batches(texts.sortWithinPartitions("order", "version"), sort, RUNS), "task", routing.n_buckets)
     for span in later_spans:
         runs = _relay(runs, window, routing.n_buckets, span)
-    found = map_groups(runs, "task", merge, "order long, version long, start long, end long")
-    edges = found.groupBy("order", "version").agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
-    )
-    # With starts and ends sorted apart, a run of overlapping spans ends wherever the next start lies beyond an end.
-    first = "filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1))"
-    last = "filter(ends, (stop, i) -> i = size(ends) - 1 OR stop < get(starts, i + 1))"
-    merged = f"zip_with({first}, {last}, (start, stop) -> named_struct('start', start, 'end', stop))"
-    return edges.selectExpr("order", "version", f"{merged} AS spans")
+    found = deal(map_groups(runs, "task", merge, DEALT_SPANS), "task", n_gatherers)
+    return map_groups(found, "task", gather_spans, SPANS)
 
 
 def _relay(runs: DataFrame, window: int, n_tasks: int, span: int) -> DataFrame:

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -25,9 +26,12 @@ from stratafill.llm.arrays import count_up, flatten_binary, offsets_of
 from stratafill.llm.string_merge import common_prefixes, front_decode, front_encode, merge_runs
 
 RUNS = "task int, numbers binary, tails binary, leads binary, settled binary"
+DEALT_SPANS = "task int, packed array<long>"
+SPANS = "order long, version long, spans array<struct<start: long, end: long>>"
 
 _CORE_BYTES = 20
 _WINDOWS_AT_ONCE = 1 << 15
+_ENTRIES_AT_ONCE = 1 << 12
 LONGEST_WINDOW = (1 << 15) - 1
 # 2^64 over the golden ratio, the usual multiplier for multiplicative hashing.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -180,7 +184,7 @@ def sorted_runs(
 def relay_runs(runs: pa.Table, window: int, n_tasks: int, span: int) -> pa.Table:
     """Combine the runs that a task has received, and cut them anew for an exchange with a smaller ``span``."""
     received = _Received.of(runs)
-    leads = (received.leads[start:end] for start, end in pairwise(offsets_of(received.lead_lengths).tolist()))
+    leads = _cut(received.leads, offsets_of(received.lead_lengths))
     block = TextBlock(pa.array(map(bytes.__add__, leads, received.suffixes), pa.binary()), window)
     first = block.offsets[:-1]
     entries = Entries(np.arange(len(first)), first, block.offsets[1:] - window, first + received.lead_lengths)
@@ -192,16 +196,16 @@ def relay_runs(runs: pa.Table, window: int, n_tasks: int, span: int) -> pa.Table
 def merge_bucket(runs: pa.Table, window: int) -> np.ndarray:
     """Merge a bucket's runs. Returns a column per repeat: the text's two numbers, the start and the end."""
     received, core = _Received.of(runs), core_bytes(window)
-    order, shared = map(np.array, merge_runs(received.suffixes, received.shared.tolist(), received.run_offsets))
-    spans, continues = [received.settled], shared >= core
-    has_partner = continues | np.append(continues[1:], False)
-    if has_partner.any():
-        members = order[has_partner]
+    originals, copies = _settle_copies(received, _with_shared_core(received, np.arange(len(received.suffixes)), core))
+    spans, candidates = [received.settled, copies], _with_shared_core(received, originals, core)
+    if len(candidates):
+        order, shared = map(np.array, merge_runs(*received.thinned(candidates)))
+        members = candidates[order]
         leads = sliding_window_view(np.frombuffer(bytes(window - core) + received.leads, np.uint8), window - core)
         matches = _Matches(
             received.places[:, members],
             received.lengths[members],
-            shared[has_partner],
+            shared,
             leads[np.cumsum(received.lead_lengths)[members], ::-1],
             received.lead_lengths[members],
         )
@@ -209,6 +213,43 @@ def merge_bucket(runs: pa.Table, window: int) -> np.ndarray:
     return np.hstack(spans)
 
 
+def deal_spans(spans: np.ndarray, n_tasks: int) -> pa.Table:
+    """Pack the repeats of ``merge_bucket`` into one row for each task. All of a document's go to the same task."""
+    mixed = (spans[0] ^ spans[1]).view(np.uint64) * _MIXER >> np.uint64(32)
+    tasks = (mixed % np.uint64(n_tasks)).astype(np.int32)
+    receivers, counts = np.unique(tasks, return_counts=True)
+    packed = pa.ListArray.from_arrays(offsets_of(4 * counts), spans[:, np.argsort(tasks)].T.ravel())
+    return pa.table([receivers, packed], ["task", "packed"])
+
+
+def gather_spans(dealt: pa.Table) -> pa.Table:
+    """One row for each document in the rows of ``deal_spans``, with the maximal runs that its repeats cover."""
+    spans = _unite(pc.list_flatten(dealt["packed"]).to_numpy().reshape(-1, 4).T)
+    firsts = np.flatnonzero(np.append(True, (spans[:2, 1:] != spans[:2, :-1]).any(axis=0)))
+    runs = pa.StructArray.from_arrays([pa.array(edges) for edges in spans[2:]], ["start", "end"])
+    listed = pa.ListArray.from_arrays(np.append(firsts, len(runs)), runs)
+    return pa.table([*spans[:2, firsts], listed], ["order", "version", "spans"])
+
+
+def _with_shared_core(received: _Received, among: np.ndarray, core: int) -> np.ndarray:
+    """Those of some entries that begin like another. No other can hold a repeat, so no other is merged."""
+    cores = pa.py_buffer(np.array([received.suffixes[index] for index in among.tolist()], f"S{core}").tobytes())
+    codes = pa.Array.from_buffers(pa.binary(core), len(among), [None, cores]).dictionary_encode().indices.to_numpy()
+    return among[np.bincount(codes)[codes] > 1]
+
+
+def _settle_copies(received: _Received, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of the entries that are equal in full, and the spans of the later ones, as within a run."""
+    ends, lead_lengths = np.cumsum(received.lead_lengths)[among], received.lead_lengths[among]
+    parts = zip(among.tolist(), (ends - lead_lengths).tolist(), ends.tolist(), strict=True)
+    texts = pa.array([received.leads[start:end] + received.suffixes[index] for index, start, end in parts], pa.binary())
+    codes, places = texts.dictionary_encode().indices.to_numpy(), received.places[:, among]
+    spans = np.vstack((places[:2], places[2] - lead_lengths, places[2] + received.lengths[among]))
+    by_place = np.lexsort(spans[2::-1])
+    earliest = by_place[np.unique(codes[by_place], return_index=True)[1]]
+    return among[np.sort(earliest)], spans[:, (spans != spans[:, earliest[codes]]).any(axis=0)]
+
+
 def _encode_runs(
     block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray, settled: np.ndarray, hop: Hop
 ) -> pa.RecordBatch:
@@ -219,14 +260,17 @@ def _encode_runs(
     """
     tasks, text_rank = hop.tasks(buckets), np.argsort(np.lexsort(origins[::-1]))
     order = np.argsort(tasks << 32 | text_rank[entries.text], kind="stable")
-    in_use, starts = np.unique(tasks[order], return_index=True)
+    starts = np.unique(tasks[order], return_index=True)[1]
+    # The more buckets a corpus has, the shorter the runs. Short ones are encoded together, at the cost of a long one.
+    cuts = starts[np.unique(starts // _ENTRIES_AT_ONCE, return_index=True)[1]]
     compress, runs, spans = zstandard.ZstdCompressor(level=1).compress, [], [settled]
-    for task, run in zip(in_use, np.split(order, starts)[1:], strict=True):
-        *parts, repeats = _encode_run(block, origins, entries.take(run), buckets[run])
-        runs.append((task, *map(compress, (*parts, b""))))
+    nothing = compress(b"")
+    for some in np.split(order, cuts)[1:]:
+        encoded, repeats = _encode_together(block, origins, entries.take(some), buckets[some], tasks[some])
+        runs += [(task, *map(compress, parts), nothing) for task, *parts in encoded]
         spans.append(repeats)
     packed = _pack_numbers(_unite(np.hstack(spans)))
-    runs.append((zlib.crc32(packed) % hop.n_tasks, *map(compress, (b"", b"", b"", packed))))
+    runs.append((zlib.crc32(packed) % hop.n_tasks, nothing, nothing, nothing, compress(packed)))
     receivers, *parts = zip(*runs, strict=True)
     columns = [pa.array(receivers, pa.int32()), *(pa.array(part, pa.binary()) for part in parts)]
     return pa.record_batch(columns, ["task", "numbers", "tails", "leads", "settled"])
@@ -241,10 +285,10 @@ def _unite(spans: np.ndarray) -> np.ndarray:
     return np.vstack((spans[:, opens], ends[np.roll(opens, -1)]))
 
 
-def _encode_run(
-    block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray
-) -> tuple[bytes, bytes, bytes, np.ndarray]:
-    """Sort and front-code the entries for one task, which come from the earliest on.
+def _encode_together(
+    block: TextBlock, origins: np.ndarray, entries: Entries, buckets: np.ndarray, tasks: np.ndarray
+) -> tuple[list[tuple[int, bytes, bytes, bytes]], np.ndarray]:
+    """Sort and front-code entries into one run per task. Each task's entries come from the earliest on.
 
     An entry that repeats an earlier one in full is settled here and returned as a span, so a passage costs one entry
     per run however often it occurs.
@@ -252,19 +296,42 @@ def _encode_run(
     lengths = np.stack((entries.last + block.window - entries.anchor, entries.anchor - entries.first))
     suffixes = _sort_key(block.read(entries.anchor, block.window), lengths[0])
     leads = _sort_key(block.read(entries.first, block.window - block.core), lengths[1])
-    _, kept, classes = np.unique(_as_strings(np.hstack((suffixes, leads))), return_index=True, return_inverse=True)
+    keys = _as_strings(np.hstack((_big_endian(tasks, 4), suffixes, leads)))
+    kept, classes = _sorted_classes(keys)
 
     places = origins[:, entries.text]
     places[2] += entries.anchor - block.offsets[entries.text]
     spans = np.vstack((places[:2], places[2] - lengths[1], places[2] + lengths[0]))
     is_repeat = (places != places[:, kept[classes]]).any(axis=0)
-    shared = common_prefixes(suffixes[kept], lengths[0, kept])
-    return (
-        _pack_numbers(np.vstack((places[:, kept], buckets[kept], lengths[:, kept], shared))),
-        front_encode(suffixes[kept], lengths[0, kept], shared),
-        front_encode(leads[kept], lengths[1, kept], np.zeros_like(shared)),
-        spans[:, is_repeat],
+    suffixes, leads, lengths = suffixes[kept], leads[kept], lengths[:, kept]
+    receivers, starts = np.unique(tasks[kept], return_index=True)
+    shared = common_prefixes(suffixes, lengths[0])
+    shared[starts] = 0
+
+    numbers, bounds = np.vstack((places[:, kept], buckets[kept], lengths, shared)), np.append(starts, len(kept))
+    runs = zip(
+        receivers.tolist(),
+        (_pack_numbers(numbers[:, start:end]) for start, end in pairwise(bounds.tolist())),
+        _cut(front_encode(suffixes, lengths[0], shared), offsets_of(lengths[0] - shared)[bounds]),
+        _cut(front_encode(leads, lengths[1], np.zeros_like(shared)), offsets_of(lengths[1])[bounds]),
+        strict=True,
     )
+    return list(runs), spans[:, is_repeat]
+
+
+def _sorted_classes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each distinct key's first occurrence, in the order of the keys, and every key's place among them."""
+    strings = pa.Array.from_buffers(pa.binary(keys.itemsize), len(keys), [None, pa.py_buffer(keys.view(np.uint8))])
+    order = pc.sort_indices(strings)
+    ordered, order = strings.take(order), order.to_numpy().astype(np.int64)
+    is_first = np.append(True, pc.not_equal(ordered[1:], ordered[:-1]).to_numpy(zero_copy_only=False))
+    classes = np.empty_like(order)
+    classes[order] = np.cumsum(is_first) - 1
+    return order[is_first], classes
+
+
+def _cut(data: bytes, offsets: np.ndarray) -> list[bytes]:
+    return [data[start:end] for start, end in pairwise(offsets.tolist())]
 
 
 class _Received(NamedTuple):
@@ -282,7 +349,7 @@ class _Received(NamedTuple):
     shared: np.ndarray
     suffixes: list[bytes]
     leads: bytes
-    run_offsets: list[int]
+    run_offsets: np.ndarray
     settled: np.ndarray
 
     @classmethod
@@ -290,13 +357,21 @@ class _Received(NamedTuple):
         def parts(name: str) -> Iterator[bytes]:
             return map(zstandard.ZstdDecompressor().decompress, runs[name].to_pylist())
 
-        numbers, suffixes, offsets = [_unpack_numbers(part, 7) for part in parts("numbers")], [], [0]
-        for tails, (*_, lengths, _, shared) in zip(parts("tails"), numbers, strict=True):
-            suffixes += front_decode(tails, lengths, shared)
-            offsets.append(len(suffixes))
-        joined, settled = np.hstack(numbers), np.hstack([_unpack_numbers(part, 4) for part in parts("settled")])
+        numbers = [_unpack_numbers(part, 7) for part in parts("numbers")]
+        settled = np.hstack([_unpack_numbers(part, 4) for part in (b"", *filter(None, parts("settled")))])
+        joined, offsets = np.hstack(numbers), offsets_of([part.shape[1] for part in numbers])
+        # A run's first entry shares nothing with the one before, so all runs are decoded as one.
+        *_, lengths, _, shared = joined
+        suffixes = front_decode(b"".join(parts("tails")), lengths, shared)
         return cls(joined[:3], *joined[3:], suffixes, b"".join(parts("leads")), offsets, settled)
 
+    def thinned(self, kept: np.ndarray) -> tuple[list[bytes], list[int], list[int]]:
+        """The suffixes, common prefixes and run offsets that remain if only the entries at ``kept`` stay."""
+        # Two entries share the least of the prefixes between them, which is nothing across the start of a run.
+        shared = np.minimum.reduceat(self.shared[: kept[-1] + 1], np.append(0, kept[:-1] + 1))
+        offsets = np.unique(np.searchsorted(kept, self.run_offsets))
+        return [self.suffixes[index] for index in kept.tolist()], shared.tolist(), offsets.tolist()
+
 
 class _Matches(NamedTuple):
     """The entries that share their core with another, in suffix order, with their leads read backward."""
@@ -322,11 +397,15 @@ def _repeated_windows(matches: _Matches, window: int) -> np.ndarray:
     by_place = np.lexsort(matches.places[::-1])
     places = matches.places[:, by_place]
     place_rank = offsets_of((places[:, 1:] != places[:, :-1]).any(axis=0))
-    least_back, most_back = window - matches.lengths[by_place], matches.lead_lengths[by_place]
     lead_rank = np.argsort(by_lead)[by_place]
+    # No suffix or lead shares more with any other than with one of its two neighbours in sorted order.
+    least_back = window - np.maximum(matches.shared, np.append(matches.shared[1:], 0))[by_place]
+    most_back = np.maximum(lead_shared, np.append(lead_shared[1:], 0))[lead_rank]
     nearest, farthest = np.full(n_entries, window), np.full(n_entries, -1)
     for back in range(window - core + 1):
         holders = np.flatnonzero((least_back <= back) & (back <= most_back))
+        if not len(holders):
+            continue
         suffix_class = np.cumsum(matches.shared < window - back)[by_place[holders]]
         lead_class = np.cumsum(lead_shared < back)[lead_rank[holders]]
         _, earliest, classes = np.unique(suffix_class << 32 | lead_class, return_index=True, return_inverse=True)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stratafill.llm import queries
+from stratafill.llm import queries, suffix_runs
 from stratafill.llm.arrays import offsets_of
 from stratafill.llm.string_merge import merge_runs
 from stratafill.llm.suffix_dedup import kept_text, plan_routing, remove_repeats
@@ -131,6 +131,29 @@ def test_copies_of_one_window_leave_their_blocks_as_few_spans_for_many_tasks():
     assert len(receivers) > 10
 
 
+def test_a_block_takes_no_more_sorts_for_many_buckets_than_for_few(monkeypatch):
+    block, names = TextBlock(pa.array([random.Random(0).randbytes(100_000)]), 100), np.zeros((2, 1), np.int64)
+    sorts, real = [], suffix_runs.common_prefixes
+    monkeypatch.setattr(suffix_runs, "common_prefixes", lambda *given: sorts.append(1) or real(*given))
+    routing = Routing(np.array([], "S1"), np.array([], "S1"), n_arrays=1000)
+    (runs,) = sorted_runs(block, names, routing, 10_000, Hop(1000, 1, 0))
+    assert len(runs) > 800 and len(sorts) == 1
+
+
+def test_whole_copies_and_lone_suffixes_are_settled_before_the_merge(monkeypatch):
+    rng, routing = random.Random(0), Routing(np.array([], "S1"), np.array([], "S1"))
+    passage, merged, batches = rng.randbytes(20_000), [], []
+    for number in range(3):
+        block = TextBlock(pa.array([passage + bytes([number]) + rng.randbytes(10_000)]), 100)
+        batches += sorted_runs(block, np.array([[number], [0]]), routing, 10_000, Hop(1, 1, 0))
+    monkeypatch.setattr(suffix_runs, "merge_runs", lambda *given: merged.extend(given[0]) or merge_runs(*given))
+    spans = merge_bucket(pa.Table.from_batches(batches), 100)
+    assert 0 < len(merged) < 30
+    dealt = suffix_runs.deal_spans(spans, 5)
+    assert len(dealt) <= 2
+    assert rows_of(suffix_runs.gather_spans(dealt)) == [(n, 0, [{"start": 0, "end": 20_000}]) for n in (1, 2)]
+
+
 def test_a_span_that_ends_inside_a_character_leaves_valid_text(spark):
     shared, own = prose(8, 40), "\ufffd\\r\\b\\!"
     cut = remove_repeats(documents(spark, [(1, f"Ω{shared}é"), (2, f"{own}é{shared}"), (3, f"{shared}è{own}")]))
