@@ -223,6 +223,15 @@ def test_the_null_check_tells_a_lacking_column_from_an_empty_one(spark, tmp_path
     assert_same_rows(check, [(name, 4, 2, *counts, counts[2] > 0) for name, counts in expected.items()])
 
 
+def test_the_null_check_reads_only_subjects_with_an_empty_column_again(spark, tmp_path):
+    rows = [("full", 1, 1.0), ("lacking", 1, None), (None, 1, NAN), (None, 2, None)]
+    write_subjects(spark.createDataFrame(rows, "uuid string, n int, x double"), str(tmp_path), "uuid", optional=["x"])
+    check = run_sensor_intake(spark, str(tmp_path))["null_check"]
+    # This file is deliberately corrupted for the test, so that opening it again would fail the read.
+    next((tmp_path / "uuid=full").glob("part-*")).write_text("unreadable")
+    assert_same_rows(check, [("uuid", 4, 3, 0, 0, 2, True), ("n", 4, 3, 0, 0, 0, False), ("x", 4, 3, 2, 3, 3, True)])
+
+
 def test_a_write_never_replaces_foreign_files_or_its_own_input(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     earlier = str(tmp_path / "an earlier run")
