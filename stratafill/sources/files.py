@@ -10,11 +10,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.reshape import limit_rows
-from stratafill.session import settings
+from stratafill.session import PARTITION_BYTES, limit, settings
 from stratafill.sources import folders
 
 Schema = StructType | str | None
 
+# Room for a number or a time in CSV, or for a short text.
+_CSV_FIELD_BYTES = 32
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -31,8 +33,6 @@ _WRITE_OPTIONS = {
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        # A file with line breaks inside its values is read by one task, so none may grow too large.
-        "maxRecordsPerFile": 5_000_000,
         **_MICROSECONDS,
     },
     "json": {"ignoreNullFields": True, **_MICROSECONDS},
@@ -93,6 +93,10 @@ def write(df: DataFrame, path: str, format: str, partition_by: Sequence[str] = (
     options = _WRITE_OPTIONS.get(format)
     writer = missing_to_null(df).write.options(**options) if options else df.write
     writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    if format == "csv":
+        # A file that may have line breaks inside its values is read by one task, so each is kept to a task's share.
+        row_bytes = _CSV_FIELD_BYTES * max(1, len(df.columns))
+        writer.option("maxRecordsPerFile", max(1, limit(df, PARTITION_BYTES) // row_bytes))
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.save(path, format, "append" if append else "overwrite")
 

@@ -151,6 +151,16 @@ def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path):
     assert_same_rows(files.read_back(spark, str(tmp_path), "csv", table.schema), table)
 
 
+def test_a_large_partition_saved_as_csv_is_read_back_by_many_tasks(spark, tmp_path):
+    table = spark.range(0, 5000, 1, 1).selectExpr("id", "concat('two\\nlines ', id) AS note")
+    with settings(spark, {PARTITION_BYTES: 32_000, "spark.sql.files.maxPartitionBytes": 32_000}):
+        files.write_csv(table, str(tmp_path))
+        saved = files.read_back(spark, str(tmp_path), "csv", table.schema)
+        assert saved.selectExpr("spark_partition_id()").distinct().count() >= 4
+    assert max(part.stat().st_size for part in tmp_path.glob("part-*")) <= 32_000
+    assert_same_rows(saved, table)
+
+
 def test_text_formats_infer_their_types(spark, tmp_path):
     table = spark.createDataFrame([(1, 2.5, "x"), (None, NAN, None)], "z int, y double, x string")
     files.write_csv(table, str(tmp_path / "csv"))
