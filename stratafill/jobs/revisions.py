@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratafill.functions.expressions import aggregate, derive
 from stratafill.operators.gaps import interpolate_linear
-from stratafill.operators.joins import lookup
+from stratafill.operators.joins import sparse_lookup
 from stratafill.operators.missing import missing_to_null
 from stratafill.operators.versions import superseding_versions
 from stratafill.session import materialize
@@ -54,7 +54,7 @@ class InterpolatedLatitudes:
         """Start the table from the first deliveries."""
         rows = derive(missing_to_null(readings), fill_after="raw_latitude")
         filled = interpolate_linear(rows, "fill_after", "uuid", "eventid", drop_copies=True)
-        self.table.replace(derive(filled, revision_id="NULL", is_new="false", fill_before="fill_after"))
+        self.table.replace(derive(filled, revision_id="NULL", is_new="false", fill_before="fill_after"), like=readings)
 
     def refill(self, revisions: DataFrame) -> None:
         """Interpolate again between the observations around each subject's revisions, and store what differs."""
@@ -70,7 +70,7 @@ class InterpolatedLatitudes:
         )
         spans = aggregate(revised, "uuid", _from="min(eventid)", _to="max(eventid)")
         touched = self.table.read_around(spans, is_anchor="raw_latitude IS NOT NULL")
-        others = lookup(touched, revised.select(*READING, "is_revised"), READING).where("is_revised IS NULL")
+        others = sparse_lookup(touched, revised.select(*READING), READING, "left_anti")
         series = derive(
             others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude"
         )

@@ -40,7 +40,7 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Names, how: str = "inne
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
-    """``join_groups`` ('left', 'inner' or 'left_semi') for a large table in which one key may hold most rows.
+    """``join_groups`` (inner or any left join) for a large table in which one key may hold most rows.
 
     ``table`` is computed once and measured. Within ``spark.stratafill.broadcastBytes`` it is broadcast and
     ``rows`` is not shuffled at all. Beyond that both sides are shuffled, with the hot keys salted.
@@ -58,8 +58,8 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "le
     """``lookup`` for wide rows, such as whole documents, of which most have no match.
 
     If ``table`` is too large to broadcast, a Bloom filter of its keys is broadcast instead, within the same limit.
-    Only the rows that it cannot rule out are shuffled; a left join reads ``rows`` once more for the others. By default
-    this serves up to 250 million keys, beyond which all rows are shuffled. The result is the same in every case.
+    Only the rows that it cannot rule out are shuffled; a left or anti join reads ``rows`` once more for the others. By
+    default this serves up to 250 million keys, beyond which all rows are shuffled. The result is always the same.
     """
     keys, table = as_list(keys), materialize(table)
     if not keys or fits_broadcast(table):
@@ -71,7 +71,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "le
         return _salted_join(rows, table, keys, how)
     possible, ruled_out = _sift(rows, table, keys, n_words)
     matched = _salted_join(possible, table, keys, how)
-    return matched.unionByName(ruled_out, allowMissingColumns=True) if how == "left" else matched
+    return matched.unionByName(ruled_out, allowMissingColumns=True) if how in ("left", "left_anti") else matched
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegralType, LongType, StructField, StructType
 
 from stratafill.functions.expressions import aggregate, derive, quote, quoted
-from stratafill.operators.joins import lookup
+from stratafill.operators.joins import lookup, sparse_lookup
 from stratafill.operators.reshape import empty_table
 from stratafill.session import PARTITION_BYTES, limit, materialize
 from stratafill.sources import files, folders
 from stratafill.sources.key_layout import PARTITION_COLUMNS, KeyLayout
 
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
+_FIELD_BYTES = 8
 _OPEN_ENDS = {"_from": f"{-(2**63)}L", "_to": f"{2**63 - 1}L"}
 
 
@@ -38,7 +39,8 @@ class KeyedTable:
     Each commit goes to a new folder, and counts once a new manifest lists it with the other live folders. A stop
     midway therefore leaves the table as it was, an update writes the change and not the table, and no reader looks
     at past commits. A folder of more than twice ``spark.stratafill.partitionBytes`` is partitioned by the first
-    key, the *subject*, and by ranges of the second, the *order*, if that is an integer.
+    key, the *subject*, and by ranges of the second, the *order*, if that is an integer. A commit whose size can be
+    foreseen is partitioned as it is written, by its size before compression; any other is written a second time.
 
     Keys must not be NULL, and there must be one writer at a time. Nothing is ever deleted; see ``obsolete``.
 
@@ -73,19 +75,20 @@ class KeyedTable:
         """
         commits = self._live_commits()
         if matching is None or not commits:
-            return self._resolve(self._scan(commits[:1]), self._scan(commits[1:]))
+            return self._resolve(commits, self._scan(commits[:1]), self._scan(commits[1:]))
         keys = [key for key in self.keys if key in matching.columns]
         wanted = materialize(matching.selectExpr(*map(self._typed, keys)).distinct())
         spans = derive(wanted, **(_OPEN_ENDS if len(keys) == 1 else dict.fromkeys(_OPEN_ENDS, self._order)))
         parts = (self._scan(some, spans) for some in (commits[:1], commits[1:]))
-        return self._resolve(*(lookup(part, wanted, keys, "left_semi") for part in parts))
+        return self._resolve(commits, *(sparse_lookup(part, wanted, keys, "left_semi") for part in parts))
 
     def read_between(self, spans: DataFrame) -> DataFrame:
         """Each subject's rows with an order from ``_from`` to ``_to``, of which ``spans`` has one. NULL is open."""
         ends = [f"coalesce({end}, {open_end}) AS {end}" for end, open_end in _OPEN_ENDS.items()]
         spans, commits = materialize(spans.selectExpr(self._typed(self.keys[0]), *ends)), self._live_commits()
         parts = (lookup(self._scan(some, spans), spans, self.keys[0], "inner") for some in (commits[:1], commits[1:]))
-        return self._resolve(*(part.where(f"{self._order} BETWEEN _from AND _to").drop(*_OPEN_ENDS) for part in parts))
+        within = (part.where(f"{self._order} BETWEEN _from AND _to").drop(*_OPEN_ENDS) for part in parts)
+        return self._resolve(commits, *within)
 
     def read_around(self, spans: DataFrame, is_anchor: str, margin: int = 1024) -> DataFrame:
         """``read_between``, widened on each side to the nearest row outside for which ``is_anchor`` holds.
@@ -102,15 +105,22 @@ class KeyedTable:
         )
         return self.read_between(spans.select(self._subject).join(anchors, subject, "left"))
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole table. ``version`` is as for ``upsert``."""
+    def replace(self, rows: DataFrame, version: int | None = None, like: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole table. The other arguments are as for ``upsert``."""
         if (version := self._unused(self._live_commits(), version)) is not None:
-            self._commit([], self._stamped(rows, version), version)
+            self._commit([], self._stamped(rows, version), version, self._foresee(like))
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        version: int | None = None,
+        like: DataFrame | None = None,
+    ) -> None:
         """Insert or replace ``rows`` and take out the other keys in ``removed``, all at once.
 
-        A ``version`` that the table has already reached is ignored, so a replayed batch changes nothing.
+        A ``version`` that the table has already reached is ignored, so a replayed batch changes nothing. ``like`` is a
+        table that is cheap to read and has much the same keys as ``rows``, from which the partitions are planned.
         """
         commits = self._live_commits()
         if (version := self._unused(commits, version)) is None:
@@ -124,7 +134,8 @@ class KeyedTable:
             sizes = [commit.size for commit in commits]
             start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), -2)
             commits, changes = commits[:start], self._latest(changes.unionByName(self._scan(commits[start:])))
-        self._commit(commits, changes, version)
+            like = None
+        self._commit(commits, changes, version, self._foresee(like))
 
     def obsolete(self) -> list[str]:
         """Superseded and unfinished folders, which the table's owner may clear while no job is running."""
@@ -167,8 +178,14 @@ class KeyedTable:
             parts += [] if rows is None else [rows.drop(*PARTITION_COLUMNS)]
         return reduce(lambda upper, lower: upper.union(lower), parts or [empty_table(self.spark, self._stored_schema)])
 
-    def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        unchanged = base if self._append_only else base.join(changes, self.keys, "left_anti")
+    def _resolve(self, commits: Sequence[_Commit], base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Lay rows of the later folders over rows of the first. Of a large one, only the changed rows are shuffled."""
+        if self._append_only or len(commits) < 2:
+            unchanged = base
+        elif commits[0].layout:
+            unchanged = sparse_lookup(base, changes.select(*quoted(self.keys)), self.keys, "left_anti")
+        else:
+            unchanged = base.join(changes, self.keys, "left_anti")
         return unchanged.unionByName(self._latest(changes)).where("NOT _removed").select(*quoted(self.schema.names))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
@@ -182,18 +199,35 @@ class KeyedTable:
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*map(self._typed, self.schema.names), "false AS _removed", f"{version}L AS _version")
 
-    def _commit(self, kept: list[_Commit], rows: DataFrame, version: int) -> None:
-        """Write a folder, write it again in partitions if it turns out large, and publish it after ``kept``."""
+    def _foresee(self, like: DataFrame | None) -> KeyLayout | None:
+        """The partitions for a commit with the keys of ``like``; None if it is small or nothing is known of it."""
+        if like is None:
+            return None
+        keys = like.selectExpr(*map(self._typed, self.keys))
+        texts = [f"coalesce(octet_length({quote(name)}), 0)" for name, kind in keys.dtypes if kind == "string"]
+        row_bytes = " + ".join([f"{_FIELD_BYTES * len(self._stored_schema)}L", *texts])
+        (size,) = keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+        n_buckets = size // limit(like, PARTITION_BYTES)
+        return KeyLayout.plan(keys, self._subject, self._order, n_buckets) if n_buckets > 1 else None
+
+    def _commit(self, kept: list[_Commit], rows: DataFrame, version: int, layout: KeyLayout | None) -> None:
+        """Write a folder and publish it after ``kept``. Without a ``layout`` it gets one if it turns out large."""
         since = kept[-1].version + 1 if kept else 0
         name = f"versions-{since:08d}-{version:08d}-{uuid.uuid4().hex}"
-        files.write(rows.sortWithinPartitions(*quoted(self.keys)), f"{self.path}/{name}", "parquet")
-        size, layout = folders.size(self.spark, folders.escape_glob(f"{self.path}/{name}")), None
-        if (n_buckets := size // limit(rows, PARTITION_BYTES)) > 1:
-            rows, name = self.spark.read.parquet(f"{self.path}/{name}"), f"{name}-partitioned"
-            layout = KeyLayout.plan(rows, self._subject, self._order, n_buckets)
-            arranged = layout.arrange(rows, self._subject, self._order)
-            ordered = arranged.sortWithinPartitions(*PARTITION_COLUMNS, *quoted(self.keys))
-            files.write(ordered, f"{self.path}/{name}", "parquet", PARTITION_COLUMNS)
+        if layout is None:
+            size = self._write(rows, name)
+            if (n_buckets := size // limit(rows, PARTITION_BYTES)) > 1:
+                rows = self.spark.read.parquet(f"{self.path}/{name}")
+                layout = KeyLayout.plan(rows, self._subject, self._order, n_buckets)
+        if layout is not None:
+            name = f"{name}-partitioned"
+            size = self._write(layout.arrange(rows, self._subject, self._order), name, PARTITION_COLUMNS)
         live = [commit._asdict() for commit in (*kept, _Commit(name, since, version, size, layout))]
         folders.publish_note(self.spark, self._manifest(self._n_manifests + 1), json.dumps(live))
         self._n_manifests += 1
+
+    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
+        """Write a folder in the order of the keys, and return its size."""
+        ordered = rows.sortWithinPartitions(*partition_by, *quoted(self.keys))
+        files.write(ordered, f"{self.path}/{name}", "parquet", partition_by)
+        return folders.size(self.spark, folders.escape_glob(f"{self.path}/{name}"))

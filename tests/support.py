@@ -2,6 +2,8 @@
 
 import importlib
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,6 +65,21 @@ def assert_same_under_every_plan(spark, build):
             assert_same_rows(build(), usual, tolerance=1e-7)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Give a list that, after the block, holds how many rows each of the block's stages shuffled."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def _sort_key(row):
     def key(value):
         is_number = isinstance(value, (int, float)) and not isinstance(value, bool)

@@ -11,19 +11,20 @@ from pyspark.sql.types import StructType
 
 from stratafill.jobs.exports import run_export
 from stratafill.jobs.linkage import scan_interview_files, scan_phone_files
+from stratafill.jobs.revisions import InterpolatedLatitudes
 from stratafill.jobs.studies import run_gap_fills, run_gap_report, run_profile, run_sensor_intake
 from stratafill.operators import deliveries
 from stratafill.operators.deliveries import identical_files, infer_json_fields
 from stratafill.operators.subjects import select_subject
 from stratafill.plans.transfers import infer_file_schemas
-from stratafill.session import PARTITION_BYTES, settings
+from stratafill.session import BROADCAST_BYTES, PARTITION_BYTES, settings
 from stratafill.sources import files, folders
-from stratafill.sources.catalog import SCHEMAS, table_path
+from stratafill.sources.catalog import SCHEMAS, load_table, table_path
 from stratafill.sources.keyed_table import KeyedTable
 from stratafill.sources.lines import scan_checked_csv
 from stratafill.sources.subjects import scan_subjects, write_subjects
 from tests.awkward_tables import CSV_LINES, FREE_TEXT, HEADER, JSON_LINES, SUBJECTS
-from tests.support import NAN, assert_same_rows, rows_of, run_sql
+from tests.support import NAN, assert_same_rows, rows_of, run_sql, shuffled_rows
 
 JSON_KEYS = ["SEX", "_AGEG5YR", "_IMPRACE", "_LLCPWT"]
 
@@ -322,6 +323,24 @@ def test_a_batch_of_many_subjects_opens_only_the_partitions_that_it_touches(spar
     assert sorted(row.at for row in around.collect()) == list(range(79_000, 79_201, 2))
 
 
+def test_a_large_table_of_latitudes_is_written_once(spark, awkward_dir, tmp_path):
+    with settings(spark, {PARTITION_BYTES: 6000}):
+        InterpolatedLatitudes(spark, str(tmp_path)).load(load_table(spark, awkward_dir, "sensor_readings"))
+    assert [folder.name.endswith("-partitioned") for folder in tmp_path.glob("versions-*")] == [True]
+
+
+def test_changes_too_large_to_broadcast_do_not_shuffle_the_unchanged_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value bigint")
+    changes = spark.range(0, 100_000, 100).selectExpr("id", "1 AS value")
+    with settings(spark, {PARTITION_BYTES: 100_000, BROADCAST_BYTES: 9000, "spark.sql.autoBroadcastJoinThreshold": 1}):
+        table.replace(spark.range(100_000).selectExpr("id", "0 AS value"))
+        table.upsert(changes)
+        with shuffled_rows(spark) as counts:
+            assert table.read().selectExpr("count(*)", "sum(value)").first() == (100_000, 1000)
+            assert_same_rows(table.read(matching=changes), changes)
+    assert sum(counts) < 30_000
+
+
 def test_finding_the_live_folders_costs_as_much_after_a_thousand_commits_as_after_ten(spark, tmp_path, monkeypatch):
     table, calls, costs = KeyedTable(spark, str(tmp_path), ["id"], "id bigint"), [], []
     table.upsert(spark.range(2))
