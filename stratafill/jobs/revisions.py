@@ -31,8 +31,8 @@ class RevisedReadings:
 
     def load(self, readings: DataFrame) -> None:
         """Start the table from the first deliveries."""
-        once = missing_to_null(readings).dropDuplicates(READING)
-        self.table.replace(derive(once, revision_id="NULL", outcome="'kept'"))
+        rows = derive(missing_to_null(readings), revision_id="NULL", outcome="'kept'")
+        self.table.replace(rows, like=readings, drop_copies=True)
 
     def merge(self, revisions: DataFrame) -> None:
         """Upsert the revisions that are newer than what is stored."""

@@ -15,6 +15,7 @@ BROADCAST_BYTES = "spark.stratafill.broadcastBytes"
 INLINE_ROWS = "spark.stratafill.inlineRows"
 SAMPLE_ROWS = "spark.stratafill.sampleRows"
 PARTITION_BYTES = "spark.stratafill.partitionBytes"
+TASK_ROWS = "spark.stratafill.taskRows"
 SUMMARY_ROWS = "spark.stratafill.summaryRows"
 
 # All but the last choose between two exact plans. A model whose summary exceeds the last stops with an error.
@@ -24,6 +25,7 @@ _DEFAULT_LIMITS = {
     INLINE_ROWS: 1_000,
     SAMPLE_ROWS: 262_144,
     PARTITION_BYTES: 128 * 1024 * 1024,
+    TASK_ROWS: 500_000,
     SUMMARY_ROWS: 1_000_000,
 }
 

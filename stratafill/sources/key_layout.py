@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from stratafill.functions.expressions import aggregate, derive, literal
+from stratafill.functions.expressions import aggregate, derive, literal, quoted
+from stratafill.session import TASK_ROWS, limit
 from stratafill.sources import folders
 
 PARTITION_COLUMNS = ["_bucket", "_stretch"]
@@ -39,8 +41,15 @@ class KeyLayout(NamedTuple):
 
     def arrange(self, rows: DataFrame, subject: str, order: str) -> DataFrame:
         """Add the partition columns and bring each partition's rows together."""
-        placed = derive(derive(rows, _bucket=self._bucket(subject)), _stretch=self._stretch(order))
-        return placed.hint("rebalance", *map(F.col, PARTITION_COLUMNS))
+        return self._placed(rows, subject, order).hint("rebalance", *map(F.col, PARTITION_COLUMNS))
+
+    def arrange_once(self, rows: DataFrame, subject: str, order: str, keys: Sequence[str]) -> DataFrame:
+        """Like ``arrange``, and keep one row per key in the same shuffle. ``rows`` is read to count and sample it."""
+        place = [*PARTITION_COLUMNS, *quoted(keys)]
+        n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // limit(rows, TASK_ROWS))
+        ranged = self._placed(rows, subject, order).repartitionByRange(n_tasks, *place)
+        numbered = derive(ranged, _copy=f"row_number() OVER (PARTITION BY {', '.join(place)} ORDER BY NULL)")
+        return numbered.where("_copy = 1").drop("_copy")
 
     def scan(self, reader: DataFrameReader, folder: str, spans: DataFrame, subject: str) -> DataFrame | None:
         """The partitions that may hold a subject's rows from ``_from`` to ``_to``; None if none can."""
@@ -54,6 +63,9 @@ class KeyLayout(NamedTuple):
         wanted = _by_bucket(ranges, "array<array<bigint>>")
         return rows.where(f"exists({wanted}, ends -> _stretch >= ends[0] AND _stretch <= ends[1])")
 
+    def _placed(self, rows: DataFrame, subject: str, order: str) -> DataFrame:
+        return derive(derive(rows, _bucket=self._bucket(subject)), _stretch=self._stretch(order))
+
     def _bucket(self, subject: str) -> str:
         return f"pmod(xxhash64({subject}), {self.n_buckets})"
 

@@ -105,10 +105,12 @@ class KeyedTable:
         )
         return self.read_between(spans.select(self._subject).join(anchors, subject, "left"))
 
-    def replace(self, rows: DataFrame, version: int | None = None, like: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, version: int | None = None, like: DataFrame | None = None, drop_copies: bool = False
+    ) -> None:
         """Make ``rows`` the whole table. The other arguments are as for ``upsert``."""
         if (version := self._unused(self._live_commits(), version)) is not None:
-            self._commit([], self._stamped(rows, version), version, self._foresee(like))
+            self._commit([], self._stamped(rows, version), version, self._foresee(like), drop_copies)
 
     def upsert(
         self,
@@ -116,11 +118,13 @@ class KeyedTable:
         removed: DataFrame | None = None,
         version: int | None = None,
         like: DataFrame | None = None,
+        drop_copies: bool = False,
     ) -> None:
         """Insert or replace ``rows`` and take out the other keys in ``removed``, all at once.
 
         A ``version`` that the table has already reached is ignored, so a replayed batch changes nothing. ``like`` is a
         table that is cheap to read and has much the same keys as ``rows``, from which the partitions are planned.
+        With ``drop_copies``, ``rows`` may repeat a key, and the shuffle that partitions them keeps one row of each.
         """
         commits = self._live_commits()
         if (version := self._unused(commits, version)) is None:
@@ -128,14 +132,16 @@ class KeyedTable:
         changes = self._stamped(rows, version)
         if commits and removed is not None:
             marks = removed.selectExpr(*map(self._typed, self.keys), "true AS _removed", f"{version}L AS _version")
+            if drop_copies:
+                marks = marks.join(changes, self.keys, "left_anti")
             changes = changes.unionByName(marks, allowMissingColumns=True)
         if len(commits) >= self.max_folders:
             # Old folders that outweigh all later ones stay, so that a large one is seldom rewritten.
             sizes = [commit.size for commit in commits]
             start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), -2)
             commits, changes = commits[:start], self._latest(changes.unionByName(self._scan(commits[start:])))
-            like = None
-        self._commit(commits, changes, version, self._foresee(like))
+            like, drop_copies = None, drop_copies and self._append_only
+        self._commit(commits, changes, version, self._foresee(like), drop_copies)
 
     def obsolete(self) -> list[str]:
         """Superseded and unfinished folders, which the table's owner may clear while no job is running."""
@@ -210,18 +216,26 @@ class KeyedTable:
         n_buckets = size // limit(like, PARTITION_BYTES)
         return KeyLayout.plan(keys, self._subject, self._order, n_buckets) if n_buckets > 1 else None
 
-    def _commit(self, kept: list[_Commit], rows: DataFrame, version: int, layout: KeyLayout | None) -> None:
+    def _commit(
+        self, kept: list[_Commit], rows: DataFrame, version: int, layout: KeyLayout | None, drop_copies: bool
+    ) -> None:
         """Write a folder and publish it after ``kept``. Without a ``layout`` it gets one if it turns out large."""
         since = kept[-1].version + 1 if kept else 0
         name = f"versions-{since:08d}-{version:08d}-{uuid.uuid4().hex}"
         if layout is None:
+            if drop_copies:
+                rows, drop_copies = rows.dropDuplicates(self.keys), False
             size = self._write(rows, name)
             if (n_buckets := size // limit(rows, PARTITION_BYTES)) > 1:
                 rows = self.spark.read.parquet(f"{self.path}/{name}")
                 layout = KeyLayout.plan(rows, self._subject, self._order, n_buckets)
         if layout is not None:
             name = f"{name}-partitioned"
-            size = self._write(layout.arrange(rows, self._subject, self._order), name, PARTITION_COLUMNS)
+            if drop_copies:
+                arranged = layout.arrange_once(rows, self._subject, self._order, self.keys)
+            else:
+                arranged = layout.arrange(rows, self._subject, self._order)
+            size = self._write(arranged, name, PARTITION_COLUMNS)
         live = [commit._asdict() for commit in (*kept, _Commit(name, since, version, size, layout))]
         folders.publish_note(self.spark, self._manifest(self._n_manifests + 1), json.dumps(live))
         self._n_manifests += 1

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, INLINE_ROWS, settings
-from stratafill.sources.catalog import SCHEMAS, table_path
+from stratafill.sources.catalog import CHANNELS, SCHEMAS, table_path
 
 NAN = float("nan")
 AS_IF_HUGE = {HOT_GROUP_ROWS: 64, BROADCAST_BYTES: 0, INLINE_ROWS: 0}
@@ -65,6 +65,16 @@ def assert_same_under_every_plan(spark, build):
             assert_same_rows(build(), usual, tolerance=1e-7)
 
 
+def readings_with_copies(spark):
+    """20,000 readings made up for the tests, all uploaded at once and half from one subject. 1,000 come twice."""
+    return spark.range(21_000).selectExpr(
+        "if(id % 2 = 0, 'busy', string(id % 100)) AS uuid",
+        "id % 20000 AS eventid",
+        *(f"TIMESTAMP_NTZ '2024-02-05' AS {name}" for name in ("recorded_at", "uploaded_at")),
+        *(f"double(xxhash64(id % 20000, '{name}')) AS {name}" for name in CHANNELS),
+    )
+
+
 @contextmanager
 def shuffled_rows(spark):
     """Give a list that, after the block, holds how many rows each of the block's stages shuffled."""

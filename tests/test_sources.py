@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stratafill.jobs.exports import run_export
 from stratafill.jobs.linkage import scan_interview_files, scan_phone_files
-from stratafill.jobs.revisions import InterpolatedLatitudes
+from stratafill.jobs.revisions import InterpolatedLatitudes, RevisedReadings
 from stratafill.jobs.studies import run_gap_fills, run_gap_report, run_profile, run_sensor_intake
 from stratafill.operators import deliveries
 from stratafill.operators.deliveries import identical_files, infer_json_fields
@@ -24,7 +24,7 @@ from stratafill.sources.keyed_table import KeyedTable
 from stratafill.sources.lines import scan_checked_csv
 from stratafill.sources.subjects import scan_subjects, write_subjects
 from tests.awkward_tables import CSV_LINES, FREE_TEXT, HEADER, JSON_LINES, SUBJECTS
-from tests.support import NAN, assert_same_rows, rows_of, run_sql, shuffled_rows
+from tests.support import NAN, assert_same_rows, readings_with_copies, rows_of, run_sql, shuffled_rows
 
 JSON_KEYS = ["SEX", "_AGEG5YR", "_IMPRACE", "_LLCPWT"]
 
@@ -329,6 +329,15 @@ def test_a_large_table_of_latitudes_is_written_once(spark, awkward_dir, tmp_path
     assert [folder.name.endswith("-partitioned") for folder in tmp_path.glob("versions-*")] == [True]
 
 
+def test_a_large_load_of_readings_is_shuffled_and_written_once(spark, tmp_path):
+    stored, readings = RevisedReadings(spark, str(tmp_path)), readings_with_copies(spark)
+    with settings(spark, {PARTITION_BYTES: 100_000}), shuffled_rows(spark) as counts:
+        stored.load(readings)
+    assert sum(counts) < 1.1 * readings.count()
+    assert [folder.name.endswith("-partitioned") for folder in tmp_path.glob("versions-*")] == [True]
+    assert_same_rows(stored.table.read().select(*readings.columns), readings.distinct())
+
+
 def test_changes_too_large_to_broadcast_do_not_shuffle_the_unchanged_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value bigint")
     changes = spark.range(0, 100_000, 100).selectExpr("id", "1 AS value")
