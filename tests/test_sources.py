@@ -265,6 +265,18 @@ def test_subject_folders_keep_the_exact_text(spark, tmp_path, subjects):
     assert select_subject(table, "uuid", "unknown").isEmpty()
 
 
+def test_many_subject_folders_are_listed_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    n_subjects, tracker = 40 + 8 * context.defaultParallelism, context.statusTracker()
+    for subject in range(n_subjects):
+        (tmp_path / f"uuid={subject}").mkdir()
+        (tmp_path / f"uuid={subject}" / "part.csv").write_text("n\n1\n")
+    earlier = set(tracker.getJobIdsForGroup())
+    assert scan_subjects(spark, str(tmp_path), "uuid", "csv", "n int").count() == n_subjects
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < n_subjects / 2
+
+
 def test_a_large_subject_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(150_000).selectExpr("if(id < 100, 'small', 'large') AS uuid", "id")
     write_subjects(rows, str(tmp_path), "uuid")
