@@ -35,16 +35,17 @@ class ReadingLedger:
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's readings, once each, that no earlier batch had."""
-        once = batch.dropDuplicates(READING)
-        if self.table.version() < 0:
-            return once
-        hours = batch.selectExpr(f"{_UPLOAD_HOUR} AS upload_hour")
-        earlier = self.table.read(matching=hours).where(f"batch < {batch_id}")
-        return once.join(prefilter(earlier, batch.select(*READING)), READING, "left_anti")
+        return self._without_earlier(batch.dropDuplicates(READING), batch, batch_id)
 
     def record(self, readings: DataFrame, batch_id: int) -> None:
         """Store a batch's unseen readings. A replay changes nothing."""
-        self.table.upsert(derive(readings, upload_hour=_UPLOAD_HOUR, batch=str(batch_id)), version=batch_id)
+        rows = self._labelled(readings, batch_id)
+        self.table.upsert(rows, version=batch_id, like=rows)
+
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the unseen readings without returning them, so that copies can be dropped as they are stored."""
+        rows = self._labelled(self._without_earlier(batch, batch, batch_id), batch_id)
+        self.table.upsert(rows, version=batch_id, like=self._labelled(batch, batch_id), drop_copies=True)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record the unseen readings and return them."""
@@ -52,6 +53,18 @@ class ReadingLedger:
         self.record(fresh, batch_id)
         return fresh
 
+    def _without_earlier(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Those ``rows`` of a batch whose reading no earlier batch had."""
+        if self.table.version() < 0:
+            return rows
+        hours = batch.selectExpr(f"{_UPLOAD_HOUR} AS upload_hour")
+        earlier = self.table.read(matching=hours).where(f"batch < {batch_id}")
+        return rows.join(prefilter(earlier, batch.select(*READING)), READING, "left_anti")
+
+    @staticmethod
+    def _labelled(readings: DataFrame, batch_id: int) -> DataFrame:
+        return derive(readings, upload_hour=_UPLOAD_HOUR, batch=str(batch_id))
+
 
 class SensorIngest(StreamJob):
     """Append each arriving reading once to the table ``readings``, with NULL in place of NaN."""
@@ -64,7 +77,7 @@ class SensorIngest(StreamJob):
         return missing_to_null(readings)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.record(self.ledger.unseen(batch, batch_id), batch_id)
+        self.ledger.take_in(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from stratafill.jobs.streams import STREAM_JOBS, run_stream
 from stratafill.operators.linkage import with_long_counts
 from stratafill.plans import streams_sql
-from stratafill.session import PARTITION_BYTES, settings
+from stratafill.session import PARTITION_BYTES, TASK_ROWS, settings
 from stratafill.sources.catalog import load_table, table_path
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, readings_with_copies, shuffled_rows
 
 PARTS = 3
 
@@ -69,3 +69,13 @@ def test_the_ledger_folds_its_folders_and_still_knows_every_copy(spark, awkward_
             job.absorb(readings.where(f"pmod(hash(eventid), 4) <= {batch_id}"), batch_id)
     assert len({path.split("/versions-")[1].split("/")[0] for path in job.result().inputFiles()}) <= 2
     assert_matches_sql(job.result(), streams_sql.STREAM_SENSOR_INGEST, awkward_dir)
+
+
+def test_a_large_batch_is_shuffled_and_written_once(spark, tmp_path):
+    readings_with_copies(spark).write.parquet(str(tmp_path / "arrived"))
+    job, readings = STREAM_JOBS["sensor_ingest"](spark, str(tmp_path)), spark.read.parquet(str(tmp_path / "arrived"))
+    with settings(spark, {PARTITION_BYTES: 100_000, TASK_ROWS: 2000}), shuffled_rows(spark) as counts:
+        job.absorb(readings, 0)
+    (folder,) = (tmp_path / "readings").glob("versions-*")
+    assert sum(counts) < 1.1 * readings.count() and len(list(folder.rglob("part-*"))) >= 10
+    assert_same_rows(job.result(), readings.distinct())
