@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stratafill.functions.expressions import Names, aggregate, as_list, derive, quote, quoted
 from stratafill.operators.joins import join_groups, lookup
 from stratafill.operators.skew import Split, find_split
-from stratafill.session import HOT_GROUP_ROWS, limit, materialize
+from stratafill.session import HOT_GROUP_ROWS, TASK_ROWS, limit, materialize
 
 POSITION = "row_position"
 
@@ -113,8 +113,8 @@ def scan_series(
     if split.is_coarse:
         return _scan_counted(df, keys, order, steps, drop_copies, split)
     if split.is_long is None:
-        return _scan_short(df, keys, order, steps, drop_copies)
-    short = _scan_short(df.where(f"NOT {split.is_long}"), keys, order, steps, drop_copies)
+        return _scan_short(df, keys, order, steps, drop_copies, split)
+    short = _scan_short(df.where(f"NOT {split.is_long}"), keys, order, steps, drop_copies, split)
     return short.unionByName(_scan_long(df.where(split.is_long), keys, order, steps, drop_copies, split))
 
 
@@ -158,8 +158,22 @@ def _over_window(window: str, looks: Mapping[str, Look]) -> dict[str, str]:
     }
 
 
-def _scan_short(rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool) -> DataFrame:
-    window = _window(keys, order)
+def _in_bounded_tasks(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Partition a large table for a window by its number of rows.
+
+    Spark has a fixed number of partitions and merges them by compressed size, which says little about the memory
+    that sorting a regular series takes.
+    """
+    n_tasks = n_rows // limit(rows, TASK_ROWS) + 1
+    if not keys or n_tasks == 1:
+        return rows
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *quoted(keys))
+
+
+def _scan_short(
+    rows: DataFrame, keys: list[str], order: list[str], steps: _Steps, drop_copies: bool, split: Split
+) -> DataFrame:
+    window, rows = _window(keys, order), _in_bounded_tasks(rows, keys, split.n_short)
     rows = derive(_numbered(rows, window, drop_copies), **{POSITION: "_place"})
     for looks in steps:
         slots = _slots(looks)
@@ -174,11 +188,11 @@ def _scan_counted(
     lengths = materialize(aggregate(df, keys, _length="count(*)").where(f"_length > {range_rows}"))
     (n_long,) = lengths.selectExpr("sum(_length)").first()
     if not n_long:
-        return _scan_short(df, keys, order, steps, drop_copies)
+        return _scan_short(df, keys, order, steps, drop_copies, split)
     marked = lookup(df, lengths, keys)
     short, long = (marked.where(f"_length IS {test}").drop("_length") for test in ("NULL", "NOT NULL"))
     scanned = _scan_long(long, keys, order, steps, drop_copies, split, n_ranges=n_long // range_rows + 1)
-    return _scan_short(short, keys, order, steps, drop_copies).unionByName(scanned)
+    return _scan_short(short, keys, order, steps, drop_copies, split).unionByName(scanned)
 
 
 def _scan_long(
@@ -199,6 +213,7 @@ def _scan_long(
         rows = materialize(derive(ranged, _block="spark_partition_id()"))
     else:
         rows = derive(rows, _block=split.block)
+    rows = _in_bounded_tasks(rows, ["_block", *keys], split.n_long)
     rows = _numbered(rows, _window(["_block", *keys], order), drop_copies)
     for looks in steps:
         rows = _scan_blocks(rows, keys, order, looks, has_few_blocks=not n_ranges)

@@ -33,6 +33,8 @@ class Split(NamedTuple):
         is_coarse: The table is too large for the sample, so that ``is_long`` may miss series and ``block`` may be
             of any size. Long series must then be found by counting.
         order: The columns along which it cuts. Rows that tie in them are never parted.
+        n_short: About how many rows the other series have.
+        n_long: About how many rows the long series have.
     """
 
     is_long: str | None = None
@@ -40,6 +42,8 @@ class Split(NamedTuple):
     is_crowded: str | None = None
     is_coarse: bool = False
     order: Sequence[str] = ()
+    n_short: int = 0
+    n_long: int = 0
 
 
 def group_hash(keys: Sequence[str]) -> str:
@@ -56,8 +60,12 @@ def hot_group_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     return _ranked_sample(df, keys, order).where("is_cut").select("cut", "key")
 
 
+def _sample_rate(df: DataFrame) -> float:
+    return min(1.0, _SAMPLES_PER_HOT_GROUP / limit(df, HOT_GROUP_ROWS))
+
+
 def _ranked_sample(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    rate = min(1.0, _SAMPLES_PER_HOT_GROUP / limit(df, HOT_GROUP_ROWS))
+    rate = _sample_rate(df)
     drawn = df.selectExpr(*quoted([*keys, *order]), "rand(0) AS _draw").where(f"_draw < {rate}D")
     slotted = derive(drawn, _slot=f"floor(_draw / {rate}D * {limit(df, SAMPLE_ROWS)})")
     parts = {"cut": _sort_point(keys, order), "key": f"struct({', '.join(quoted(keys)) or 0})"}
@@ -81,19 +89,21 @@ def find_split(df: DataFrame, keys: Names, order: Names) -> Split:
     cuts = derive(_ranked_sample(df, keys, order), cut="if(is_cut, cut, NULL)")
     # A test of the key itself reaches the scan, where it can skip folders and row groups; a hash cannot.
     is_plain = len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, (StringType, IntegralType))
-    long, crowded, n_cuts, as_json, is_coarse = (
-        aggregate(cuts, "cut", repeats="count(cut)", key="first(key)", n_drawn="sum(n_drawn)")
+    long, crowded, n_cuts, as_json, n_drawn, long_share = (
+        aggregate(cuts, "cut", repeats="count(cut)", key="first(key)", n_drawn="sum(n_drawn)", n_slots="count(*)")
         .selectExpr(
             f"collect_set({'key' if is_plain else 'struct(cut.group_hash)'}) FILTER (WHERE cut IS NOT NULL)",
             "collect_list(if(repeats > 1, xxhash64(cut), NULL))",
             "count(cut)",
             f"to_json(collect_list(cut), {_EXACT_TIMES})",
-            f"coalesce(sum(n_drawn), 0) > {limit(df, SAMPLE_ROWS)}",
+            "coalesce(sum(n_drawn), 0)",
+            f"coalesce({_SAMPLES_PER_BLOCK} * sum(repeats) / sum(n_slots), 0)",
         )
         .first()
     )
+    is_coarse, n_rows = n_drawn > limit(df, SAMPLE_ROWS), n_drawn / _sample_rate(df)
     if not long:
-        return Split(is_coarse=is_coarse, order=order)
+        return Split(is_coarse=is_coarse, order=order, n_short=round(n_rows))
     point_type = cuts.schema["cut"].dataType.simpleString()
     point = f"CAST({_sort_point(keys, order)} AS {point_type})"
     # Spark folds this into one constant; spelled out as literals it would be a huge expression tree.
@@ -104,6 +114,8 @@ def find_split(df: DataFrame, keys: Names, order: Names) -> Split:
         is_crowded=f"xxhash64({point}) IN ({literals(crowded)})" if crowded else None,
         is_coarse=is_coarse,
         order=order,
+        n_short=round(n_rows * (1 - long_share)),
+        n_long=round(n_rows * long_share),
     )
 
 

@@ -14,12 +14,13 @@ from pyspark.sql.types import BooleanType, IntegralType, LongType, StructField,
 from stratafill.functions.expressions import aggregate, derive, quote, quoted
 from stratafill.operators.joins import lookup, sparse_lookup
 from stratafill.operators.reshape import empty_table
-from stratafill.session import PARTITION_BYTES, limit, materialize
+from stratafill.session import PARTITION_BYTES, TASK_ROWS, limit, materialize, settings
 from stratafill.sources import files, folders
 from stratafill.sources.key_layout import PARTITION_COLUMNS, KeyLayout
 
 _BOOKKEEPING = [StructField("_removed", BooleanType()), StructField("_version", LongType())]
 _FIELD_BYTES = 8
+_SHUFFLED_ROW_BYTES = 24
 _OPEN_ENDS = {"_from": f"{-(2**63)}L", "_to": f"{2**63 - 1}L"}
 
 
@@ -235,7 +236,10 @@ class KeyedTable:
                 arranged = layout.arrange_once(rows, self._subject, self._order, self.keys)
             else:
                 arranged = layout.arrange(rows, self._subject, self._order)
-            size = self._write(arranged, name, PARTITION_COLUMNS)
+            # Spark sizes tasks by compressed bytes, of which its default holds millions of rows to sort.
+            task_bytes = _SHUFFLED_ROW_BYTES * limit(rows, TASK_ROWS)
+            with settings(rows.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
+                size = self._write(arranged, name, PARTITION_COLUMNS)
         live = [commit._asdict() for commit in (*kept, _Commit(name, since, version, size, layout))]
         folders.publish_note(self.spark, self._manifest(self._n_manifests + 1), json.dumps(live))
         self._n_manifests += 1

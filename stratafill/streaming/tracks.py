@@ -37,7 +37,8 @@ class ForwardFill(StreamJob):
             context = materialize(self._context(batch))
             rows = rows.join(context, READING, "left_anti").unionByName(context)
         filled = fill_forward(rows, "latitude", "uuid", "eventid", drop_copies=True, trace=True)
-        self.table.upsert(filled.where("NOT is_stored OR NOT latitude_source <=> stored_source"), version=batch_id)
+        changed = filled.where("NOT is_stored OR NOT latitude_source <=> stored_source")
+        self.table.upsert(changed, version=batch_id, like=batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -85,7 +86,8 @@ class LastKnownLocation(StreamJob):
         return missing_to_null(versions.select(*self.winners.schema.names))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.winners.upsert(superseding_versions(batch, self.winners.read(matching=batch), READING), version=batch_id)
+        newer = superseding_versions(batch, self.winners.read(matching=batch), READING)
+        self.winners.upsert(newer, version=batch_id, like=batch)
         known = self.table.read(matching=batch).select("uuid", "located_eventid")
         since = "if(any(eventid <=> located_eventid), NULL, max(located_eventid))"
         series = self.winners.read_between(aggregate(lookup(batch, known, "uuid"), "uuid", _from=since, _to="NULL"))

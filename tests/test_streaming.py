@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stratafill.jobs.streams import STREAM_JOBS, run_stream
+from stratafill.operators.gaps import fill_forward
 from stratafill.operators.linkage import with_long_counts
 from stratafill.plans import streams_sql
 from stratafill.session import PARTITION_BYTES, TASK_ROWS, settings
@@ -79,3 +80,11 @@ def test_a_large_batch_is_shuffled_and_written_once(spark, tmp_path):
     (folder,) = (tmp_path / "readings").glob("versions-*")
     assert sum(counts) < 1.1 * readings.count() and len(list(folder.rglob("part-*"))) >= 10
     assert_same_rows(job.result(), readings.distinct())
+
+
+def test_the_rows_that_one_task_fills_do_not_grow_with_the_batch(spark):
+    rows = spark.range(400_000).selectExpr("id DIV 100 AS uuid", "id AS eventid", "if(id % 2 = 0, 1D, NULL) AS x")
+    with settings(spark, {TASK_ROWS: 10_000}):
+        filled = fill_forward(rows, "x", "uuid", "eventid").selectExpr("spark_partition_id() AS task", "x")
+        loads = [load for _, load in filled.groupBy("task").sum("x").collect()]
+    assert sum(loads) == 400_000 and max(loads) < 20_000
