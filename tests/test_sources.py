@@ -277,6 +277,13 @@ def test_many_subject_folders_are_listed_by_few_tasks(spark, tmp_path):
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < n_subjects / 2
 
 
+def test_small_subjects_cost_one_file_each_and_are_written_by_many_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    write_subjects(spark.range(20 * cores).selectExpr("string(id) AS uuid", "id"), str(tmp_path), "uuid", "csv")
+    names = [path.name for path in tmp_path.glob("uuid=*/*")]
+    assert len(names) == 20 * cores and len(set(names)) > 2 * cores
+
+
 def test_a_large_subject_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(150_000).selectExpr("if(id < 100, 'small', 'large') AS uuid", "id")
     write_subjects(rows, str(tmp_path), "uuid")
