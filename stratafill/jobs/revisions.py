refill_after_revisions: read and cut long series once

Symptom: Each of the two interpolations read its whole input twice just to get at the long series.
Evidence: Blocks and their summaries need different columns, so Spark gave each its own scan; on 4.0M readings, two stages each scanned all of them for the same 400,497 rows.
Fix: interpolate_linear and scan_series take store_blocks, which stores only the long series once they are cut; the load and the refill use it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1482 -> 1176 s, shuffle 4.14 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.41 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6082 -> 4584 s, shuffle 25.72 -> 25.44 GB, spill 0.00 -> 0.00 GB, read 34.80 -> 27.73 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1330 -> 1265 s, shuffle 3.71 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -53,7 +53,8 @@ class InterpolatedLatitudes:
     def load(self, readings: DataFrame) -> None:
         """Start the table from the first deliveries."""
         rows = derive(missing_to_null(readings), fill_after="raw_latitude")
-        filled = interpolate_linear(rows, "fill_after", "uuid", "eventid", drop_copies=True)
+        needed = rows.select(*READING, "uploaded_at", "raw_latitude", "fill_after")
+        filled = interpolate_linear(needed, "fill_after", "uuid", "eventid", drop_copies=True, store_blocks=True)
         self.table.replace(derive(filled, revision_id="NULL", is_new="false", fill_before="fill_after"), like=readings)
 
     def refill(self, revisions: DataFrame) -> None:
@@ -74,7 +75,7 @@ class InterpolatedLatitudes:
         series = derive(
             others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude"
         )
-        filled = interpolate_linear(materialize(series), "fill_after", "uuid", "eventid")
+        filled = interpolate_linear(materialize(series), "fill_after", "uuid", "eventid", store_blocks=True)
         self.table.upsert(filled.where("is_revised OR NOT stored <=> fill_after"))
 
 

@@ -61,7 +61,13 @@ class _Neighbours(NamedTuple):
 
 
 def _with_neighbours(
-    df: DataFrame, col: Names, keys: Names, order: Names, sentinels: Sentinels, drop_copies: bool
+    df: DataFrame,
+    col: Names,
+    keys: Names,
+    order: Names,
+    sentinels: Sentinels,
+    drop_copies: bool,
+    store_blocks: bool = False,
 ) -> tuple[DataFrame, dict[str, _Neighbours]]:
     """Look both ways from every row. The optimizer removes the looks that a caller does not select."""
     neighbours = {
@@ -70,7 +76,7 @@ def _with_neighbours(
     }
     looks = {name: look for near in neighbours.values() for name, look in near.looks(as_list(order)[0]).items()}
     clean = missing_to_null(df, col, sentinels)
-    return scan_series(clean, keys, order, looks, drop_copies=drop_copies), neighbours
+    return scan_series(clean, keys, order, looks, drop_copies=drop_copies, store_blocks=store_blocks), neighbours
 
 
 def _result(scanned: DataFrame, df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
@@ -135,10 +141,19 @@ def fill_forward_backward(
 
 
 def interpolate_linear(
-    df: DataFrame, col: Names, keys: Names, order: Names, sentinels: Sentinels = (), drop_copies: bool = False
+    df: DataFrame,
+    col: Names,
+    keys: Names,
+    order: Names,
+    sentinels: Sentinels = (),
+    drop_copies: bool = False,
+    store_blocks: bool = False,
 ) -> DataFrame:
-    """Interpolate by row position. A leading gap stays NULL and a trailing gap repeats the last value."""
-    scanned, neighbours = _with_neighbours(df, col, keys, order, sentinels, drop_copies)
+    """Interpolate by row position. A leading gap stays NULL and a trailing gap repeats the last value.
+
+    ``store_blocks`` saves a pass over a table with long series whose other columns are kept; see ``scan_series``.
+    """
+    scanned, neighbours = _with_neighbours(df, col, keys, order, sentinels, drop_copies, store_blocks)
     fills = {name: f"coalesce({near.value}, {near.on_line}, {near.before})" for name, near in neighbours.items()}
     return _result(scanned, df, fills)
 

@@ -97,6 +97,7 @@ def scan_series(
     *steps: Mapping[str, Look],
     drop_copies: bool = False,
     split: Split | None = None,
+    store_blocks: bool = False,
 ) -> DataFrame:
     """Add ``row_position``, counted from 0 in each series, and one column per look.
 
@@ -107,6 +108,8 @@ def scan_series(
         drop_copies: Keep one of the rows that agree in ``keys`` and ``order``.
         split: Where to cut, if already known. It may come from a cheaper table with much the same rows,
             and from only the leading ``order`` columns, whose ties then stay in one block.
+        store_blocks: Store the long series once they are cut. This pays if the result keeps columns that no look
+            reads: blocks and summaries then cannot share a shuffle, and each would read and cut ``df`` anew.
     """
     keys, order, steps = as_list(keys), as_list(order), steps or ({},)
     split = split or find_split(df, keys, order)
@@ -115,7 +118,8 @@ def scan_series(
     if split.is_long is None:
         return _scan_short(df, keys, order, steps, drop_copies, split)
     short = _scan_short(df.where(f"NOT {split.is_long}"), keys, order, steps, drop_copies, split)
-    return short.unionByName(_scan_long(df.where(split.is_long), keys, order, steps, drop_copies, split))
+    long = _scan_long(df.where(split.is_long), keys, order, steps, drop_copies, split, store_blocks=store_blocks)
+    return short.unionByName(long)
 
 
 def row_position(df: DataFrame, keys: Names, order: Names, drop_copies: bool = False) -> DataFrame:
@@ -203,6 +207,7 @@ def _scan_long(
     drop_copies: bool,
     split: Split,
     n_ranges: int = 0,
+    store_blocks: bool = False,
 ) -> DataFrame:
     if drop_copies and split.is_crowded:
         # No cut can part the copies of one row, so they are combined on the map side first.
@@ -213,6 +218,8 @@ def _scan_long(
         rows = materialize(derive(ranged, _block="spark_partition_id()"))
     else:
         rows = derive(rows, _block=split.block)
+        if store_blocks:
+            rows = materialize(rows)
     rows = _in_bounded_tasks(rows, ["_block", *keys], split.n_long)
     rows = _numbered(rows, _window(["_block", *keys], order), drop_copies)
     for looks in steps:

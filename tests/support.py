@@ -75,9 +75,24 @@ def readings_with_copies(spark):
     )
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Give a list that, after the block, holds how many rows each of the block's stages shuffled."""
+    return _stage_counts(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def scanned_rows(spark):
+    """Give a list that, after the block, holds how many rows each of the block's stages read from tables."""
+    return _stage_counts(spark, lambda stage: stage.inputRecords())
+
+
+def saved(df, path):
+    """A table written as Parquet and opened again."""
+    df.write.parquet(str(path))
+    return df.sparkSession.read.parquet(str(path))
+
+
+@contextmanager
+def _stage_counts(spark, count):
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -87,7 +102,7 @@ def shuffled_rows(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    counts += [count(store.lastStageAttempt(stage)) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def _sort_key(row):

@@ -16,7 +16,7 @@ from stratafill.operators.timelines import merge_spans, resample_minutes
 from stratafill.plans import sensor_gaps_sql
 from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, SAMPLE_ROWS, settings
 from stratafill.sources.catalog import load_table
-from tests.support import NAN, assert_matches_sql, assert_same_rows
+from tests.support import NAN, assert_matches_sql, assert_same_rows, readings_with_copies, saved, scanned_rows
 
 COLUMN = "location:raw.latitude"
 
@@ -165,3 +165,27 @@ def test_revisions_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path,
     assert spark.read.parquet(str(max(tmp_path.iterdir()))).isEmpty()
     hidden = ["uploaded_at", "revision_id", "raw_latitude"] if kind is InterpolatedLatitudes else []
     assert_matches_sql(stored.table.read().drop(*hidden), sql, awkward_dir)
+
+
+def test_loading_latitudes_reads_a_long_series_once(spark, tmp_path):
+    readings = saved(readings_with_copies(spark), tmp_path / "readings")
+    stored = InterpolatedLatitudes(spark, str(tmp_path / "latitudes"))
+    with settings(spark, {HOT_GROUP_ROWS: 2000}), scanned_rows(spark) as counts:
+        stored.load(readings)
+    # The keys are read for the cuts and for the table's size, and the rows for the short and the long series.
+    assert sum(counts) <= 4 * readings.count()
+    expected = readings.select("uuid", "eventid", "raw_latitude").distinct()
+    assert_same_rows(stored.table.read().select("uuid", "eventid", "fill_after"), expected)
+
+
+@pytest.mark.parametrize("n_rows", [0, 900])
+@pytest.mark.usefixtures("as_if_huge")
+def test_stored_blocks_change_no_fill_with_null_keys_and_copies(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr(
+        "CASE WHEN id < 400 THEN NULL WHEN id < 890 THEN 'long' ELSE '' END AS key",
+        "nullif(id, 400) AS at",
+        "CASE id % 7 WHEN 3 THEN double(id * id) WHEN 4 THEN double('NaN') END AS x",
+        "string(id) AS note",
+    )
+    filled = gaps.interpolate_linear(rows.union(rows), "x", "key", "at", drop_copies=True, store_blocks=True)
+    assert_same_rows(filled, gaps.interpolate_linear(rows, "x", "key", "at"), tolerance=0)
