stream_last_known_location: summarize from each series' tail

Symptom: After storing a batch's winners, the job read the batch again and then scanned the stored series twice.
Evidence: Three stages of about 4.0M rows each listed the subjects, found their last location and counted what follows it; only 13,488 rows reached the summary.
Fix: One pass over the winners just written (KeyedTable.read_written) gives the subjects and a reading that is sure to be located. Only the tail from there is fetched, once, and both summary steps share it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 715 -> 715 s, shuffle 3.65 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.26 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2828 -> 2642 s, shuffle 21.93 -> 21.92 GB, spill 0.00 -> 0.00 GB, read 20.44 -> 13.78 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 741 -> 682 s, shuffle 3.63 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.25 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -106,6 +106,11 @@ class KeyedTable:
         )
         return self.read_between(spans.select(self._subject).join(anchors, subject, "left"))
 
+    def read_written(self, version: int) -> DataFrame:
+        """The rows that one commit inserted or replaced, from its folder alone. Later ones may supersede them."""
+        holding = [commit for commit in self._live_commits() if commit.since <= version <= commit.version]
+        return self._scan(holding).where(f"_version = {version} AND NOT _removed").select(*quoted(self.schema.names))
+
     def replace(
         self, rows: DataFrame, version: int | None = None, like: DataFrame | None = None, drop_copies: bool = False
     ) -> None:

@@ -58,8 +58,8 @@ class LastKnownLocation(StreamJob):
     """One row per subject: its latest reading, its latest located one, and the readings since.
 
     A revision can withdraw a location, and then an older one counts again. So the winning version of every
-    reading is stored too. A subject that a batch touches is summarized anew from its last known location on, and
-    from further back only if that very reading is revised.
+    reading is stored too. A subject that a batch changes is summarized anew from its latest reading that is sure to be
+    located: one that the batch stored with a location, or the last known one unless that very reading is revised.
     """
 
     inputs = ("sensor_readings", "sensor_revisions")
@@ -88,9 +88,12 @@ class LastKnownLocation(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         newer = superseding_versions(batch, self.winners.read(matching=batch), READING)
         self.winners.upsert(newer, version=batch_id, like=batch)
-        known = self.table.read(matching=batch).select("uuid", "located_eventid")
-        since = "if(any(eventid <=> located_eventid), NULL, max(located_eventid))"
-        series = self.winners.read_between(aggregate(lookup(batch, known, "uuid"), "uuid", _from=since, _to="NULL"))
+        changed = self.winners.read_written(batch_id)
+        known = self.table.read(matching=changed).select("uuid", "located_eventid")
+        still_located = "if(any(eventid <=> located_eventid), NULL, max(located_eventid))"
+        since = f"greatest({still_located}, max(eventid) FILTER (WHERE {_IS_LOCATED}))"
+        spans = aggregate(lookup(changed, known, "uuid"), "uuid", _from=since, _to="NULL")
+        series = materialize(self.winners.read_between(spans).select(*READING, "raw_latitude", "raw_longitude"))
         latest = aggregate(series.where(_IS_LOCATED), "uuid", located_eventid="max(eventid)")
         tails = lookup(series, latest, "uuid").where("coalesce(eventid >= located_eventid, true)")
         subjects = aggregate(

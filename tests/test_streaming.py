@@ -1,6 +1,7 @@
 """Streaming jobs must end with the batch result, whatever the order, the batching and the stops."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,15 @@ from stratafill.operators.linkage import with_long_counts
 from stratafill.plans import streams_sql
 from stratafill.session import PARTITION_BYTES, TASK_ROWS, settings
 from stratafill.sources.catalog import load_table, table_path
-from tests.support import assert_matches_sql, assert_same_rows, readings_with_copies, shuffled_rows
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    assert_same_rows,
+    readings_with_copies,
+    saved,
+    scanned_rows,
+    shuffled_rows,
+)
 
 PARTS = 3
 
@@ -82,6 +91,50 @@ def test_a_large_batch_is_shuffled_and_written_once(spark, tmp_path):
     assert_same_rows(job.result(), readings.distinct())
 
 
+def test_last_locations_take_two_passes_over_a_batch_and_two_over_its_winners(spark, tmp_path):
+    readings = saved(readings_with_copies(spark), tmp_path / "arrived")
+    job = STREAM_JOBS["last_known_location"](spark, str(tmp_path))
+    with scanned_rows(spark) as counts:
+        job.absorb(job.prepare(readings, readings.selectExpr("*", "1L AS revision_id").limit(0)), 0)
+    assert sum(counts) <= 4 * readings.count()
+    assert_same_rows(job.result().select("uuid", "located_eventid"), readings.groupBy("uuid").max("eventid"))
+
+
+def test_last_locations_follow_odd_revisions_through_stops_and_folded_folders(spark, tmp_path, monkeypatch):
+    # Made up for the test: the subject, eventid, day of upload, revision and the value of both coordinates.
+    batches = [
+        [
+            *((name, at, 2, None, float(at)) for name in ("withdrawn", "moved", "stale", "late") for at in (1, 3, 5)),
+            *[("never", 1, 2, None, NAN)] * 2,
+            ("never", None, 2, None, 1.0),
+            (None, 1, 2, None, 1.0),
+            (None, 2, 2, None, None),
+        ],
+        [("withdrawn", 5, 3, 1, None), ("withdrawn", 2, 3, 2, 2.0), ("moved", 5, 2, 3, 9.0), ("stale", 5, 1, 4, None)],
+        [("late", 4, 3, None, 4.0), ("late", 7, 3, None, 7.0), ("late", 7, 3, 5, NAN), ("never", 1, 1, 6, 1.0)],
+        [],
+    ]
+    job = STREAM_JOBS["last_known_location"](spark, str(tmp_path))
+    job.winners.max_folders = 2
+    for batch_id, rows in enumerate(batches):
+        dated = [(name, at, datetime(2024, 3, day), revision, x, x) for name, at, day, revision, x in rows]
+        versions = saved(spark.createDataFrame(dated, job.winners.schema), tmp_path / f"arrived-{batch_id}")
+        batch = job.prepare(versions.where("revision_id IS NULL"), versions.where("revision_id IS NOT NULL"))
+        with monkeypatch.context() as stop_before_the_locations:
+            stop_before_the_locations.setattr(job.table, "upsert", lambda rows, version: None)
+            job.absorb(batch, batch_id)
+        job.absorb(batch, batch_id)
+    expected = [
+        ("withdrawn", 5, 3, 3.0, 3.0, 1),
+        ("moved", 5, 5, 9.0, 9.0, 0),
+        ("stale", 5, 5, 5.0, 5.0, 0),
+        ("late", 7, 5, 5.0, 5.0, 1),
+        ("never", 1, None, None, None, 1),
+        (None, 2, 1, 1.0, 1.0, 1),
+    ]
+    assert_same_rows(job.result(), expected)
+
+
 def test_the_rows_that_one_task_fills_do_not_grow_with_the_batch(spark):
     rows = spark.range(400_000).selectExpr("id DIV 100 AS uuid", "id AS eventid", "if(id % 2 = 0, 1D, NULL) AS x")
     with settings(spark, {TASK_ROWS: 10_000}):
