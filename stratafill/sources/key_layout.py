@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
 
 from stratafill.functions.expressions import aggregate, derive, literal, quoted
@@ -15,6 +16,8 @@ from stratafill.session import TASK_ROWS, limit
 from stratafill.sources import folders
 
 PARTITION_COLUMNS = ["_bucket", "_stretch"]
+# A number with many divisors: the loads of this many slots add up to those of any number of buckets that divides it.
+_SLOTS = 5040
 
 
 class KeyLayout(NamedTuple):
@@ -25,28 +28,53 @@ class KeyLayout(NamedTuple):
     Attributes:
         n_buckets: The number of buckets.
         stretch_bits: For each overfull bucket, how many low bits of the order do not count toward the stretch.
+        n_rows: How many rows the layout was planned for.
     """
 
     n_buckets: int
     stretch_bits: dict[str, int]
+    n_rows: int = 0
 
     @classmethod
-    def plan(cls, rows: DataFrame, subject: str, order: str, n_buckets: int) -> KeyLayout:
-        """Measure the buckets, and stretch those that hold over twice their share."""
-        dealt = derive(rows, _bucket=cls(n_buckets, {})._bucket(subject))
-        loads = aggregate(dealt, "_bucket", n="count(*)", first=f"min({order})", last=f"max({order})").collect()
-        share = sum(load.n for load in loads) / n_buckets
-        widths = {bucket: (last - first + 1) * share / n for bucket, n, first, last in loads if n > 2 * share}
-        return cls(n_buckets, {str(bucket): max(0, math.ceil(math.log2(width))) for bucket, width in widths.items()})
+    def measure(
+        cls, rows: DataFrame, subject: str, order: str, row_bytes: str = "0", n_slots: int = _SLOTS
+    ) -> list[Row]:
+        """Deal the subjects into slots as into buckets, and give each slot's rows, bytes and range of the order."""
+        dealt = derive(rows, _slot=cls(n_slots, {})._bucket(subject))
+        ends = {"first": f"min({order})", "last": f"max({order})"}
+        return aggregate(dealt, "_slot", n="count(*)", size=f"sum({row_bytes})", **ends).collect()
+
+    @classmethod
+    def plan(cls, rows: DataFrame, subject: str, order: str, n_buckets: int, slots: Sequence[Row] = ()) -> KeyLayout:
+        """Measure the buckets, and stretch those that hold over twice their share.
+
+        Given the ``slots`` from ``measure``, ``n_buckets`` is rounded up until each bucket is made of whole slots.
+        ``rows`` is then read again only if there are more buckets than slots.
+        """
+        if slots and n_buckets <= _SLOTS:
+            n_buckets = next(n for n in range(n_buckets, _SLOTS + 1) if _SLOTS % n == 0)
+        else:
+            slots = cls.measure(rows, subject, order, n_slots=n_buckets)
+        loads, ends = Counter(), defaultdict(list)
+        for slot, n, _, first, last in slots:
+            loads[slot % n_buckets] += n
+            if first is not None:
+                ends[slot % n_buckets] += [first, last]
+        share, stretch_bits = loads.total() / n_buckets, {}
+        for bucket, orders in ends.items():
+            if loads[bucket] > 2 * share:
+                width = (max(orders) - min(orders) + 1) * share / loads[bucket]
+                stretch_bits[str(bucket)] = max(0, math.ceil(math.log2(width)))
+        return cls(n_buckets, stretch_bits, loads.total())
 
     def arrange(self, rows: DataFrame, subject: str, order: str) -> DataFrame:
         """Add the partition columns and bring each partition's rows together."""
         return self._placed(rows, subject, order).hint("rebalance", *map(F.col, PARTITION_COLUMNS))
 
     def arrange_once(self, rows: DataFrame, subject: str, order: str, keys: Sequence[str]) -> DataFrame:
-        """Like ``arrange``, and keep one row per key in the same shuffle. ``rows`` is read to count and sample it."""
+        """Like ``arrange``, and keep one row per key in the same shuffle. ``rows`` is also read to sample it."""
         place = [*PARTITION_COLUMNS, *quoted(keys)]
-        n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // limit(rows, TASK_ROWS))
+        n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, self.n_rows // limit(rows, TASK_ROWS))
         ranged = self._placed(rows, subject, order).repartitionByRange(n_tasks, *place)
         numbered = derive(ranged, _copy=f"row_number() OVER (PARTITION BY {', '.join(place)} ORDER BY NULL)")
         return numbered.where("_copy = 1").drop("_copy")

@@ -218,9 +218,9 @@ class KeyedTable:
         keys = like.selectExpr(*map(self._typed, self.keys))
         texts = [f"coalesce(octet_length({quote(name)}), 0)" for name, kind in keys.dtypes if kind == "string"]
         row_bytes = " + ".join([f"{_FIELD_BYTES * len(self._stored_schema)}L", *texts])
-        (size,) = keys.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-        n_buckets = size // limit(like, PARTITION_BYTES)
-        return KeyLayout.plan(keys, self._subject, self._order, n_buckets) if n_buckets > 1 else None
+        slots = KeyLayout.measure(keys, self._subject, self._order, row_bytes)
+        n_buckets = sum(slot.size for slot in slots) // limit(like, PARTITION_BYTES)
+        return KeyLayout.plan(keys, self._subject, self._order, n_buckets, slots) if n_buckets > 1 else None
 
     def _commit(
         self, kept: list[_Commit], rows: DataFrame, version: int, layout: KeyLayout | None, drop_copies: bool

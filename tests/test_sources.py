@@ -20,11 +20,21 @@ from stratafill.plans.transfers import infer_file_schemas
 from stratafill.session import BROADCAST_BYTES, PARTITION_BYTES, settings
 from stratafill.sources import files, folders
 from stratafill.sources.catalog import SCHEMAS, load_table, table_path
+from stratafill.sources.key_layout import KeyLayout
 from stratafill.sources.keyed_table import KeyedTable
 from stratafill.sources.lines import scan_checked_csv
 from stratafill.sources.subjects import scan_subjects, write_subjects
 from tests.awkward_tables import CSV_LINES, FREE_TEXT, HEADER, JSON_LINES, SUBJECTS
-from tests.support import NAN, assert_same_rows, readings_with_copies, rows_of, run_sql, shuffled_rows
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    readings_with_copies,
+    rows_of,
+    run_sql,
+    saved,
+    scanned_rows,
+    shuffled_rows,
+)
 
 JSON_KEYS = ["SEX", "_AGEG5YR", "_IMPRACE", "_LLCPWT"]
 
@@ -357,6 +367,36 @@ def test_a_large_load_of_readings_is_shuffled_and_written_once(spark, tmp_path):
     assert_same_rows(stored.table.read().select(*readings.columns), readings.distinct())
 
 
+def test_a_large_load_of_readings_is_planned_in_one_pass(spark, tmp_path):
+    readings = saved(readings_with_copies(spark), tmp_path / "arrived")
+    with settings(spark, {PARTITION_BYTES: 100_000}), scanned_rows(spark) as counts:
+        RevisedReadings(spark, str(tmp_path / "stored")).load(readings)
+    # One pass plans the partitions, one samples the ranges of the tasks and one shuffles the rows.
+    assert sum(counts) <= 3 * readings.count()
+
+
+@pytest.mark.parametrize(("asked", "planned"), [(7, 7), (11, 12), (6000, 6000)])
+def test_a_layout_from_slots_equals_one_measured_by_bucket(spark, asked, planned):
+    rows = spark.range(9000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'busy' WHEN 1 THEN string(id) END AS subject", "if(id % 5 = 0, NULL, id) AS at"
+    )
+    layout = KeyLayout.plan(rows, "subject", "at", asked, KeyLayout.measure(rows, "subject", "at"))
+    assert layout == KeyLayout.plan(rows, "subject", "at", planned)
+    assert layout.stretch_bits and layout.n_rows == 9000
+
+
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_a_planned_load_keeps_null_keys_and_drops_copies(spark, tmp_path, n_rows):
+    table = KeyedTable(spark, str(tmp_path), ["subject", "at"], "subject string, at bigint")
+    rows = spark.range(n_rows).selectExpr(
+        "if(id % 2 = 0, NULL, string(id % 50)) AS subject", "nullif(id % 700, 1) AS at"
+    )
+    with settings(spark, {PARTITION_BYTES: 9000}):
+        table.replace(rows, like=rows, drop_copies=True)
+    assert_same_rows(table.read(), rows.distinct())
+    assert_same_rows(table.read(matching=rows), rows.distinct())
+
+
 def test_changes_too_large_to_broadcast_do_not_shuffle_the_unchanged_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value bigint")
     changes = spark.range(0, 100_000, 100).selectExpr("id", "1 AS value")
