refill_after_revisions: don't search unique keys for hot ones

Symptom: Once the revised keys outgrew a broadcast, each of three lookups scanned the stored table one extra time.
Evidence: Those scans sampled (uuid, eventid) for hot keys, although the table has one row per key and so can have none.
Fix: sparse_lookup takes hot_keys=False, which lookups by a stored table's whole key pass. Lookups by subject are still salted.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1482 -> 1176 s, shuffle 4.14 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.41 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6082 -> 4584 s, shuffle 25.72 -> 25.44 GB, spill 0.00 -> 0.00 GB, read 34.80 -> 27.73 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1330 -> 1265 s, shuffle 3.71 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -71,7 +71,7 @@ class InterpolatedLatitudes:
         )
         spans = aggregate(revised, "uuid", _from="min(eventid)", _to="max(eventid)")
         touched = self.table.read_around(spans, is_anchor="raw_latitude IS NOT NULL")
-        others = sparse_lookup(touched, revised.select(*READING), READING, "left_anti")
+        others = sparse_lookup(touched, revised.select(*READING), READING, "left_anti", hot_keys=False)
         series = derive(
             others.unionByName(revised, allowMissingColumns=True), stored="fill_after", fill_after="raw_latitude"
         )

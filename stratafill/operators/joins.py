@@ -54,12 +54,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") ->
     return _salted_join(rows, table, keys, how)
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Names, how: str = "left", hot_keys: bool = True
+) -> DataFrame:
     """``lookup`` for wide rows, such as whole documents, of which most have no match.
 
     If ``table`` is too large to broadcast, a Bloom filter of its keys is broadcast instead, within the same limit.
     Only the rows that it cannot rule out are shuffled; a left or anti join reads ``rows`` once more for the others. By
     default this serves up to 250 million keys, beyond which all rows are shuffled. The result is always the same.
+
+    Before any shuffle, ``rows`` is also searched for hot keys. ``hot_keys=False`` saves that pass where there can be
+    none, as in a table with one row per key.
     """
     keys, table = as_list(keys), materialize(table)
     if not keys or fits_broadcast(table):
@@ -68,9 +73,9 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "le
     most_pages = max(1, limit(table, BROADCAST_BYTES) // (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * _PAGE_WORDS))
     n_words = _PAGE_WORDS * min(most_pages, 1 + n_keys // (_KEYS_PER_WORD * _PAGE_WORDS))
     if n_keys > _MOST_KEYS_PER_WORD * n_words:
-        return _salted_join(rows, table, keys, how)
+        return _salted_join(rows, table, keys, how, hot_keys)
     possible, ruled_out = _sift(rows, table, keys, n_words)
-    matched = _salted_join(possible, table, keys, how)
+    matched = _salted_join(possible, table, keys, how, hot_keys)
     return matched.unionByName(ruled_out, allowMissingColumns=True) if how in ("left", "left_anti") else matched
 
 
@@ -142,8 +147,10 @@ def _sift(rows: DataFrame, table: DataFrame, keys: list[str], n_words: int) -> t
     return probed.where(passes).drop(hashed, page, words), probed.where(~passes).drop(hashed, page, words)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: bool = True) -> DataFrame:
     """Spread each hot key of ``rows`` over as many tasks as it has blocks, and copy its matches to each."""
+    if not hot_keys:
+        return join_groups(rows, table.hint("merge"), keys, how)
     own = _free_prefix(rows, table)
     group, n_salts, salt = f"{own}group", f"{own}n_salts", f"{own}salt"
     twins = {f"{own}key_{index}": key for index, key in enumerate(_comparable_keys(rows, table, keys))}

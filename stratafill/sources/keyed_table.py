@@ -81,7 +81,8 @@ class KeyedTable:
         wanted = materialize(matching.selectExpr(*map(self._typed, keys)).distinct())
         spans = derive(wanted, **(_OPEN_ENDS if len(keys) == 1 else dict.fromkeys(_OPEN_ENDS, self._order)))
         parts = (self._scan(some, spans) for some in (commits[:1], commits[1:]))
-        return self._resolve(commits, *(sparse_lookup(part, wanted, keys, "left_semi") for part in parts))
+        found = (sparse_lookup(part, wanted, keys, "left_semi", hot_keys=keys != self.keys) for part in parts)
+        return self._resolve(commits, *found)
 
     def read_between(self, spans: DataFrame) -> DataFrame:
         """Each subject's rows with an order from ``_from`` to ``_to``, of which ``spans`` has one. NULL is open."""
@@ -195,7 +196,7 @@ class KeyedTable:
         if self._append_only or len(commits) < 2:
             unchanged = base
         elif commits[0].layout:
-            unchanged = sparse_lookup(base, changes.select(*quoted(self.keys)), self.keys, "left_anti")
+            unchanged = sparse_lookup(base, changes.select(*quoted(self.keys)), self.keys, "left_anti", hot_keys=False)
         else:
             unchanged = base.join(changes, self.keys, "left_anti")
         return unchanged.unionByName(self._latest(changes)).where("NOT _removed").select(*quoted(self.schema.names))

@@ -50,3 +50,13 @@ def test_a_sparse_lookup_leaves_unmatched_rows_in_their_partitions(spark):
         placed = sparse_lookup(rows, table, "id").selectExpr("id DIV 10000 AS origin", "spark_partition_id() AS task")
         tasks = placed.toPandas().groupby("task").origin.agg(["size", "nunique"])
     assert tasks["size"].sum() == 40_000 and tasks["size"][tasks["nunique"] == 1].sum() > 0.98 * 38_000
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("broadcast_bytes", [10_000, 0], ids=["Bloom filter", "neither"])
+def test_null_and_repeated_keys_match_alike_without_the_search_for_hot_keys(spark, how, broadcast_bytes):
+    rows = spark.range(1200).selectExpr("nullif(id % 600, 7) AS key", "id")
+    table = spark.range(0, 7000, 7).selectExpr("int(nullif(id, 7)) AS key")
+    expected = rows.where(f"(id % 600 % 7 = 0) = {how == 'left_semi'}")
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        assert_same_rows(sparse_lookup(rows, table, "key", how, hot_keys=False), expected)

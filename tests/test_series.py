@@ -14,7 +14,7 @@ from stratafill.operators.joins import fits_broadcast, lookup
 from stratafill.operators.skew import hot_group_cuts
 from stratafill.operators.timelines import merge_spans, resample_minutes
 from stratafill.plans import sensor_gaps_sql
-from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, SAMPLE_ROWS, settings
+from stratafill.session import BROADCAST_BYTES, HOT_GROUP_ROWS, PARTITION_BYTES, SAMPLE_ROWS, settings
 from stratafill.sources.catalog import load_table
 from tests.support import NAN, assert_matches_sql, assert_same_rows, readings_with_copies, saved, scanned_rows
 
@@ -178,6 +178,18 @@ def test_loading_latitudes_reads_a_long_series_once(spark, tmp_path):
     assert_same_rows(stored.table.read().select("uuid", "eventid", "fill_after"), expected)
 
 
+def test_many_revisions_cost_no_search_for_hot_readings(spark, tmp_path):
+    readings, stored = readings_with_copies(spark), InterpolatedLatitudes(spark, str(tmp_path / "latitudes"))
+    revisions = saved(readings.where("eventid % 25 = 0").selectExpr("*", "1L AS revision_id"), tmp_path / "revisions")
+    with settings(spark, {PARTITION_BYTES: 800_000, BROADCAST_BYTES: 9000}):
+        stored.load(readings)
+        with scanned_rows(spark) as counts:
+            stored.refill(revisions)
+            assert stored.table.read().selectExpr("count(*)", "count(revision_id)").first() == (20_000, 800)
+    # One pass finds the replaced rows and one the anchors, and each of the two anti joins takes two.
+    assert sum(counts) < 7 * 20_000
+
+
 @pytest.mark.parametrize("n_rows", [0, 900])
 @pytest.mark.usefixtures("as_if_huge")
 def test_stored_blocks_change_no_fill_with_null_keys_and_copies(spark, n_rows):
