@@ -80,9 +80,13 @@ class KeyedTable:
         keys = [key for key in self.keys if key in matching.columns]
         wanted = materialize(matching.selectExpr(*map(self._typed, keys)).distinct())
         spans = derive(wanted, **(_OPEN_ENDS if len(keys) == 1 else dict.fromkeys(_OPEN_ENDS, self._order)))
-        parts = (self._scan(some, spans) for some in (commits[:1], commits[1:]))
-        found = (sparse_lookup(part, wanted, keys, "left_semi", hot_keys=keys != self.keys) for part in parts)
-        return self._resolve(commits, *found)
+
+        def matches(some: Sequence[_Commit]) -> DataFrame:
+            rows = self._scan(some, spans)
+            # A lookup may build a Bloom filter at once, which is wasted if there is no folder to search.
+            return sparse_lookup(rows, wanted, keys, "left_semi", hot_keys=keys != self.keys) if some else rows
+
+        return self._resolve(commits, matches(commits[:1]), matches(commits[1:]))
 
     def read_between(self, spans: DataFrame) -> DataFrame:
         """Each subject's rows with an order from ``_from`` to ``_to``, of which ``spans`` has one. NULL is open."""

@@ -13,7 +13,7 @@ from stratafill.jobs.exports import run_export
 from stratafill.jobs.linkage import scan_interview_files, scan_phone_files
 from stratafill.jobs.revisions import InterpolatedLatitudes, RevisedReadings
 from stratafill.jobs.studies import run_gap_fills, run_gap_report, run_profile, run_sensor_intake
-from stratafill.operators import deliveries
+from stratafill.operators import deliveries, joins
 from stratafill.operators.deliveries import identical_files, infer_json_fields
 from stratafill.operators.subjects import select_subject
 from stratafill.plans.transfers import infer_file_schemas
@@ -409,6 +409,16 @@ def test_changes_too_large_to_broadcast_do_not_shuffle_the_unchanged_rows(spark,
     assert sum(counts) < 30_000
 
 
+def test_a_table_without_changes_is_searched_with_one_bloom_filter(spark, tmp_path, monkeypatch):
+    table, built = KeyedTable(spark, str(tmp_path), ["id"], "id bigint"), []
+    table.replace(spark.range(10_000))
+    wanted = spark.range(2000).selectExpr("nullif(id % 1000 * 20, 0) AS id")
+    monkeypatch.setattr(joins, "_sift", lambda *given, real=joins._sift: built.append(1) or real(*given))
+    with settings(spark, {BROADCAST_BYTES: 9000}):
+        assert_same_rows(table.read(matching=wanted), spark.range(20, 10_000, 20))
+    assert len(built) == 1
+
+
 def test_finding_the_live_folders_costs_as_much_after_a_thousand_commits_as_after_ten(spark, tmp_path, monkeypatch):
     table, calls, costs = KeyedTable(spark, str(tmp_path), ["id"], "id bigint"), [], []
     table.upsert(spark.range(2))
